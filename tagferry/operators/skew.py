@@ -1,0 +1,117 @@
+"""Aggregations and joins that stay balanced when one key holds much of the data."""
+
+import math
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tagferry.runtime.session import shuffle_partitions
+
+# Only this many of the heaviest keys are salted, which bounds what is sent to every task. Each of
+# the other keys gives under a thousandth of the result and is joined as usual.
+MAX_SALTED_KEYS = 1000
+
+# Pieces are dealt to tasks by hash, so it takes several for each task to even out the load.
+PIECES_PER_TASK = 8
+
+
+def latest_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **aggregates: Column
+) -> DataFrame:
+    """Keep each key's last row in the given order. Rows that tie must be copies.
+
+    Every input partition is reduced to one row per key before the shuffle. Columns are picked one
+    by one so that Spark can prune those that go unused. `aggregates` add or replace columns.
+    """
+    position = F.struct(*order)
+    picked = [name for name in rows.columns if name not in (*keys, *order)]
+    results = {name: F.max_by(name, position) for name in picked}
+    results |= {name: F.max(position)[name] for name in order} | aggregates
+    return rows.groupBy(*keys).agg(*(result.alias(name) for name, result in results.items()))
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows with a table that has each key once. Null keys match each other.
+
+    Joining on a struct keeps the join from inheriting the partitioning of an aggregation. That
+    leaves adaptive execution free to broadcast the table if it measures small, and otherwise to
+    split the partition of a hot key.
+    """
+    key = F.struct(*keys).alias("_key")
+    left, right = (side.select(key, "*").drop(*keys) for side in (rows, table))
+    joined = left.join(right, "_key", how)
+    restored = [f"_key.{name}" if name in keys else name for name in rows.columns]
+    return joined.select(*restored, *joined.columns[len(left.columns) :])
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_id: str,
+    right_id: str | None = None,
+    how: str = "inner",
+    piece_rows: int = 20_000,
+) -> DataFrame:
+    """An inner or left equi-join whose result can be far larger than its inputs.
+
+    Adaptive execution judges skew by input bytes and so misses such joins. Here the keys are
+    counted first. A key that gives over `piece_rows` result rows is cut into a grid: left rows are
+    dealt to its lines by `left_id`, right rows to its files by `right_id`, and every pair meets in
+    exactly one cell. Without a hot key this is a plain join.
+
+    Leave `right_id` out if the right side has each key once; it is then not read for counting.
+    """
+    if how != "inner" and (how != "left" or right_id):
+        raise ValueError("A salted join is inner, or left with a right side of unique keys.")
+    grids = _hot_key_grids(left, right if right_id else None, key, piece_rows)
+    if not grids:
+        return left.join(right, key, how)
+
+    salts = []
+    for axis, row_id in enumerate((left_id, right_id)):
+        widths = {hashed: grid[axis] for hashed, grid in grids.items() if grid[axis] > 1}
+        if widths:
+            width = _width_of_key(key, widths)
+            dealt = F.pmod(F.hash(row_id), width)
+            copied = F.explode(F.sequence(F.lit(0), width - 1))
+            salts.append(f"_salt{axis}")
+            left = left.withColumn(salts[-1], copied if axis else dealt)
+            right = right.withColumn(salts[-1], dealt if axis else copied)
+
+    # A fixed number of partitions, or adaptive execution would merge the small cells again.
+    tasks, on = shuffle_partitions(left.sparkSession), [key, *salts]
+    return left.repartition(tasks, *on).join(right.repartition(tasks, *on), on, how).drop(*salts)
+
+
+def _hot_key_grids(
+    left: DataFrame, right: DataFrame | None, key: str, piece_rows: int
+) -> dict[int, tuple[int, int]]:
+    """For the hash of each hot key, the number of parts for its left and for its right rows."""
+    keys = left.selectExpr(f"xxhash64({key}) AS hashed", "true AS is_left")
+    if right is not None:
+        keys = keys.union(right.selectExpr(f"xxhash64({key})", "false"))
+    heaviest = (
+        keys.groupBy("hashed")
+        .agg(
+            F.expr("greatest(count_if(is_left), 1D) AS n_left"),
+            F.expr("greatest(count_if(NOT is_left), 1D) AS n_right"),
+        )
+        .where(f"n_left * n_right > {piece_rows}")
+        .orderBy(F.expr("n_left * n_right").desc())
+        .take(MAX_SALTED_KEYS)
+    )
+    most_cells = PIECES_PER_TASK * shuffle_partitions(left.sparkSession)
+    grids = {}
+    for hashed, n_left, n_right in heaviest:
+        cells = min(math.ceil(n_left * n_right / piece_rows), most_cells)
+        # Square cells need the fewest copies of rows.
+        lines = min(math.ceil(math.sqrt(cells * n_left / n_right)), cells)
+        grids[hashed] = (lines, math.ceil(cells / lines))
+    return grids
+
+
+def _width_of_key(key: str, widths: dict[int, int]) -> Column:
+    entries = ", ".join(f"{hashed}L, {width}" for hashed, width in widths.items())
+    return F.expr(f"coalesce(try_element_at(map({entries}), xxhash64({key})), 1)")

@@ -1,0 +1,16 @@
+WITH tried AS (
+    SELECT s.*, c.level, t.address IS NULL AS refused,
+           count_if(t.address IS NULL) OVER (ORDER BY phase, hit_seq, step, col_pos, sub_step, item_pos)
+               AS refusals
+    FROM migrate_root_safe_script s
+    JOIN planned_changes c USING (phase, hit_seq, step, col_pos, sub_step, item_pos)
+    LEFT JOIN target_addresses t ON t.address IS NOT DISTINCT FROM c.address
+)
+SELECT * EXCLUDE (level, refused, refusals),
+       CASE
+           WHEN refusals = 0 THEN 'applied'
+           WHEN refusals = 1 AND refused THEN 'failed'
+           ELSE 'not_submitted'
+       END AS status,
+       if(status = 'failed', 'The ' || level || ' does not exist in the target.', NULL) AS error
+FROM tried
