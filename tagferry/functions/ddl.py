@@ -11,6 +11,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tagferry.functions.collections import constant_map
 from tagferry.functions.datatypes import target_type
 from tagferry.functions.quoting import enclose, escape_quotes, quote_literal, quote_name
 from tagferry.model import TABLE_NAMES
@@ -25,6 +26,8 @@ UNSET_TAGS = "ALTER {} UNSET TAGS ({});"
 COMMENT_ON_OBJECT = "COMMENT ON {} IS {};"
 COMMENT_ON_COLUMN = "ALTER {} COMMENT {};"
 CREATE_TABLE = "CREATE TABLE IF NOT EXISTS {} ({});"
+COLUMN_CLAUSE = "ALTER COLUMN {}"
+KEYWORDS = {"catalog": "CATALOG", "schema": "SCHEMA", "table": "TABLE", "column": "TABLE"}
 
 Speller = Callable[[Column], Column]
 
@@ -94,13 +97,8 @@ def _safe_object() -> Column:
 
 
 def _object(dotted_name: Column, column_name: Column) -> Column:
-    level = F.col("level")
-    return (
-        F.when(level == "catalog", _fill("CATALOG {}", dotted_name))
-        .when(level == "schema", _fill("SCHEMA {}", dotted_name))
-        .when(level == "table", _fill("TABLE {}", dotted_name))
-        .otherwise(_fill("TABLE {} ALTER COLUMN {}", dotted_name, column_name))
-    )
+    keyword = F.try_element_at(constant_map(KEYWORDS, "string"), "level")
+    return F.concat_ws(" ", keyword, dotted_name, _fill(COLUMN_CLAUSE, column_name))
 
 
 def _comment(target: Column, literal: Column) -> Column:

@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagferry.functions import classifications
-from tagferry.functions.collections import concat_lists, constant_map, length_of
+from tagferry.functions.collections import concat_lists, constant_map
 from tagferry.model import ADDRESS, CLASSIFICATIONS_TAG, PLAN_ORDER
 from tagferry.operators.dictionary import Dictionary
+from tagferry.operators.lists import unnest
 
 # The order of the changes of one hit. A table's columns follow it: all tags, then all comments.
 STEPS = {
@@ -23,15 +24,20 @@ STEPS = {
     "column": {"endorsement": 5, "classifications": 5, "comment": 6},
 }
 
+# Above column level the tag is always set, if only to ''. A column needs a reason for it.
+TAKES_CLASSIFICATIONS_TAG = "(level != 'column' OR size(classifications) > 0)"
+
 
 def plan_changes(assets: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Every change of the assets. Each asset is read once and nothing is shuffled."""
-    return _expand(with_summary(assets, dictionary), *_tag_changes(), _comment_change())
+    changing = assets.where(f"{TAKES_CLASSIFICATIONS_TAG} OR raw_description IS NOT NULL")
+    return _expand(with_summary(changing, dictionary), _all_changes())
 
 
 def plan_tag_changes(assets: DataFrame, dictionary: Dictionary) -> DataFrame:
     """Only the label, endorsement and classification changes, which need no descriptions."""
-    return _expand(with_summary(assets, dictionary), *_tag_changes())
+    changing = assets.where(TAKES_CLASSIFICATIONS_TAG)
+    return _expand(with_summary(changing, dictionary), _tag_changes())
 
 
 def plan_comment_changes(assets: DataFrame) -> DataFrame:
@@ -54,21 +60,19 @@ def with_summary(assets: DataFrame, dictionary: Dictionary) -> DataFrame:
     return dictionary.resolve(assets).withColumn("summary", _summary())
 
 
-def takes_classifications_tag() -> Column:
-    """Above column level the tag is always set, if only to ''. A column needs a reason for it."""
-    return (F.col("level") != "column") | (length_of("classifications") > 0)
-
-
 def written_keys() -> Column:
     """The keys of all the tags that an asset `with_summary` sets."""
-    return F.flatten(F.array_compact(concat_lists(*_tag_changes())["tag_keys"]))
+    return F.flatten(F.array_compact(_tag_changes()["tag_keys"]))
 
 
-def _expand(assets: DataFrame, *change_lists: Column) -> DataFrame:
-    changes = assets.select("hit_seq", "col_pos", *ADDRESS, F.inline(concat_lists(*change_lists)))
-    return changes.where("kind IS NOT NULL").select(
-        *_plan_order(), *ADDRESS, "kind", "tag_keys", "value"
-    )
+def _expand(assets: DataFrame, changes: Column) -> DataFrame:
+    listed = unnest(assets, changes, "change").select("hit_seq", "col_pos", *ADDRESS, "change.*")
+    return listed.select(*_plan_order(), *ADDRESS, "kind", "tag_keys", "value")
+
+
+@cache
+def _all_changes() -> Column:
+    return F.concat(_tag_changes(), _comment_change())
 
 
 @cache
@@ -77,7 +81,7 @@ def _summary() -> Column:
 
 
 @cache
-def _tag_changes() -> tuple[Column, ...]:
+def _tag_changes() -> Column:
     level = F.col("level")
 
     def endorsement(entry: Column, position: Column) -> Column:
@@ -88,11 +92,11 @@ def _tag_changes() -> tuple[Column, ...]:
     labels = _change("labels", labelled, keys=F.col("labels"))
     summary = _change(
         "classifications",
-        takes_classifications_tag() & F.isnotnull("summary"),
+        F.expr(f"{TAKES_CLASSIFICATIONS_TAG} AND summary IS NOT NULL"),
         keys=F.array(F.lit(CLASSIFICATIONS_TAG)),
         value=F.col("summary"),
     )
-    return F.array(labels, summary), F.transform("classifications", endorsement)
+    return concat_lists(F.array(labels, summary), F.transform("classifications", endorsement))
 
 
 @cache

@@ -7,8 +7,10 @@ This is the only module that knows how the source catalog nests a dump. A flat e
     name, qualified_name, database_name
     raw_description, labels, classifications
     n_references                  how many column references it lists
-    columns                       those that resolve: col_pos, column_name and the chosen details
-    missing_references            the positions of those that find nothing in the dump
+    columns                       col_pos, is_missing, column_name and the chosen details
+
+A reference that finds nothing in its dump gives a column that `is_missing` and has no name. One that
+finds something other than its column gives none.
 """
 
 from collections.abc import Sequence
@@ -25,6 +27,9 @@ from tagferry.operators.skew import latest_per_key
 # The details that exist above column level too.
 ENTITY_DETAILS = ("raw_description", "labels", "classifications")
 
+# With more column references than this, hashing them is faster than searching for each.
+_WIDE_TABLE = 32
+
 
 def flatten_dumps(
     dumps: DataFrame,
@@ -71,29 +76,51 @@ def _header_fields(types: SourceTypes) -> list[Column]:
 
 @cache
 def _content_fields(details: tuple[str, ...], types: SourceTypes) -> list[Column]:
-    entity = F.get("entities", 0)
-    references = entity["relationshipAttributes"]["columns"]
-    entries = F.transform(references, lambda to: F.try_element_at("referredEntities", to["guid"]))
-
     def column(entry: Column, position: Column) -> Column:
-        resolves = entry["guid"] == F.get(references, position)["guid"]
+        is_wanted = entry["guid"] == F.get(_references(), position)["guid"]
         fields = F.struct(
             position.alias("col_pos"),
+            entry.isNull().alias("is_missing"),
             entry["attributes"]["name"].alias("column_name"),
             *(_detail(entry, name, types) for name in details),
         )
-        return F.when(resolves & (entry["typeName"] == types.column), fields)
+        return F.when(entry.isNull() | (is_wanted & (entry["typeName"] == types.column)), fields)
+
+    columns = F.array_compact(F.transform(_referred_entries(), column))
+    return [*_own_content_fields(types), F.coalesce(columns, F.array()).alias("columns")]
 
-    columns = F.array_compact(F.transform(entries, column))
-    missing = F.array_compact(F.transform(entries, lambda entry, at: F.when(entry.isNull(), at)))
+
+@cache
+def _own_content_fields(types: SourceTypes) -> list[Column]:
+    entity = F.get("entities", 0)
     return [
         entity["relationshipAttributes"]["db"]["displayText"].alias("database_name"),
         *(_detail(entity, name, types) for name in ENTITY_DETAILS),
-        F.coalesce(columns, F.array()).alias("columns"),
-        missing.alias("missing_references"),
     ]
 
 
+@cache
+def _references() -> Column:
+    return F.get("entities", 0)["relationshipAttributes"]["columns"]
+
+
+@cache
+def _referred_entries() -> Column:
+    """What the dump's map holds for each column reference, in the order of the references.
+
+    Spark searches a map from its start, which is quadratic for a wide table. Zipping two maps uses
+    a hash table and keeps the first one's order, but needs the references to be valid map keys.
+    """
+    guids = _references()["guid"]
+    searched = F.transform(guids, lambda guid: F.try_element_at("referredEntities", guid))
+    zipped = F.map_zip_with(
+        F.map_from_arrays(guids, guids), "referredEntities", lambda guid, _, entry: entry
+    )
+    width = F.size(guids)
+    use_zip = (width > _WIDE_TABLE) & (F.size(F.array_except(guids, F.array(F.lit(None)))) == width)
+    return F.coalesce(F.when(use_zip, F.slice(F.map_values(zipped), 1, width)), searched)
+
+
 def _detail(entity: Column, name: str, types: SourceTypes) -> Column:
     match name:
         case "column_guid":

@@ -7,8 +7,11 @@ from tagferry.functions.classifications import distinct_types
 from tagferry.model import DEFAULT_TYPES, NAMES, TABLE_NAMES, SourceTypes
 from tagferry.operators.dictionary import Dictionary, last_definitions
 from tagferry.operators.graphs import shortest_distances
+from tagferry.operators.lists import unnest
 from tagferry.operators.skew import lookup, salted_join
 
+_CLASSIFIED = "size(classifications) > 0"
+
 
 def coverage(objects: DataFrame) -> DataFrame:
     """How many objects of each schema and level are described, classified, endorsed or labelled."""
@@ -33,10 +36,7 @@ def classification_usage(
     objects: DataFrame, dictionary: Dictionary, types: SourceTypes = DEFAULT_TYPES
 ) -> DataFrame:
     """Every classification that is defined or used, with its reach and a `status`."""
-    uses = objects.select(
-        "catalog_name", "level", F.explode(distinct_types("classifications")).alias("type_name")
-    )
-    used = uses.groupBy("type_name").agg(
+    used = _uses(objects).groupBy("type_name").agg(
         F.expr("count(*) AS n_objects"),
         F.expr("count_if(level = 'column') AS n_columns"),
         F.expr("count(DISTINCT catalog_name) AS n_catalogs"),
@@ -63,7 +63,7 @@ def classification_gaps(tables: DataFrame, dictionary: Dictionary) -> DataFrame:
     )
     uncovered = F.array_except(distinct_types("classifications"), "own_types")
     gaps = (
-        columns.withColumn("type_name", F.explode(uncovered))
+        unnest(columns.where(_CLASSIFIED), uncovered, "type_name")
         .groupBy("guid", *TABLE_NAMES, "type_name")
         .agg(
             F.count("*").cast("int").alias("n_columns"),
@@ -115,13 +115,7 @@ def rename_impact(objects: DataFrame, type_definitions: DataFrame) -> DataFrame:
         .join(before.withColumnRenamed("display_name", "old_display"), "type_name", "left")
         .where("NOT old_display <=> new_display")
     )
-    uses = objects.select(
-        "guid",
-        "level",
-        "col_pos",
-        *NAMES,
-        F.explode(distinct_types("classifications")).alias("type_name"),
-    )
+    uses = _uses(objects).select("guid", "level", "col_pos", *NAMES, "type_name")
     return lookup(uses, renamed, ["type_name"], "inner").select(
         *uses.columns, "old_display", "new_display"
     )
@@ -130,7 +124,7 @@ def rename_impact(objects: DataFrame, type_definitions: DataFrame) -> DataFrame:
 def classification_profiles(objects: DataFrame) -> DataFrame:
     """Count each catalog's objects by their set of `types`; far fewer rows than objects."""
     types = F.sort_array(distinct_types("classifications")).alias("types")
-    classified = objects.where("size(classifications) > 0")
+    classified = objects.where(_CLASSIFIED)
     return classified.groupBy("catalog_name", types).agg(F.count("*").alias("n_objects"))
 
 
@@ -157,3 +151,8 @@ def family_rollup(profiles: DataFrame, broader: DataFrame) -> DataFrame:
         F.expr("sum(if(distance = 0, n_objects, 0)) AS n_direct"),
         F.expr("min(distance) AS min_distance"),
     )
+
+
+def _uses(objects: DataFrame) -> DataFrame:
+    """One row for each object and distinct `type_name` among its ordinary classifications."""
+    return unnest(objects.where(_CLASSIFIED), distinct_types("classifications"), "type_name")

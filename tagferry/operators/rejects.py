@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tagferry.functions.collections import concat_lists
 from tagferry.operators.dictionary import Dictionary
+from tagferry.operators.lists import unnest
 from tagferry.operators.objects import LEVELS_AGREE, explode_columns, with_address
 
 # A fault that drops a whole hit. Nothing else is reported for such a hit.
@@ -26,46 +27,44 @@ def find_rejects(resolved_hits: DataFrame, dictionary: Dictionary) -> DataFrame:
     """
     checked = with_address(resolved_hits.where(f"guid IS NULL OR {LEVELS_AGREE}"))
     parts = explode_columns(checked.withColumn("hit_fault", F.expr(_HIT_FAULT)))
-    named = dictionary.resolve(parts.where("hit_fault IS NULL OR level != 'column'"))
-    return named.select("hit_seq", "id", F.inline(_faults()))
+    suspect_column = "hit_fault IS NULL AND (column_name IS NULL OR size(classifications) > 0)"
+    named = dictionary.resolve(parts.where(f"level != 'column' OR {suspect_column}"))
+    return unnest(named, _faults(), "fault").selectExpr(
+        "hit_seq", "id", "if(level = 'column', col_pos, NULL) AS col_pos", "fault.*"
+    )
 
 
 @cache
 def _faults() -> Column:
     on_column = F.col("level") == "column"
-    own_position = F.when(on_column, F.col("col_pos"))
-
-    def fault(
-        reason: Column | str,
-        item_pos: Column | None = None,
-        detail: Column | None = None,
-        col_pos: Column = own_position,
-    ) -> Column:
-        return F.struct(
-            col_pos.alias("col_pos"),
-            F.lit(item_pos).cast("int").alias("item_pos"),
-            F.lit(reason).alias("reason"),
-            F.lit(detail).cast("string").alias("detail"),
-        )
 
     def classification_fault(entry: Column, position: Column) -> Column:
         unknown = ~entry["is_endorsement"] & entry["display_name"].isNull()
         valueless = entry["is_endorsement"] & entry["endorsement"].isNull() & ~on_column
-        return F.when(unknown, fault("unknown_classification", position, entry["type_name"])).when(
-            valueless, fault("null_endorsement", position)
+        return F.coalesce(
+            F.when(unknown, _fault("unknown_classification", position, entry["type_name"])),
+            F.when(valueless, _fault("null_endorsement", position)),
         )
 
     def label_fault(label: Column, position: Column) -> Column:
-        return F.when(label.isNull() & ~on_column, fault("null_label", position))
+        return F.when(label.isNull() & ~on_column, _fault("null_label", position))
 
-    dangling = F.transform("missing_references", lambda at: fault("missing_column", col_pos=at))
     item_faults = concat_lists(
-        F.transform("classifications", classification_fault),
-        F.transform("labels", label_fault),
-        F.when(F.col("level") == "table", dangling),
+        F.transform("classifications", classification_fault), F.transform("labels", label_fault)
     )
     return (
-        F.when(F.isnotnull("hit_fault"), F.array(fault(F.col("hit_fault"))))
-        .when(on_column & F.isnull("column_name"), F.array(fault("null_name")))
-        .otherwise(F.array_compact(item_faults))
+        F.when(F.isnotnull("hit_fault"), F.array(_fault(F.col("hit_fault"))))
+        .when(F.col("is_missing"), F.array(_fault("missing_column")))
+        .when(on_column & F.isnull("column_name"), F.array(_fault("null_name")))
+        .otherwise(item_faults)
+    )
+
+
+def _fault(
+    reason: Column | str, item_pos: Column | None = None, detail: Column | None = None
+) -> Column:
+    return F.struct(
+        F.lit(item_pos).cast("int").alias("item_pos"),
+        F.lit(reason).alias("reason"),
+        F.lit(detail).cast("string").alias("detail"),
     )

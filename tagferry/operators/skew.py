@@ -67,7 +67,7 @@ def salted_join(
         raise ValueError("A salted join is inner, or left with a right side of unique keys.")
     grids = _hot_key_grids(left, right if right_id else None, key, piece_rows)
     if not grids:
-        return left.join(right, key, how)
+        return left.join(right.hint("merge"), key, how)
 
     salts = []
     for axis, row_id in enumerate((left_id, right_id)):

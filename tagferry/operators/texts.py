@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tagferry.functions.collections import concat_lists
 from tagferry.functions.text import ascii_lower, count_character, normalize_tag_name
 from tagferry.operators.dictionary import Dictionary
+from tagferry.operators.lists import unnest
 from tagferry.operators.skew import lookup
 
 OBJECT_KEY = ("guid", "level", "col_pos")
@@ -43,8 +44,8 @@ def object_texts(objects: DataFrame, dictionary: Dictionary) -> DataFrame:
     ]
     if "raw_description" in objects.columns:
         texts.append(F.array(text("description", F.lit(0), F.col("raw_description"))))
-    listed = dictionary.resolve(objects).select(*OBJECT_KEY, F.inline(concat_lists(*texts)))
-    return listed.where("raw_text IS NOT NULL")
+    listed = unnest(dictionary.resolve(objects), concat_lists(*texts), "text")
+    return listed.select(*OBJECT_KEY, "text.*").where("raw_text IS NOT NULL")
 
 
 def label_uses(containers: DataFrame) -> DataFrame:

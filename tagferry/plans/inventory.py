@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tagferry.functions.classifications import endorsement_tag, ordinary
 from tagferry.functions.collections import count_where, length_of
 from tagferry.model import ADDRESS, DETAILS
-from tagferry.operators.changes import takes_classifications_tag, with_summary
+from tagferry.operators.changes import TAKES_CLASSIFICATIONS_TAG, with_summary
 from tagferry.operators.dictionary import last_definitions
 from tagferry.operators.entities import current_entities, distinct_fetches
 from tagferry.operators.hits import parse_table_paths, route
@@ -121,7 +121,7 @@ def asset_classifications(spark: SparkSession, source: Source) -> DataFrame:
 def classification_summaries(spark: SparkSession, source: Source) -> DataFrame:
     """Give the value of each asset's classifications tag, or show why it is withheld."""
     exports = Exports(spark, source)
-    assets = exports.assets("classifications").where(takes_classifications_tag())
+    assets = exports.assets("classifications").where(TAKES_CLASSIFICATIONS_TAG)
     return with_summary(assets, exports.dictionary).select(
         *ASSET_KEY,
         length_of(ordinary("classifications")).alias("n_ordinary"),
