@@ -3,7 +3,7 @@
 This is the only module that knows how the source catalog nests a dump. A flat entity has:
 
     guid, dump_seq, fetched_at    which entity, from which fetch
-    type_name, own_level          its own type, and the level of that type if it has one
+    own_type, own_level           its own type, and the level of that type if it has one
     name, qualified_name, database_name
     raw_description, labels, classifications
     n_references                  how many column references it lists
@@ -66,7 +66,7 @@ def _header_fields(types: SourceTypes) -> list[Column]:
     entity = F.get("entities", 0)
     return [
         entity["guid"].alias("guid"),
-        entity["typeName"].alias("type_name"),
+        entity["typeName"].alias("own_type"),
         level_of(entity["typeName"], types).alias("own_level"),
         entity["attributes"]["name"].alias("name"),
         entity["attributes"]["qualifiedName"].alias("qualified_name"),

@@ -59,7 +59,7 @@ def resolve_hit_entities(
     resolved = lookup(hits, entities.selectExpr("guid AS id", "*"), ["id"]).selectExpr(
         "hit_seq",
         "id",
-        "if(guid IS NULL, 'missing', if(type_name = entityType, 'ok', 'other_type')) AS status",
+        "if(guid IS NULL, 'missing', if(own_type = entityType, 'ok', 'other_type')) AS status",
         "dump_seq",
         "name",
         "coalesce(n_dumps, 0) AS n_dumps",

@@ -32,7 +32,7 @@ def stream_current_entities(
         lambda rows: current_entities(rows, first_fetched_at=F.min("first_fetched_at")),
     )
     columns = ["guid", "dump_seq", "fetched_at", "first_fetched_at"]
-    columns += ["type_name", "name", "qualified_name", "n_references"]
+    columns += ["own_type", "name", "qualified_name", "n_references"]
 
     def upsert(headers: DataFrame, batch_id: int) -> None:
         rows = headers.withColumn("first_fetched_at", F.col("fetched_at")).select(*columns)
@@ -42,7 +42,7 @@ def stream_current_entities(
         entities.upsert(batch_id, rows, quarantine=quarantine)
 
     stream.for_each_batch(_headers(stream), upsert)
-    return entities.read().select(*columns)
+    return entities.read().select(*columns).withColumnRenamed("own_type", "type_name")
 
 
 @job
