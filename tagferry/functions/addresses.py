@@ -15,6 +15,11 @@ def level_of(type_name: Column | str, types: SourceTypes) -> Column:
     return F.try_element_at(constant_map(types.levels, "string"), type_name)
 
 
+def level_at(depth: Column) -> Column:
+    """The level at a depth of the hierarchy, where a catalog has depth 0."""
+    return F.get(F.lit(list(LEVELS)), depth)
+
+
 def cut_to(level: str) -> Column:
     """The row's address cut to a level, as a struct: the address of its ancestor there."""
     depth = LEVELS.index(level) + 1

@@ -32,10 +32,15 @@ KEYWORDS = {"catalog": "CATALOG", "schema": "SCHEMA", "table": "TABLE", "column"
 Speller = Callable[[Column], Column]
 
 
-def change_statement(style: str) -> Column:
-    """The statement that makes the change in a row of a change plan."""
+def check_style(style: str) -> None:
+    """Refuse an unknown style, so that a typing error cannot turn quoting off."""
     if style not in STYLES:
         raise ValueError(f"Unknown style {style!r}; choose from {', '.join(STYLES)}.")
+
+
+def change_statement(style: str) -> Column:
+    """The statement that makes the change in a row of a change plan."""
+    check_style(style)
     return _safe_change() if style == SAFE else _compat_change()
 
 
@@ -61,6 +66,7 @@ def set_comment(text: Column | str) -> Column:
 
 def create_table(columns: Column | str, style: str) -> Column:
     """The statement that creates a table. Only the safe style qualifies its name."""
+    check_style(style)
     spell = quote_name if style == SAFE else _verbatim
     table = _dotted_name(spell) if style == SAFE else F.col("table_name")
     fields = F.transform(

@@ -10,7 +10,8 @@ HTML_TAG = r"<[^>]+>"
 WORD_CHARACTERS = r"\p{L}\p{N}_"
 SPACE_CHARACTERS = r"\p{Z}\x09-\x0D\x1C-\x1F\x85"
 
-# Matching the rest of a text after an unclosed "<" saves scanning it again from every later "<".
+# An unclosed "<" and all that follows. Matching it, only to put it back, keeps the search linear:
+# otherwise the rest of the text would be scanned again from every later "<".
 _UNCLOSED_REST = r"(<[^>]*+\z)"
 
 

@@ -37,10 +37,14 @@ ADDRESS = ("level", *NAMES)
 # An item is one thing that can be written: a tag of an object or, without a key, its comment.
 ITEM = (*ADDRESS, "tag_key")
 
+# What identifies a source object, where a column has its table's guid, and what identifies an asset.
+OBJECT_KEY = ("guid", "level", "col_pos")
+ASSET_KEY = ("hit_seq", "level", "col_pos")
+
 # Ascending by these columns is the order in which changes are applied and dumps supersede others.
 PLAN_ORDER = ("phase", "hit_seq", "step", "col_pos", "sub_step", "item_pos")
 FETCH_ORDER = ("fetched_at", "dump_seq")
 
 # What an object can carry besides its address. Jobs name those they need, so that the others are
 # neither read nor shuffled.
-DETAILS = ("column_guid", "raw_description", "labels", "classifications", "data_type", "length")
+DETAILS = ("raw_description", "labels", "classifications", "data_type", "length")

@@ -9,7 +9,7 @@ from tagferry.functions.collections import count_where
 from tagferry.functions.datatypes import target_type
 from tagferry.functions.text import strip_html
 from tagferry.model import ADDRESS, COLUMN_ENDORSEMENT, FETCH_ORDER, TABLE_NAMES
-from tagferry.operators.skew import lookup
+from tagferry.operators.joins import lookup
 
 _COUNT_OF_KIND = {
     "labels": "n_labels",

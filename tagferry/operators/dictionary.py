@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagferry.functions.collections import constant_map
-from tagferry.operators.skew import latest_per_key, lookup
+from tagferry.operators.joins import lookup
 
-# A dictionary up to this size travels with the plan. A larger one is joined.
+# A dictionary within both limits travels with the plan. A larger one is joined.
 MAX_INLINE_NAMES = 2000
+MAX_INLINE_CHARACTERS = 1_000_000
 
 
 def flatten_definitions(type_definitions: DataFrame) -> DataFrame:
@@ -28,46 +29,58 @@ def flatten_definitions(type_definitions: DataFrame) -> DataFrame:
 
 
 def last_definitions(type_definitions: DataFrame) -> DataFrame:
-    """Each name's last definition, with `display_name` and the count `n_definitions`.
+    """Each name's last definition, with its `display_name` and the count `n_definitions`.
 
     A definition with options takes its display name from them and never from its description, even
     if they hold none.
     """
-    definitions = flatten_definitions(type_definitions).where("name IS NOT NULL")
-    displayed = definitions.selectExpr(
-        "name",
-        "if(has_options, option_name, description) AS display_name",
-        "super_types",
-        "export_id",
-        "def_pos",
+    definition = """
+        struct(
+            export_id,
+            def_pos,
+            if(has_options, option_name, description) AS display_name,
+            super_types
+        )
+    """
+    return (
+        flatten_definitions(type_definitions)
+        .where("name IS NOT NULL")
+        .groupBy("name")
+        .agg(F.expr(f"max({definition}) AS definition"), F.expr("count(*) AS n_definitions"))
+        .selectExpr("name", "definition.*", "n_definitions")
     )
-    return latest_per_key(displayed, ["name"], ["export_id", "def_pos"], n_definitions=F.count("*"))
 
 
 class Dictionary:
-    """Resolves classification names. One instance can serve many plans or batches of a stream."""
+    """Resolves classification names. One instance can serve many plans or batches of a stream.
+
+    Attributes:
+        entries: one row of `type_name` and `display_name` for each defined name.
+    """
 
     def __init__(self, type_definitions: DataFrame):
-        self.entries = last_definitions(type_definitions).selectExpr(
-            "name AS type_name", "display_name"
-        )
+        definitions = last_definitions(type_definitions)
+        self.entries = definitions.selectExpr("name AS type_name", "display_name")
 
     def resolve(self, objects: DataFrame) -> DataFrame:
         """Add `display_name` to every entry of `classifications`; null where there is none."""
-        if self._inline_names is None:
+        if self._resolved_in_place is None:
             return self._resolve_by_join(objects)
+        return objects.withColumn("classifications", self._resolved_in_place)
 
-        def named(entry: Column) -> Column:
-            display_name = F.try_element_at(self._inline_names, entry["type_name"])
+    @cached_property
+    def _resolved_in_place(self) -> Column | None:
+        """The resolved list as an expression that needs no shuffle, if the dictionary is small."""
+        names = dict(self.entries.take(MAX_INLINE_NAMES + 1))
+        if len(names) > MAX_INLINE_NAMES or len(str(names)) > MAX_INLINE_CHARACTERS:
+            return None
+        display_names = constant_map(names, "string")
+
+        def resolved(entry: Column) -> Column:
+            display_name = F.try_element_at(display_names, entry["type_name"])
             return entry.withField("display_name", display_name)
 
-        return objects.withColumn("classifications", F.transform("classifications", named))
-
-    @cached_property
-    def _inline_names(self) -> Column | None:
-        """The dictionary as a constant if it is small, so that lists are resolved in place."""
-        entries = self.entries.take(MAX_INLINE_NAMES + 1)
-        return constant_map(dict(entries), "string") if len(entries) <= MAX_INLINE_NAMES else None
+        return F.transform("classifications", resolved)
 
     def _resolve_by_join(self, objects: DataFrame) -> DataFrame:
         """Resolve each distinct list once. A regrouped list is as long as the one it came from."""

@@ -1,19 +1,19 @@
-"""From nested fetch responses to one flat row per entity.
+"""From nested fetch responses, called dumps, to one flat row per entity.
 
-This is the only module that knows how the source catalog nests a dump. A flat entity has:
+A dump describes the first of its `entities`. If that is a table, it lists references to its
+columns, and the columns themselves lie in the dump's `referredEntities` map. A flat entity has:
 
-    guid, dump_seq, fetched_at    which entity, from which fetch
+    guid, fetched_at, dump_seq    which entity, from which fetch
     own_type, own_level           its own type, and the level of that type if it has one
-    name, qualified_name, database_name
-    raw_description, labels, classifications
+    name, qualified_name, database_name, raw_description, labels, classifications
     n_references                  how many column references it lists
-    columns                       col_pos, is_missing, column_name and the chosen details
+    columns                       structs of col_pos, is_missing, column_guid and column_name, and
+                                  of those `DETAILS` that the dumps were read with
 
-A reference that finds nothing in its dump gives a column that `is_missing` and has no name. One that
-finds something other than its column gives none.
+A reference that finds nothing in the map gives a column that `is_missing` and has no name. One that
+finds an entry of another type or guid gives no column.
 """
 
-from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -21,39 +21,43 @@ from pyspark.sql import functions as F
 
 from tagferry.functions.addresses import level_of
 from tagferry.functions.collections import length_of
-from tagferry.model import DEFAULT_TYPES, DETAILS, FETCH_ORDER, SourceTypes
-from tagferry.operators.skew import latest_per_key
+from tagferry.model import DEFAULT_TYPES, FETCH_ORDER, SourceTypes
+from tagferry.operators.grouping import latest_per_key
+from tagferry.sources.schemas import DETAIL_FIELDS, DUMP, details_in
+
+# The guid that a dump belongs to; null if it has no entity.
+DUMP_GUID = "get(entities, 0).guid"
 
 # The details that exist above column level too.
 ENTITY_DETAILS = ("raw_description", "labels", "classifications")
 
 # With more column references than this, hashing them is faster than searching for each.
-_WIDE_TABLE = 32
+_WIDE_TABLE = 64
 
 
-def flatten_dumps(
-    dumps: DataFrame,
-    details: Sequence[str] = DETAILS,
-    types: SourceTypes = DEFAULT_TYPES,
-    keep: Sequence[str] = (),
-) -> DataFrame:
-    """Flatten each dump's first entity and resolve its columns against the dump's own map.
+def current_dumps(dumps: DataFrame) -> DataFrame:
+    """Keep each guid's newest dump: the latest `fetched_at`, then the greatest `dump_seq`."""
+    return latest_per_key(with_guid(dumps).where("guid IS NOT NULL"), ["guid"], FETCH_ORDER)
 
-    Columns travel inside their table's row, so nothing is shuffled. A dump without an entity gives
-    a row with a null guid. `keep` names further input columns to pass through.
-    """
-    fields = *_header_fields(types), *_content_fields(tuple(details), types)
-    return dumps.select(*fields, *FETCH_ORDER, *keep)
 
+def with_guid(dumps: DataFrame) -> DataFrame:
+    """Add the `guid` that each dump belongs to, unless the dumps have it already."""
+    return dumps if "guid" in dumps.columns else dumps.selectExpr(f"{DUMP_GUID} AS guid", "*")
 
-def dump_headers(dumps: DataFrame, types: SourceTypes = DEFAULT_TYPES) -> DataFrame:
-    """What each dump fetched, when and for which `crawl_root`, without any of its content."""
-    return dumps.select(*_header_fields(types), *FETCH_ORDER, "crawl_root")
 
+def flatten_dumps(dumps: DataFrame, types: SourceTypes = DEFAULT_TYPES) -> DataFrame:
+    """One flat entity per dump; its fields are null if the dump has none.
 
-def current_entities(flat_dumps: DataFrame, **aggregates: Column) -> DataFrame:
-    """Keep each guid's newest dump: the latest `fetched_at`, then the greatest `dump_seq`."""
-    return latest_per_key(flat_dumps.where("guid IS NOT NULL"), ["guid"], FETCH_ORDER, **aggregates)
+    Columns are resolved inside their table's row, so nothing is shuffled. Input columns other than
+    the nested response pass through.
+    """
+    fields = *_header_fields(types), *_content_fields(types), _columns(details_in(dumps), types)
+    return with_guid(dumps).select("*", *fields).drop(*DUMP.fieldNames())
+
+
+def dump_headers(dumps: DataFrame, types: SourceTypes = DEFAULT_TYPES) -> DataFrame:
+    """Like `flatten_dumps`, but only what identifies the entity and `n_references`."""
+    return with_guid(dumps).select("*", *_header_fields(types)).drop(*DUMP.fieldNames())
 
 
 def distinct_fetches(flat_dumps: DataFrame) -> DataFrame:
@@ -61,42 +65,44 @@ def distinct_fetches(flat_dumps: DataFrame) -> DataFrame:
     return flat_dumps.where("guid IS NOT NULL").dropDuplicates(["dump_seq", "fetched_at", "guid"])
 
 
+# Building an expression takes many calls into the JVM, so the larger ones are built once.
 @cache
 def _header_fields(types: SourceTypes) -> list[Column]:
     entity = F.get("entities", 0)
     return [
-        entity["guid"].alias("guid"),
         entity["typeName"].alias("own_type"),
         level_of(entity["typeName"], types).alias("own_level"),
         entity["attributes"]["name"].alias("name"),
         entity["attributes"]["qualifiedName"].alias("qualified_name"),
-        length_of(entity["relationshipAttributes"]["columns"]).alias("n_references"),
+        length_of(_references()).alias("n_references"),
     ]
 
 
 @cache
-def _content_fields(details: tuple[str, ...], types: SourceTypes) -> list[Column]:
+def _content_fields(types: SourceTypes) -> list[Column]:
+    entity = F.get("entities", 0)
+    return [
+        entity["relationshipAttributes"]["db"]["displayText"].alias("database_name"),
+        *(_detail(entity, name, types) for name in ENTITY_DETAILS),
+    ]
+
+
+@cache
+def _columns(details: tuple[str, ...], types: SourceTypes) -> Column:
     def column(entry: Column, position: Column) -> Column:
-        is_wanted = entry["guid"] == F.get(_references(), position)["guid"]
+        is_referenced = entry["guid"] == F.get(_references(), position)["guid"]
         fields = F.struct(
             position.alias("col_pos"),
             entry.isNull().alias("is_missing"),
+            entry["guid"].alias("column_guid"),
             entry["attributes"]["name"].alias("column_name"),
             *(_detail(entry, name, types) for name in details),
         )
-        return F.when(entry.isNull() | (is_wanted & (entry["typeName"] == types.column)), fields)
+        is_column = is_referenced & (entry["typeName"] == types.column)
+        return F.when(entry.isNull() | is_column, fields)
 
     columns = F.array_compact(F.transform(_referred_entries(), column))
-    return [*_own_content_fields(types), F.coalesce(columns, F.array()).alias("columns")]
-
-
-@cache
-def _own_content_fields(types: SourceTypes) -> list[Column]:
-    entity = F.get("entities", 0)
-    return [
-        entity["relationshipAttributes"]["db"]["displayText"].alias("database_name"),
-        *(_detail(entity, name, types) for name in ENTITY_DETAILS),
-    ]
+    return F.coalesce(columns, F.array()).alias("columns")
 
 
 @cache
@@ -117,24 +123,17 @@ def _referred_entries() -> Column:
         F.map_from_arrays(guids, guids), "referredEntities", lambda guid, _, entry: entry
     )
     width = F.size(guids)
-    use_zip = (width > _WIDE_TABLE) & (F.size(F.array_except(guids, F.array(F.lit(None)))) == width)
-    return F.coalesce(F.when(use_zip, F.slice(F.map_values(zipped), 1, width)), searched)
+    are_valid_keys = F.size(F.array_except(guids, F.array(F.lit(None)))) == width
+    hashed = F.when((width > _WIDE_TABLE) & are_valid_keys, F.slice(F.map_values(zipped), 1, width))
+    return F.coalesce(hashed, searched)
 
 
 def _detail(entity: Column, name: str, types: SourceTypes) -> Column:
-    match name:
-        case "column_guid":
-            value = entity["guid"]
-        case "raw_description":
-            value = entity["attributes"]["userDescription"]
-        case "data_type" | "length":
-            value = entity["attributes"][name]
-        case "labels":
-            value = entity[name]
-        case "classifications":
-            value = F.transform(entity[name], lambda entry: _classification(entry, types))
-        case _:
-            raise ValueError(f"Unknown detail {name!r}; choose from {', '.join(DETAILS)}.")
+    value = entity
+    for field in DETAIL_FIELDS[name]:
+        value = value[field]
+    if name == "classifications":
+        value = F.transform(value, lambda entry: _classification(entry, types))
     return value.alias(name)
 
 

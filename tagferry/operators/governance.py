@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagferry.functions.classifications import distinct_types
-from tagferry.model import DEFAULT_TYPES, NAMES, TABLE_NAMES, SourceTypes
+from tagferry.model import DEFAULT_TYPES, NAMES, OBJECT_KEY, TABLE_NAMES, SourceTypes
 from tagferry.operators.dictionary import Dictionary, last_definitions
 from tagferry.operators.graphs import shortest_distances
+from tagferry.operators.grouping import aggregate_by
+from tagferry.operators.joins import lookup, salted_join
 from tagferry.operators.lists import unnest
-from tagferry.operators.skew import lookup, salted_join
 
 _CLASSIFIED = "size(classifications) > 0"
 
@@ -36,7 +37,9 @@ def classification_usage(
     objects: DataFrame, dictionary: Dictionary, types: SourceTypes = DEFAULT_TYPES
 ) -> DataFrame:
     """Every classification that is defined or used, with its reach and a `status`."""
-    used = _uses(objects).groupBy("type_name").agg(
+    used = aggregate_by(
+        _uses(objects),
+        ["type_name"],
         F.expr("count(*) AS n_objects"),
         F.expr("count_if(level = 'column') AS n_columns"),
         F.expr("count(DISTINCT catalog_name) AS n_catalogs"),
@@ -115,7 +118,7 @@ def rename_impact(objects: DataFrame, type_definitions: DataFrame) -> DataFrame:
         .join(before.withColumnRenamed("display_name", "old_display"), "type_name", "left")
         .where("NOT old_display <=> new_display")
     )
-    uses = _uses(objects).select("guid", "level", "col_pos", *NAMES, "type_name")
+    uses = _uses(objects).select(*OBJECT_KEY, *NAMES, "type_name")
     return lookup(uses, renamed, ["type_name"], "inner").select(
         *uses.columns, "old_display", "new_display"
     )
@@ -138,10 +141,12 @@ def broader_classifications(type_definitions: DataFrame) -> DataFrame:
 
 def family_rollup(profiles: DataFrame, broader: DataFrame) -> DataFrame:
     """Count the objects of `classification_profiles` under each family that they belong to."""
-    uses = profiles.withColumn("type_name", F.explode("types"))
+    uses = profiles.selectExpr(
+        "*", "xxhash64(catalog_name, types) AS profile", "explode(types) AS type_name"
+    )
     direct = uses.selectExpr("*", "type_name AS family", "0 AS distance")
     memberships = (
-        salted_join(uses, broader, "type_name", "catalog_name")
+        salted_join(uses, broader, "type_name", split_left_by="profile")
         .unionByName(direct)
         .groupBy(*profiles.columns, "family")
         .agg(F.min("distance").alias("distance"))

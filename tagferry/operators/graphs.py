@@ -9,7 +9,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagferry.operators.skew import lookup
+from tagferry.operators.joins import lookup
 from tagferry.runtime.scratch import materialize
 
 

@@ -7,7 +7,8 @@ from tagferry.functions.classifications import distinct_types
 from tagferry.model import FETCH_ORDER
 from tagferry.operators.entities import distinct_fetches
 from tagferry.operators.graphs import connected_components
-from tagferry.operators.skew import lookup
+from tagferry.operators.joins import lookup
+from tagferry.operators.lists import unnest
 from tagferry.operators.windows import order_groups
 
 # A digest of what makes a version, so that long descriptions are not shuffled.
@@ -54,34 +55,32 @@ def version_history(flat_dumps: DataFrame) -> DataFrame:
 def classification_changes(flat_dumps: DataFrame) -> DataFrame:
     """The classifications that columns gained or lost from one fetch of their table to the next."""
 
-    def state(column: Column) -> Column:
-        types = distinct_types(column["classifications"])
-        return column.withField("types", types).dropFields("col_pos", "classifications")
+    def keyed_state(column: Column) -> Column:
+        types = distinct_types(column["classifications"]).alias("types")
+        state = F.struct(column["column_name"].alias("column_name"), types)
+        return F.when(~column["is_missing"], F.struct(column["column_guid"], state))
 
-    tables = flat_dumps.where("own_level = 'table'").select(
-        "guid", *FETCH_ORDER, F.transform("columns", state).alias("columns")
-    )
-    fetches, timeline = order_groups(distinct_fetches(tables), ["guid"], FETCH_ORDER)
-    altered = timeline.with_previous(fetches, "columns", "earlier").where("columns != earlier")
-
-    def changes(column: Column) -> Column:
-        position = F.array_position("earlier.column_guid", column["column_guid"])
-        before = F.get("earlier", (position - 1).cast("int"))["types"]
-        return F.struct(
-            column["column_guid"].alias("column_guid"),
-            column["column_name"].alias("column_name"),
-            F.array_except(column["types"], before).alias("added"),
-            F.array_except(before, column["types"]).alias("removed"),
+    def difference(guid: Column, now: Column, before: Column) -> Column:
+        fields = F.struct(
+            guid.alias("column_guid"),
+            now["column_name"].alias("column_name"),
+            F.array_except(now["types"], before["types"]).alias("added"),
+            F.array_except(before["types"], now["types"]).alias("removed"),
         )
+        # The comparison is null for a column that only one of the two fetches has.
+        return F.when(now["types"] != before["types"], fields)
 
-    # Both lists are null for a column that the earlier fetch lacks.
-    changed = F.filter(
-        F.transform("columns", changes), lambda c: F.size(F.concat(c["added"], c["removed"])) > 0
-    )
+    states = F.array_compact(F.transform("columns", keyed_state)).alias("states")
+    tables = flat_dumps.where("own_level = 'table'").select("guid", *FETCH_ORDER, states)
+    fetches, timeline = order_groups(distinct_fetches(tables), ["guid"], FETCH_ORDER)
+    altered = timeline.with_previous(fetches, "states", "earlier").where("states != earlier")
+
+    now, before = (F.map_from_entries(F.array_distinct(name)) for name in ("states", "earlier"))
+    differences = F.map_values(F.map_zip_with(now, before, difference))
     identity = ["guid", "dump_seq", "changed_at", "column_guid", "column_name"]
     return (
-        altered.withColumnRenamed("fetched_at", "changed_at")
-        .select("guid", "dump_seq", "changed_at", F.inline(F.array_distinct(changed)))
+        unnest(altered, differences, "difference")
+        .selectExpr("guid", "dump_seq", "fetched_at AS changed_at", "difference.*")
         .unpivot(identity, ["added", "removed"], "change", "types")
         .select(*identity, F.explode("types").alias("type_name"), "change")
     )
@@ -89,7 +88,7 @@ def classification_changes(flat_dumps: DataFrame) -> DataFrame:
 
 def identity_groups(routed_hits: DataFrame) -> DataFrame:
     """Group the ids that are connected by having been found at the same path."""
-    sightings = routed_hits.where("level IS NOT NULL AND id IS NOT NULL").selectExpr(
+    sightings = routed_hits.where("id IS NOT NULL").selectExpr(
         "id", "qualifiedName AS path", "struct(found_at, hit_seq, id) AS sighting"
     )
     # Linking a path's ids to the least of them connects them without forming all their pairs.

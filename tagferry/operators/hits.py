@@ -8,12 +8,20 @@ from pyspark.sql import functions as F
 from tagferry.functions import paths
 from tagferry.functions.addresses import level_of
 from tagferry.functions.collections import length_of
-from tagferry.model import DEFAULT_TYPES, UNSUPPORTED_NOTICE, SourceTypes
-from tagferry.operators.skew import salted_join
+from tagferry.model import DEFAULT_TYPES, FETCH_ORDER, UNSUPPORTED_NOTICE, SourceTypes
+from tagferry.operators.entities import distinct_fetches, with_guid
+from tagferry.operators.joins import lookup, salted_join
+
+# The hit types that a run accepts. A collection allows exactly its members, a string every type
+# that is a substring of it, and None the types that have a handler.
+AllowedTypes = Collection[str] | str | None
 
 # Every hit of a table expands into all its columns, so few hits of one id already load a task.
 HITS_PER_PIECE = 500
 
+# The most hits whose ids are broadcast, as hashes of eight bytes each.
+MAX_BROADCAST_HITS = 1_000_000
+
 
 def scope_to_root(hits: DataFrame, root: str | None) -> DataFrame:
     """Keep the hits under a root. None stands for an export that is scoped already."""
@@ -21,15 +29,11 @@ def scope_to_root(hits: DataFrame, root: str | None) -> DataFrame:
 
 
 def route(
-    hits: DataFrame,
-    allowed_types: Collection[str] | str | None = None,
-    types: SourceTypes = DEFAULT_TYPES,
+    hits: DataFrame, allowed_types: AllowedTypes = None, types: SourceTypes = DEFAULT_TYPES
 ) -> DataFrame:
     """Add each hit's `outcome` and, if that is 'routed', the `level` that handles it.
 
-    A hit of an allowed type without a handler is 'unsupported'; any other is 'dropped'. A
-    collection allows exactly its members, a string every type that is a substring of it, and None
-    the types that have a handler.
+    A hit of an allowed type without a handler is 'unsupported'; any other is 'dropped'.
     """
     if isinstance(allowed_types, str):
         allowed = F.contains(F.lit(allowed_types), "entityType")
@@ -41,6 +45,19 @@ def route(
     return hits.withColumns({"outcome": outcome, "level": level})
 
 
+def routed_types(allowed_types: AllowedTypes, types: SourceTypes = DEFAULT_TYPES) -> list[str]:
+    """The types that are allowed and have a handler."""
+    return [name for name in types.levels if allowed_types is None or name in allowed_types]
+
+
+def routed_hits(
+    hits: DataFrame, allowed_types: AllowedTypes = None, types: SourceTypes = DEFAULT_TYPES
+) -> DataFrame:
+    """Only the hits that `route` gives a `level`, chosen by a filter that reaches the scan."""
+    chosen = hits.where(F.col("entityType").isin(routed_types(allowed_types, types)))
+    return chosen.withColumn("level", level_of("entityType", types))
+
+
 def unsupported_notices(hits: DataFrame, *identifiers: str) -> DataFrame:
     """One notice for each hit whose outcome is 'unsupported'."""
     return hits.where("outcome = 'unsupported'").select(
@@ -50,18 +67,61 @@ def unsupported_notices(hits: DataFrame, *identifiers: str) -> DataFrame:
     )
 
 
-def resolve_entities(hits: DataFrame, entities: DataFrame) -> DataFrame:
+def prune_dumps(dumps: DataFrame, hits: DataFrame) -> DataFrame:
+    """Drop the dumps that no hit leads to, so that a small run does not shuffle the whole export.
+
+    This only saves work. If the hits are too many to broadcast, all the dumps are kept.
+    """
+    ids = hits.selectExpr("xxhash64(id) AS hashed_id")
+    if ids.count() > MAX_BROADCAST_HITS:
+        return dumps
+    is_wanted = F.xxhash64("guid") == F.col("hashed_id")
+    return with_guid(dumps).join(F.broadcast(ids), is_wanted, "left_semi")
+
+
+def resolve_entities(routed: DataFrame, entities: DataFrame) -> DataFrame:
     """Attach its current entity to each routed hit. Without one, `guid` and the rest are null."""
-    routed = hits.where("level IS NOT NULL").select("hit_seq", "id", "level")
-    by_id = entities.selectExpr("guid AS id", "*")
-    return salted_join(routed, by_id, "id", "hit_seq", how="left", piece_rows=HITS_PER_PIECE)
+    return salted_join(
+        routed.selectExpr("hit_seq", "id", "level"),
+        entities.selectExpr("guid AS id", "*"),
+        "id",
+        split_left_by="hit_seq",
+        how="left",
+        piece_rows=HITS_PER_PIECE,
+    )
+
+
+def match_report(routed: DataFrame, headers: DataFrame) -> DataFrame:
+    """How each routed hit compares with the newest of its dumps, and how many dumps it has."""
+    newest = F.max(F.struct(*FETCH_ORDER, "own_type", "name", "qualified_name"))
+    fetched = (
+        distinct_fetches(headers)
+        .groupBy(F.col("guid").alias("id"))
+        .agg(newest.alias("dump"), F.count("*").alias("n_dumps"))
+    )
+    status = """
+        CASE
+            WHEN dump IS NULL THEN 'missing'
+            WHEN dump.own_type = entityType THEN 'ok'
+            ELSE 'other_type'
+        END AS status
+    """
+    return lookup(routed, fetched, ["id"]).selectExpr(
+        "hit_seq",
+        "id",
+        status,
+        "dump.dump_seq",
+        "dump.name",
+        "coalesce(n_dumps, 0) AS n_dumps",
+        "if(dump IS NULL, NULL, NOT qualifiedName <=> dump.qualified_name) AS path_differs",
+    )
 
 
-def parse_table_paths(hits: DataFrame) -> DataFrame:
+def parse_table_paths(table_hits: DataFrame) -> DataFrame:
     """Show the catalog and schema that the path of each table hit names."""
     catalog = paths.catalog_segment("qualifiedName")
     schema = F.when(catalog.isNotNull(), paths.schema_segment("qualifiedName"))
-    return hits.where("level = 'table'").select(
+    return table_hits.select(
         "hit_seq",
         length_of(paths.segments("qualifiedName")).alias("n_segments"),
         F.when(catalog.isNull(), "bad_qualified_name").otherwise("ok").alias("status"),

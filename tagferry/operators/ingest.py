@@ -6,7 +6,8 @@ from pyspark.sql.types import ArrayType, MapType
 
 from tagferry.functions.collections import concat_lists, length_of
 from tagferry.model import FETCH_ORDER
-from tagferry.operators.skew import latest_per_key, lookup
+from tagferry.operators.entities import with_guid
+from tagferry.operators.joins import lookup
 from tagferry.sources.json_files import parse_bodies
 from tagferry.sources.schemas import DUMP, HIT, TEXT, record
 
@@ -84,28 +85,27 @@ def describe_entity_lines(entity_lines: DataFrame) -> DataFrame:
 
 def merge_dumps(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Keep one newest whole dump per guid and tell the `action` taken. Incoming dumps win ties."""
-    sides = [
-        dumps.selectExpr(
-            "get(entities, 0).guid AS guid",
-            *FETCH_ORDER,
-            *DUMP.fieldNames(),
-            f"{is_incoming} AS is_incoming",
+    columns = (*FETCH_ORDER, *DUMP.fieldNames())
+    both = stored.selectExpr(*columns, "false AS is_incoming").union(
+        incoming.selectExpr(*columns, "true")
+    )
+    precedence = F.struct("fetched_at", "is_incoming", "dump_seq")
+    newest = (
+        with_guid(both)
+        .where("guid IS NOT NULL")
+        .groupBy("guid")
+        .agg(
+            F.max_by(F.struct(*both.columns), precedence).alias("winner"),
+            (F.min("is_incoming") != F.max("is_incoming")).alias("on_both_sides"),
         )
-        for dumps, is_incoming in ((stored, "false"), (incoming, "true"))
-    ]
-    newest = latest_per_key(
-        DataFrame.union(*sides).where("guid IS NOT NULL"),
-        ["guid"],
-        ["fetched_at", "is_incoming", "dump_seq"],
-        on_both_sides=F.min("is_incoming") != F.max("is_incoming"),
     )
     action = """
         CASE
-            WHEN on_both_sides THEN if(is_incoming, 'updated', 'stale')
-            ELSE if(is_incoming, 'inserted', 'kept')
+            WHEN on_both_sides THEN if(winner.is_incoming, 'updated', 'stale')
+            ELSE if(winner.is_incoming, 'inserted', 'kept')
         END AS action
     """
-    return newest.selectExpr("guid", action, *FETCH_ORDER, *DUMP.fieldNames())
+    return newest.selectExpr("guid", action, "winner.*").drop("is_incoming")
 
 
 def profile_fields(export_lines: DataFrame) -> DataFrame:

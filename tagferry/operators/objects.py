@@ -41,9 +41,8 @@ def hit_assets(resolved_hits: DataFrame) -> DataFrame:
 def container_assets(resolved_hits: DataFrame) -> DataFrame:
     """Only the assets above column level, for which no column is read."""
     containers = _hit_containers(resolved_hits).drop("columns")
-    return containers.selectExpr("*", "0 AS col_pos", "string(NULL) AS column_name").withColumn(
-        "description", strip_html("raw_description")
-    )
+    addressed = containers.selectExpr("*", "0 AS col_pos", "string(NULL) AS column_name")
+    return addressed.withColumn("description", _description())
 
 
 def with_address(entities: DataFrame) -> DataFrame:
@@ -57,8 +56,8 @@ def with_address(entities: DataFrame) -> DataFrame:
 def explode_columns(containers: DataFrame) -> DataFrame:
     """One row for each container and one for each column of a table, named or not.
 
-    The rows have the details that the columns were flattened with. If `raw_description` is among
-    them, they also have `description`, which is that without its markup.
+    The rows also get `description`, which is `raw_description` without its markup. Details that the
+    dumps were read without are null on columns.
     """
     fields = containers.schema["columns"].dataType.elementType.fieldNames()
     own_values = {"col_pos": "0", **{name: name for name in ENTITY_DETAILS}}
@@ -68,14 +67,13 @@ def explode_columns(containers: DataFrame) -> DataFrame:
         "*", f"posexplode(concat(array(struct({itself})), {its_columns})) AS (part_no, part)"
     )
     replaced = ("level", "columns", *ENTITY_DETAILS)
-    objects = parts.selectExpr(
+    unread = (name for name in ENTITY_DETAILS if name not in fields)
+    return parts.selectExpr(
         *(name for name in containers.columns if name not in replaced),
-        "if(part_no > 0, 'column', level) AS level",
+        *(f"if(part_no = 0, {name}, NULL) AS {name}" for name in unread),
+        "if(part_no = 0, level, 'column') AS level",
         "part.*",
-    )
-    if "raw_description" in fields:
-        return objects.withColumn("description", strip_html("raw_description"))
-    return objects
+    ).withColumn("description", _description())
 
 
 def _hit_containers(resolved_hits: DataFrame) -> DataFrame:
@@ -90,6 +88,11 @@ def _named(objects: DataFrame) -> DataFrame:
     return objects.where("level != 'column' OR column_name IS NOT NULL")
 
 
+@cache
+def _description() -> Column:
+    return strip_html("raw_description")
+
+
 @cache
 def _address_names() -> dict[str, Column]:
     level, name = F.col("level"), F.col("name")

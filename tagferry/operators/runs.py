@@ -9,13 +9,17 @@ from pyspark.sql import functions as F
 
 from tagferry.functions import paths
 from tagferry.functions.addresses import level_of
+from tagferry.functions.text import count_character
 from tagferry.model import DEFAULT_TYPES, EXECUTE_MODE, PLAN_ORDER, SourceTypes
-from tagferry.operators.skew import lookup, salted_join
+from tagferry.operators.joins import lookup, salted_join
 from tagferry.operators.windows import order_groups
 
 RUN_ORDER = ("run_id", *PLAN_ORDER)
 EXECUTES = f"run_mode <=> '{EXECUTE_MODE}'"
 
+# Every run that covers a hit gets a copy of all its statements, so few runs already load a task.
+RUNS_PER_PIECE = 500
+
 _ALLOWED = """
     CASE
         WHEN supported_types IS NULL THEN contains(supported_text, entityType)
@@ -32,7 +36,16 @@ def scope_to_runs(requests: DataFrame, hits: DataFrame) -> DataFrame:
     """
     cuts = hits.select("*", F.posexplode(paths.segments("qualifiedName")).alias("cut", "segment"))
     root = paths.leading_segments("qualifiedName", F.col("cut") + 1).alias("root")
-    return salted_join(cuts.select(*hits.columns, root), requests, "root", "hit_seq", "run_id")
+    rooted = cuts.select(*hits.columns, root)
+    return salted_join(rooted, requests, "root", split_left_by="hit_seq", split_right_by="run_id")
+
+
+def paths_below_roots(scoped_hits: DataFrame) -> DataFrame:
+    """For each pair of `scope_to_runs`, what follows the root in the path and how deep that is."""
+    below = scoped_hits.selectExpr(
+        "run_id", "hit_seq", "substr(qualifiedName, length(root) + 1) AS remainder"
+    )
+    return below.withColumn("depth", count_character("remainder", "/"))
 
 
 def route_for_runs(
@@ -42,13 +55,14 @@ def route_for_runs(
     handled = F.when(level_of("entityType", types).isNull(), "unsupported").otherwise("routed")
     outcome = F.when(F.expr(_ALLOWED), handled).otherwise("dropped").alias("outcome")
     executes = F.expr(EXECUTES).alias("executes")
-    return scope_to_runs(requests, hits).select("run_id", executes, "hit_seq", "entityType", outcome)
+    scoped = scope_to_runs(requests, hits)
+    return scoped.select("run_id", executes, "hit_seq", "entityType", outcome)
 
 
 def hand_out(run_hits: DataFrame, rows: DataFrame) -> DataFrame:
     """Give each run, as `run_id`, a copy of the rows of the hits that it routes."""
     routed = run_hits.where("outcome = 'routed'").select("run_id", "hit_seq")
-    copies = salted_join(routed, rows, "hit_seq", "run_id", piece_rows=500)
+    copies = salted_join(routed, rows, "hit_seq", split_left_by="run_id", piece_rows=RUNS_PER_PIECE)
     return copies.select("run_id", *rows.columns)
 
 
@@ -128,10 +142,11 @@ def remaining_statements(
     numbered = statements.selectExpr("*", "struct(hit_seq, phase) AS passage").withColumn(
         "position", F.row_number().over(within_passage)
     )
-    return (
-        salted_join(open_passages, numbered, "passage", "run_id", piece_rows=500)
-        .where("offset + position > statements_done")
-        .selectExpr("run_id", "offset + position AS statement_no", "hit_seq", "statement")
+    copies = salted_join(
+        open_passages, numbered, "passage", split_left_by="run_id", piece_rows=RUNS_PER_PIECE
+    )
+    return copies.where("offset + position > statements_done").selectExpr(
+        "run_id", "offset + position AS statement_no", "hit_seq", "statement"
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagferry.functions.text import ascii_lower
-from tagferry.operators.skew import lookup, salted_join
+from tagferry.operators.joins import lookup, salted_join
 from tagferry.runtime.scratch import materialize
 
 # The least share of their names that two copies have in common, and the fewest names of a copy.
@@ -37,7 +37,9 @@ def similar_tables(tables: DataFrame) -> DataFrame:
 
     for side, other in (("a", "set_b"), ("b", "guid_a")):
         members = profiles.toDF(*(f"{n}_{side}" for n in ("guid", "names", "classified", "set")))
-        pairs = salted_join(pairs, members, f"set_{side}", other, f"guid_{side}")
+        pairs = salted_join(
+            pairs, members, f"set_{side}", split_left_by=other, split_right_by=f"guid_{side}"
+        )
     disputed = """
         array_except(
             array_union(classified_a, classified_b), array_intersect(classified_a, classified_b)
@@ -74,8 +76,8 @@ def _candidates(name_sets: DataFrame) -> DataFrame:
     signatures = materialize(_signatures(name_sets), "signatures")
     a, b = (signatures.toDF("signature", f"set_{side}", f"size_{side}") for side in "ab")
     similar_size = _reaches_overlap(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"))
-    matches = salted_join(a, b, "signature", "set_a", "set_b").where("set_a < set_b")
-    return matches.where(similar_size).select("set_a", "set_b").distinct()
+    matches = salted_join(a, b, "signature", split_left_by="set_a", split_right_by="set_b")
+    return matches.where("set_a < set_b").where(similar_size).select("set_a", "set_b").distinct()
 
 
 def _signatures(name_sets: DataFrame) -> DataFrame:

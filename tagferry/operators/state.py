@@ -11,20 +11,24 @@ from pyspark.sql import functions as F
 
 from tagferry.functions import ddl
 from tagferry.model import ADDRESS, ITEM, PLAN_ORDER
+from tagferry.operators.grouping import aggregate_by
 
 ITEM_KIND = "if(tag_key IS NULL, 'comment', 'tag') AS kind"
 
 
 def tag_items(target_tags: DataFrame) -> DataFrame:
+    """The target's tags as items."""
     return target_tags.withColumnRenamed("tag_value", "value")
 
 
 def comment_items(target_comments: DataFrame) -> DataFrame:
+    """The target's comments as items."""
     keyless = target_comments.selectExpr("*", "cast(NULL AS string) AS tag_key")
     return keyless.withColumnRenamed("comment", "value")
 
 
 def all_items(target_tags: DataFrame, target_comments: DataFrame) -> DataFrame:
+    """The target's whole state."""
     return tag_items(target_tags).unionByName(comment_items(target_comments))
 
 
@@ -42,13 +46,17 @@ def merge_writes(
     """
     ordered = writes.select(*ITEM, "value", F.struct(*order).alias("write"))
     both = items.select(*ITEM, "value").unionByName(ordered, allowMissingColumns=True)
-    return both.groupBy(*ITEM).agg(
-        F.expr("if(count(write) > 0, max_by(value, write), max(value) FILTER (WHERE write IS NULL))")
-        .alias("value"),
+    merged = aggregate_by(
+        both,
+        ITEM,
+        # A held value has no place in the order, and null comes before every write.
+        F.expr("max(struct(write, value)) AS last"),
         F.expr("bool_or(write IS NULL) AS existed"),
         F.expr("max(value) FILTER (WHERE write IS NULL) AS old_value"),
         F.expr("count(write) AS n_writes"),
-        F.expr("max(write).hit_seq AS last_hit_seq"),
+    )
+    return merged.selectExpr(
+        *ITEM, "last.value", "existed", "old_value", "n_writes", "last.write.hit_seq AS last_hit_seq"
     )
 
 
@@ -103,21 +111,19 @@ def drift(merged: DataFrame) -> DataFrame:
 def sync_statements(merged: DataFrame) -> DataFrame:
     """The fewest safe statements with the effect of the writes: at most two for each address.
 
-    What is collected for an address is the text of its one statement.
+    Repeated writes are merged already, so all that is collected for an address is the text of its
+    one statement.
     """
     changed = drift(merged).where("action != 'unchanged'")
-    grouped = changed.groupBy(*ADDRESS, F.isnull("tag_key").alias("is_comment")).agg(
+    grouped = aggregate_by(
+        changed.selectExpr("*", "if(tag_key IS NULL, 'comment', 'tags') AS kind"),
+        [*ADDRESS, "kind"],
         F.count("*").alias("n_changes"),
         F.sort_array(F.collect_list(F.struct("tag_key", "value"))).alias("items"),
     )
     tags = F.transform("items", lambda item: ddl.tag_entry(item["tag_key"], item["value"]))
-    comment = F.when(F.col("is_comment"), ddl.set_comment(F.get("items", 0)["value"]))
-    return grouped.select(
-        *ADDRESS,
-        F.expr("if(is_comment, 'comment', 'tags') AS kind"),
-        "n_changes",
-        comment.otherwise(ddl.set_tags(tags)).alias("statement"),
-    )
+    comment = F.when(F.col("kind") == "comment", ddl.set_comment(F.get("items", 0)["value"]))
+    return grouped.withColumn("statement", comment.otherwise(ddl.set_tags(tags))).drop("items")
 
 
 def rollback_steps(items: DataFrame, writes: DataFrame) -> DataFrame:
@@ -131,7 +137,9 @@ def rollback_steps(items: DataFrame, writes: DataFrame) -> DataFrame:
     values = both.groupBy(*ITEM, "value").agg(
         F.expr("bool_or(hit_seq IS NULL) AS was_held"), F.min("hit_seq").alias("hit_seq")
     )
-    steps = values.groupBy(*ITEM).agg(
+    steps = aggregate_by(
+        values,
+        ITEM,
         F.expr("if(bool_or(was_held), 'restore', 'remove') AS action"),
         F.expr("max(value) FILTER (WHERE was_held) AS restore_value"),
         F.expr("min(hit_seq) FILTER (WHERE NOT was_held) AS first_hit_seq"),

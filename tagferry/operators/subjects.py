@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tagferry.functions.text import strip_html, words
 from tagferry.model import TABLE_NAMES
-from tagferry.operators.skew import lookup
+from tagferry.operators.joins import lookup
 
 # The subject of the tables that have no word to go by.
 NO_SUBJECT = -1

@@ -5,7 +5,8 @@ Both ways of doing so give a *journal*: the statements with a `status` of 'appli
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import closing
+from contextlib import ExitStack, closing
+from functools import reduce
 from typing import Any
 
 import pyarrow as pa
@@ -14,23 +15,65 @@ from pyspark.sql import functions as F
 
 from tagferry.functions.addresses import folded_names
 from tagferry.model import ADDRESS, PLAN_ORDER, TABLE_NAMES
-from tagferry.operators.skew import lookup
+from tagferry.operators.joins import lookup
+from tagferry.runtime.scratch import materialize
 from tagferry.sources.schemas import TEXT, record
 
 # Opens a DB-API connection to the target on which every statement commits by itself.
 Connect = Callable[[], Any]
 
 
-def submit_live(statements: DataFrame, connect: Connect, connections: int) -> DataFrame:
-    """Run statements on a live catalog from the executors; they run when the journal is written.
+def submit_live(
+    statements: DataFrame, connect: Connect, connections: int, n_stretches: int = 10
+) -> DataFrame:
+    """Run a written table of statements on a live catalog, from the executors.
 
-    Statements on different tables cannot affect each other, so tables are dealt to `connections`
-    lanes. A lane keeps the order of the script and stops at its first failure. If its task is lost
-    it starts over, which ends in the same state. Turn speculative execution off for this job.
+    The script is cut into consecutive stretches, and none is begun after one that had a failure.
+    Statements on different tables cannot affect each other, so within a stretch the tables are
+    dealt to `connections` lanes. Each lane keeps the order of the script and stops at its first
+    failure; with one connection, so does the whole run.
+
+    A lane whose task is lost starts over, which ends in the same state. Turn speculative execution
+    off for this job, or two copies of a lane could overtake each other.
     """
+    journals, remaining = [], statements
+    for is_due in _stretch_ends(statements, n_stretches):
+        journal = materialize(_run_lanes(remaining.where(is_due), connect, connections), "journal")
+        journals.append(journal)
+        remaining = statements.where(f"NOT ({is_due})")
+        if not journal.where("status = 'failed'").isEmpty():
+            break
+    skipped = remaining.selectExpr("*", "'not_submitted' AS status", "string(NULL) AS error")
+    return reduce(DataFrame.union, journals, skipped)
+
+
+def submit_to_tables(statements: DataFrame, target_objects: DataFrame) -> DataFrame:
+    """The journal for a target that is kept as tables and refuses writes to objects it lacks.
+
+    The first failure is found with an anti-join, so no statement has to wait for the one before.
+    """
+    position = F.struct(*PLAN_ORDER)
+    refused = lookup(statements, target_objects.select(*ADDRESS), ADDRESS, "left_anti")
+    (first_refused,) = refused.agg(F.min(position)).first()
+    if first_refused is None:
+        return statements.selectExpr("*", "'applied' AS status", "string(NULL) AS error")
+    stop = F.struct(*(F.lit(first_refused[name]).alias(name) for name in PLAN_ORDER))
+    status = F.when(position < stop, "applied").when(position == stop, "failed")
+    error = F.when(position == stop, F.expr("'The ' || level || ' does not exist in the target.'"))
+    return statements.withColumns({"status": status.otherwise("not_submitted"), "error": error})
+
 
+def _stretch_ends(statements: DataFrame, n_stretches: int) -> list[str]:
+    """Conditions that each hold for the script up to some point. Phase 0 is a stretch of its own."""
+    shares = [number / n_stretches for number in range(1, n_stretches + 1)]
+    (last_hits,) = statements.agg(F.percentile_approx("hit_seq", shares)).first()
+    inner_ends = sorted(set(last_hits or []))[:-1]
+    return ["phase = 0", *(f"phase = 0 OR hit_seq <= {end}" for end in inner_ends), "true"]
+
+
+def _run_lanes(statements: DataFrame, connect: Connect, connections: int) -> DataFrame:
     def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        stopped = False
+        cursor, stopped = None, False
 
         def submit(statement: str) -> tuple[str, str | None]:
             nonlocal stopped
@@ -44,29 +87,15 @@ def submit_live(statements: DataFrame, connect: Connect, connections: int) -> Da
                 return "failed", f"{type(failure).__name__}: {failure}"
             return "applied", None
 
-        with closing(connect()) as connection, closing(connection.cursor()) as cursor:
+        with ExitStack() as resources:
             for batch in batches:
-                outcomes = [submit(text) for text in batch["statement"].to_pylist()]
-                for position, name in enumerate(("status", "error")):
-                    values = pa.array([outcome[position] for outcome in outcomes], pa.string())
-                    batch = batch.append_column(name, values)
-                yield batch
+                if cursor is None:
+                    connection = resources.enter_context(closing(connect()))
+                    cursor = resources.enter_context(closing(connection.cursor()))
+                statuses, errors = zip(*map(submit, batch["statement"].to_pylist()), strict=True)
+                batch = batch.append_column("status", pa.array(statuses, pa.string()))
+                yield batch.append_column("error", pa.array(errors, pa.string()))
 
     lanes = statements.repartition(connections, F.struct(*folded_names(TABLE_NAMES)))
     journal_schema = record(statements.schema, status=TEXT, error=TEXT)
     return lanes.sortWithinPartitions(*PLAN_ORDER).mapInArrow(run_lane, journal_schema)
-
-
-def submit_to_tables(statements: DataFrame, target_objects: DataFrame) -> DataFrame:
-    """The journal for a target that is kept as tables and refuses writes to objects it lacks.
-
-    The first failure is found with an anti-join, so no statement has to wait for the one before.
-    """
-    position = F.struct(*PLAN_ORDER)
-    refused = lookup(statements, target_objects.select(*ADDRESS), ADDRESS, "left_anti")
-    first_failure = refused.agg(F.min(position)).scalar()
-    stopped = statements.withColumn("stop", first_failure)
-    is_failure = position == F.col("stop")
-    status = F.when(is_failure, "failed").when(position > F.col("stop"), "not_submitted")
-    error = F.when(is_failure, F.expr("'The ' || level || ' does not exist in the target.'"))
-    return stopped.withColumns({"status": status.otherwise("applied"), "error": error}).drop("stop")

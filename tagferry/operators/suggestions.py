@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagferry.functions.classifications import distinct_types
 from tagferry.functions.text import words
-from tagferry.operators.skew import lookup
+from tagferry.operators.joins import lookup
 
 NO_CLASS = "none"
 

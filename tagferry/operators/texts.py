@@ -5,11 +5,10 @@ from pyspark.sql import functions as F
 
 from tagferry.functions.collections import concat_lists
 from tagferry.functions.text import ascii_lower, count_character, normalize_tag_name
+from tagferry.model import OBJECT_KEY
 from tagferry.operators.dictionary import Dictionary
+from tagferry.operators.joins import lookup
 from tagferry.operators.lists import unnest
-from tagferry.operators.skew import lookup
-
-OBJECT_KEY = ("guid", "level", "col_pos")
 
 
 def markup_removal(objects: DataFrame) -> DataFrame:
@@ -25,8 +24,12 @@ def markup_removal(objects: DataFrame) -> DataFrame:
     )
 
 
-def object_texts(objects: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """One row per non-null label, display name and, if the objects carry it, raw description."""
+def object_texts(objects: DataFrame, dictionary: Dictionary, *origins: str) -> DataFrame:
+    """One row for each non-null `raw_text` of each object, with its `origin` and `item_pos`.
+
+    The origins to choose from are 'label', 'classification', which gives the display names, and
+    'description', which gives it with its markup.
+    """
 
     def text(origin: str, position: Column, value: Column) -> Column:
         return F.struct(
@@ -34,17 +37,15 @@ def object_texts(objects: DataFrame, dictionary: Dictionary) -> DataFrame:
         )
 
     def display_name(entry: Column, position: Column) -> Column:
-        return text(
-            "classification", position, F.when(~entry["is_endorsement"], entry["display_name"])
-        )
+        name = F.when(~entry["is_endorsement"], entry["display_name"])
+        return text("classification", position, name)
 
-    texts = [
-        F.transform("labels", lambda label, position: text("label", position, label)),
-        F.transform("classifications", display_name),
-    ]
-    if "raw_description" in objects.columns:
-        texts.append(F.array(text("description", F.lit(0), F.col("raw_description"))))
-    listed = unnest(dictionary.resolve(objects), concat_lists(*texts), "text")
+    texts = {
+        "label": F.transform("labels", lambda label, position: text("label", position, label)),
+        "classification": F.transform("classifications", display_name),
+        "description": F.array(text("description", F.lit(0), F.col("raw_description"))),
+    }
+    listed = unnest(dictionary.resolve(objects), concat_lists(*map(texts.get, origins)), "text")
     return listed.select(*OBJECT_KEY, "text.*").where("raw_text IS NOT NULL")
 
 

@@ -2,57 +2,98 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagferry.model import DETAILS
 from tagferry.operators import audits, estimates
 from tagferry.operators.statements import audit_text
-from tagferry.plans.exports import PLAN_DETAILS, Exports
+from tagferry.plans.exports import Exports
 from tagferry.registry import job
 from tagferry.sources.inputs import Source
 
 
 @job
 def address_collisions(spark: SparkSession, source: Source) -> DataFrame:
-    """Find different entities that land on one target name and would overwrite each other."""
+    """Find different entities that land on one target name and would overwrite each other.
+
+    This happens to mirrored hosts, whose name is not part of an address, and to names that differ
+    only in case.
+
+    Returns: one row per such address, in lower case, with the numbers of its guids, spellings and
+    descriptions, and the `latest_guid` to have been fetched.
+    """
     return audits.address_collisions(Exports(spark, source).source_containers())
 
 
 @job
 def hierarchy_orphans(spark: SparkSession, source: Source) -> DataFrame:
-    """Find schemas and tables whose parents are not in the export."""
+    """Find schemas and tables whose parents are not in the export.
+
+    Each level takes its parents' names from a different field, so they can disagree.
+
+    Returns: one row per orphan with its address, `missing_catalog` and `missing_schema`.
+    """
     return audits.hierarchy_orphans(Exports(spark, source).source_containers())
 
 
 @job
 def unsafe_text_audit(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the writes whose names or text could break or hijack the plain script."""
+    """Find the writes whose names or text could break or hijack the plain script.
+
+    If this finds anything, run the safe script instead.
+
+    Returns: one row per such write with its order and the flags `bad_name`, `has_quote`,
+    `has_backslash`, `has_variable` and `has_line_break`.
+    """
     return audit_text(Exports(spark, source).writes())
 
 
 @job
 def lost_metadata_report(spark: SparkSession, source: Source) -> DataFrame:
-    """Count, per schema, the metadata that a migration silently drops or alters."""
-    objects = Exports(spark, source).source_objects(*PLAN_DETAILS, "data_type", "length")
-    return audits.lost_metadata(objects)
+    """Count, per schema, the metadata that a migration drops or alters without a reject.
+
+    Returns: one row per schema that has tables, counting labels on columns, column endorsements
+    that become 'Certified', references that give no column, descriptions that are all markup, and
+    lengths that are lost with `varchar`.
+    """
+    return audits.lost_metadata(Exports(spark, source).source_objects(*DETAILS))
 
 
 @job
 def plan_size_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the plan's statements by kind for each schema, each catalog and in total."""
+    """Count the plan's statements, to judge how long the target will take and where to split.
+
+    Returns: one row per schema, per catalog and in total, as told by `grain`, with the statements
+    of each kind, their sum and the number of addresses written.
+    """
     return audits.plan_sizes(Exports(spark, source).changes())
 
 
 @job
 def approx_catalog_cardinalities(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate the distinct column names and descriptions of each catalog and of all."""
+    """Estimate the distinct column names and descriptions, which is what stewards must review.
+
+    Returns: one row per catalog, and one with a null name for all, with the exact `n_columns`,
+    `approx_names` and `approx_descriptions`.
+    """
     return estimates.catalog_cardinalities(Exports(spark, source).source_objects("raw_description"))
 
 
 @job
 def approx_table_width_quantiles(spark: SparkSession, source: Source) -> DataFrame:
-    """Estimate how wide the tables of each catalog are, to size batches."""
+    """Estimate how many columns the tables have, to size the batches of a migration.
+
+    Returns: one row per catalog, and one with a null name for all, with the estimates `p50`, `p90`
+    and `p99` and the exact `n_tables` and `max_width`.
+    """
     return estimates.width_quantiles(Exports(spark, source).source_tables())
 
 
 @job
-def approx_frequent_labels(spark: SparkSession, source: Source) -> DataFrame:
-    """Find the most used labels, as candidates for a governed vocabulary of tags."""
-    return estimates.frequent_labels(Exports(spark, source).source_containers())
+def approx_frequent_labels(
+    spark: SparkSession, source: Source, min_share: float = 0.01
+) -> DataFrame:
+    """Find the most used labels, as candidates for a governed vocabulary of tags.
+
+    Returns: every `label` with at least `min_share` of all uses and none with less than half of
+    that, with its `approx_uses` and the exact `total_uses`.
+    """
+    return estimates.frequent_labels(Exports(spark, source).source_containers(), min_share)

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagferry.functions.datatypes import target_type
-from tagferry.model import TABLE_NAMES
 from tagferry.operators import definitions
 from tagferry.plans.exports import Exports
 from tagferry.registry import job
@@ -16,7 +15,12 @@ from tagferry.sources.outputs import publish
 def table_definitions(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Write each table's nested definition, and return a flat summary of it."""
+    """Write each table's definition: its columns in order, with their types and metadata.
+
+    Writes: `definitions`, in which the columns are nested.
+    Returns: one row per table with its `column_list` as text, and counts of its columns, of those
+    with a description and of their classifications.
+    """
     details = ("data_type", "length", "raw_description", "classifications")
     nested = definitions.table_definitions(Exports(spark, source).entities(*details))
     with publish(spark, output_dir) as results:
@@ -25,24 +29,26 @@ def table_definitions(
 
 @job
 def map_column_types(spark: SparkSession, source: Source) -> DataFrame:
-    """Give every source column's type in the target's dialect."""
-    columns = Exports(spark, source).source_objects("data_type", "length").where("level = 'column'")
-    return columns.withColumn("target_type", target_type("data_type")).selectExpr(
-        "guid",
-        "col_pos",
-        "column_name",
-        "data_type",
-        "length",
-        "target_type",
-        "NOT target_type <=> data_type AS changed",
-    )
+    """Give every source column's type in the target's dialect.
+
+    Returns: one row per source column with its `data_type`, its `length`, its `target_type` and
+    whether the name has `changed`.
+    """
+    return definitions.column_types(Exports(spark, source).source_objects("data_type", "length"))
 
 
 @job
 def create_table_ddl(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a plain CREATE TABLE statement for every table that has a usable column."""
+    """Write a plain CREATE TABLE statement for every table that has a usable column.
+
+    The table's name is neither qualified nor quoted; `create_missing_tables` does both.
+
+    Writes: `script`, as `rejects` the tables with no column that has a name and a type, and both
+    as `tables`.
+    Returns: one row per created table with its `n_columns` and `statement`.
+    """
     tables = definitions.create_statements(Exports(spark, source).entities("data_type"))
     with publish(spark, output_dir) as results:
         written = results.write_table("tables", tables)
@@ -50,7 +56,7 @@ def create_table_ddl(
         rejects = written.where("n_columns = 0").selectExpr("guid", "'no_columns' AS reason")
         in_parallel(
             spark,
-            lambda: results.write_script(statements, ["guid"]),
+            lambda: results.write_script(statements),
             lambda: results.write_table("rejects", rejects),
         )
     return statements
@@ -60,20 +66,29 @@ def create_table_ddl(
 def create_missing_tables(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Write safe CREATE TABLE statements for the source tables that the target lacks."""
+    """Write safe CREATE TABLE statements for the source tables that the target lacks.
+
+    Writes: `tables`, and the statements of those that are ready as `script`.
+    Returns: one row per missing table with its `status`, 'ready', 'no_columns' or 'unsafe_text',
+    and the `statement` of one that is ready.
+    """
     exports = Exports(spark, source)
     missing = definitions.missing_table_statements(
         exports.source_tables("data_type"), exports.table("target_objects")
     )
     with publish(spark, output_dir) as results:
         written = results.write_table("tables", missing)
-        results.write_script(written.where("status = 'ready'"), TABLE_NAMES)
+        results.write_script(written.where("status = 'ready'"))
     return written
 
 
 @job
 def column_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare the columns and types of the tables that both catalogs have."""
+    """Compare the columns and types of the tables that both catalogs have.
+
+    Returns: one row per differing column with its `source_type`, its `target_type` and a `status`:
+    'only_source', 'only_target' or 'type_differs'.
+    """
     exports = Exports(spark, source)
     return definitions.column_differences(
         exports.source_tables("data_type"), exports.table("target_objects")

@@ -15,7 +15,13 @@ from tagferry.sources.outputs import publish
 
 @job
 def similar_table_definitions(spark: SparkSession, source: Source) -> DataFrame:
-    """Find copied tables, and count the columns on which their classification disagrees."""
+    """Find copied tables, because a copy of sensitive data often lacks the original's tags.
+
+    Two tables are copies if each has at least 8 column names and they share 80% of all their names.
+
+    Returns: one row per pair with `n_shared` of `n_union` names, and the `n_conflicts` that are
+    classified in only one of the two.
+    """
     return similar_tables(Exports(spark, source).source_tables("classifications"))
 
 
@@ -23,9 +29,13 @@ def similar_table_definitions(spark: SparkSession, source: Source) -> DataFrame:
 def suggest_column_classifications(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Predict every column's class, and write the `suggestions` and the held-out `accuracy`.
+    """Learn from the stewards' classifications, and suggest one for columns that lack it.
 
     No tag is changed; the suggestions are for a steward to confirm.
+
+    Writes: `predictions`, `suggestions`, and the `accuracy` on held-out tables beside a baseline's.
+    Returns: one row per source column with its `fold`, its `actual` and its `predicted` class, and
+    the `confidence` of that.
     """
     objects = Exports(spark, source).source_objects("classifications", "data_type", "length")
     columns = materialize(suggestions.labelled_columns(objects), "columns")
@@ -43,7 +53,14 @@ def suggest_column_classifications(
 def cluster_tables_by_subject(
     spark: SparkSession, source: Source, output_dir: str | None = None, n_subjects: int = 16
 ) -> DataFrame:
-    """Group tables into subject areas, each with a proposed label and a migration wave."""
+    """Group tables into subject areas by the words of their names and descriptions.
+
+    Each subject gets a proposed label and a wave, so that an estate can be migrated piece by piece,
+    beginning with the least sensitive.
+
+    Writes: `tables` and `subjects`.
+    Returns: one row per source table with its `subject`, `proposed_label` and `wave`.
+    """
     tables = Exports(spark, source).source_tables("raw_description", "classifications")
     vocabularies = materialize(subjects.table_vocabularies(tables), "vocabularies")
     with publish(spark, output_dir) as results:

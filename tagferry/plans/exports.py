@@ -1,24 +1,20 @@
 """The stages that most jobs start from."""
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagferry.operators.changes import (
-    plan_changes,
-    plan_comment_changes,
-    plan_tag_changes,
-    to_writes,
-)
+from tagferry.operators import changes, hits, objects
 from tagferry.operators.dictionary import Dictionary
-from tagferry.operators.entities import current_entities, flatten_dumps
-from tagferry.operators.hits import resolve_entities, route
-from tagferry.operators.objects import hit_assets, source_containers, source_objects, source_tables
+from tagferry.operators.entities import current_dumps, flatten_dumps
+from tagferry.operators.hits import AllowedTypes
 from tagferry.operators.state import all_items
 from tagferry.sources.inputs import Inputs, Source
 from tagferry.sources.schemas import narrow_dumps
 
-TAG_DETAILS = ("labels", "classifications")
+# The details of columns that planning needs. The labels of columns are never migrated.
+TAG_DETAILS = ("classifications",)
 PLAN_DETAILS = ("raw_description", *TAG_DETAILS)
 
 
@@ -26,63 +22,108 @@ class Exports:
     """A job's input tables and the usual views of them.
 
     The `details` that the methods take name what columns carry; see `tagferry.model.DETAILS`.
-    DataFrames passed by table name stand in for the stored tables.
+
+    Args:
+        root: only the hits under this path count; by default all.
+        allowed_types: only the hits of these types count; by default all that have a handler.
+        tables: DataFrames that stand in for stored tables, by table name.
     """
 
-    def __init__(self, spark: SparkSession, source: Source, **tables: DataFrame):
+    def __init__(
+        self,
+        spark: SparkSession,
+        source: Source,
+        root: str | None = None,
+        allowed_types: AllowedTypes = None,
+        tables: Mapping[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.inputs = Inputs.of(source)
         self.types = self.inputs.types
-        self._tables = tables
+        self.root = root
+        self.allowed_types = allowed_types
+        self._tables = tables or {}
+
+    @classmethod
+    def of_level(cls, spark: SparkSession, source: Source, level: str) -> "Exports":
+        """Exports in which only the hits of one level count."""
+        handled = Inputs.of(source).types.levels
+        return cls(spark, source, allowed_types=[name for name in handled if handled[name] == level])
 
     def table(self, name: str) -> DataFrame:
+        """One of the input tables, whole."""
         return self._tables[name] if name in self._tables else self.inputs.read(self.spark, name)
 
     @cached_property
     def dictionary(self) -> Dictionary:
+        """The display names of the classifications."""
         return Dictionary(self.table("type_definitions"))
 
+    def dumps(self, *details: str) -> DataFrame:
+        """Every fetch response, superseded and repeated ones included."""
+        if "entity_dumps" in self._tables:
+            return self._tables["entity_dumps"]
+        return self.inputs.read(self.spark, "entity_dumps", narrow_dumps(details))
+
     def flat_dumps(self, *details: str) -> DataFrame:
-        dumps = self._tables.get("entity_dumps")
-        if dumps is None:
-            dumps = self.inputs.read(self.spark, "entity_dumps", narrow_dumps(details))
-        return flatten_dumps(dumps, details, self.types)
+        """The entity of every fetch response, flattened."""
+        return flatten_dumps(self.dumps(*details), self.types)
 
     def entities(self, *details: str) -> DataFrame:
-        return current_entities(self.flat_dumps(*details))
+        """Each guid's current entity, flattened."""
+        return flatten_dumps(current_dumps(self.dumps(*details)), self.types)
 
     def source_containers(self) -> DataFrame:
-        return source_containers(self.entities())
+        """The catalogs, schemas and tables that the dumps describe, whatever the hits say."""
+        return objects.source_containers(self.entities())
 
     def source_tables(self, *details: str) -> DataFrame:
-        return source_tables(self.entities(*details))
+        """The tables that the dumps describe, each with its nested `columns`."""
+        return objects.source_tables(self.entities(*details))
 
     def source_objects(self, *details: str) -> DataFrame:
-        return source_objects(self.entities(*details))
+        """All the objects that the dumps describe, columns as rows of their own."""
+        return objects.source_objects(self.entities(*details))
 
-    def routed_hits(self, *only_types: str) -> DataFrame:
-        """All hits, of which those with a handler are routed, or only those of the given types."""
-        return route(self.table("search_hits"), only_types or None, self.types)
+    def hit_outcomes(self) -> DataFrame:
+        """All the hits under the root, each with its `outcome`."""
+        return hits.route(self._hits_under_root(), self.allowed_types, self.types)
 
-    def resolved_hits(self, *details: str, hits: DataFrame | None = None) -> DataFrame:
-        return resolve_entities(
-            self.routed_hits() if hits is None else hits, self.entities(*details)
-        )
+    def routed_hits(self) -> DataFrame:
+        """The hits that count, each with its `level`."""
+        return hits.routed_hits(self._hits_under_root(), self.allowed_types, self.types)
 
-    def assets(self, *details: str, hits: DataFrame | None = None) -> DataFrame:
-        return hit_assets(self.resolved_hits(*details, hits=hits))
+    def resolved_hits(self, *details: str) -> DataFrame:
+        """The routed hits, each with its current entity."""
+        routed, dumps = self.routed_hits(), self.dumps(*details)
+        wants_tables = self.types.table in hits.routed_types(self.allowed_types, self.types)
+        if self.root is not None or not wants_tables:
+            dumps = hits.prune_dumps(dumps, routed)
+        return hits.resolve_entities(routed, flatten_dumps(current_dumps(dumps), self.types))
 
-    def changes(self, hits: DataFrame | None = None) -> DataFrame:
-        return plan_changes(self.assets(*PLAN_DETAILS, hits=hits), self.dictionary)
+    def assets(self, *details: str) -> DataFrame:
+        """The objects that the routed hits lead to, once per hit."""
+        return objects.hit_assets(self.resolved_hits(*details))
 
-    def tag_changes(self, hits: DataFrame | None = None) -> DataFrame:
-        return plan_tag_changes(self.assets(*TAG_DETAILS, hits=hits), self.dictionary)
+    def changes(self) -> DataFrame:
+        """The plan, with one row per statement."""
+        return changes.plan_changes(self.assets(*PLAN_DETAILS), self.dictionary)
 
-    def comment_changes(self, hits: DataFrame | None = None) -> DataFrame:
-        return plan_comment_changes(self.assets("raw_description", hits=hits))
+    def tag_changes(self) -> DataFrame:
+        """The part of the plan that sets tags."""
+        return changes.plan_tag_changes(self.assets(*TAG_DETAILS), self.dictionary)
+
+    def comment_changes(self) -> DataFrame:
+        """The part of the plan that sets comments."""
+        return changes.plan_comment_changes(self.assets("raw_description"))
 
     def writes(self) -> DataFrame:
-        return to_writes(self.changes())
+        """The plan, with one row per tag or comment that is written."""
+        return changes.to_writes(self.changes())
 
     def target_items(self) -> DataFrame:
+        """The tags and comments that the target has."""
         return all_items(self.table("target_tags"), self.table("target_comments"))
+
+    def _hits_under_root(self) -> DataFrame:
+        return hits.scope_to_root(self.table("search_hits"), self.root)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagferry.operators import governance
-from tagferry.plans.exports import PLAN_DETAILS, Exports
+from tagferry.plans.exports import Exports
 from tagferry.registry import job
 from tagferry.runtime.scratch import materialize
 from tagferry.runtime.session import in_parallel
@@ -12,13 +12,22 @@ from tagferry.sources.inputs import Source
 
 @job
 def governance_coverage(spark: SparkSession, source: Source) -> DataFrame:
-    """Score how much of each schema is described, classified, endorsed and labelled."""
-    return governance.coverage(Exports(spark, source).source_objects(*PLAN_DETAILS))
+    """Score how much of each schema is described, classified, endorsed and labelled.
+
+    Returns: one row per catalog, schema and level with `n_objects`, the four counts, and
+    `described_share` and `classified_share`.
+    """
+    objects = Exports(spark, source).source_objects("raw_description", "labels", "classifications")
+    return governance.coverage(objects)
 
 
 @job
 def classification_usage(spark: SparkSession, source: Source) -> DataFrame:
-    """Show how widely each classification is used, and which are unused or undefined."""
+    """Show how widely each classification is used, to tidy the definitions before migrating.
+
+    Returns: one row per `type_name` that is defined or used, with the numbers of its objects,
+    columns and catalogs and a `status`: 'ok', 'unused', 'undefined' or 'no_display_name'.
+    """
     exports = Exports(spark, source)
     objects = exports.source_objects("classifications")
     return governance.classification_usage(objects, exports.dictionary, exports.types)
@@ -26,7 +35,13 @@ def classification_usage(spark: SparkSession, source: Source) -> DataFrame:
 
 @job
 def table_classification_gaps(spark: SparkSession, source: Source) -> DataFrame:
-    """Find tables that do not carry the classifications of their own columns."""
+    """Find tables that do not carry the classifications of their own columns.
+
+    Whoever searches for sensitive tables by their tags would miss these.
+
+    Returns: one row per table and lacking `type_name`, with the `n_columns` that carry it and the
+    `first_column` among them.
+    """
     exports = Exports(spark, source)
     tables = exports.source_tables("classifications")
     return governance.classification_gaps(tables, exports.dictionary)
@@ -34,14 +49,24 @@ def table_classification_gaps(spark: SparkSession, source: Source) -> DataFrame:
 
 @job
 def top_classified_tables(spark: SparkSession, source: Source, per_catalog: int = 10) -> DataFrame:
-    """Rank the tables with the most classified columns in each catalog."""
+    """Rank the tables with the most classified columns in each catalog, to review them first.
+
+    Returns: up to `per_catalog` rows for each catalog with their `table_rank` and the numbers of
+    classified columns, of different classifications and of all columns.
+    """
     tables = Exports(spark, source).source_tables("classifications")
     return governance.most_classified_tables(tables, per_catalog)
 
 
 @job
 def dictionary_rename_impact(spark: SparkSession, source: Source) -> DataFrame:
-    """List the objects to tag anew because the latest type export changed a display name."""
+    """List the objects to tag anew because the latest type export changed a display name.
+
+    Their entities have not changed, so a migration of changed entities alone would miss them.
+
+    Returns: one row per source object and renamed `type_name`, with `old_display` and
+    `new_display`.
+    """
     exports = Exports(spark, source)
     objects = exports.source_objects("classifications")
     return governance.rename_impact(objects, exports.table("type_definitions"))
@@ -49,7 +74,13 @@ def dictionary_rename_impact(spark: SparkSession, source: Source) -> DataFrame:
 
 @job
 def classification_family_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Count each catalog's classified objects under every broader classification."""
+    """Count each catalog's classified objects under every broader classification.
+
+    Super types are followed to any depth, so an e-mail address also counts as personal data.
+
+    Returns: one row per catalog and `family` with its `n_objects`, the `n_direct` ones that carry
+    the family itself, and the `min_distance` from any of their classifications.
+    """
     exports = Exports(spark, source)
     objects = exports.source_objects("classifications")
     profiles, broader = in_parallel(

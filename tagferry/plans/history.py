@@ -13,7 +13,15 @@ from tagferry.sources.outputs import publish
 def entity_version_history(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the versions that each entity's metadata went through, and when each was valid."""
+    """Write the versions that each entity's metadata went through, and when each was valid.
+
+    A fetch opens a version if its name, path, description, labels or classifications differ from
+    those of the fetch before.
+
+    Writes: `history`.
+    Returns: one row per guid and `version` with `valid_from`, `valid_to`, which is null for the
+    last, the dump that opened it and its `n_dumps`.
+    """
     versions = history.version_history(Exports(spark, source).flat_dumps())
     with publish(spark, output_dir) as results:
         return results.write_table("history", versions)
@@ -21,12 +29,22 @@ def entity_version_history(
 
 @job
 def column_classification_changes(spark: SparkSession, source: Source) -> DataFrame:
-    """Audit which columns gained or lost a classification between fetches of their table."""
-    dumps = Exports(spark, source).flat_dumps("column_guid", "classifications")
-    return history.classification_changes(dumps)
+    """Audit which columns gained or lost a classification between fetches of their table.
+
+    A column that loses one may lose its protection too.
+
+    Returns: one row per fetch, column and `type_name`, whose `change` is 'added' or 'removed'.
+    """
+    return history.classification_changes(Exports(spark, source).flat_dumps("classifications"))
 
 
 @job
 def asset_identity_groups(spark: SparkSession, source: Source) -> DataFrame:
-    """Follow assets through renames and re-registrations by linking ids that shared a path."""
+    """Follow assets through renames and re-registrations by linking ids that shared a path.
+
+    A rename keeps the id and a re-registration keeps the path, so a chain of both is one asset.
+
+    Returns: one row per `id` with its `group_id`, the group's `n_ids` and `n_paths`, and the
+    `latest_id` under which the asset was found.
+    """
     return history.identity_groups(Exports(spark, source).routed_hits())

@@ -20,7 +20,12 @@ from tagferry.sources.outputs import Version, publish
 def load_type_definitions(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Land each export of the type system as a JSON document and list its classifications."""
+    """Land each export of the type system as a JSON document and list its classifications.
+
+    Writes: `landing`, with one file per export.
+    Returns: one row per export and definition, in order, with its `name`, its `description`,
+    whether it `has_options`, and the display name in those as `option_name`.
+    """
     exported = Exports(spark, source).table("type_definitions")
     with publish(spark, output_dir) as results:
         documents = land_as_json(exported, results.path("landing"), rows_per_file=1)
@@ -31,7 +36,11 @@ def load_type_definitions(
 def ingest_hit_lines(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Load raw hit lines into a typed `search_hits` table, and quarantine the unusable ones."""
+    """Load raw JSON search hits into a typed table, and set aside those that cannot be used.
+
+    Writes: the raw lines as `landing`, `search_hits`, and `quarantine` with the raw text.
+    Returns: one row per line with its fields and a `status`: 'ok', 'incomplete' or 'corrupt'.
+    """
     with publish(spark, output_dir) as results:
         lines = ingest.parse_hit_lines(_land(spark, source, results, "hit"))
         results.write_tables(
@@ -47,7 +56,13 @@ def ingest_hit_lines(
 def ingest_entity_lines(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Load raw dump lines into a typed `entity_dumps` table, and quarantine the unusable ones."""
+    """Load raw JSON fetch responses into a typed table, and set aside those that cannot be used.
+
+    Writes: the raw lines as `landing`, `entity_dumps`, `quarantine` with the raw text, and
+    `load_report`.
+    Returns: one row per line with a `status`, 'ok', 'no_entity' or 'corrupt', and for one that is
+    'ok' its entity's main fields and the sizes of its lists.
+    """
     with publish(spark, output_dir) as results:
         with cached(ingest.parse_entity_lines(_land(spark, source, results, "entity"))) as lines:
             dumps = ingest.as_entity_dumps(lines)
@@ -61,7 +76,11 @@ def ingest_entity_lines(
 
 @job
 def export_field_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Detect schema drift: which JSON keys each entity type has, leaves null or lacks."""
+    """Detect schema drift in a raw export, which reading with a fixed schema would hide.
+
+    Returns: one row per entity type and JSON `field`, known or not, counting the lines in which it
+    has a value, is null or is missing.
+    """
     return ingest.profile_fields(Exports(spark, source).table("export_lines"))
 
 
@@ -69,14 +88,16 @@ def export_field_profile(spark: SparkSession, source: Source) -> DataFrame:
 def upsert_entity_store(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge a raw export into the stored dumps, and tell what happened to each guid.
+    """Merge a raw export into the stored dumps, keeping the newest dump of each entity.
 
-    The new `entity_dumps` has one whole dump per guid and can be the store of the next merge.
+    Writes: `entity_dumps`, which can be the store of the next merge, `quarantine` and `merge_log`.
+    Returns: one row per guid with the `action`, 'inserted', 'updated', 'stale' or 'kept', and the
+    time and main fields of the dump that is now stored.
     """
     exports = Exports(spark, source)
     lines = ingest.parse_entity_lines(exports.table("export_lines"))
     merged = ingest.merge_dumps(exports.table("entity_dumps"), ingest.as_entity_dumps(lines))
-    merge_log = flatten_dumps(merged, (), exports.types, keep=["action"]).selectExpr(
+    merge_log = flatten_dumps(merged, exports.types).selectExpr(
         "guid",
         "action",
         "fetched_at AS as_of",
@@ -97,19 +118,23 @@ def upsert_entity_store(
 def migrate_json_export(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Write the plain script straight from a raw export, setting corrupt lines aside."""
+    """Write the plain script straight from a raw JSON export, which is scoped already.
+
+    Writes: the raw lines as `landing`, the unusable ones as `quarantine`, `script`, `statements`,
+    `unsupported`, and `rejects`, which include the hits without a dump.
+    Returns: one row per `statement`, with the columns that order the script.
+    """
     with publish(spark, output_dir) as results:
         landed = _land(spark, source, results, "hit", "entity")
         with (
             cached(ingest.parse_hit_lines(landed)) as hit_lines,
             cached(ingest.parse_entity_lines(landed)) as entity_lines,
         ):
-            exports = Exports(
-                spark,
-                source,
-                search_hits=ingest.as_search_hits(hit_lines),
-                entity_dumps=ingest.as_entity_dumps(entity_lines),
-            )
+            parsed = {
+                "search_hits": ingest.as_search_hits(hit_lines),
+                "entity_dumps": ingest.as_entity_dumps(entity_lines),
+            }
+            exports = Exports(spark, source, tables=parsed)
             corrupt_hits = ingest.unusable_lines(hit_lines.where("status = 'corrupt'"))
             quarantine = corrupt_hits.union(ingest.unusable_lines(entity_lines))
             in_parallel(

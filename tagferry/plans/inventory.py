@@ -1,72 +1,71 @@
 """The steps from search hits to assets, each as a table that can be inspected."""
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tagferry.functions.classifications import endorsement_tag, ordinary
-from tagferry.functions.collections import count_where, length_of
-from tagferry.model import ADDRESS, DETAILS
-from tagferry.operators.changes import TAKES_CLASSIFICATIONS_TAG, with_summary
+from tagferry.operators import hits, inventory
 from tagferry.operators.dictionary import last_definitions
-from tagferry.operators.entities import current_entities, distinct_fetches
-from tagferry.operators.hits import parse_table_paths, route
+from tagferry.operators.entities import dump_headers
+from tagferry.operators.hits import AllowedTypes
 from tagferry.operators.rejects import find_rejects
-from tagferry.operators.skew import lookup
-from tagferry.plans.exports import TAG_DETAILS, Exports
-from tagferry.plans.migration import DEFAULT_ALLOWED_TYPES
+from tagferry.plans.exports import PLAN_DETAILS, TAG_DETAILS, Exports
+from tagferry.plans.migration import allowed_or_usual
 from tagferry.registry import job
 from tagferry.sources.inputs import Source
 from tagferry.sources.outputs import publish
 
-ASSET_KEY = ("hit_seq", "level", "col_pos")
-
 
 @job
 def classification_dictionary(spark: SparkSession, source: Source) -> DataFrame:
-    """Give each classification's display name, and the definition that it comes from."""
+    """Give the display name under which each classification appears in the target.
+
+    A name's last definition wins, and a name that later exports no longer list stays valid.
+
+    Returns: one row per `name` with its `display_name`, where that is defined, and how many
+    definitions the name has.
+    """
     definitions = last_definitions(Exports(spark, source).table("type_definitions"))
     return definitions.select("name", "display_name", "export_id", "def_pos", "n_definitions")
 
 
 @job
 def route_hits(
-    spark: SparkSession,
-    source: Source,
-    allowed_types: Collection[str] | str = DEFAULT_ALLOWED_TYPES,
+    spark: SparkSession, source: Source, allowed_types: AllowedTypes = None
 ) -> DataFrame:
-    """Tell for every hit whether it is routed to a level, unsupported or dropped."""
-    exports = Exports(spark, source)
-    routed = route(exports.table("search_hits"), allowed_types, exports.types)
-    return routed.selectExpr("hit_seq", "entityType AS entity_type", "outcome", "level")
+    """Tell for every hit what a migration does with it.
+
+    Returns: one row per hit. Its `outcome` is 'routed' to a `level`, 'unsupported' if its type is
+    allowed but has no handler, or 'dropped'.
+    """
+    exports = Exports(spark, source, allowed_types=allowed_or_usual(allowed_types, source))
+    outcomes = exports.hit_outcomes()
+    return outcomes.selectExpr("hit_seq", "entityType AS entity_type", "outcome", "level")
 
 
 @job
 def parse_qualified_names(spark: SparkSession, source: Source) -> DataFrame:
-    """Derive the target catalog and schema from the path of each table hit."""
-    return parse_table_paths(Exports(spark, source).routed_hits())
+    """Derive the target catalog and schema from the path of each table hit.
+
+    They are the path's third-last and second-last segment, so a trailing slash shifts both.
+
+    Returns: one row per table hit with the names and a `status`, 'ok' or 'bad_qualified_name'.
+    """
+    return hits.parse_table_paths(Exports.of_level(spark, source, "table").routed_hits())
 
 
 @job
 def resolve_hit_entities(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Match routed hits with their dumps, showing misses, other types and moved paths."""
+    """Match routed hits with their dumps, to see where the search and the fetches disagree.
+
+    Writes: `resolved_hits`, and as `rejects` the hits that need to be fetched again.
+    Returns: one row per routed hit with a `status`, 'ok', 'other_type' or 'missing', the dump that
+    it gets, how many dumps its id has, and whether the entity's path differs from the hit's.
+    """
     exports = Exports(spark, source)
-    entities = current_entities(distinct_fetches(exports.flat_dumps()), n_dumps=F.count("*"))
-    hits = exports.routed_hits().where("level IS NOT NULL")
-    resolved = lookup(hits, entities.selectExpr("guid AS id", "*"), ["id"]).selectExpr(
-        "hit_seq",
-        "id",
-        "if(guid IS NULL, 'missing', if(own_type = entityType, 'ok', 'other_type')) AS status",
-        "dump_seq",
-        "name",
-        "coalesce(n_dumps, 0) AS n_dumps",
-        "if(guid IS NULL, NULL, NOT qualifiedName <=> qualified_name) AS path_differs",
-    )
+    report = hits.match_report(exports.routed_hits(), dump_headers(exports.dumps(), exports.types))
     with publish(spark, output_dir) as results:
-        written = results.write_table("resolved_hits", resolved)
+        written = results.write_table("resolved_hits", report)
         missing = written.where("status = 'missing'")
         rejects = missing.selectExpr("hit_seq", "id", "'missing_entity' AS reason")
         results.write_table("rejects", rejects)
@@ -77,62 +76,50 @@ def resolve_hit_entities(
 def asset_inventory(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Write one table of all the catalogs, schemas, tables and columns that hits lead to."""
-    assets = Exports(spark, source).assets(*DETAILS)
-    inventory = assets.selectExpr(
-        "hit_seq",
-        "col_pos",
-        "coalesce(column_guid, guid) AS guid",
-        *ADDRESS,
-        "description",
-        "data_type",
-        "length",
-        "if(level = 'column', NULL, labels) AS labels",
-        "classifications",
-    )
+    """Write one flat table of all the catalogs, schemas, tables and columns that hits lead to.
+
+    Writes: `assets`, with their lists of labels and classifications.
+    Returns: one row per hit and object with its address, cleaned `description`, column type and the
+    sizes of those lists.
+    """
+    assets = Exports(spark, source).assets(*PLAN_DETAILS, "data_type", "length")
     with publish(spark, output_dir) as results:
-        written = results.write_table("assets", inventory)
-    counts = {
-        "n_labels": count_where("labels", F.isnotnull),
-        "n_classifications": length_of("classifications"),
-    }
-    return written.withColumns(counts).drop("labels", "classifications")
+        return inventory.count_lists(results.write_table("assets", inventory.asset_table(assets)))
 
 
 @job
 def asset_classifications(spark: SparkSession, source: Source) -> DataFrame:
-    """List every asset's endorsements and ordinary classifications, with their display names."""
+    """List every asset's endorsements and ordinary classifications.
+
+    Returns: one row per asset and list entry with its `type_name`, and either the tag that it sets
+    as an `endorsement` or its `display_name`.
+    """
     exports = Exports(spark, source)
-    assets = exports.dictionary.resolve(exports.assets("classifications"))
-    entries = assets.select(
-        *ASSET_KEY, F.posexplode_outer("classifications").alias("item_pos", "entry")
-    )
-    return entries.where("item_pos IS NOT NULL").select(
-        *ASSET_KEY,
-        "item_pos",
-        "entry.type_name",
-        "entry.is_endorsement",
-        endorsement_tag(F.col("entry"), F.col("level")).alias("endorsement"),
-        F.expr("if(entry.is_endorsement, NULL, entry.display_name) AS display_name"),
-    )
+    return inventory.split_classifications(exports.assets(*TAG_DETAILS), exports.dictionary)
 
 
 @job
 def classification_summaries(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the value of each asset's classifications tag, or show why it is withheld."""
+    """Give the value of each asset's classifications tag, or show that it is withheld.
+
+    The value lists the display names in order. If one is unknown the tag is not written at all, so
+    that a partial list never replaces a full one.
+
+    Returns: one row per asset that takes the tag, with `n_ordinary`, `has_unknown` and `summary`.
+    """
     exports = Exports(spark, source)
-    assets = exports.assets("classifications").where(TAKES_CLASSIFICATIONS_TAG)
-    return with_summary(assets, exports.dictionary).select(
-        *ASSET_KEY,
-        length_of(ordinary("classifications")).alias("n_ordinary"),
-        F.isnull("summary").alias("has_unknown"),
-        "summary",
-    )
+    return inventory.summarize_classifications(exports.assets(*TAG_DETAILS), exports.dictionary)
 
 
 @job
 def input_rejects(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Quarantine every fault of the export that costs the migration an asset or a tag."""
+    """Quarantine every fault of the export that costs the migration an asset or a tag.
+
+    Writes: `rejects`.
+    Returns: one row per fault with its hit, its place and its `reason`: 'missing_entity',
+    'null_name', 'bad_qualified_name', 'missing_column', 'null_label', 'null_endorsement' or
+    'unknown_classification', whose name is the `detail`.
+    """
     exports = Exports(spark, source)
     rejects = find_rejects(exports.resolved_hits(*TAG_DETAILS), exports.dictionary)
     with publish(spark, output_dir) as results:

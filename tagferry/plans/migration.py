@@ -1,15 +1,16 @@
 """Migrating one root from end to end."""
 
-from collections.abc import Collection, Sequence
+import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagferry.functions.ddl import COMPAT, SAFE
-from tagferry.model import ADDRESS, DEFAULT_TYPES, EXECUTE_MODE, PLAN_ORDER
+from tagferry.functions.ddl import COMPAT, SAFE, check_style
+from tagferry.model import ADDRESS, EXECUTE_MODE, PLAN_ORDER
 from tagferry.operators import state
 from tagferry.operators.changes import plan_changes, to_writes
-from tagferry.operators.hits import route, scope_to_root, unsupported_notices
+from tagferry.operators.hits import AllowedTypes, unsupported_notices
 from tagferry.operators.objects import hit_assets
 from tagferry.operators.rejects import find_rejects
 from tagferry.operators.statements import render, script, unquotable
@@ -17,18 +18,24 @@ from tagferry.operators.submission import Connect, submit_live, submit_to_tables
 from tagferry.plans.exports import PLAN_DETAILS, Exports
 from tagferry.registry import job
 from tagferry.runtime.session import cached, in_parallel
-from tagferry.sources.inputs import Source
+from tagferry.sources.inputs import Inputs, Source
 from tagferry.sources.outputs import Version, publish
 
 DRY_RUN = "dry run"
 DEFAULT_ROOT = "mssql://dw1.example"
 
 # Views have no handler. Allowing them has them reported instead of silently dropped.
-DEFAULT_ALLOWED_TYPES = (*DEFAULT_TYPES.levels, "sql_view")
+REPORTED_TYPES = ("sql_view",)
+
+logger = logging.getLogger(__name__)
 
 
 class RejectedInput(Exception):
-    """A strict migration met faulty input, and wrote nothing but its rejects."""
+    """A strict migration met faulty input. `results` holds the faults and nothing else."""
+
+    def __init__(self, results: Version):
+        super().__init__(f"The input has faults, which are listed in {results.folder}.")
+        self.results = results
 
 
 @dataclass(frozen=True)
@@ -37,54 +44,74 @@ class Migration:
 
     Attributes:
         root: the source path to migrate; None for an export that is scoped already.
-        allowed_types: the hit types to accept; see `tagferry.operators.hits.route`.
+        allowed_types: the hit types to accept; by default those that have a handler.
         mode: exactly 'execute statements' also writes the target's new state. Anything else is a
             dry run.
-        style: the spelling of the statements; see `tagferry.functions.ddl`.
+        style: the spelling of the statements, 'safe' or 'compat'; see `tagferry.functions.ddl`.
         strict: whether any faulty input stops the run, rather than just being set aside.
     """
 
     root: str | None = None
-    allowed_types: Collection[str] | str | None = None
+    allowed_types: AllowedTypes = None
     mode: str | None = DRY_RUN
     style: str = SAFE
     strict: bool = False
 
+    def __post_init__(self) -> None:
+        check_style(self.style)
+
+    @property
+    def executes(self) -> bool:
+        return self.mode == EXECUTE_MODE
+
 
 def migrate(
     spark: SparkSession, source: Source, migration: Migration, output_dir: str | None = None
 ) -> Version:
     """Run a migration and return the folder with its results.
 
-    It holds the ordered `script`, the same as the table `statements`, the `rejects`, the
+    The folder holds the ordered `script`, the same as the table `statements`, the `rejects`, the
     `unsupported` hits and, in the safe style, the `unsafe` changes that the script leaves out.
     Execute mode adds `target_tags` and `target_comments`: the state that the next run should read.
+
+    Raises:
+        RejectedInput: if the migration is strict and there are rejects or unsafe changes.
     """
+    exports = Exports(spark, source, migration.root, migration.allowed_types)
     with publish(spark, output_dir) as results:
-        write_migration(Exports(spark, source), migration, results)
+        write_migration(exports, migration, results)
     return results
 
 
 def write_migration(exports: Exports, migration: Migration, results: Version) -> None:
     """Write everything that `migrate` promises. The dumps are read and shuffled once for all."""
-    hits = _chosen_hits(exports, migration)
-    with cached(exports.resolved_hits(*PLAN_DETAILS, hits=hits)) as resolved:
+    logger.info("%s: %s", "Executing" if migration.executes else "Dry run of", migration)
+    with cached(exports.resolved_hits(*PLAN_DETAILS)) as resolved:
         changes = plan_changes(hit_assets(resolved), exports.dictionary)
-        tables = {"rejects": find_rejects(resolved, exports.dictionary)}
-        if migration.style == SAFE:
-            tables["unsafe"] = unquotable(changes)
-        if migration.strict:
-            if not all(faults.isEmpty() for faults in results.write_tables(**tables)):
-                raise RejectedInput(f"The input has faults; see {results.folder}.")
-            tables = {}
-        tables["unsupported"] = unsupported_notices(hits, "hit_seq", "id", "qualifiedName")
-        if migration.mode == EXECUTE_MODE:
-            tables |= new_target_tables(exports, to_writes(changes))
-        in_parallel(
-            exports.spark,
-            lambda: results.write_statements(script(changes, migration.style), PLAN_ORDER),
-            lambda: results.write_tables(**tables),
-        )
+
+        def write_faults() -> list[DataFrame]:
+            faults = {"rejects": find_rejects(resolved, exports.dictionary)}
+            if migration.style == SAFE:
+                faults["unsafe"] = unquotable(changes)
+            return results.write_tables(**faults)
+
+        def write_unsupported() -> None:
+            notices = unsupported_notices(exports.hit_outcomes(), "hit_seq", "id", "qualifiedName")
+            results.write_table("unsupported", notices)
+
+        def write_changes() -> None:
+            if migration.executes:
+                _execute(exports, render(changes, migration.style), results)
+            else:
+                statements = results.write_table("statements", script(changes, migration.style))
+                results.write_script(statements, PLAN_ORDER)
+
+        steps = [write_changes, write_unsupported]
+        if not migration.strict:
+            steps.append(write_faults)
+        elif not all(faults.isEmpty() for faults in write_faults()):
+            raise RejectedInput(results)
+        in_parallel(exports.spark, *steps)
 
 
 def new_target_tables(
@@ -99,16 +126,30 @@ def new_target_tables(
     }
 
 
+def allowed_or_usual(allowed_types: AllowedTypes, source: Source) -> AllowedTypes:
+    """The given types, or for None those that have a handler and the `REPORTED_TYPES`."""
+    if allowed_types is None:
+        return (*Inputs.of(source).types.levels, *REPORTED_TYPES)
+    return allowed_types
+
+
 @job
 def migrate_root_dry_run(
     spark: SparkSession,
     source: Source,
     output_dir: str | None = None,
     root: str = DEFAULT_ROOT,
-    allowed_types: Collection[str] | str = DEFAULT_ALLOWED_TYPES,
+    allowed_types: AllowedTypes = None,
 ) -> DataFrame:
-    """Write the plain tag and comment script of one root, and leave the target as it is."""
-    migration = Migration(root, allowed_types, DRY_RUN, COMPAT)
+    """Write the plain tag and comment script of one root, and leave the target as it is.
+
+    Every database, schema and table found under the root becomes SET TAGS and COMMENT statements,
+    for a steward to read before anything changes. Faulty input does not stop the run.
+
+    Writes: `script`, `statements`, `rejects` and `unsupported`.
+    Returns: one row per `statement`, with the columns that order the script.
+    """
+    migration = Migration(root, allowed_or_usual(allowed_types, source), DRY_RUN, COMPAT)
     return migrate(spark, source, migration, output_dir).read("statements")
 
 
@@ -118,10 +159,17 @@ def migrate_root_safe_script(
     source: Source,
     output_dir: str | None = None,
     root: str = DEFAULT_ROOT,
-    allowed_types: Collection[str] | str = DEFAULT_ALLOWED_TYPES,
+    allowed_types: AllowedTypes = None,
 ) -> DataFrame:
-    """Write the script of one root with quoted names and escaped text, fit for untrusted input."""
-    migration = Migration(root, allowed_types, DRY_RUN, SAFE)
+    """Write the script of one root with quoted names and escaped text, fit for untrusted input.
+
+    Anyone who can edit a description can otherwise inject SQL. A name that contains `${` cannot be
+    protected by quoting, so the changes to such an object are set aside as `unsafe`.
+
+    Writes: `script`, `statements`, `unsafe`, `rejects` and `unsupported`.
+    Returns: one row per `statement`, with the columns that order the script.
+    """
+    migration = Migration(root, allowed_or_usual(allowed_types, source), DRY_RUN, SAFE)
     return migrate(spark, source, migration, output_dir).read("statements")
 
 
@@ -131,10 +179,18 @@ def migrate_root_execute(
     source: Source,
     output_dir: str | None = None,
     root: str = DEFAULT_ROOT,
-    allowed_types: Collection[str] | str = DEFAULT_ALLOWED_TYPES,
+    allowed_types: AllowedTypes = None,
 ) -> DataFrame:
-    """Upsert one root's tags and comments into the target's tables, and return the new state."""
-    migration = Migration(root, allowed_types, EXECUTE_MODE, COMPAT)
+    """Upsert one root's tags and comments into the target's state tables.
+
+    The last write of a tag or comment wins and nothing is deleted, so running again on the result,
+    or after a stop, gives the same state.
+
+    Writes: the new `target_tags` and `target_comments`, the ordered log of what was applied as
+    `script` and `statements`, `rejects` and `unsupported`.
+    Returns: every tag and comment of the new state, and whether this run has `written` it.
+    """
+    migration = Migration(root, allowed_or_usual(allowed_types, source), EXECUTE_MODE, COMPAT)
     results = migrate(spark, source, migration, output_dir)
     items = state.all_items(results.read("target_tags"), results.read("target_comments"))
     return items.selectExpr(
@@ -151,27 +207,35 @@ def submit_statements_to_catalog(
     connect: Connect | None = None,
     connections: int = 8,
 ) -> DataFrame:
-    """Submit one root's safe script in order until a statement fails, and return the journal.
+    """Submit one root's safe script in order until a statement fails.
+
+    With `connect`, a function that opens a DB-API connection, the statements go to a live catalog.
+    Without it the target is its stored tables: a statement fails if `target_objects` lacks its
+    object, and the statements before that one make the new `target_tags` and `target_comments`.
 
-    With `connect` the statements go to a live catalog. Without it the target is its stored tables:
-    a statement fails if `target_objects` lacks its object, and the statements before that one make
-    the new `target_tags` and `target_comments`. Either way all are logged before any is submitted.
+    Writes: all the `statements` and the `unsafe` changes before any is submitted, then `journal`.
+    Returns: one row per `statement` with its order, its `status` and the `error` of a failed one.
     """
-    exports = Exports(spark, source)
-    changes = exports.changes(_chosen_hits(exports, Migration(root)))
+    exports = Exports(spark, source, root)
     with publish(spark, output_dir) as results:
-        with cached(changes):
+        with cached(exports.resolved_hits(*PLAN_DETAILS)) as resolved:
+            changes = plan_changes(hit_assets(resolved), exports.dictionary)
             logged, _ = results.write_tables(statements=render(changes), unsafe=unquotable(changes))
         if connect:
-            journal = results.write_table("journal", submit_live(logged, connect, connections))
+            journal, new_state = submit_live(logged, connect, connections), {}
         else:
             journal = submit_to_tables(logged, exports.table("target_objects"))
-            journal = results.write_table("journal", journal)
-            applied = to_writes(journal.where("status = 'applied'"))
-            results.write_tables(**new_target_tables(exports, applied))
-    return journal.select(*PLAN_ORDER, "statement", "status", "error")
-
-
-def _chosen_hits(exports: Exports, migration: Migration) -> DataFrame:
-    scoped = scope_to_root(exports.table("search_hits"), migration.root)
-    return route(scoped, migration.allowed_types, exports.types)
+            new_state = new_target_tables(exports, to_writes(journal.where("status = 'applied'")))
+        entries = journal.select(*PLAN_ORDER, "statement", "status", "error")
+        results.write_tables(journal=entries, **new_state)
+    return results.read("journal")
+
+
+def _execute(exports: Exports, statements: DataFrame, results: Version) -> None:
+    """Log the statements, and make the new state from the log so that the two cannot disagree."""
+    log = results.write_table("statements", statements)
+    in_parallel(
+        exports.spark,
+        lambda: results.write_tables(**new_target_tables(exports, to_writes(log))),
+        lambda: results.write_script(log, PLAN_ORDER),
+    )

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagferry.functions.ddl import COMPAT
-from tagferry.functions.text import count_character
 from tagferry.operators import runs
 from tagferry.operators.changes import plan_changes, to_writes
 from tagferry.operators.hits import unsupported_notices
+from tagferry.operators.joins import lookup
 from tagferry.operators.objects import hit_assets
 from tagferry.operators.rejects import find_rejects
-from tagferry.operators.skew import lookup
 from tagferry.operators.statements import script
 from tagferry.plans.exports import PLAN_DETAILS, Exports
 from tagferry.plans.migration import new_target_tables
@@ -22,19 +21,26 @@ from tagferry.sources.outputs import publish
 
 @job
 def scope_hits_to_roots(spark: SparkSession, source: Source) -> DataFrame:
-    """List the hits under each requested root, with the rest of their path and its depth."""
+    """List the hits under each requested root, to see what a run would cover.
+
+    A root matches on whole path segments, so `/stg` does not cover `/stg_old`.
+
+    Returns: one row per run and hit with the `remainder` of the path and its `depth`.
+    """
     exports = Exports(spark, source)
     scoped = runs.scope_to_runs(exports.table("run_requests"), exports.table("search_hits"))
-    return scoped.selectExpr(
-        "run_id", "hit_seq", "substr(qualifiedName, length(root) + 1) AS remainder"
-    ).withColumn("depth", count_character("remainder", "/"))
+    return runs.paths_below_roots(scoped)
 
 
 @job
 def unsupported_hits(spark: SparkSession, source: Source) -> DataFrame:
-    """Report the hits that each run allows although nothing can migrate them."""
+    """Report the hits that each run allows although nothing can migrate them, such as views.
+
+    Returns: one row per run and hit with the `entity_type` and a `message`.
+    """
     exports = Exports(spark, source)
-    run_hits = _run_hits(exports, exports.table("run_requests"))
+    unhandled = exports.hit_outcomes().where("level IS NULL")
+    run_hits = runs.route_for_runs(exports.table("run_requests"), unhandled, exports.types)
     return unsupported_notices(run_hits, "run_id", "hit_seq")
 
 
@@ -42,16 +48,20 @@ def unsupported_hits(spark: SparkSession, source: Source) -> DataFrame:
 def migrate_requested_runs(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Serve every request in one pass over the export, and return an account of each run.
+    """Serve every request in one pass over the export.
+
+    Only the runs whose mode is exactly 'execute statements' change the target. They are applied in
+    the order of their ids.
 
-    Writes all runs' `statements` and `unsupported` hits, and the target's state after the executing
-    runs have been applied in the order of their ids.
+    Writes: all runs' `statements` and `unsupported` hits, their `accounts`, and the new
+    `target_tags` and `target_comments`.
+    Returns: one row per request with the numbers of its hits and statements.
     """
     exports = Exports(spark, source)
     requests = exports.table("run_requests")
     run_hits, changes = in_parallel(
         spark,
-        lambda: materialize(_run_hits(exports, requests), "run-hits"),
+        lambda: _run_hits(exports, requests),
         lambda: materialize(exports.changes(), "changes"),
     )
     executed = runs.executed_writes(run_hits, to_writes(changes))
@@ -71,25 +81,26 @@ def migrate_strict_gate(
 ) -> DataFrame:
     """Judge every request by its input faults, and release only the scripts of faultless runs.
 
-    The `verdicts` come first; then the `statements` of passed runs and the `rejects` of the others.
+    This is for estates where a missing tag is worse than a late one. A fault blocks just the runs
+    that cover it.
+
+    Writes: first the `verdicts`, then the `statements` of passed runs and the others' `rejects`.
+    Returns: one row per request with its `status`, 'passed' or 'blocked', the number and the first
+    of its faults, and how many statements were released.
     """
     exports = Exports(spark, source)
     requests = exports.table("run_requests")
-    with cached(exports.resolved_hits(*PLAN_DETAILS)) as resolved:
-        planned = plan_changes(hit_assets(resolved), exports.dictionary)
-        run_hits, changes, rejects = in_parallel(
-            spark,
-            lambda: materialize(_run_hits(exports, requests), "run-hits"),
-            lambda: materialize(planned, "changes"),
-            lambda: materialize(find_rejects(resolved, exports.dictionary), "rejects"),
-        )
+    run_hits, (statements, rejects) = in_parallel(
+        spark, lambda: _run_hits(exports, requests), lambda: _statements_and_rejects(exports)
+    )
     with publish(spark, output_dir) as results:
-        judged = runs.judge_runs(requests, run_hits, changes, rejects)
+        judged = runs.judge_runs(requests, run_hits, statements, rejects)
         verdicts = results.write_table("verdicts", judged)
         passed = lookup(run_hits, verdicts.where("status = 'passed'"), ["run_id"], "left_semi")
-        results.write_tables(
-            statements=runs.hand_out(passed, script(changes, COMPAT)),
-            rejects=runs.hand_out(run_hits, rejects),
+        in_parallel(
+            spark,
+            lambda: results.write_table("statements", runs.hand_out(passed, statements)),
+            lambda: results.write_table("rejects", runs.hand_out(run_hits, rejects)),
         )
     return verdicts
 
@@ -98,18 +109,33 @@ def migrate_strict_gate(
 def resume_stopped_runs(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Give each stopped run exactly the statements that it had not applied yet, numbered."""
+    """Give each run that stopped while executing the statements that it had not applied yet.
+
+    Writes: `statements`, sorted by run and number.
+    Returns: one row per run and remaining `statement`, with its `statement_no` in the whole script.
+    """
     exports = Exports(spark, source)
     requests = runs.stopped_requests(exports.table("run_requests"))
     run_hits, statements = in_parallel(
         spark,
-        lambda: materialize(_run_hits(exports, requests), "run-hits"),
+        lambda: _run_hits(exports, requests),
         lambda: materialize(script(exports.changes(), COMPAT), "statements"),
     )
     remaining = runs.remaining_statements(requests, run_hits, statements)
     with publish(spark, output_dir) as results:
-        return results.write_statements(remaining, ["run_id", "statement_no"])
+        return results.write_table("statements", remaining.orderBy("run_id", "statement_no"))
 
 
 def _run_hits(exports: Exports, requests: DataFrame) -> DataFrame:
-    return runs.route_for_runs(requests, exports.table("search_hits"), exports.types)
+    routed = runs.route_for_runs(requests, exports.table("search_hits"), exports.types)
+    return materialize(routed, "run-hits")
+
+
+def _statements_and_rejects(exports: Exports) -> list[DataFrame]:
+    with cached(exports.resolved_hits(*PLAN_DETAILS)) as resolved:
+        changes = plan_changes(hit_assets(resolved), exports.dictionary)
+        return in_parallel(
+            exports.spark,
+            lambda: materialize(script(changes, COMPAT), "statements"),
+            lambda: materialize(find_rejects(resolved, exports.dictionary), "rejects"),
+        )

@@ -14,51 +14,71 @@ from tagferry.sources.outputs import publish
 
 @job
 def change_plan(spark: SparkSession, source: Source, output_dir: str | None = None) -> DataFrame:
-    """Write the typed, ordered plan of every tag and comment write."""
+    """Write the typed, ordered plan of every tag and comment write.
+
+    The plan holds values rather than SQL, so it can be filtered, joined and applied to any target.
+
+    Writes: `plan`.
+    Returns: one row per write, with its order, address, `kind`, `tag_key` and unescaped `value`.
+    """
     with publish(spark, output_dir) as results:
         return results.write_table("plan", Exports(spark, source).writes())
 
 
 @job
 def catalog_statements(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the statements that tag and comment the catalog of each database hit."""
-    exports = Exports(spark, source)
-    return _container_statements(exports, exports.types.database)
+    """Give the statements that tag and comment the catalog of each database hit.
+
+    Returns: one row per plain `statement`. A hit's steps are its labels, its comment, its
+    endorsements and its classifications.
+    """
+    return _container_statements(Exports.of_level(spark, source, "catalog"))
 
 
 @job
 def schema_statements(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the statements that tag and comment each schema hit."""
-    exports = Exports(spark, source)
-    return _container_statements(exports, exports.types.schema)
+    """Give the statements that tag and comment each schema hit.
+
+    Returns: one row per plain `statement`. A hit's steps are its endorsements, its classifications,
+    its comment and its labels.
+    """
+    return _container_statements(Exports.of_level(spark, source, "schema"))
 
 
 @job
 def table_statements(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the statements that tag and comment each table hit, without those of its columns."""
-    exports = Exports(spark, source)
-    return _container_statements(exports, exports.types.table)
+    """Give the statements that tag and comment each table hit, without those of its columns.
+
+    Returns: one row per plain `statement`. A hit's steps are its labels, its endorsements, its
+    classifications and its comment.
+    """
+    return _container_statements(Exports.of_level(spark, source, "table"))
 
 
 @job
 def column_tag_statements(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the statements that tag classified and endorsed columns."""
-    exports = Exports(spark, source)
-    changes = exports.tag_changes(exports.routed_hits(exports.types.table))
+    """Give the statements that tag classified and endorsed columns.
+
+    An endorsed column is always tagged 'Certified'. The labels of columns are not migrated.
+
+    Returns: one row per plain `statement`; a column's endorsements precede its classifications.
+    """
+    changes = Exports.of_level(spark, source, "table").tag_changes()
     statements = render(changes.where("level = 'column'"), COMPAT)
     return statements.select("hit_seq", "col_pos", "sub_step", "item_pos", "statement")
 
 
 @job
 def column_comment_statements(spark: SparkSession, source: Source) -> DataFrame:
-    """Give the statements that turn column descriptions into comments."""
-    exports = Exports(spark, source)
-    changes = exports.comment_changes(exports.routed_hits(exports.types.table))
+    """Give the statements that turn column descriptions into comments.
+
+    Returns: one plain `statement` for each column whose description is more than markup.
+    """
+    changes = Exports.of_level(spark, source, "table").comment_changes()
     statements = render(changes.where("level = 'column'"), COMPAT)
     return statements.select("hit_seq", "col_pos", "statement")
 
 
-def _container_statements(exports: Exports, hit_type: str) -> DataFrame:
-    assets = container_assets(exports.resolved_hits(hits=exports.routed_hits(hit_type)))
-    statements = render(plan_changes(assets, exports.dictionary), COMPAT)
-    return statements.select("hit_seq", "step", "item_pos", "statement")
+def _container_statements(exports: Exports) -> DataFrame:
+    changes = plan_changes(container_assets(exports.resolved_hits()), exports.dictionary)
+    return render(changes, COMPAT).select("hit_seq", "step", "item_pos", "statement")

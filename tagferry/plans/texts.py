@@ -5,35 +5,56 @@ from pyspark.sql import DataFrame, SparkSession
 from tagferry.functions.quoting import escape_literal, escape_quotes
 from tagferry.functions.text import normalize_tag_name
 from tagferry.operators.texts import markup_removal, object_texts, spelling_variants
-from tagferry.plans.exports import PLAN_DETAILS, TAG_DETAILS, Exports
+from tagferry.plans.exports import Exports
 from tagferry.registry import job
 from tagferry.sources.inputs import Source
 
 
 @job
 def strip_description_html(spark: SparkSession, source: Source) -> DataFrame:
-    """Remove the markup from every description, and count what was removed."""
+    """Remove the markup from every description, as a migration does for comments.
+
+    Everything from a `<` to the next `>` goes, even in prose, so large removals deserve a look.
+
+    Returns: one row per source object with its `plain_text`, `n_tags` and `n_removed` characters.
+    """
     return markup_removal(Exports(spark, source).source_objects("raw_description"))
 
 
 @job
 def normalize_tag_names(spark: SparkSession, source: Source) -> DataFrame:
-    """Turn every label and display name into a tag name of word characters."""
+    """Turn every label and display name into a tag name of word characters.
+
+    This suits targets that allow no punctuation or spaces in tags: "U.S. Driver's License" becomes
+    `US_Drivers_License`.
+
+    Returns: one row per source object and text, with its `origin`, `raw_text` and `tag_name`.
+    """
     exports = Exports(spark, source)
-    texts = object_texts(exports.source_objects(*TAG_DETAILS), exports.dictionary)
+    objects = exports.source_objects("labels", "classifications")
+    texts = object_texts(objects, exports.dictionary, "label", "classification")
     return texts.withColumn("tag_name", normalize_tag_name("raw_text"))
 
 
 @job
 def escape_tag_values(spark: SparkSession, source: Source) -> DataFrame:
-    """Escape every label, display name and description for a SQL literal, in both styles."""
+    """Escape every label, display name and description for a SQL literal, in both styles.
+
+    Returns: one row per source object and text. `compat_text` only has its single quotes escaped;
+    `safe_text` is read back unchanged by a SQL parser and stays on one line.
+    """
     exports = Exports(spark, source)
-    texts = object_texts(exports.source_objects(*PLAN_DETAILS), exports.dictionary)
+    objects = exports.source_objects("labels", "classifications", "raw_description")
+    texts = object_texts(objects, exports.dictionary, "label", "classification", "description")
     escaped = {"compat_text": escape_quotes("raw_text"), "safe_text": escape_literal("raw_text")}
     return texts.withColumns(escaped).drop("raw_text")
 
 
 @job
 def label_spelling_variants(spark: SparkSession, source: Source) -> DataFrame:
-    """Find labels that would become separate tags only through their spelling."""
+    """Find labels that would become separate tags only through their case or punctuation.
+
+    Returns: one row per such `label` with its `n_uses`, the `label_key` that it shares with
+    `n_spellings` in all, and the `preferred` one among them, which is the most used.
+    """
     return spelling_variants(Exports(spark, source).source_containers())

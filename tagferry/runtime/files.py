@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether the path exists and is no folder."""
     file_system, location = _locate(spark, path)
     return file_system.isFile(location)
 

@@ -1,13 +1,14 @@
 """Where the input tables are and how they are read."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tagferry.model import DEFAULT_TYPES, SourceTypes
+from tagferry.sources.outputs import Version
 from tagferry.sources.schemas import TABLES
 
 
@@ -16,19 +17,21 @@ class Inputs:
     """The input tables of a job.
 
     Attributes:
-        folder: holds each table as a file or folder called `<table>.<file_format>`.
+        folder: holds each table as a file or folder called `<table>.<format>`.
         file_format: any format of Spark's that can hold nested rows, such as parquet, json or orc.
         paths: the locations of tables that lie elsewhere, by table name.
+        formats: the formats of tables that have another, by table name.
         types: the type names that the exporting catalog uses.
     """
 
     folder: str
     file_format: str = "parquet"
     paths: Mapping[str, str] = field(default_factory=dict)
+    formats: Mapping[str, str] = field(default_factory=dict)
     types: SourceTypes = DEFAULT_TYPES
 
     def __post_init__(self) -> None:
-        if unknown := sorted(self.paths.keys() - TABLES.keys()):
+        if unknown := sorted({*self.paths, *self.formats} - TABLES.keys()):
             raise ValueError(f"Unknown tables {unknown}; choose from {', '.join(TABLES)}.")
 
     @classmethod
@@ -36,15 +39,33 @@ class Inputs:
         """Take a bare path as a folder of Parquet tables."""
         return source if isinstance(source, cls) else cls(str(source))
 
+    def updated_by(self, results: Version) -> "Inputs":
+        """These inputs, with the tables that an earlier run has written in place of their own.
+
+        This is how runs follow each other: an executed migration hands on `target_tags` and
+        `target_comments`, and a load hands on `search_hits` or `entity_dumps`.
+        """
+        written = [name for name in results.names() if name in TABLES]
+        return replace(
+            self,
+            paths={**self.paths, **{name: results.path(name) for name in written}},
+            formats={**self.formats, **dict.fromkeys(written, "parquet")},
+        )
+
+    def format_of(self, table: str) -> str:
+        """The file format of a table."""
+        return self.formats.get(table, self.file_format)
+
     def path(self, table: str) -> str:
-        return self.paths.get(table) or f"{self.folder.rstrip('/')}/{table}.{self.file_format}"
+        """The location of a table."""
+        return self.paths.get(table) or f"{self.folder.rstrip('/')}/{table}.{self.format_of(table)}"
 
     def read(self, spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
         """Read a table with its fixed schema, or with a narrower one.
 
         A malformed row fails the job. Raw exports, which may hold such rows, are `export_lines`.
         """
-        reader = spark.read.format(self.file_format).option("mode", "FAILFAST")
+        reader = spark.read.format(self.format_of(table)).option("mode", "FAILFAST")
         return reader.schema(schema or TABLES[table]).load(self.path(table))
 
 

@@ -5,6 +5,7 @@ all. Nothing is overwritten or deleted, so a run that stops leaves all earlier r
 the tables of one run appear together or not at all.
 """
 
+import logging
 import re
 import uuid
 from collections.abc import Iterator, Sequence
@@ -23,6 +24,8 @@ FINISHED_MARKER = "_FINISHED"
 # The number of a version and the id of the attempt to write it.
 _VERSION_NAME = re.compile(r"([0-9]{6,})-[0-9a-f]{8}")
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Version:
@@ -34,8 +37,14 @@ class Version:
     _written: dict[str, DataFrame] = field(default_factory=dict, repr=False, compare=False)
 
     def path(self, name: str) -> str:
+        """Where one of the version's tables, or its script, lies."""
         return f"{self.folder}/{name}"
 
+    def names(self) -> list[str]:
+        """The names of the version's tables and script."""
+        entries = files.list_names(self.spark, self.folder)
+        return sorted(name for name in entries if not name.startswith(("_", ".")))
+
     def read(self, name: str) -> DataFrame:
         """One of the version's tables."""
         if name in self._written:
@@ -44,6 +53,7 @@ class Version:
 
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return what it holds."""
+        logger.info("Writing %s", self.path(name))
         rows.write.parquet(self.path(name))
         self._written[name] = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return self._written[name]
@@ -53,18 +63,15 @@ class Version:
         writes = (partial(self.write_table, name, rows) for name, rows in tables.items())
         return in_parallel(self.spark, *writes)
 
-    def write_script(self, statements: DataFrame, order: Sequence[str]) -> None:
+    def write_script(self, statements: DataFrame, order: Sequence[str] = ()) -> None:
         """Write the `statement` column as text files that, by part number, make one script.
 
-        The sort reads its input twice, so pass a written table rather than a long plan.
+        Statements that do not depend on each other need no `order`. Sorting reads its input twice,
+        so pass a written table rather than a long plan.
         """
-        statements.orderBy(*order).select("statement").write.text(self.path("script"))
-
-    def write_statements(self, statements: DataFrame, order: Sequence[str]) -> DataFrame:
-        """Write statements both as a table, which is returned, and as an ordered script."""
-        written = self.write_table("statements", statements)
-        self.write_script(written, order)
-        return written
+        logger.info("Writing %s", self.path("script"))
+        ordered = statements.orderBy(*order) if order else statements
+        ordered.select("statement").write.text(self.path("script"))
 
 
 @contextmanager
@@ -82,6 +89,7 @@ def publish(
     version = Version(spark, number, f"{output_dir}/{number:06d}-{uuid.uuid4().hex[:8]}")
     yield version
     files.touch(spark, version.path(FINISHED_MARKER))
+    logger.info("Finished %s", version.folder)
 
 
 def finished_versions(spark: SparkSession, output_dir: str, first: int = 0) -> Iterator[Version]:

@@ -6,6 +6,7 @@ Nothing is ever inferred: inference would scan the export once more and turn eve
 
 from collections.abc import Collection
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
     DataType,
@@ -85,19 +86,33 @@ DUMP_HEADERS = record(
     ),
 )
 
+# Where an entity keeps each of the `DETAILS`.
+DETAIL_FIELDS = {
+    "raw_description": ("attributes", "userDescription"),
+    "labels": ("labels",),
+    "classifications": ("classifications",),
+    "data_type": ("attributes", "data_type"),
+    "length": ("attributes", "length"),
+}
+
 
 def narrow_dumps(details: Collection[str]) -> StructType:
     """The schema of `entity_dumps` with only the named details of the referred entities.
 
     They are most of an export's bytes, and Spark cannot prune fields inside a map's values.
     """
-    wanted = {"guid", "typeName", "name", *details}
-    if "raw_description" in details:
-        wanted.add("userDescription")
+    wanted = {"guid", "typeName", "name", *(DETAIL_FIELDS[detail][-1] for detail in details)}
     attributes = _keep(ENTITY["attributes"].dataType, wanted)
     referred = record(_keep(ENTITY, wanted), attributes=attributes)
     return record(TABLES["entity_dumps"], referredEntities=MapType(TEXT, referred))
 
 
+def details_in(dumps: DataFrame) -> tuple[str, ...]:
+    """The details that the referred entities of these dumps have."""
+    referred = dumps.schema["referredEntities"].dataType.valueType
+    present = {*referred.fieldNames(), *referred["attributes"].dataType.fieldNames()}
+    return tuple(detail for detail, path in DETAIL_FIELDS.items() if path[-1] in present)
+
+
 def _keep(struct: StructType, names: Collection[str]) -> StructType:
     return StructType([field for field in struct if field.name in names])

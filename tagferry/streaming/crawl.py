@@ -1,82 +1,54 @@
-"""Following a crawl while it runs.
-
-Two of these jobs remember every dump they have seen, since a copy or a partner may come at any
-time. For a large crawl, set `spark.sql.streaming.stateStore.providerClass` to Spark's RocksDB
-provider before the first call, which keeps that state on disk.
-"""
+"""Following a crawl of the source catalog while it runs."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tagferry.operators.entities import current_entities, dump_headers
-from tagferry.operators.hits import route
-from tagferry.operators.skew import latest_per_key
+from tagferry.operators import crawls
+from tagferry.operators.entities import dump_headers
+from tagferry.operators.hits import routed_hits
 from tagferry.registry import job
 from tagferry.sources.inputs import Source
 from tagferry.sources.schemas import DUMP_HEADERS
 from tagferry.streaming.streams import StreamJob
-from tagferry.streaming.tables import BatchLog, UpsertTable
-
-# A dump answers a hit if it was fetched within this time after the hit was found.
-MATCH_WINDOW_MICROS = 3600 * 1_000_000
+from tagferry.streaming.tables import UpsertTable
 
 
 @job
 def stream_current_entities(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep track of each entity's newest dump, and quarantine the dumps without an entity."""
+    """Keep track of each entity's newest dump, in whatever order and how often dumps arrive.
+
+    Writes: the entities, upserted by every batch, and as `quarantine` the dumps without one.
+    Returns: one row per guid with its newest dump, that entity's main fields and
+    `first_fetched_at`.
+    """
     stream = StreamJob(spark, source, output_dir)
-    entities = UpsertTable(
-        BatchLog(spark, stream.path("tables")),
-        lambda rows: current_entities(rows, first_fetched_at=F.min("first_fetched_at")),
-    )
-    columns = ["guid", "dump_seq", "fetched_at", "first_fetched_at"]
-    columns += ["own_type", "name", "qualified_name", "n_references"]
+    entities = UpsertTable(stream.log, crawls.newest_sightings)
 
     def upsert(headers: DataFrame, batch_id: int) -> None:
-        rows = headers.withColumn("first_fetched_at", F.col("fetched_at")).select(*columns)
-        quarantine = headers.where("guid IS NULL").selectExpr(
-            "dump_seq", "fetched_at", "crawl_root", "'no_entity' AS reason"
-        )
-        entities.upsert(batch_id, rows, quarantine=quarantine)
+        entities.upsert(batch_id, crawls.sightings(headers), quarantine=crawls.empty_dumps(headers))
 
     stream.for_each_batch(_headers(stream), upsert)
-    return entities.read().select(*columns).withColumnRenamed("own_type", "type_name")
+    return entities.read()
 
 
 @job
 def stream_crawl_progress(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Count the fetched, empty and table dumps of each crawl root by the hour."""
+    """Count the dumps of each crawl root by the hour, to notice a crawl that stalls or fails.
+
+    A dump that is delivered again counts once, and a late one counts in the hour of its fetch.
+
+    Writes: the counts, upserted by every batch.
+    Returns: one row per `crawl_root` and `hour_start`, counting all dumps, the empty ones, those of
+    tables and their column references.
+    """
     stream = StreamJob(spark, source, output_dir)
-    hour = "timestampadd(HOUR, hour(fetched_at), cast(date(fetched_at) AS timestamp_ntz))"
-    dumps = _headers(stream).selectExpr(
-        "dump_seq",
-        "crawl_root",
-        f"{hour} AS hour_start",
-        "guid IS NULL AS is_empty",
-        "guid IS NOT NULL AND own_level <=> 'table' AS is_table",
-        "n_references",
-    )
-    counts = (
-        dumps.dropDuplicates(["dump_seq"])
-        .groupBy("crawl_root", "hour_start")
-        .agg(
-            F.expr("count(*) AS n_dumps"),
-            F.expr("count_if(is_empty) AS n_empty"),
-            F.expr("count_if(is_table) AS n_tables"),
-            F.expr("sum(if(is_table, n_references, 0)) AS n_references"),
-        )
-    )
-    # Counts only grow, so an hour's row with the most dumps is its latest.
-    progress = UpsertTable(
-        BatchLog(spark, stream.path("tables")),
-        lambda rows: latest_per_key(rows, ["crawl_root", "hour_start"], ["n_dumps"]),
-    )
-    stream.for_each_batch(counts, lambda rows, batch_id: progress.upsert(batch_id, rows))
-    return progress.read().select(*counts.columns)
+    progress = UpsertTable(stream.log, crawls.latest_counts)
+    counts = crawls.hourly_counts(_headers(stream))
+    stream.for_each_batch(counts, lambda updated, batch_id: progress.upsert(batch_id, updated))
+    return progress.read()
 
 
 @job
@@ -85,37 +57,13 @@ def stream_hit_fetch_match(
 ) -> DataFrame:
     """Pair hits with the dumps fetched for them within an hour, to measure the crawler's lag.
 
-    The join key includes the period of the fetch. A much-fetched id is thereby spread over many
-    tasks, and a hit is compared only with the dumps of its own period and the next.
+    Writes: `pairs`, appended to by every batch.
+    Returns: one row per hit and dump with the `lag_micros` between them.
     """
     stream = StreamJob(spark, source, output_dir)
-    hits = (
-        route(stream.read("search_hits"), types=stream.inputs.types)
-        .where("level IS NOT NULL")
-        .selectExpr("hit_seq", "id", f"{_micros('found_at')} AS found")
-        .selectExpr("*", f"found DIV {MATCH_WINDOW_MICROS} AS own_period")
-        .selectExpr("hit_seq", "id", "found", "explode(array(own_period, own_period + 1)) AS period")
-    )
-    dumps = (
-        _headers(stream)
-        .selectExpr("dump_seq", "guid AS id", f"{_micros('fetched_at')} AS fetched")
-        .where("id IS NOT NULL")
-        .dropDuplicates(["dump_seq"])
-        .selectExpr("*", f"fetched DIV {MATCH_WINDOW_MICROS} AS period")
-    )
-    pairs = (
-        hits.join(dumps, ["id", "period"])
-        .selectExpr("hit_seq", "dump_seq", "id", "fetched - found AS lag_micros")
-        .where(f"lag_micros BETWEEN 0 AND {MATCH_WINDOW_MICROS}")
-    )
-    stream.run(pairs.writeStream.format("parquet").option("path", stream.path("pairs")))
-    return spark.read.schema(pairs.schema).parquet(stream.path("pairs"))
+    hits = routed_hits(stream.read("search_hits"), types=stream.inputs.types)
+    return stream.append_to_table(crawls.fetch_lags(hits, _headers(stream)), "pairs")
 
 
 def _headers(stream: StreamJob) -> DataFrame:
     return dump_headers(stream.read("entity_dumps", DUMP_HEADERS), stream.inputs.types)
-
-
-def _micros(time: str) -> str:
-    """A time without zone as a number, whatever the time zone of the session."""
-    return f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {time})"

@@ -6,47 +6,52 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagferry.model import ADDRESS, ITEM, PLAN_ORDER
 from tagferry.operators.changes import plan_changes, to_writes
-from tagferry.operators.hits import resolve_entities, route
+from tagferry.operators.grouping import latest_per_key
+from tagferry.operators.hits import resolve_entities, routed_hits
 from tagferry.operators.objects import hit_assets
 from tagferry.operators.rejects import find_rejects
-from tagferry.operators.skew import latest_per_key
 from tagferry.operators.state import ITEM_KIND
 from tagferry.plans.exports import PLAN_DETAILS, Exports
 from tagferry.registry import job
 from tagferry.runtime.session import cached
 from tagferry.sources.inputs import Source
 from tagferry.streaming.streams import StreamJob
-from tagferry.streaming.tables import BatchLog, UpsertTable
+from tagferry.streaming.tables import UpsertTable
 
 
 @job
 def stream_change_plan(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Append the writes of arriving hits to the `plan`, and their faults to the `rejects`."""
+    """Append the writes of arriving hits to the plan, each exactly once.
+
+    Writes: for every batch its part of the `plan` and its `rejects`.
+    Returns: the whole plan so far, in the form of `change_plan`.
+    """
     stream, exports = StreamJob(spark, source, output_dir), Exports(spark, source)
-    log = BatchLog(spark, stream.path("tables"))
 
     def append(resolved: DataFrame, writes: DataFrame, batch_id: int) -> None:
-        log.append(batch_id, plan=writes, rejects=find_rejects(resolved, exports.dictionary))
+        rejects = find_rejects(resolved, exports.dictionary)
+        stream.log.append(batch_id, plan=writes, rejects=rejects)
 
     _plan_each_batch(stream, exports, append)
-    return log.read("plan")
+    return stream.log.read("plan")
 
 
 @job
 def stream_apply_changes(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Upsert the writes of arriving hits into the target's tags and comments.
+    """Keep the target's tags and comments in step with arriving hits.
 
     Every item remembers where in the plan its write stands, so a hit that arrives late cannot
     replace one that follows it. What the target held at the start stands before the whole plan.
+
+    Writes: the state, upserted by every batch.
+    Returns: every tag and comment with its `value` and the `last_hit_seq` that wrote it, if any.
     """
     stream, exports = StreamJob(spark, source, output_dir), Exports(spark, source)
-    items = UpsertTable(
-        BatchLog(spark, stream.path("tables")), lambda rows: latest_per_key(rows, ITEM, PLAN_ORDER)
-    )
+    items = UpsertTable(stream.log, lambda rows: latest_per_key(rows, ITEM, PLAN_ORDER))
 
     def upsert(_: DataFrame, writes: DataFrame, batch_id: int) -> None:
         if batch_id == 0:
@@ -66,7 +71,7 @@ def _plan_each_batch(
     with cached(exports.entities(*PLAN_DETAILS)) as entities:
 
         def plan(hits: DataFrame, batch_id: int) -> None:
-            resolved = resolve_entities(route(hits, types=exports.types), entities)
+            resolved = resolve_entities(routed_hits(hits, types=exports.types), entities)
             changes = plan_changes(hit_assets(resolved), exports.dictionary)
             store(resolved, to_writes(changes), batch_id)
 

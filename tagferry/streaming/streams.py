@@ -9,13 +9,24 @@ from pyspark.sql.types import StructType
 
 from tagferry.runtime import files
 from tagferry.runtime.scratch import scratch_folder
+from tagferry.runtime.session import default_settings
 from tagferry.sources.inputs import Inputs, Source
 from tagferry.sources.outputs import latest_version, publish
+from tagferry.streaming.tables import BatchLog
 
 # A backlog is worked off in several batches of bounded size, so that a failure loses little.
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
 
+# A copy or a partner of a row may come at any time, so state is never dropped. It has to lie on the
+# executors' disks rather than in their heaps, and only its changes are saved after each batch.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 class StreamJob:
     """The inputs of a streaming job and the folder that holds its progress and its tables."""
@@ -24,17 +35,16 @@ class StreamJob:
         self.spark = spark
         self.inputs = Inputs.of(source)
         self.folder = output_dir or scratch_folder(spark, "stream")
-
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}"
+        self.log = BatchLog(spark, f"{self.folder}/tables")
 
     def read(self, table: str, schema: StructType | None = None) -> DataFrame:
         """Stream a table with its fixed schema, or a narrower one.
 
-        A folder is watched for new files. A table that is a single file is split into several once.
+        A folder is watched for new files. Spark cannot stream a single file, such as the backfill
+        of a whole export, so that is split into several once.
         """
         rows = self.inputs.read(self.spark, table, schema)
-        path, file_format = self.inputs.path(table), self.inputs.file_format
+        path, file_format = self.inputs.path(table), self.inputs.format_of(table)
         if files.is_file(self.spark, path):
             path, file_format = self._split(rows, table), "parquet"
         present = self.spark.read.load(path, file_format, rows.schema).inputFiles()
@@ -43,21 +53,28 @@ class StreamJob:
             path, file_format, rows.schema, maxFilesPerTrigger=max(per_batch, 1), mode="FAILFAST"
         )
 
-    def run(self, writer: DataStreamWriter) -> None:
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
+        """Run a stream, handing each batch's new or updated rows and its id to a function."""
+        self._run(stream.writeStream.outputMode("update").foreachBatch(handle))
+
+    def append_to_table(self, stream: DataFrame, name: str) -> DataFrame:
+        """Run a stream into a Parquet table, and return all that the table holds."""
+        path = f"{self.folder}/{name}"
+        self._run(stream.writeStream.format("parquet").option("path", path))
+        return self.spark.read.schema(stream.schema).parquet(path)
+
+    def _run(self, writer: DataStreamWriter) -> None:
         """Process everything that has arrived, keeping progress in the job's folder."""
-        checkpointed = writer.option("checkpointLocation", self.path("checkpoint"))
-        query = checkpointed.trigger(availableNow=True).start()
+        checkpointed = writer.option("checkpointLocation", f"{self.folder}/checkpoint")
+        with default_settings(self.spark, STATE_SETTINGS):
+            query = checkpointed.trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
 
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
-        """`run` a stream, handing each batch's new or updated rows and its id to a function."""
-        self.run(stream.writeStream.outputMode("update").foreachBatch(handle))
-
     def _split(self, rows: DataFrame, table: str) -> str:
-        landing = self.path(f"landing/{table}")
+        landing = f"{self.folder}/landing/{table}"
         version = latest_version(self.spark, landing)
         if version is None:
             n_files = max(MIN_BATCHES, self.spark.sparkContext.defaultParallelism)
