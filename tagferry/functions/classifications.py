@@ -16,6 +16,11 @@ def endorsements(classifications: Column | str) -> Column:
     return F.filter(classifications, lambda entry: entry["is_endorsement"])
 
 
+def is_classified(classifications: Column | str) -> Column:
+    """Whether any entry is ordinary, even one without a name; null for a null list."""
+    return F.exists(classifications, lambda entry: ~entry["is_endorsement"])
+
+
 def distinct_types(classifications: Column | str) -> Column:
     """The non-null names of the ordinary entries, each once, in order of first use."""
     names = F.array_compact(ordinary(classifications)["type_name"])

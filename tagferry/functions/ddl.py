@@ -26,6 +26,8 @@ UNSET_TAGS = "ALTER {} UNSET TAGS ({});"
 COMMENT_ON_OBJECT = "COMMENT ON {} IS {};"
 COMMENT_ON_COLUMN = "ALTER {} COMMENT {};"
 CREATE_TABLE = "CREATE TABLE IF NOT EXISTS {} ({});"
+CREATE_NAMESPACE = "CREATE {} IF NOT EXISTS {};"
+ADD_COLUMNS = "ALTER TABLE {} ADD COLUMNS ({});"
 COLUMN_CLAUSE = "ALTER COLUMN {}"
 KEYWORDS = {"catalog": "CATALOG", "schema": "SCHEMA", "table": "TABLE", "column": "TABLE"}
 
@@ -69,10 +71,17 @@ def create_table(columns: Column | str, style: str) -> Column:
     check_style(style)
     spell = quote_name if style == SAFE else _verbatim
     table = _dotted_name(spell) if style == SAFE else F.col("table_name")
-    fields = F.transform(
-        columns, lambda c: F.concat_ws(" ", spell(c["column_name"]), target_type(c["data_type"]))
-    )
-    return _fill(CREATE_TABLE, table, F.array_join(fields, ", "))
+    return _fill(CREATE_TABLE, table, _column_list(columns, spell))
+
+
+def create_namespace() -> Column:
+    """The safe statement that creates a catalog or a schema."""
+    return _fill(CREATE_NAMESPACE, _keyword(), _dotted_name(quote_name))
+
+
+def add_columns(columns: Column | str) -> Column:
+    """The safe statement that appends columns to a table."""
+    return _fill(ADD_COLUMNS, _dotted_name(quote_name), _column_list(columns, quote_name))
 
 
 @cache
@@ -103,8 +112,18 @@ def _safe_object() -> Column:
 
 
 def _object(dotted_name: Column, column_name: Column) -> Column:
-    keyword = F.try_element_at(constant_map(KEYWORDS, "string"), "level")
-    return F.concat_ws(" ", keyword, dotted_name, _fill(COLUMN_CLAUSE, column_name))
+    return F.concat_ws(" ", _keyword(), dotted_name, _fill(COLUMN_CLAUSE, column_name))
+
+
+def _keyword() -> Column:
+    return F.try_element_at(constant_map(KEYWORDS, "string"), "level")
+
+
+def _column_list(columns: Column | str, spell: Speller) -> Column:
+    def declaration(column: Column) -> Column:
+        return F.concat_ws(" ", spell(column["column_name"]), target_type(column["data_type"]))
+
+    return F.array_join(F.transform(columns, declaration), ", ")
 
 
 def _comment(target: Column, literal: Column) -> Column:

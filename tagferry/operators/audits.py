@@ -9,6 +9,7 @@ from tagferry.functions.collections import count_where
 from tagferry.functions.datatypes import target_type
 from tagferry.functions.text import strip_html
 from tagferry.model import ADDRESS, COLUMN_ENDORSEMENT, FETCH_ORDER, TABLE_NAMES
+from tagferry.operators.grouping import aggregate_by, rollup_by
 from tagferry.operators.joins import lookup
 
 _COUNT_OF_KIND = {
@@ -29,7 +30,9 @@ def address_collisions(containers: DataFrame) -> DataFrame:
         F.sha2(strip_html("raw_description"), 256).alias("description"),
         F.struct(*FETCH_ORDER, "guid").alias("fetch"),
     )
-    addresses = spelt.groupBy("level", *TABLE_NAMES).agg(
+    addresses = aggregate_by(
+        spelt,
+        ["level", *TABLE_NAMES],
         F.count("*").alias("n_guids"),
         F.count_distinct("spelling").alias("n_spellings"),
         F.count_distinct("description").alias("n_descriptions"),
@@ -79,12 +82,15 @@ def lost_metadata(objects: DataFrame) -> DataFrame:
 
 def plan_sizes(changes: DataFrame) -> DataFrame:
     """Statements by kind and addresses written: per schema, per catalog and in total."""
-    counts = {name: f"count_if(kind = '{kind}')" for kind, name in _COUNT_OF_KIND.items()}
-    counts |= {"n_statements": "count(*)", "n_addresses": "1"}
-    sums = [F.sum(name).alias(name) for name in counts]
-    addresses = changes.groupBy(*ADDRESS).agg(*(F.expr(e).alias(n) for n, e in counts.items()))
-    grain = "element_at(array('schema', 'catalog', NULL, 'total'), int(grouping_id()) + 1) AS grain"
-    rolled = addresses.rollup("catalog_name", "schema_name").agg(F.expr(grain), *sums)
-    return rolled.where("grain != 'schema' OR schema_name IS NOT NULL").select(
-        "grain", "catalog_name", "schema_name", *counts
-    )
+    counts = {name: F.count_if(F.col("kind") == kind) for kind, name in _COUNT_OF_KIND.items()}
+    counts |= {"n_statements": F.count("*"), "n_addresses": F.lit(1)}
+    addresses = changes.groupBy(*ADDRESS).agg(*(counts[name].alias(name) for name in counts))
+    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts)
+    grain = """
+        CASE
+            WHEN catalog_name IS NULL THEN 'total'
+            WHEN schema_name IS NULL THEN 'catalog'
+            ELSE 'schema'
+        END AS grain
+    """
+    return rollup_by(addresses, ["catalog_name", "schema_name"], *sums).selectExpr(grain, "*")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagferry.operators.grouping import rollup_by
 from tagferry.operators.texts import label_uses
 
 # 2**12 registers give a standard error of 1.6%.
@@ -24,8 +25,10 @@ def catalog_cardinalities(objects: DataFrame) -> DataFrame:
             F.hll_sketch_agg("raw_description", HLL_REGISTER_BITS).alias("descriptions"),
         )
     )
-    return sketches.rollup("catalog_name").agg(
-        F.sum("n_columns").alias("n_columns"),
+    return rollup_by(
+        sketches,
+        ["catalog_name"],
+        F.expr("coalesce(sum(n_columns), 0) AS n_columns"),
         F.hll_sketch_estimate(F.hll_union_agg("names")).alias("approx_names"),
         F.hll_sketch_estimate(F.hll_union_agg("descriptions")).alias("approx_descriptions"),
     )
@@ -34,8 +37,10 @@ def catalog_cardinalities(objects: DataFrame) -> DataFrame:
 def width_quantiles(tables: DataFrame) -> DataFrame:
     """Quantiles of the number of columns per catalog and, under a null name, overall."""
     widths = tables.selectExpr("catalog_name", "size(columns) AS width")
-    summary = widths.rollup("catalog_name").agg(
-        F.count("*").alias("n_tables"),
+    summary = rollup_by(
+        widths,
+        ["catalog_name"],
+        F.count("width").alias("n_tables"),
         F.percentile_approx("width", [0.5, 0.9, 0.99], QUANTILE_ACCURACY).alias("q"),
         F.max("width").alias("max_width"),
     )
@@ -50,6 +55,8 @@ def frequent_labels(containers: DataFrame, min_share: float = 0.01) -> DataFrame
     The sketch tracks enough labels to be off by under a tenth of `min_share`, and the cut lies
     midway between the two bounds.
     """
+    if not 0 < min_share <= 1:
+        raise ValueError(f"min_share must be above 0 and at most 1, not {min_share}.")
     reported, tracked = int(2 / min_share), int(40 / min_share)
     sketch = label_uses(containers).selectExpr(
         f"approx_top_k(label, {reported}, {tracked}) AS top", "count(*) AS total_uses"

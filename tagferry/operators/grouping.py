@@ -15,13 +15,27 @@ def aggregate_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> D
     return rows.groupBy(F.xxhash64(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
 
 
+def rollup_by(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """`rollup(keys).agg(aggregates)`, except that a null key always stands for a total.
+
+    Rows with a null key count only in the totals above it. The grand total exists even without any
+    rows; for that a row of nulls is added, which the aggregates must ignore.
+    """
+    blank = rows.sparkSession.range(0, 1, numPartitions=1).drop("id")
+    padded = rows.unionByName(blank, allowMissingColumns=True)
+    is_named = " AND ".join(f"(grouping({key}) = 1 OR {key} IS NOT NULL)" for key in keys)
+    rolled = padded.rollup(*keys).agg(F.expr(is_named).alias("_is_named"), *aggregates)
+    return rolled.where("_is_named").drop("_is_named")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep each key's last row by `order`, in which nulls come first. Rows that tie must be copies.
+    """Keep each key's last row by `order`, where nulls come first. Rows that tie must be copies.
 
     A hot key does not end up in one task: Spark plans a filter on the rank as a partial limit, so
     each input partition sends at most one row per key into the shuffle.
     """
-    # See `aggregate_by` for the hash. A single key stays bare, so that a join can reuse the shuffle.
+    # See `aggregate_by` for the hash. A single key stays bare, so a join can reuse the shuffle.
     partition = keys if len(keys) == 1 else [F.xxhash64(*keys), *keys]
     newest_first = Window.partitionBy(*partition).orderBy(*map(F.desc, order))
-    return rows.withColumn("_rank", F.row_number().over(newest_first)).where("_rank = 1").drop("_rank")
+    ranked = rows.withColumn("_rank", F.row_number().over(newest_first))
+    return ranked.where("_rank = 1").drop("_rank")

@@ -1,13 +1,21 @@
-"""Finding tables that are copies of each other, by the overlap of their column names."""
+"""Finding tables that are copies of each other, by the overlap of their column names.
+
+A table's *name set* holds its distinct column names in lower case.
+"""
 
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagferry.functions.classifications import distinct_types, is_classified
 from tagferry.functions.text import ascii_lower
+from tagferry.model import NAMES, TABLE_NAMES
+from tagferry.operators.grouping import aggregate_by
 from tagferry.operators.joins import lookup, salted_join
+from tagferry.operators.lists import unnest
 from tagferry.runtime.scratch import materialize
+from tagferry.runtime.session import shuffle_partitions
 
 # The least share of their names that two copies have in common, and the fewest names of a copy.
 MIN_OVERLAP = Fraction(4, 5)
@@ -22,19 +30,16 @@ def similar_tables(tables: DataFrame) -> DataFrame:
     """Pairs of tables with nearly the same names, and on how many their classification disagrees.
 
     Tables with equal name sets are searched for as one, so a crowd of exact copies costs nothing
-    until its pairs are listed. All reported numbers are exact.
+    until its pairs are listed, which is then spread over many tasks. All numbers are exact.
     """
-    profiles = materialize(_profiles(tables), "profiles")
-    name_sets = profiles.groupBy("set_id").agg(
-        F.first("names").alias("names"), F.count("*").alias("n_tables")
+    classified = F.filter("columns", lambda column: is_classified(column["classifications"]))
+    profiles = materialize(
+        _with_name_sets(tables).select(
+            "guid", "names", _name_set(classified).alias("classified"), "set_id"
+        ),
+        "profiles",
     )
-    near = _candidates(name_sets)
-    for side in "ab":
-        names = name_sets.selectExpr(f"set_id AS set_{side}", f"names AS names_{side}")
-        near = lookup(near, names, [f"set_{side}"], "inner")
-    equal = name_sets.where("n_tables > 1").select("set_id", "set_id")
-    pairs = materialize(_overlapping(near).select("set_a", "set_b").union(equal), "set-pairs")
-
+    pairs = materialize(_similar_sets(profiles), "set-pairs")
     for side, other in (("a", "set_b"), ("b", "guid_a")):
         members = profiles.toDF(*(f"{n}_{side}" for n in ("guid", "names", "classified", "set")))
         pairs = salted_join(
@@ -54,17 +59,65 @@ def similar_tables(tables: DataFrame) -> DataFrame:
     )
 
 
-def _profiles(tables: DataFrame) -> DataFrame:
-    def names(columns: Column) -> Column:
-        return F.sort_array(F.array_distinct(F.transform(columns["column_name"], ascii_lower)))
+def gaps_among_copies(tables: DataFrame) -> DataFrame:
+    """The columns without a named classification that have one in tables with the same name set.
 
-    classified = F.expr(
-        "filter(columns, c -> array_contains(c.classifications.is_endorsement, false))"
+    Copies are never paired: they vote on each name, and the outcome is joined back.
+    """
+    columns = materialize(
+        unnest(_with_name_sets(tables), F.col("columns"), "entry").select(
+            "guid",
+            "entry.col_pos",
+            *TABLE_NAMES,
+            "entry.column_name",
+            "set_id",
+            ascii_lower("entry.column_name").alias("folded_name"),
+            distinct_types("entry.classifications").alias("types"),
+        ),
+        "columns",
+    )
+    twins = ["set_id", "folded_name"]
+    votes = (
+        columns.withColumn("type_name", F.explode("types"))
+        .groupBy(*twins, "type_name")
+        .agg(F.count_distinct("guid").alias("n"))
+    )
+    winners = aggregate_by(
+        votes,
+        twins,
+        F.expr("min_by(type_name, struct(-n, type_name)) AS type_name"),
+        F.max("n").alias("n_agreeing"),
+    )
+    crowds = columns.groupBy("set_id").agg(F.count_distinct("guid").alias("n_copies"))
+    verdicts = lookup(winners, crowds.where("n_copies > 1"), ["set_id"], "inner")
+    return lookup(columns.where("size(types) = 0"), verdicts, twins, "inner").select(
+        "guid", "col_pos", *NAMES, "type_name", "n_agreeing", "n_copies"
     )
-    profiles = tables.select(
-        "guid", names(F.col("columns")).alias("names"), names(classified).alias("classified")
+
+
+def _with_name_sets(tables: DataFrame) -> DataFrame:
+    """The tables that are large enough to be called copies, with `names` and its hash `set_id`."""
+    # A plain filter would be pushed below the projections, and the columns resolved a second time.
+    large_enough = F.filter(F.array(_name_set(F.col("columns"))), lambda s: F.size(s) >= MIN_NAMES)
+    named = unnest(tables.where(f"n_references >= {MIN_NAMES}"), large_enough, "names")
+    return named.withColumn("set_id", F.xxhash64("names"))
+
+
+def _name_set(columns: Column) -> Column:
+    return F.sort_array(F.array_distinct(F.transform(columns["column_name"], ascii_lower)))
+
+
+def _similar_sets(profiles: DataFrame) -> DataFrame:
+    """The pairs `set_a`, `set_b` that overlap enough. A set of several tables pairs with itself."""
+    name_sets = profiles.groupBy("set_id").agg(
+        F.first("names").alias("names"), F.count("*").alias("n_tables")
     )
-    return profiles.where(f"size(names) >= {MIN_NAMES}").withColumn("set_id", F.xxhash64("names"))
+    near = _candidates(name_sets)
+    for side in "ab":
+        names = name_sets.selectExpr(f"set_id AS set_{side}", f"names AS names_{side}")
+        near = lookup(near, names, [f"set_{side}"], "inner")
+    equal = name_sets.where("n_tables > 1").select("set_id", "set_id")
+    return _overlapping(near).select("set_a", "set_b").union(equal)
 
 
 def _candidates(name_sets: DataFrame) -> DataFrame:
@@ -83,8 +136,9 @@ def _candidates(name_sets: DataFrame) -> DataFrame:
 def _signatures(name_sets: DataFrame) -> DataFrame:
     min_hash = "array_min(transform(names, name -> xxhash64(band, seed, name)))"
     band = f"xxhash64(transform(sequence(1, {HASHES_PER_BAND}), seed -> {min_hash}))"
-    bands = name_sets.selectExpr(
-        "set_id", f"explode(transform(sequence(1, {BANDS}), band -> {band})) AS band"
+    # Hashing costs far more than the rows' size suggests, so their partitions are not merged.
+    bands = name_sets.repartition(shuffle_partitions(name_sets.sparkSession), "set_id").selectExpr(
+        "set_id", f"transform(sequence(1, {BANDS}), band -> {band}) AS bands"
     )
 
     members = name_sets.selectExpr("set_id", "size(names) AS size", "explode(names) AS name")
@@ -94,8 +148,10 @@ def _signatures(name_sets: DataFrame) -> DataFrame:
     # A name can be the first shared one only if enough names remain from there on.
     may_come_first = _reaches_overlap(F.expr("size - rank + 1"), F.col("size"))
     rarest = ranked.where(may_come_first & (F.col("count") > 1))
-    return rarest.join(bands, "set_id").selectExpr(
-        "xxhash64(name, band) AS signature", "set_id", "size"
+    return (
+        rarest.join(bands, "set_id")
+        .withColumn("band", F.explode_outer("bands"))
+        .selectExpr("xxhash64(name, band) AS signature", "set_id", "size")
     )
 
 

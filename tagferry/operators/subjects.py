@@ -1,10 +1,13 @@
 """Grouping tables into subject areas by the words of their names and descriptions."""
 
+from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, HashingTF, Normalizer
+from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagferry.functions.classifications import is_classified
+from tagferry.functions.collections import count_where
 from tagferry.functions.text import strip_html, words
 from tagferry.model import TABLE_NAMES
 from tagferry.operators.joins import lookup
@@ -12,7 +15,8 @@ from tagferry.operators.joins import lookup
 # The subject of the tables that have no word to go by.
 NO_SUBJECT = -1
 
-HASH_BUCKETS = 1 << 13
+# A subject shows in words that many tables share, so the commonest ones are the features.
+VOCABULARY_SIZE = 10_000
 WORDS_PER_LABEL = 3
 
 
@@ -25,13 +29,12 @@ def table_vocabularies(tables: DataFrame) -> DataFrame:
         strip_html("raw_description"),
         F.transform("columns.raw_description", strip_html),
     )
-    classified = "filter(columns, c -> array_contains(c.classifications.is_endorsement, false))"
     return tables.select(
         "guid",
         *TABLE_NAMES,
         F.array_distinct(words(text)).alias("words"),
         F.size("columns").alias("n_columns"),
-        F.expr(f"size({classified}) AS n_classified"),
+        count_where("columns.classifications", is_classified).alias("n_classified"),
     )
 
 
@@ -43,41 +46,45 @@ def assign_subjects(
     wordless = vocabularies.where("size(words) = 0").withColumn("subject", F.lit(NO_SUBJECT))
     if worded.isEmpty():
         return wordless
-    hashing = HashingTF(inputCol="words", outputCol="counts", numFeatures=HASH_BUCKETS)
-    counted = hashing.transform(worded)
-    weighted = IDF(inputCol="counts", outputCol="weights").fit(counted).transform(counted)
-    vectors = Normalizer(inputCol="weights", outputCol="features").transform(weighted)
-    k_means = KMeans(k=n_subjects, maxIter=max_passes, seed=seed, predictionCol="subject")
-    return k_means.fit(vectors).transform(vectors).select(*wordless.columns).union(wordless)
+    stages = [
+        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
+        IDF(inputCol="counts", outputCol="weights"),
+        Normalizer(inputCol="weights", outputCol="features"),
+        KMeans(k=n_subjects, maxIter=max_passes, seed=seed, predictionCol="subject"),
+    ]
+    assigned = Pipeline(stages=stages).fit(worded).transform(worded)
+    return assigned.select(*wordless.columns).union(wordless)
 
 
 def describe_subjects(assigned: DataFrame) -> DataFrame:
     """One row per subject with a `proposed_label` and a migration `wave`.
 
-    The label has the words that are both frequent in the subject and rare outside it. Waves start
-    with the subject that has the smallest share of classified columns, where mistakes cost least.
+    Waves start with the subject that has the smallest share of classified columns, where mistakes
+    cost least.
     """
-    uses = assigned.select("subject", F.explode("words").alias("word"))
-    inside = uses.groupBy("subject", "word").count()
-    overall = inside.groupBy("word").agg(F.sum("count").alias("overall"))
-    telling_first = Window.partitionBy("subject").orderBy(F.expr("-count / overall * count"), "word")
-    labels = (
-        lookup(inside, overall, ["word"])
-        .withColumn("rank", F.row_number().over(telling_first))
-        .where(f"rank <= {WORDS_PER_LABEL}")
-        .groupBy("subject")
-        .agg(F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("words"))
-    )
     sizes = assigned.groupBy("subject").agg(
         F.count("*").alias("n_tables"),
         F.try_divide(F.sum("n_classified"), F.sum("n_columns")).alias("classified_share"),
     )
     # This window sees one row per subject.
     wave = F.row_number().over(Window.orderBy("classified_share", "subject"))
-    return sizes.join(labels, "subject", "left").select(
-        "subject",
-        F.array_join("words", "_").alias("proposed_label"),
-        wave.alias("wave"),
-        "n_tables",
-        "classified_share",
+    return sizes.join(_labels(assigned), "subject", "left").select(
+        "subject", "proposed_label", wave.alias("wave"), "n_tables", "classified_share"
+    )
+
+
+def _labels(assigned: DataFrame) -> DataFrame:
+    """Join each subject's few words that are both frequent in it and rare outside it."""
+    uses = assigned.select("subject", F.explode("words").alias("word"))
+    inside = uses.groupBy("subject", "word").agg(F.count("*").alias("inside"))
+    overall = inside.groupBy("word").agg(F.sum("inside").alias("overall"))
+    weight = F.expr("inside / overall * inside")
+    telling_first = Window.partitionBy("subject").orderBy(weight.desc(), "word")
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"]
+    return (
+        lookup(inside, overall, ["word"])
+        .withColumn("rank", F.row_number().over(telling_first))
+        .where(f"rank <= {WORDS_PER_LABEL}")
+        .groupBy("subject")
+        .agg(F.array_join(in_order, "_").alias("proposed_label"))
     )

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from tagferry.functions.classifications import distinct_types
 from tagferry.functions.text import words
+from tagferry.operators.grouping import aggregate_by
 from tagferry.operators.joins import lookup
+from tagferry.runtime.session import shuffle_partitions
 
 NO_CLASS = "none"
 
@@ -44,11 +46,7 @@ def train(columns: DataFrame) -> DataFrame:
     The rivals are having no class and the commonest class, so a context's row has a fixed size.
     """
     examples = columns.where("fold = 'train'").groupBy(*PROFILE, "actual").count()
-    classes = (
-        examples.select(F.explode(_contexts()).alias("context"), "actual", "count")
-        .groupBy("context", "actual")
-        .agg(F.sum("count").alias("n"))
-    )
+    classes = _with_contexts(examples).groupBy("context", "actual").agg(F.sum("count").alias("n"))
     entry = "struct(actual, n)"
     rivals = f"""
         array(
@@ -63,27 +61,19 @@ def train(columns: DataFrame) -> DataFrame:
 
 def predict(columns: DataFrame, model: DataFrame) -> DataFrame:
     """Add `predicted` and `confidence` to the columns. Each distinct profile is scored once."""
-    profiles = columns.select(*PROFILE).distinct()
-    contexts = profiles.select("*", F.posexplode(_contexts()).alias("depth", "context"))
-    evidence = (
-        lookup(contexts, model, ["context"], "inner")
-        .groupBy(*PROFILE)
-        .agg(F.collect_list(F.struct("depth", "total", "counts")).alias("contexts"))
+    known = lookup(_with_contexts(columns.select(*PROFILE).distinct()), model, ["context"], "inner")
+    # A profile has one context of each depth. Scoring costs far more than the rows' size suggests,
+    # so their partitions are not merged.
+    evidence = aggregate_by(
+        known.repartition(shuffle_partitions(columns.sparkSession), *PROFILE),
+        PROFILE,
+        F.collect_list(F.struct("depth", "total", "counts")).alias("contexts"),
     )
-    shares = f"""
-        aggregate(
-            array_sort(contexts, (a, b) -> a.depth - b.depth),
-            cast(map() AS map<string, double>),
-            (wider, context) -> map_zip_with(wider, context.counts, (class, share, n) ->
-                (coalesce(n, 0) + {PRIOR_WEIGHT}D * coalesce(share, 0))
-                / (context.total + {PRIOR_WEIGHT}D))
-        )
-    """
-    best = f"array_max(transform(map_entries({shares}), e -> struct(e.value, e.key))) AS best"
-    return lookup(columns, evidence.selectExpr(*PROFILE, best), PROFILE).selectExpr(
+    scored = evidence.select(*PROFILE, _likeliest_class("contexts").alias("best"))
+    return lookup(columns, scored, PROFILE).selectExpr(
         *columns.columns,
-        f"coalesce(best.key, '{NO_CLASS}') AS predicted",
-        "coalesce(best.value, 0D) AS confidence",
+        f"coalesce(best.class, '{NO_CLASS}') AS predicted",
+        "coalesce(best.share, 0D) AS confidence",
     )
 
 
@@ -105,16 +95,35 @@ def suggestions(predictions: DataFrame) -> DataFrame:
     return predictions.where(f"actual = '{NO_CLASS}' AND predicted != '{NO_CLASS}'")
 
 
-def _contexts() -> Column:
-    """The hashes of a profile's contexts, from the widest to the narrowest."""
-    name = words("column_name")
-    ending = F.reverse(name)
+def _with_contexts(profiles: DataFrame) -> DataFrame:
+    """One row per profile and hash of a `context`, whose `depth` is 0 for the widest."""
+    last_word_first = F.col("words")
     contexts = [
         (),
         ("data_type", "length"),
-        (F.slice(ending, 1, 1),),
-        (F.slice(ending, 1, 2),),
-        (name,),
+        (F.slice(last_word_first, 1, 1),),
+        (F.slice(last_word_first, 1, 2),),
+        (last_word_first,),
         ("column_name",),
     ]
-    return F.array(*(F.xxhash64(F.lit(depth), *parts) for depth, parts in enumerate(contexts)))
+    hashes = F.array(*(F.xxhash64(F.lit(depth), *parts) for depth, parts in enumerate(contexts)))
+    worded = profiles.withColumn("words", F.reverse(words("column_name")))
+    return worded.select(*profiles.columns, F.posexplode(hashes).alias("depth", "context"))
+
+
+def _likeliest_class(contexts: str) -> Column:
+    """The `class` with the greatest `share` after refining from the widest context on."""
+
+    def refine(wider: Column, context: Column) -> Column:
+        def share(_: Column, prior: Column, count: Column) -> Column:
+            evidence = F.coalesce(count, F.lit(0)) + PRIOR_WEIGHT * F.coalesce(prior, F.lit(0.0))
+            return evidence / (context["total"] + PRIOR_WEIGHT)
+
+        return F.map_zip_with(wider, context["counts"], share)
+
+    def candidate(entry: Column) -> Column:
+        return F.struct(entry["value"].alias("share"), entry["key"].alias("class"))
+
+    widest_first = F.array_sort(contexts, lambda a, b: a["depth"] - b["depth"])
+    shares = F.aggregate(widest_first, F.create_map().cast("map<string, double>"), refine)
+    return F.array_max(F.transform(F.map_entries(shares), candidate))

@@ -1,8 +1,9 @@
 """Jobs on the structure of tables, which must exist in the target before they can be tagged."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tagferry.functions.datatypes import target_type
 from tagferry.operators import definitions
 from tagferry.plans.exports import Exports
 from tagferry.registry import job
@@ -76,10 +77,46 @@ def create_missing_tables(
     missing = definitions.missing_table_statements(
         exports.source_tables("data_type"), exports.table("target_objects")
     )
-    with publish(spark, output_dir) as results:
-        written = results.write_table("tables", missing)
-        results.write_script(written.where("status = 'ready'"))
-    return written
+    return _publish_ready("tables", missing, output_dir)
+
+
+@job
+def create_missing_namespaces(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Write safe statements that create the catalogs and schemas that the target lacks.
+
+    Run its script before that of `create_missing_tables`, which needs them.
+
+    Writes: `namespaces`, and the statements of those that are ready as `script`, catalogs first.
+    Returns: one row per missing catalog or schema with its `n_tables` in the source, its `status`,
+    'ready' or 'unsafe_text', and the `statement` of one that is ready.
+    """
+    exports = Exports(spark, source)
+    missing = definitions.missing_namespace_statements(
+        exports.source_containers(), exports.table("target_objects")
+    )
+    order = ("level", "catalog_name", "schema_name")
+    return _publish_ready("namespaces", missing, output_dir, order)
+
+
+@job
+def add_missing_columns(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Write safe statements that add the source's columns to target tables that lack them.
+
+    Without such a column, the statements that tag and comment it would stop the migration.
+
+    Writes: `tables`, and the statements of those that are ready as `script`.
+    Returns: one row per table with its missing `n_columns`, its `status`, 'ready' or 'unsafe_text',
+    and the `statement` of one that is ready.
+    """
+    exports = Exports(spark, source)
+    missing = definitions.missing_column_statements(
+        exports.source_tables("data_type"), exports.table("target_objects")
+    )
+    return _publish_ready("tables", missing, output_dir)
 
 
 @job
@@ -93,3 +130,12 @@ def column_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     return definitions.column_differences(
         exports.source_tables("data_type"), exports.table("target_objects")
     )
+
+
+def _publish_ready(
+    name: str, candidates: DataFrame, output_dir: str | None, order: Sequence[str] = ()
+) -> DataFrame:
+    with publish(candidates.sparkSession, output_dir) as results:
+        written = results.write_table(name, candidates)
+        results.write_script(written.where("status = 'ready'"), order)
+    return written

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagferry.model import TABLE_NAMES
 from tagferry.operators import subjects, suggestions
-from tagferry.operators.similarity import similar_tables
+from tagferry.operators.similarity import gaps_among_copies, similar_tables
 from tagferry.plans.exports import Exports
 from tagferry.registry import job
 from tagferry.runtime.scratch import materialize
@@ -25,6 +25,18 @@ def similar_table_definitions(spark: SparkSession, source: Source) -> DataFrame:
     return similar_tables(Exports(spark, source).source_tables("classifications"))
 
 
+@job
+def copied_column_gaps(spark: SparkSession, source: Source) -> DataFrame:
+    """Find unclassified columns that are classified in exact copies of their table.
+
+    Unlike a list of pairs, the result grows only linearly however many copies a table has.
+
+    Returns: one row per such column with the `type_name` that most copies give it, the `n_agreeing`
+    copies that do, and the `n_copies` with the same column names, its own table included.
+    """
+    return gaps_among_copies(Exports(spark, source).source_tables("classifications"))
+
+
 @job
 def suggest_column_classifications(
     spark: SparkSession, source: Source, output_dir: str | None = None

@@ -11,7 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 # These only tune speed and housekeeping; the jobs give the same results in any session.
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Nested dumps grow about sixfold when they are read, so tasks get smaller pieces of the files.
+    "spark.sql.files.maxPartitionBytes": "64m",
+    "spark.sql.files.openCostInBytes": "1m",
+    # Split the partition of a hot key early, even at the price of another shuffle.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A job generates more classes than the default cache holds, and builds many expressions.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -48,10 +56,15 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the actions inside the block. Lost partitions are recomputed."""
+def cached(rows: DataFrame, fill: bool = True) -> Iterator[DataFrame]:
+    """Cache rows for the actions inside the block. Lost partitions are recomputed.
+
+    The cache is filled first, or actions that run side by side could each compute a partition.
+    """
     rows.persist()
     try:
+        if fill:
+            rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

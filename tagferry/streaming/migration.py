@@ -67,8 +67,11 @@ def stream_apply_changes(
 def _plan_each_batch(
     stream: StreamJob, exports: Exports, store: Callable[[DataFrame, DataFrame, int], None]
 ) -> None:
-    """Hand each batch's resolved hits and writes to `store`. Entities are built once for all."""
-    with cached(exports.entities(*PLAN_DETAILS)) as entities:
+    """Hand each batch's resolved hits and writes to `store`.
+
+    The entities are built once for all the batches of a call, and not at all if no hit is new.
+    """
+    with cached(exports.entities(*PLAN_DETAILS), fill=False) as entities:
 
         def plan(hits: DataFrame, batch_id: int) -> None:
             resolved = resolve_entities(routed_hits(hits, types=exports.types), entities)

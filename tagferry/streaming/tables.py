@@ -12,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tagferry.sources.outputs import finished_versions, latest_version, publish
 
 
+class NoBatchYet(LookupError):
+    """A stream's table was read before any input had arrived."""
+
+
 @dataclass(frozen=True)
 class BatchLog:
     """Tables that grow by one folder per batch, all of a batch's tables at once."""
@@ -20,16 +24,18 @@ class BatchLog:
     folder: str
 
     def append(self, batch_id: int, **tables: DataFrame) -> None:
+        """Write a batch's part of each table, unless an earlier attempt has finished it."""
         latest = latest_version(self.spark, self.folder)
         if latest is None or latest.number < batch_id:
             with publish(self.spark, self.folder, batch_id) as version:
                 version.write_tables(**tables)
 
     def read(self, name: str, first_batch: int = 0) -> DataFrame:
+        """The rows of one table, from a batch on."""
         versions = finished_versions(self.spark, self.folder, first_batch)
         paths = [version.path(name) for version in versions]
         if not paths:
-            raise LookupError(f"No batch has been written to {self.folder} yet.")
+            raise NoBatchYet(f"No batch has been written to {self.folder} yet.")
         return self.spark.read.parquet(*paths)
 
 
@@ -53,6 +59,7 @@ class UpsertTable:
         self.log.append(batch_id, rows=self.merge(rows), **side_tables)
 
     def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
         latest = latest_version(self.log.spark, self.log.folder)
         last_batch = latest.number if latest else 0
         return self.merge(self.log.read("rows", last_batch - last_batch % self.snapshot_every))
