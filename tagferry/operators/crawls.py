@@ -89,5 +89,5 @@ def fetch_lags(routed_hits: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def _micros(time: str) -> str:
-    """A time without zone as a number, whatever the time zone of the session."""
-    return f"timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01 00:00:00', {time})"
+    """A time without zone as a number. `timestampdiff` would apply the session's time zone."""
+    return f"({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00') DIV INTERVAL 1 MICROSECOND"

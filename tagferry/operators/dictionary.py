@@ -1,7 +1,5 @@
 """The dictionary from technical classification names to display names."""
 
-from functools import cached_property
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -51,16 +49,23 @@ def last_definitions(type_definitions: DataFrame) -> DataFrame:
     )
 
 
+def display_names(type_definitions: DataFrame) -> DataFrame:
+    """One row of `type_name` and `display_name` for each defined name."""
+    return last_definitions(type_definitions).selectExpr("name AS type_name", "display_name")
+
+
 class Dictionary:
-    """Resolves classification names. One instance can serve many plans or batches of a stream.
+    """Resolves the names in lists of classifications.
 
-    Attributes:
-        entries: one row of `type_name` and `display_name` for each defined name.
+    Creating one runs a small job that checks its size. It can then serve many plans, or all the
+    batches of a stream.
     """
 
     def __init__(self, type_definitions: DataFrame):
-        definitions = last_definitions(type_definitions)
-        self.entries = definitions.selectExpr("name AS type_name", "display_name")
+        self._entries = display_names(type_definitions)
+        names = dict(self._entries.take(MAX_INLINE_NAMES + 1))
+        is_small = len(names) <= MAX_INLINE_NAMES and len(str(names)) <= MAX_INLINE_CHARACTERS
+        self._resolved_in_place = _resolved_with(names) if is_small else None
 
     def resolve(self, objects: DataFrame) -> DataFrame:
         """Add `display_name` to every entry of `classifications`; null where there is none."""
@@ -68,27 +73,22 @@ class Dictionary:
             return self._resolve_by_join(objects)
         return objects.withColumn("classifications", self._resolved_in_place)
 
-    @cached_property
-    def _resolved_in_place(self) -> Column | None:
-        """The resolved list as an expression that needs no shuffle, if the dictionary is small."""
-        names = dict(self.entries.take(MAX_INLINE_NAMES + 1))
-        if len(names) > MAX_INLINE_NAMES or len(str(names)) > MAX_INLINE_CHARACTERS:
-            return None
-        display_names = constant_map(names, "string")
-
-        def resolved(entry: Column) -> Column:
-            display_name = F.try_element_at(display_names, entry["type_name"])
-            return entry.withField("display_name", display_name)
-
-        return F.transform("classifications", resolved)
-
     def _resolve_by_join(self, objects: DataFrame) -> DataFrame:
         """Resolve each distinct list once. A regrouped list is as long as the one it came from."""
         lists = objects.select("classifications").distinct()
         entries = lists.selectExpr("*", "posexplode(classifications) AS (item_pos, entry)")
-        named = lookup(entries.select("*", "entry.type_name"), self.entries, ["type_name"])
+        named = lookup(entries.select("*", "entry.type_name"), self._entries, ["type_name"])
         entry = F.col("entry").withField("display_name", F.col("display_name")).alias("entry")
         in_order = F.sort_array(F.collect_list(F.struct("item_pos", entry)))["entry"]
         resolved = named.groupBy("classifications").agg(in_order.alias("resolved"))
         joined = lookup(objects, resolved, ["classifications"])
         return joined.withColumn("classifications", F.col("resolved")).drop("resolved")
+
+
+def _resolved_with(names: dict[str, str | None]) -> Column:
+    """The resolved list as an expression that holds the dictionary, and so needs no shuffle."""
+    known = constant_map(names, "string")
+    return F.transform(
+        "classifications",
+        lambda entry: entry.withField("display_name", F.try_element_at(known, entry["type_name"])),
+    )

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from tagferry.functions.classifications import distinct_types
 from tagferry.model import DEFAULT_TYPES, NAMES, OBJECT_KEY, TABLE_NAMES, SourceTypes
-from tagferry.operators.dictionary import Dictionary, last_definitions
+from tagferry.operators.dictionary import display_names, last_definitions
 from tagferry.operators.graphs import shortest_distances
 from tagferry.operators.grouping import aggregate_by
-from tagferry.operators.joins import lookup, salted_join
+from tagferry.operators.joins import lookup
 from tagferry.operators.lists import unnest
 
 _CLASSIFIED = "size(classifications) > 0"
@@ -34,7 +34,7 @@ def coverage(objects: DataFrame) -> DataFrame:
 
 
 def classification_usage(
-    objects: DataFrame, dictionary: Dictionary, types: SourceTypes = DEFAULT_TYPES
+    objects: DataFrame, type_definitions: DataFrame, types: SourceTypes = DEFAULT_TYPES
 ) -> DataFrame:
     """Every classification that is defined or used, with its reach and a `status`."""
     used = aggregate_by(
@@ -44,7 +44,7 @@ def classification_usage(
         F.expr("count_if(level = 'column') AS n_columns"),
         F.expr("count(DISTINCT catalog_name) AS n_catalogs"),
     )
-    defined = dictionary.entries.where(F.col("type_name") != types.endorsement)
+    defined = display_names(type_definitions).where(F.col("type_name") != types.endorsement)
     status = """
         CASE
             WHEN is_defined IS NULL THEN 'undefined'
@@ -59,7 +59,7 @@ def classification_usage(
     )
 
 
-def classification_gaps(tables: DataFrame, dictionary: Dictionary) -> DataFrame:
+def classification_gaps(tables: DataFrame, type_definitions: DataFrame) -> DataFrame:
     """The classifications that a table's columns carry but the table itself does not."""
     columns = tables.withColumn("own_types", distinct_types("classifications")).select(
         "guid", *TABLE_NAMES, "own_types", F.inline_outer("columns")
@@ -73,7 +73,7 @@ def classification_gaps(tables: DataFrame, dictionary: Dictionary) -> DataFrame:
             F.min_by("column_name", "col_pos").alias("first_column"),
         )
     )
-    return lookup(gaps, dictionary.entries, ["type_name"]).select(
+    return lookup(gaps, display_names(type_definitions), ["type_name"]).select(
         "guid", *TABLE_NAMES, "type_name", "display_name", "n_columns", "first_column"
     )
 
@@ -111,8 +111,8 @@ def most_classified_tables(tables: DataFrame, per_catalog: int = 10) -> DataFram
 def rename_impact(objects: DataFrame, type_definitions: DataFrame) -> DataFrame:
     """Each object with each of its classifications that the latest type export renamed."""
     latest_export = type_definitions.agg(F.max("export_id")).scalar()
-    before = Dictionary(type_definitions.where(F.col("export_id") < latest_export)).entries
-    after = Dictionary(type_definitions).entries
+    before = display_names(type_definitions.where(F.col("export_id") < latest_export))
+    after = display_names(type_definitions)
     renamed = (
         after.withColumnRenamed("display_name", "new_display")
         .join(before.withColumnRenamed("display_name", "old_display"), "type_name", "left")
@@ -141,12 +141,10 @@ def broader_classifications(type_definitions: DataFrame) -> DataFrame:
 
 def family_rollup(profiles: DataFrame, broader: DataFrame) -> DataFrame:
     """Count the objects of `classification_profiles` under each family that they belong to."""
-    uses = profiles.selectExpr(
-        "*", "xxhash64(catalog_name, types) AS profile", "explode(types) AS type_name"
-    )
+    uses = profiles.withColumn("type_name", F.explode("types"))
     direct = uses.selectExpr("*", "type_name AS family", "0 AS distance")
     memberships = (
-        salted_join(uses, broader, "type_name", split_left_by="profile")
+        uses.join(broader, "type_name")
         .unionByName(direct)
         .groupBy(*profiles.columns, "family")
         .agg(F.min("distance").alias("distance"))

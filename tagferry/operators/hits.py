@@ -81,14 +81,17 @@ def prune_dumps(dumps: DataFrame, hits: DataFrame) -> DataFrame:
 
 def resolve_entities(routed: DataFrame, entities: DataFrame) -> DataFrame:
     """Attach its current entity to each routed hit. Without one, `guid` and the rest are null."""
-    return salted_join(
-        routed.selectExpr("hit_seq", "id", "level"),
+    routed = routed.selectExpr("hit_seq", "id", "level")
+    resolved = salted_join(
+        routed.where("id IS NOT NULL"),
         entities.selectExpr("guid AS id", "*"),
         "id",
         split_left_by="hit_seq",
         how="left",
         piece_rows=HITS_PER_PIECE,
     )
+    # Hits without an id bypass the join, in which they would be a hot key.
+    return resolved.unionByName(routed.where("id IS NULL"), allowMissingColumns=True)
 
 
 def match_report(routed: DataFrame, headers: DataFrame) -> DataFrame:

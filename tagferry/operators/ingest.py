@@ -6,7 +6,7 @@ from pyspark.sql.types import ArrayType, MapType
 
 from tagferry.functions.collections import concat_lists, length_of
 from tagferry.model import FETCH_ORDER
-from tagferry.operators.entities import with_guid
+from tagferry.operators.entities import flatten_dumps, with_guid
 from tagferry.operators.joins import lookup
 from tagferry.sources.json_files import parse_bodies
 from tagferry.sources.schemas import DUMP, HIT, TEXT, record
@@ -64,6 +64,13 @@ def as_entity_dumps(entity_lines: DataFrame) -> DataFrame:
     )
 
 
+def describe_hit_lines(hit_lines: DataFrame) -> DataFrame:
+    """The status and the fields of each parsed hit line, without its raw text."""
+    return hit_lines.selectExpr(
+        "line_id", "status", "id", "qualifiedName AS qualified_name", "entityType AS entity_type"
+    )
+
+
 def describe_entity_lines(entity_lines: DataFrame) -> DataFrame:
     """One flat row per parsed dump line. Only a line that is 'ok' has more than a status."""
     entity = F.get("entities", 0)
@@ -108,6 +115,18 @@ def merge_dumps(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     return newest.selectExpr("guid", action, "winner.*").drop("is_incoming")
 
 
+def describe_merge(merged: DataFrame) -> DataFrame:
+    """One flat row for each result of `merge_dumps`."""
+    return flatten_dumps(merged).selectExpr(
+        "guid",
+        "action",
+        "fetched_at AS as_of",
+        "name",
+        "raw_description AS description",
+        "n_references",
+    )
+
+
 def profile_fields(export_lines: DataFrame) -> DataFrame:
     """Count, by entity type, the lines in which each JSON key has a value, is null or is missing.
 
@@ -127,16 +146,17 @@ def profile_fields(export_lines: DataFrame) -> DataFrame:
 
     objects = F.col("entity"), F.col("attributes")
     with_values = (F.map_filter(keys, lambda _, value: value.isNotNull()) for keys in objects)
+    has_value = F.expr("array_contains(valued, field)")
     counts = (
         entities.withColumn("valued", fields(*with_values))
         .select("type_name", "valued", F.explode(fields(*objects)).alias("field"))
         .groupBy("type_name", "field")
-        .agg(F.expr("count_if(array_contains(valued, field)) AS n_value"), F.count("*").alias("n"))
+        .agg(F.count_if(has_value).alias("n_value"), F.count_if(~has_value).alias("n_null"))
     )
-    # Every line counted has the key typeName.
-    totals = counts.where("field = 'typeName'").selectExpr("type_name", "n AS n_lines")
+    # Every line counted has the key typeName, so a type's commonest key tells its number of lines.
+    totals = counts.groupBy("type_name").agg(F.expr("max(n_value + n_null) AS n_lines"))
     return lookup(counts, totals, ["type_name"]).selectExpr(
-        "type_name", "field", "n_value", "n - n_value AS n_null", "n_lines - n AS n_missing"
+        *counts.columns, "n_lines - n_value - n_null AS n_missing"
     )
 
 

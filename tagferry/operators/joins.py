@@ -12,9 +12,6 @@ from tagferry.runtime.session import shuffle_partitions
 # the other keys gives under a thousandth of the result and is joined as usual.
 MAX_SALTED_KEYS = 1000
 
-# Pieces are dealt to tasks by hash, so it takes several for each task to even out the load.
-PIECES_PER_TASK = 8
-
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows with a table that has each key once. Null keys match each other.
@@ -62,16 +59,20 @@ def salted_join(
 
     left_pieces = _per_key(key, {hashed: counts[0] for hashed, counts in pieces.items()})
     left, right = _salt(left, right, "_left_piece", split_left_by, left_pieces)
-    salts = ["_left_piece"]
+    pairing = F.col("_left_piece")
     if split_right_by:
         right_pieces = _per_key(key, {hashed: counts[1] for hashed, counts in pieces.items()})
         right, left = _salt(right, left, "_right_piece", split_right_by, right_pieces)
-        salts.append("_right_piece")
+        pairing += left_pieces * F.col("_right_piece")
 
-    # A fixed number of partitions, or adaptive execution would merge the small pieces again.
-    tasks, on = shuffle_partitions(left.sparkSession), [key, *salts]
-    left, right = left.repartition(tasks, *on), right.repartition(tasks, *on)
-    return left.join(right.hint("merge"), on, how).drop(*salts)
+    # A key has no more pairings of pieces than there are tasks, and each gets a task of its own.
+    tasks = shuffle_partitions(left.sparkSession)
+    task = F.pmod(F.hash(key).cast("long") + pairing, tasks).cast("int")
+    left, right = (
+        side.withColumn("_task", task).repartitionById(tasks, "_task") for side in (left, right)
+    )
+    joined = left.join(right.hint("merge"), [key, "_task"], how)
+    return joined.drop("_task", "_left_piece", "_right_piece")
 
 
 def _pieces_of_hot_keys(
@@ -91,13 +92,13 @@ def _pieces_of_hot_keys(
         .orderBy(F.expr("-n_left * n_right"))
         .take(MAX_SALTED_KEYS)
     )
-    most_pairings = PIECES_PER_TASK * shuffle_partitions(left.sparkSession)
+    tasks = shuffle_partitions(left.sparkSession)
     pieces = {}
     for hashed, n_left, n_right in heaviest:
-        pairings = min(math.ceil(n_left * n_right / piece_rows), most_pairings)
+        pairings = min(math.ceil(n_left * n_right / piece_rows), tasks)
         # Pieces of equal size on both sides need the fewest copies.
-        left_pieces = min(math.ceil(math.sqrt(pairings * n_left / n_right)), pairings)
-        pieces[hashed] = (left_pieces, math.ceil(pairings / left_pieces))
+        right_pieces = min(max(round(math.sqrt(pairings * n_right / n_left)), 1), pairings)
+        pieces[hashed] = (pairings // right_pieces, right_pieces)
     return pieces
 
 

@@ -50,7 +50,8 @@ def assign_subjects(
         CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
-        KMeans(k=n_subjects, maxIter=max_passes, seed=seed, predictionCol="subject"),
+        # The block solver fails if there are fewer distinct tables than subjects.
+        KMeans(k=n_subjects, maxIter=max_passes, seed=seed, solver="row", predictionCol="subject"),
     ]
     assigned = Pipeline(stages=stages).fit(worded).transform(worded)
     return assigned.select(*wordless.columns).union(wordless)

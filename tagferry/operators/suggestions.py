@@ -14,7 +14,6 @@ from tagferry.functions.classifications import distinct_types
 from tagferry.functions.text import words
 from tagferry.operators.grouping import aggregate_by
 from tagferry.operators.joins import lookup
-from tagferry.runtime.session import shuffle_partitions
 
 NO_CLASS = "none"
 
@@ -62,12 +61,9 @@ def train(columns: DataFrame) -> DataFrame:
 def predict(columns: DataFrame, model: DataFrame) -> DataFrame:
     """Add `predicted` and `confidence` to the columns. Each distinct profile is scored once."""
     known = lookup(_with_contexts(columns.select(*PROFILE).distinct()), model, ["context"], "inner")
-    # A profile has one context of each depth. Scoring costs far more than the rows' size suggests,
-    # so their partitions are not merged.
+    # A profile has one context of each depth, so these lists are short.
     evidence = aggregate_by(
-        known.repartition(shuffle_partitions(columns.sparkSession), *PROFILE),
-        PROFILE,
-        F.collect_list(F.struct("depth", "total", "counts")).alias("contexts"),
+        known, PROFILE, F.collect_list(F.struct("depth", "total", "counts")).alias("contexts")
     )
     scored = evidence.select(*PROFILE, _likeliest_class("contexts").alias("best"))
     return lookup(columns, scored, PROFILE).selectExpr(

@@ -1,6 +1,7 @@
 """The stages that most jobs start from."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,9 @@ from tagferry.operators import changes, hits, objects
 from tagferry.operators.dictionary import Dictionary
 from tagferry.operators.entities import current_dumps, flatten_dumps
 from tagferry.operators.hits import AllowedTypes
+from tagferry.operators.rejects import find_rejects
 from tagferry.operators.state import all_items
+from tagferry.runtime.session import cached, fill_cache, in_parallel
 from tagferry.sources.inputs import Inputs, Source
 from tagferry.sources.schemas import narrow_dumps
 
@@ -105,13 +108,29 @@ class Exports:
         """The objects that the routed hits lead to, once per hit."""
         return objects.hit_assets(self.resolved_hits(*details))
 
+    def assets_and_dictionary(self, *details: str) -> tuple[DataFrame, Dictionary]:
+        """Both at once. Each takes a small job to prepare, and these run side by side."""
+        return in_parallel(self.spark, lambda: self.assets(*details), lambda: self.dictionary)
+
     def changes(self) -> DataFrame:
         """The plan, with one row per statement."""
-        return changes.plan_changes(self.assets(*PLAN_DETAILS), self.dictionary)
+        return changes.plan_changes(*self.assets_and_dictionary(*PLAN_DETAILS))
+
+    @contextmanager
+    def changes_and_rejects(self) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The plan and the input faults. Inside the block, using them reads no dump again."""
+        with cached(self.resolved_hits(*PLAN_DETAILS), fill=False) as resolved:
+
+            def derive() -> tuple[DataFrame, DataFrame]:
+                planned = changes.plan_changes(objects.hit_assets(resolved), self.dictionary)
+                return planned, find_rejects(resolved, self.dictionary)
+
+            derived, _ = in_parallel(self.spark, derive, lambda: fill_cache(resolved))
+            yield derived
 
     def tag_changes(self) -> DataFrame:
         """The part of the plan that sets tags."""
-        return changes.plan_tag_changes(self.assets(*TAG_DETAILS), self.dictionary)
+        return changes.plan_tag_changes(*self.assets_and_dictionary(*TAG_DETAILS))
 
     def comment_changes(self) -> DataFrame:
         """The part of the plan that sets comments."""

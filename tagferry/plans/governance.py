@@ -29,8 +29,9 @@ def classification_usage(spark: SparkSession, source: Source) -> DataFrame:
     columns and catalogs and a `status`: 'ok', 'unused', 'undefined' or 'no_display_name'.
     """
     exports = Exports(spark, source)
-    objects = exports.source_objects("classifications")
-    return governance.classification_usage(objects, exports.dictionary, exports.types)
+    return governance.classification_usage(
+        exports.source_objects("classifications"), exports.table("type_definitions"), exports.types
+    )
 
 
 @job
@@ -44,7 +45,7 @@ def table_classification_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """
     exports = Exports(spark, source)
     tables = exports.source_tables("classifications")
-    return governance.classification_gaps(tables, exports.dictionary)
+    return governance.classification_gaps(tables, exports.table("type_definitions"))
 
 
 @job

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from tagferry.functions.ddl import COMPAT
 from tagferry.operators import ingest
 from tagferry.operators.dictionary import flatten_definitions
-from tagferry.operators.entities import flatten_dumps
 from tagferry.plans.exports import Exports
 from tagferry.plans.migration import Migration, write_migration
 from tagferry.registry import job
@@ -38,18 +37,18 @@ def ingest_hit_lines(
 ) -> DataFrame:
     """Load raw JSON search hits into a typed table, and set aside those that cannot be used.
 
-    Writes: the raw lines as `landing`, `search_hits`, and `quarantine` with the raw text.
+    Writes: the raw lines as `landing`, `search_hits`, `quarantine` with the raw text, and
+    `load_report`.
     Returns: one row per line with its fields and a `status`: 'ok', 'incomplete' or 'corrupt'.
     """
     with publish(spark, output_dir) as results:
-        lines = ingest.parse_hit_lines(_land(spark, source, results, "hit"))
-        results.write_tables(
-            search_hits=ingest.as_search_hits(lines.where("status = 'ok'")),
-            quarantine=ingest.unusable_lines(lines),
-        )
-    return lines.selectExpr(
-        "line_id", "status", "id", "qualifiedName AS qualified_name", "entityType AS entity_type"
-    )
+        with cached(ingest.parse_hit_lines(_land(source, results, "hit"))) as lines:
+            results.write_tables(
+                search_hits=ingest.as_search_hits(lines.where("status = 'ok'")),
+                quarantine=ingest.unusable_lines(lines),
+                load_report=ingest.describe_hit_lines(lines),
+            )
+    return results.read("load_report")
 
 
 @job
@@ -64,7 +63,7 @@ def ingest_entity_lines(
     'ok' its entity's main fields and the sizes of its lists.
     """
     with publish(spark, output_dir) as results:
-        with cached(ingest.parse_entity_lines(_land(spark, source, results, "entity"))) as lines:
+        with cached(ingest.parse_entity_lines(_land(source, results, "entity"))) as lines:
             dumps = ingest.as_entity_dumps(lines)
             results.write_tables(
                 entity_dumps=dumps.withColumn("entities", F.slice("entities", 1, 1)),
@@ -90,28 +89,16 @@ def upsert_entity_store(
 ) -> DataFrame:
     """Merge a raw export into the stored dumps, keeping the newest dump of each entity.
 
-    Writes: `entity_dumps`, which can be the store of the next merge, `quarantine` and `merge_log`.
+    Writes: `entity_dumps`, which can be the store of the next merge, and `quarantine`.
     Returns: one row per guid with the `action`, 'inserted', 'updated', 'stale' or 'kept', and the
     time and main fields of the dump that is now stored.
     """
     exports = Exports(spark, source)
     lines = ingest.parse_entity_lines(exports.table("export_lines"))
     merged = ingest.merge_dumps(exports.table("entity_dumps"), ingest.as_entity_dumps(lines))
-    merge_log = flatten_dumps(merged, exports.types).selectExpr(
-        "guid",
-        "action",
-        "fetched_at AS as_of",
-        "name",
-        "raw_description AS description",
-        "n_references",
-    )
-    with publish(spark, output_dir) as results, cached(lines), cached(merged):
-        results.write_tables(
-            entity_dumps=merged.drop("guid", "action"),
-            quarantine=ingest.unusable_lines(lines),
-            merge_log=merge_log,
-        )
-    return results.read("merge_log")
+    with publish(spark, output_dir) as results, cached(lines):
+        results.write_tables(entity_dumps=merged, quarantine=ingest.unusable_lines(lines))
+    return ingest.describe_merge(results.read("entity_dumps"))
 
 
 @job
@@ -125,26 +112,23 @@ def migrate_json_export(
     Returns: one row per `statement`, with the columns that order the script.
     """
     with publish(spark, output_dir) as results:
-        landed = _land(spark, source, results, "hit", "entity")
-        with (
-            cached(ingest.parse_hit_lines(landed)) as hit_lines,
-            cached(ingest.parse_entity_lines(landed)) as entity_lines,
-        ):
+        hit_lines, entity_lines = in_parallel(
+            spark,
+            lambda: ingest.parse_hit_lines(_land(source, results, "hit")),
+            lambda: ingest.parse_entity_lines(_land(source, results, "entity")),
+        )
+        with cached(hit_lines, fill=False), cached(entity_lines, fill=False):
+            corrupt_hits = ingest.unusable_lines(hit_lines.where("status = 'corrupt'"))
+            quarantine = corrupt_hits.union(ingest.unusable_lines(entity_lines))
+            results.write_table("quarantine", quarantine)
             parsed = {
                 "search_hits": ingest.as_search_hits(hit_lines),
                 "entity_dumps": ingest.as_entity_dumps(entity_lines),
             }
-            exports = Exports(spark, source, tables=parsed)
-            corrupt_hits = ingest.unusable_lines(hit_lines.where("status = 'corrupt'"))
-            quarantine = corrupt_hits.union(ingest.unusable_lines(entity_lines))
-            in_parallel(
-                spark,
-                lambda: write_migration(exports, Migration(style=COMPAT), results),
-                lambda: results.write_table("quarantine", quarantine),
-            )
+            write_migration(Exports(spark, source, tables=parsed), Migration(style=COMPAT), results)
     return results.read("statements")
 
 
-def _land(spark: SparkSession, source: Source, results: Version, *kinds: str) -> DataFrame:
-    lines = Exports(spark, source).table("export_lines").where(F.col("kind").isin(*kinds))
-    return land_as_json(lines, results.path("landing"))
+def _land(source: Source, results: Version, kind: str) -> DataFrame:
+    lines = Exports(results.spark, source).table("export_lines").where(F.col("kind") == kind)
+    return land_as_json(lines, results.path(f"landing/{kind}"))

@@ -94,8 +94,8 @@ def asset_classifications(spark: SparkSession, source: Source) -> DataFrame:
     Returns: one row per asset and list entry with its `type_name`, and either the tag that it sets
     as an `endorsement` or its `display_name`.
     """
-    exports = Exports(spark, source)
-    return inventory.split_classifications(exports.assets(*TAG_DETAILS), exports.dictionary)
+    assets, dictionary = Exports(spark, source).assets_and_dictionary(*TAG_DETAILS)
+    return inventory.split_classifications(assets, dictionary)
 
 
 @job
@@ -107,8 +107,8 @@ def classification_summaries(spark: SparkSession, source: Source) -> DataFrame:
 
     Returns: one row per asset that takes the tag, with `n_ordinary`, `has_unknown` and `summary`.
     """
-    exports = Exports(spark, source)
-    return inventory.summarize_classifications(exports.assets(*TAG_DETAILS), exports.dictionary)
+    assets, dictionary = Exports(spark, source).assets_and_dictionary(*TAG_DETAILS)
+    return inventory.summarize_classifications(assets, dictionary)
 
 
 @job

@@ -9,15 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tagferry.functions.ddl import COMPAT, SAFE, check_style
 from tagferry.model import ADDRESS, EXECUTE_MODE, PLAN_ORDER
 from tagferry.operators import state
-from tagferry.operators.changes import plan_changes, to_writes
+from tagferry.operators.changes import to_writes
 from tagferry.operators.hits import AllowedTypes, unsupported_notices
-from tagferry.operators.objects import hit_assets
-from tagferry.operators.rejects import find_rejects
 from tagferry.operators.statements import render, script, unquotable
 from tagferry.operators.submission import Connect, submit_live, submit_to_tables
-from tagferry.plans.exports import PLAN_DETAILS, Exports
+from tagferry.plans.exports import Exports
 from tagferry.registry import job
-from tagferry.runtime.session import cached, in_parallel
+from tagferry.runtime.session import in_parallel
 from tagferry.sources.inputs import Inputs, Source
 from tagferry.sources.outputs import Version, publish
 
@@ -86,14 +84,12 @@ def migrate(
 def write_migration(exports: Exports, migration: Migration, results: Version) -> None:
     """Write everything that `migrate` promises. The dumps are read and shuffled once for all."""
     logger.info("%s: %s", "Executing" if migration.executes else "Dry run of", migration)
-    with cached(exports.resolved_hits(*PLAN_DETAILS)) as resolved:
-        changes = plan_changes(hit_assets(resolved), exports.dictionary)
+    with exports.changes_and_rejects() as (changes, rejects):
 
-        def write_faults() -> list[DataFrame]:
-            faults = {"rejects": find_rejects(resolved, exports.dictionary)}
+        def write_faults() -> tuple[DataFrame, ...]:
             if migration.style == SAFE:
-                faults["unsafe"] = unquotable(changes)
-            return results.write_tables(**faults)
+                return results.write_tables(rejects=rejects, unsafe=unquotable(changes))
+            return results.write_tables(rejects=rejects)
 
         def write_unsupported() -> None:
             notices = unsupported_notices(exports.hit_outcomes(), "hit_seq", "id", "qualifiedName")
@@ -218,8 +214,7 @@ def submit_statements_to_catalog(
     """
     exports = Exports(spark, source, root)
     with publish(spark, output_dir) as results:
-        with cached(exports.resolved_hits(*PLAN_DETAILS)) as resolved:
-            changes = plan_changes(hit_assets(resolved), exports.dictionary)
+        with exports.changes_and_rejects() as (changes, _):
             logged, _ = results.write_tables(statements=render(changes), unsafe=unquotable(changes))
         if connect:
             journal, new_state = submit_live(logged, connect, connections), {}

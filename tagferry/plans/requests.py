@@ -4,17 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagferry.functions.ddl import COMPAT
 from tagferry.operators import runs
-from tagferry.operators.changes import plan_changes, to_writes
+from tagferry.operators.changes import to_writes
 from tagferry.operators.hits import unsupported_notices
 from tagferry.operators.joins import lookup
-from tagferry.operators.objects import hit_assets
-from tagferry.operators.rejects import find_rejects
 from tagferry.operators.statements import script
-from tagferry.plans.exports import PLAN_DETAILS, Exports
+from tagferry.plans.exports import Exports
 from tagferry.plans.migration import new_target_tables
 from tagferry.registry import job
 from tagferry.runtime.scratch import materialize
-from tagferry.runtime.session import cached, in_parallel
+from tagferry.runtime.session import in_parallel
 from tagferry.sources.inputs import Source
 from tagferry.sources.outputs import publish
 
@@ -131,11 +129,10 @@ def _run_hits(exports: Exports, requests: DataFrame) -> DataFrame:
     return materialize(routed, "run-hits")
 
 
-def _statements_and_rejects(exports: Exports) -> list[DataFrame]:
-    with cached(exports.resolved_hits(*PLAN_DETAILS)) as resolved:
-        changes = plan_changes(hit_assets(resolved), exports.dictionary)
+def _statements_and_rejects(exports: Exports) -> tuple[DataFrame, DataFrame]:
+    with exports.changes_and_rejects() as (changes, rejects):
         return in_parallel(
             exports.spark,
             lambda: materialize(script(changes, COMPAT), "statements"),
-            lambda: materialize(find_rejects(resolved, exports.dictionary), "rejects"),
+            lambda: materialize(rejects, "rejects"),
         )

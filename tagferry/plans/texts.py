@@ -25,8 +25,8 @@ def strip_description_html(spark: SparkSession, source: Source) -> DataFrame:
 def normalize_tag_names(spark: SparkSession, source: Source) -> DataFrame:
     """Turn every label and display name into a tag name of word characters.
 
-    This suits targets that allow no punctuation or spaces in tags: "U.S. Driver's License" becomes
-    `US_Drivers_License`.
+    This suits targets that allow no punctuation or spaces in tags: "U.S. Pilot's License" becomes
+    `US_Pilots_License`.
 
     Returns: one row per source object and text, with its `origin`, `raw_text` and `tag_name`.
     """

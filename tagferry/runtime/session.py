@@ -35,36 +35,39 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any, ...]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [action.result() for action in running]
+        return tuple(action.result() for action in running)
 
 
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, apply those of the settings that the session has not chosen itself."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """Apply settings that belong together inside the block, unless the session has set any."""
+    is_chosen = any(spark.conf.get(key, None) is not None for key in settings)
+    applied = {} if is_chosen else settings
+    for key, value in applied.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        for key in unset:
+        for key in applied:
             spark.conf.unset(key)
 
 
 @contextmanager
 def cached(rows: DataFrame, fill: bool = True) -> Iterator[DataFrame]:
-    """Cache rows for the actions inside the block. Lost partitions are recomputed.
-
-    The cache is filled first, or actions that run side by side could each compute a partition.
-    """
+    """Cache rows for the actions inside the block. Lost partitions are recomputed."""
     rows.persist()
     try:
         if fill:
-            rows.select().write.format("noop").mode("append").save()
+            fill_cache(rows)
         yield rows
     finally:
         rows.unpersist()
+
+
+def fill_cache(rows: DataFrame) -> None:
+    """Compute cached rows now, or actions that run side by side could each compute them."""
+    rows.select().write.format("noop").mode("append").save()

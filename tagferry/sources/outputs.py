@@ -58,7 +58,7 @@ class Version:
         self._written[name] = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return self._written[name]
 
-    def write_tables(self, **tables: DataFrame) -> list[DataFrame]:
+    def write_tables(self, **tables: DataFrame) -> tuple[DataFrame, ...]:
         """Write several tables side by side and return what they hold, in the same order."""
         writes = (partial(self.write_table, name, rows) for name, rows in tables.items())
         return in_parallel(self.spark, *writes)

@@ -25,6 +25,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # One store for each partition of a join instead of four.
+    "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
 

@@ -1,7 +1,8 @@
 """Parquet tables that take each batch of a stream exactly once.
 
-Spark replays the last batch after a failure. Each batch is published as the version with its own
-number, so a replay finds that it is done already, and a half-written attempt is never read.
+After a failure Spark replays the last batch, which must then be computed in full to rebuild the
+stream's state. Each attempt is published as a version with the batch's number. Readers take one
+finished version for each number, so they see neither a half-written batch nor one twice.
 """
 
 from collections.abc import Callable
@@ -24,11 +25,9 @@ class BatchLog:
     folder: str
 
     def append(self, batch_id: int, **tables: DataFrame) -> None:
-        """Write a batch's part of each table, unless an earlier attempt has finished it."""
-        latest = latest_version(self.spark, self.folder)
-        if latest is None or latest.number < batch_id:
-            with publish(self.spark, self.folder, batch_id) as version:
-                version.write_tables(**tables)
+        """Write a batch's part of each table."""
+        with publish(self.spark, self.folder, batch_id) as version:
+            version.write_tables(**tables)
 
     def read(self, name: str, first_batch: int = 0) -> DataFrame:
         """The rows of one table, from a batch on."""

@@ -121,6 +121,16 @@ def line(line_id: int, kind: str, body: str | None, minute: float = 0) -> dict:
     return {"line_id": line_id, "written_at": at(minute), "kind": kind, "body": body}
 
 
+def request(run_id: int, root: str, mode: str | None = None, done: int | None = None) -> dict:
+    return {
+        "run_id": run_id,
+        "root": root,
+        "supported_types": [DATABASE, SCHEMA, TABLE, "sql_view"],
+        "run_mode": mode,
+        "statements_done": done,
+    }
+
+
 def address(*names: str, **columns) -> dict:
     """A row of a target table at the level that the number of names gives."""
     return {"level": LEVELS[len(names) - 1], **dict(zip(NAMES, names, strict=False)), **columns}

@@ -1,4 +1,4 @@
-"""Comparing Spark results with DuckDB's."""
+"""Reading results, and comparing them with DuckDB's."""
 
 from collections import Counter
 from pathlib import Path
@@ -7,6 +7,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from tagferry.sources.outputs import Version
 from tagferry.sources.schemas import TABLES
 from tagferry.specs import spec_sql
 
@@ -39,6 +40,12 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in result.select(*columns).orderBy(*columns).collect()]
 
 
+def script_of(results: Version) -> str:
+    """The text of a written script: its part files in the order of their names."""
+    parts = sorted(Path(results.path("script").removeprefix("file://")).glob("part-*"))
+    return "".join(part.read_bytes().decode() for part in parts)
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type).removeprefix("large_")) for field in table.schema]
 

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tagferry import create_session
+from tagferry.operators import dictionary, hits, joins, runs, windows
 from tests.builders import write_tables
 from tests.dirty_catalog import DirtyCatalog
+from tests.small_catalog import SMALL_CATALOG
 
 
 @pytest.fixture(scope="session")
@@ -41,12 +43,40 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
         spark.conf.set(key, value)
 
 
+@pytest.fixture
+def output_dir(tmp_path) -> str:
+    return str(tmp_path / "output")
+
+
+@pytest.fixture
+def everything_is_large(monkeypatch, configure) -> None:
+    """Lowers every size limit, so that small tables take the ways of huge and skewed ones."""
+    monkeypatch.setitem(joins.salted_join.__kwdefaults__, "piece_rows", 3)
+    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 20)
+    monkeypatch.setattr(hits, "HITS_PER_PIECE", 1)
+    monkeypatch.setattr(hits, "MAX_BROADCAST_HITS", 1)
+    monkeypatch.setattr(runs, "RUNS_PER_PIECE", 1)
+    monkeypatch.setattr(windows, "MAX_GROUP_ROWS", 1)
+    monkeypatch.setattr(dictionary, "MAX_INLINE_NAMES", 1)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+
 @pytest.fixture(scope="session")
 def sample_catalog() -> str:
     """A realistic export of about 2,000 dumps."""
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 
+@pytest.fixture(scope="session")
+def small_catalog(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("small"), **SMALL_CATALOG)
+
+
+@pytest.fixture(scope="session")
+def empty_catalog(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture(scope="session")
 def dirty_catalog(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("dirty"), **DirtyCatalog(seed=1).tables())

@@ -14,8 +14,9 @@ SCHEMAS = ["dbo", "dbo", "stg", "stg_old", "a`b"]
 TABLE_NAMES = ["t", "T", "orders", "it's", "é", "t\n"]
 COLUMN_NAMES = ["id", "ID", "mail", "a b", "", "${c}", "É", "é", *(f"c{n}" for n in range(7))]
 CLASSES = ["A", "A", "B", "C", "D", "EMPTY", "BLANK_OPTIONS", "RENAMED", "NEW", "a", "?", None]
+ENDORSEMENTS = ["Certified", "Promoted", "", None]
 LABELS = ["gold", "Gold", "GOLD!", "g old", "g\xa0 old", "", "?", "classifications", "o'k", "é\\"]
-LABELS += ["é", "Certified", "${v}", "😀", "￮", None]
+LABELS += ["é", "Certified", "${v}", "😀", "￮", " cost-centre", None]
 TEXTS = [None, None, "", " ", "plain", "<p></p>", "<p> </p>", "<b>it's</b> \"so\"", "a < b > c <"]
 TEXTS += ["<> <<i>i> &amp; <a\nb>x", "back\\slash\\' ${env:HOME}", "two\r\nlines 😀", "<<< no end"]
 DATA_TYPES = ["varchar"] * 9 + ["int"] * 9 + ["VARCHAR", "decimal(9,2)", "int\n", "", None]
@@ -39,10 +40,11 @@ class DirtyCatalog:
             for names in product(*[CATALOGS, SCHEMAS, TABLE_NAMES, COLUMN_NAMES][:depth])
         ]
         objects = sorted(set(objects))
+        dumps = [*map(self._dump, range(3 * size)), *map(self._copied_table, range(-12, 0))]
         return {
             "type_definitions": self._type_exports(),
             "search_hits": [self._hit(seq * 3 - 50) for seq in range(2 * size)],
-            "entity_dumps": self._redelivered([self._dump(seq) for seq in range(3 * size)]),
+            "entity_dumps": self._redelivered(dumps),
             "export_lines": self._redelivered([self._line(seq) for seq in range(2 * size)]),
             "run_requests": [self._request(run_id) for run_id in range(size // 2)],
             "target_objects": [
@@ -80,7 +82,11 @@ class DirtyCatalog:
             b.definition("NEW", "New"),
             b.definition("UNUSED", None),
         ]
-        return [b.type_export(*last, export_id=7), b.type_export(export_id=2), b.type_export(*first)]
+        return [
+            b.type_export(*last, export_id=7),
+            b.type_export(export_id=2),
+            b.type_export(*first, export_id=1),
+        ]
 
     def _hit(self, seq: int) -> dict:
         guid = self._usually(self.pick(self.guids), None, "never fetched")
@@ -103,13 +109,18 @@ class DirtyCatalog:
             "crawl_root": self.pick(["a", "A", ""]),
         }
 
+    def _copied_table(self, seq: int) -> dict:
+        names = COLUMN_NAMES[self.pick([0, 1]) : self.pick([8, 9, 9, 11])]
+        columns = [self._entity(name, b.COLUMN, name) | {"guid": name} for name in names]
+        return b.table_dump(seq, f"copy{seq}", columns)
+
     def _column(self, number: int) -> dict | None:
         details = {"data_type": self.pick(DATA_TYPES), "length": self.pick([None, -1, 0, 50])}
         guid, type_name = self._usually(f"c{number}", "c1"), self._usually(b.COLUMN, b.TABLE)
         return self._usually(self._entity(guid, type_name, COLUMN_NAMES[number], **details), None)
 
     def _entity(self, guid: str, type_name: str | None, name: str, **details) -> dict:
-        classes = [*map(b.classified, CLASSES), *map(b.endorsed, ["Certified", "Promoted", "", None])]
+        classes = [*map(b.classified, CLASSES), *map(b.endorsed, ENDORSEMENTS)]
         return self._with_holes(
             b.entity(
                 guid,

@@ -8,6 +8,29 @@ from tests.comparing import assert_matches_spec, run_spec
 
 SPECIFIED = [name for name in JOBS if has_spec(name)]
 
+# Between them, these take every way that depends on the size of the data.
+SIZE_DEPENDENT = [
+    "migrate_root_execute",
+    "migrate_strict_gate",
+    "resume_stopped_runs",
+    "escape_tag_values",
+    "effective_column_tags",
+    "classification_family_rollup",
+    "entity_version_history",
+    "column_classification_changes",
+    "similar_table_definitions",
+]
+
+# These handle times, or null lists, whose size depends on the ANSI mode.
+SETTING_DEPENDENT = [
+    "asset_inventory",
+    "input_rejects",
+    "table_definitions",
+    "upsert_entity_store",
+    "stream_crawl_progress",
+    "stream_hit_fetch_match",
+]
+
 
 @pytest.mark.parametrize("catalog", ["sample_catalog", "dirty_catalog"])
 @pytest.mark.parametrize("name", SPECIFIED)
@@ -18,3 +41,23 @@ def test_job_matches_its_sql(spark, request, name, catalog):
 
 def test_dirty_catalog_gives_every_job_something_to_find(dirty_catalog):
     assert [name for name in SPECIFIED if run_spec(name, dirty_catalog).num_rows == 0] == []
+
+
+@pytest.mark.usefixtures("everything_is_large")
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_ways_for_large_data_give_the_same_result(spark, dirty_catalog, name):
+    assert_matches_spec(JOBS[name](spark, dirty_catalog), name, dirty_catalog)
+
+
+@pytest.mark.parametrize("name", SETTING_DEPENDENT)
+def test_session_settings_do_not_change_the_result(spark, configure, dirty_catalog, name):
+    configure({"spark.sql.ansi.enabled": "false", "spark.sql.session.timeZone": "Europe/Berlin"})
+    assert_matches_spec(JOBS[name](spark, dirty_catalog), name, dirty_catalog)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["migrate_root_execute", "plan_size_rollup", "asset_identity_groups", "stream_change_plan"],
+)
+def test_empty_tables(spark, empty_catalog, name):
+    assert_matches_spec(JOBS[name](spark, empty_catalog), name, empty_catalog)
