@@ -136,8 +136,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
 
 
 def _options_of(job: Job) -> dict[str, object]:
-    parameters = inspect.signature(job).parameters.values()
-    return {p.name: p.default for p in parameters if p.name not in ("spark", "source", "output_dir")}
+    _spark, _source, *others = inspect.signature(job).parameters.values()
+    return {option.name: option.default for option in others if option.name != "output_dir"}
 
 
 def _inputs(spark: SparkSession, arguments: argparse.Namespace) -> Inputs:

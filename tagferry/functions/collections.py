@@ -1,6 +1,7 @@
 """Lists and maps in which null stands for empty."""
 
 import json
+import zlib
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
@@ -25,3 +26,16 @@ def concat_lists(*lists: Column | str) -> Column:
 def constant_map(entries: Mapping[str, object], value_type: str) -> Column:
     """A small map as one constant of the plan, rather than an expression per entry."""
     return F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")
+
+
+def constant_lookup(entries: Mapping[str, str | None], key: Column) -> Column:
+    """The key's text in a constant of many entries; null if it has none.
+
+    Spark searches a map from its start, so the entries are dealt into short maps by checksum.
+    """
+    maps: list[dict] = [{} for _ in range(len(entries) // 2 + 1)]
+    for name, text in entries.items():
+        maps[zlib.crc32(name.encode()) % len(maps)][name] = text
+    constant = F.from_json(F.lit(json.dumps(maps)), "array<map<string, string>>")
+    position = (F.crc32(key.cast("binary")) % len(maps)).cast("int")
+    return F.try_element_at(F.get(constant, position), key)

@@ -10,14 +10,16 @@ HTML_TAG = r"<[^>]+>"
 WORD_CHARACTERS = r"\p{L}\p{N}_"
 SPACE_CHARACTERS = r"\p{Z}\x09-\x0D\x1C-\x1F\x85"
 
-# An unclosed "<" and all that follows. Matching it, only to put it back, keeps the search linear:
-# otherwise the rest of the text would be scanned again from every later "<".
-_UNCLOSED_REST = r"(<[^>]*+\z)"
-
 
 def strip_html(text: Column | str) -> Column:
-    """Delete markup tags in one pass; null gives ''. Nothing is trimmed or decoded."""
-    stripped = F.regexp_replace(text, f"{HTML_TAG}|{_UNCLOSED_REST}", "$1")
+    """Delete markup tags in one pass; null gives ''. Nothing is trimmed or decoded.
+
+    What follows the last ">" holds no tag and is not searched. It would be scanned to its end from
+    every "<" in it, which takes quadratic time.
+    """
+    rest = F.substring_index(text, ">", -1)
+    marked_up = F.left(text, F.length(text) - F.length(rest))
+    stripped = F.concat(F.regexp_replace(marked_up, HTML_TAG, ""), rest)
     return F.coalesce(F.when(F.contains(text, F.lit("<")), stripped), text, F.lit(""))
 
 

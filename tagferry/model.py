@@ -37,7 +37,7 @@ ADDRESS = ("level", *NAMES)
 # An item is one thing that can be written: a tag of an object or, without a key, its comment.
 ITEM = (*ADDRESS, "tag_key")
 
-# What identifies a source object, where a column has its table's guid, and what identifies an asset.
+# The keys of source objects, among which a column has its table's guid, and of assets.
 OBJECT_KEY = ("guid", "level", "col_pos")
 ASSET_KEY = ("hit_seq", "level", "col_pos")
 

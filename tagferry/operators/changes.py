@@ -1,8 +1,8 @@
 """The change plan: what a migration does to the target, as typed rows.
 
-A *change* is one statement: the plan order, an address, its `kind`, the `tag_keys` it sets (null for
-a comment) and their `value`. A *write* is one tag or comment, so an asset's labels are one change
-but several writes. Texts are unescaped; SQL is only made from them at the very end.
+A *change* is one statement: the plan order, an address, its `kind`, the `tag_keys` it sets (null
+for a comment) and their `value`. A *write* is one tag or comment, so an asset's labels are one
+change but several writes. Texts are unescaped; SQL is only made from them at the very end.
 """
 
 from functools import cache

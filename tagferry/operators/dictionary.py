@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagferry.functions.collections import constant_map
+from tagferry.functions.collections import constant_lookup
 from tagferry.operators.joins import lookup
 
 # A dictionary within both limits travels with the plan. A larger one is joined.
-MAX_INLINE_NAMES = 2000
+MAX_INLINE_NAMES = 10_000
 MAX_INLINE_CHARACTERS = 1_000_000
 
 
@@ -87,8 +87,8 @@ class Dictionary:
 
 def _resolved_with(names: dict[str, str | None]) -> Column:
     """The resolved list as an expression that holds the dictionary, and so needs no shuffle."""
-    known = constant_map(names, "string")
-    return F.transform(
-        "classifications",
-        lambda entry: entry.withField("display_name", F.try_element_at(known, entry["type_name"])),
-    )
+
+    def resolved(entry: Column) -> Column:
+        return entry.withField("display_name", constant_lookup(names, entry["type_name"]))
+
+    return F.transform("classifications", resolved)

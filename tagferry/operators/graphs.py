@@ -4,8 +4,6 @@ Each pass is written to shared scratch space, so plans stay short and a lost exe
 the current pass.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,21 +17,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
     The label is an arbitrary node of the component; nodes linked only to themselves get no row.
     In each pass every node merges into the node of least hash among itself and its neighbours,
     which shrinks the graph by a constant share whatever its shape (randomised contraction, after
-    Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). The first pass
+    reads the edges several times, so they should come from a written table.
     """
-    edges = materialize(_simplify(edges), "edges")
-    merges = []
-    for seed in count():
-        if merges and edges.isEmpty():
-            break
-        merges.append(materialize(_merge_into_neighbours(edges, seed), "merges"))
+    edges, merges = edges.where("source != target"), []
+    while not merges or not edges.isEmpty():
+        merges.append(materialize(_merge_into_neighbours(edges, seed=len(merges)), "merges"))
         moved = _relabel(_relabel(edges, "source", merges[-1]), "target", merges[-1])
         edges = materialize(_simplify(moved), "edges")
 
     labels = merges.pop()
     for earlier in reversed(merges):
         labels = _relabel(earlier, "component", labels)
-    return labels
+    return materialize(labels, "components")
 
 
 def shortest_distances(edges: DataFrame) -> DataFrame:

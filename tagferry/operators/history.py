@@ -7,9 +7,11 @@ from tagferry.functions.classifications import distinct_types
 from tagferry.model import FETCH_ORDER
 from tagferry.operators.entities import distinct_fetches
 from tagferry.operators.graphs import connected_components
+from tagferry.operators.grouping import aggregate_by
 from tagferry.operators.joins import lookup
 from tagferry.operators.lists import unnest
 from tagferry.operators.windows import order_groups
+from tagferry.runtime.scratch import materialize
 
 # A digest of what makes a version, so that long descriptions are not shuffled.
 _CONTENT = """
@@ -93,8 +95,8 @@ def identity_groups(routed_hits: DataFrame) -> DataFrame:
     )
     # Linking a path's ids to the least of them connects them without forming all their pairs.
     pairs = sightings.groupBy("id", "path").agg(F.max("sighting").alias("sighting"))
-    hubs = sightings.where("path IS NOT NULL").groupBy("path").agg(F.min("id").alias("hub"))
-    links = lookup(pairs, hubs, ["path"])
+    hubs = aggregate_by(sightings.where("path IS NOT NULL"), ["path"], F.min("id").alias("hub"))
+    links = materialize(lookup(pairs, hubs, ["path"]).drop("path"), "links")
     components = connected_components(links.selectExpr("id AS source", "hub AS target"))
 
     # A path belongs to one group, and is counted there by its hub.

@@ -35,7 +35,7 @@ def count_lists(assets: DataFrame) -> DataFrame:
 
 
 def split_classifications(assets: DataFrame, dictionary: Dictionary) -> DataFrame:
-    """One row per entry of each asset's list: an `endorsement`, or a `display_name` if it has one."""
+    """One row per entry of each asset's list: an `endorsement` or a `display_name`."""
     classified = dictionary.resolve(assets.where("size(classifications) > 0"))
     entries = classified.selectExpr(
         *ASSET_KEY, "posexplode_outer(classifications) AS (item_pos, entry)"

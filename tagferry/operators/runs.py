@@ -90,7 +90,7 @@ def account_for_runs(requests: DataFrame, run_hits: DataFrame, changes: DataFram
     return accounts.fillna(0).selectExpr("*", "if(executes, n_statements, 0) AS n_executed")
 
 
-def judge_runs(
+def check_runs(
     requests: DataFrame, run_hits: DataFrame, changes: DataFrame, rejects: DataFrame
 ) -> DataFrame:
     """One row per request, 'blocked' if any of its hits has a fault and 'passed' otherwise."""

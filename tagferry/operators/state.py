@@ -55,9 +55,8 @@ def merge_writes(
         F.expr("max(value) FILTER (WHERE write IS NULL) AS old_value"),
         F.expr("count(write) AS n_writes"),
     )
-    return merged.selectExpr(
-        *ITEM, "last.value", "existed", "old_value", "n_writes", "last.write.hit_seq AS last_hit_seq"
-    )
+    last_hit_seq = "last.write.hit_seq AS last_hit_seq"
+    return merged.selectExpr(*ITEM, "last.value", "existed", "old_value", "n_writes", last_hit_seq)
 
 
 def merge_tags(

@@ -64,7 +64,7 @@ def submit_to_tables(statements: DataFrame, target_objects: DataFrame) -> DataFr
 
 
 def _stretch_ends(statements: DataFrame, n_stretches: int) -> list[str]:
-    """Conditions that each hold for the script up to some point. Phase 0 is a stretch of its own."""
+    """Conditions that each hold for the script up to some point. Phase 0 is one stretch."""
     shares = [number / n_stretches for number in range(1, n_stretches + 1)]
     (last_hits,) = statements.agg(F.percentile_approx("hit_seq", shares)).first()
     inner_ends = sorted(set(last_hits or []))[:-1]

@@ -3,7 +3,7 @@
 The model is a table of class counts for ever narrower *contexts* of a column: all columns, those of
 its type, those ending in the same word or two, those with the same words, those of the same name.
 Each context refines the estimate of the one before by as much as its evidence warrants. So a
-familiar name is judged by its own record, and `BillingEmail2` by what is known about `email`.
+familiar name follows its own record, and `BillingEmail2` what is known about `email`.
 Training is one aggregation, and whole-number counts make reruns agree exactly.
 """
 

@@ -59,7 +59,7 @@ def lost_metadata_report(spark: SparkSession, source: Source) -> DataFrame:
 
 @job
 def plan_size_rollup(spark: SparkSession, source: Source) -> DataFrame:
-    """Count the plan's statements, to judge how long the target will take and where to split.
+    """Count the plan's statements, to estimate how long the target will take and where to split.
 
     Returns: one row per schema, per catalog and in total, as told by `grain`, with the statements
     of each kind, their sum and the number of addresses written.

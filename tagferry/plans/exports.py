@@ -12,7 +12,8 @@ from tagferry.operators.entities import current_dumps, flatten_dumps
 from tagferry.operators.hits import AllowedTypes
 from tagferry.operators.rejects import find_rejects
 from tagferry.operators.state import all_items
-from tagferry.runtime.session import cached, fill_cache, in_parallel
+from tagferry.runtime.caching import cached, fill_cache
+from tagferry.runtime.session import in_parallel
 from tagferry.sources.inputs import Inputs, Source
 from tagferry.sources.schemas import narrow_dumps
 
@@ -51,7 +52,8 @@ class Exports:
     def of_level(cls, spark: SparkSession, source: Source, level: str) -> "Exports":
         """Exports in which only the hits of one level count."""
         handled = Inputs.of(source).types.levels
-        return cls(spark, source, allowed_types=[name for name in handled if handled[name] == level])
+        of_level = [name for name in handled if handled[name] == level]
+        return cls(spark, source, allowed_types=of_level)
 
     def table(self, name: str) -> DataFrame:
         """One of the input tables, whole."""
@@ -119,7 +121,7 @@ class Exports:
     @contextmanager
     def changes_and_rejects(self) -> Iterator[tuple[DataFrame, DataFrame]]:
         """The plan and the input faults. Inside the block, using them reads no dump again."""
-        with cached(self.resolved_hits(*PLAN_DETAILS), fill=False) as resolved:
+        with cached(self.resolved_hits(*PLAN_DETAILS)) as resolved:
 
             def derive() -> tuple[DataFrame, DataFrame]:
                 planned = changes.plan_changes(objects.hit_assets(resolved), self.dictionary)

@@ -9,7 +9,8 @@ from tagferry.operators.dictionary import flatten_definitions
 from tagferry.plans.exports import Exports
 from tagferry.plans.migration import Migration, write_migration
 from tagferry.registry import job
-from tagferry.runtime.session import cached, in_parallel
+from tagferry.runtime.caching import cached, fill_cache
+from tagferry.runtime.session import in_parallel
 from tagferry.sources.inputs import Source
 from tagferry.sources.json_files import land_as_json
 from tagferry.sources.outputs import Version, publish
@@ -43,6 +44,7 @@ def ingest_hit_lines(
     """
     with publish(spark, output_dir) as results:
         with cached(ingest.parse_hit_lines(_land(source, results, "hit"))) as lines:
+            fill_cache(lines)
             results.write_tables(
                 search_hits=ingest.as_search_hits(lines.where("status = 'ok'")),
                 quarantine=ingest.unusable_lines(lines),
@@ -64,6 +66,7 @@ def ingest_entity_lines(
     """
     with publish(spark, output_dir) as results:
         with cached(ingest.parse_entity_lines(_land(source, results, "entity"))) as lines:
+            fill_cache(lines)
             dumps = ingest.as_entity_dumps(lines)
             results.write_tables(
                 entity_dumps=dumps.withColumn("entities", F.slice("entities", 1, 1)),
@@ -117,7 +120,7 @@ def migrate_json_export(
             lambda: ingest.parse_hit_lines(_land(source, results, "hit")),
             lambda: ingest.parse_entity_lines(_land(source, results, "entity")),
         )
-        with cached(hit_lines, fill=False), cached(entity_lines, fill=False):
+        with cached(hit_lines), cached(entity_lines):
             corrupt_hits = ingest.unusable_lines(hit_lines.where("status = 'corrupt'"))
             quarantine = corrupt_hits.union(ingest.unusable_lines(entity_lines))
             results.write_table("quarantine", quarantine)

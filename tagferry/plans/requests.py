@@ -77,7 +77,7 @@ def migrate_requested_runs(
 def migrate_strict_gate(
     spark: SparkSession, source: Source, output_dir: str | None = None
 ) -> DataFrame:
-    """Judge every request by its input faults, and release only the scripts of faultless runs.
+    """Check every request for input faults, and release only the scripts of faultless runs.
 
     This is for estates where a missing tag is worse than a late one. A fault blocks just the runs
     that cover it.
@@ -92,8 +92,8 @@ def migrate_strict_gate(
         spark, lambda: _run_hits(exports, requests), lambda: _statements_and_rejects(exports)
     )
     with publish(spark, output_dir) as results:
-        judged = runs.judge_runs(requests, run_hits, statements, rejects)
-        verdicts = results.write_table("verdicts", judged)
+        checked = runs.check_runs(requests, run_hits, statements, rejects)
+        verdicts = results.write_table("verdicts", checked)
         passed = lookup(run_hits, verdicts.where("status = 'passed'"), ["run_id"], "left_semi")
         in_parallel(
             spark,

@@ -9,7 +9,8 @@ SELECT catalog_name, schema_name, table_name, guid, count(c.col_pos)::INTEGER AS
            WHEN n_columns = 0 THEN 'no_columns'
            WHEN bool_or(
                NOT regexp_full_match(c.data_type, '[A-Za-z][A-Za-z0-9_]*(\([0-9]+(,[0-9]+)?\))?')
-               OR contains(concat_ws('.', catalog_name, schema_name, table_name, c.column_name), '${')
+               OR contains(concat_ws('.', catalog_name, schema_name, table_name, c.column_name),
+                           '${')
            ) THEN 'unsafe_text'
            ELSE 'ready'
        END AS status,

@@ -1,6 +1,7 @@
 SELECT guid, count(*)::INTEGER AS n_columns,
        'CREATE TABLE IF NOT EXISTS ' || any_value(entity.attributes.name) || ' (' || string_agg(
-           column_name || ' ' || if(data_type = 'varchar', 'string', data_type), ', ' ORDER BY col_pos
+           column_name || ' ' || if(data_type = 'varchar', 'string', data_type), ', '
+           ORDER BY col_pos
        ) || ');' AS statement
 FROM current_dumps
 JOIN (SELECT *, entry.attributes.data_type AS data_type FROM named_columns) USING (guid)

@@ -2,7 +2,8 @@ WITH changed AS (
     SELECT m.address, if(tag_key IS NULL, 'comment', 'tags') AS kind, count(*) AS n_changes,
            coalesce(
                any_value(alter_object) || ' SET TAGS ('
-                   || string_agg(k.literal || coalesce(' = ' || v.literal, ''), ',' ORDER BY tag_key)
+                   || string_agg(k.literal || coalesce(' = ' || v.literal, ''), ','
+                                 ORDER BY tag_key)
                    || ');',
                any_value(comment_object || v.literal) || ';'
            ) AS statement

@@ -6,7 +6,8 @@ WITH checked AS (
                WHEN entity.attributes.name IS NULL THEN 'null_name'
                WHEN level = 'schema' AND entity.relationshipAttributes.db.displayText IS NULL
                    THEN 'null_name'
-               WHEN level = 'table' AND coalesce(entity.attributes.qualifiedName, '') NOT LIKE '%/%/%'
+               WHEN level = 'table'
+                   AND coalesce(entity.attributes.qualifiedName, '') NOT LIKE '%/%/%'
                    THEN 'bad_qualified_name'
            END AS fault
     FROM search_hits h

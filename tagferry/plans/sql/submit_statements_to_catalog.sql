@@ -1,7 +1,7 @@
 WITH tried AS (
     SELECT s.*, c.level, t.address IS NULL AS refused,
-           count_if(t.address IS NULL) OVER (ORDER BY phase, hit_seq, step, col_pos, sub_step, item_pos)
-               AS refusals
+           count_if(t.address IS NULL)
+               OVER (ORDER BY phase, hit_seq, step, col_pos, sub_step, item_pos) AS refusals
     FROM migrate_root_safe_script s
     JOIN planned_changes c USING (phase, hit_seq, step, col_pos, sub_step, item_pos)
     LEFT JOIN target_addresses t ON t.address IS NOT DISTINCT FROM c.address

@@ -1,7 +1,7 @@
 -- Every column reference of every table dump, with the entry that it finds in that dump.
 SELECT *,
-       coalesce(entry.typeName = 'azure_synapse_dedicated_sql_column' AND entry.guid = wanted, false)
-           AS is_column
+       coalesce(entry.typeName = 'azure_synapse_dedicated_sql_column' AND entry.guid = wanted,
+                false) AS is_column
 FROM (
     SELECT r.*, m.item.value AS entry
     FROM (

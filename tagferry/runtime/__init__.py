@@ -1 +1 @@
-"""Session set-up, shared scratch space and concurrent actions."""
+"""Session set-up, shared scratch space, caching and concurrent actions."""

@@ -21,6 +21,9 @@ from tagferry.runtime.session import in_parallel
 
 FINISHED_MARKER = "_FINISHED"
 
+# These get a few rows from every task, and are regrouped so that they are not all tiny files.
+SPARSE_TABLES = ("rejects", "quarantine", "unsafe", "unsupported")
+
 # The number of a version and the id of the attempt to write it.
 _VERSION_NAME = re.compile(r"([0-9]{6,})-[0-9a-f]{8}")
 
@@ -54,7 +57,8 @@ class Version:
     def write_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write a Parquet table and return what it holds."""
         logger.info("Writing %s", self.path(name))
-        rows.write.parquet(self.path(name))
+        sized = rows.hint("rebalance") if name in SPARSE_TABLES else rows
+        sized.write.parquet(self.path(name))
         self._written[name] = self.spark.read.schema(rows.schema).parquet(self.path(name))
         return self._written[name]
 

@@ -1,7 +1,7 @@
 """What each job returns, stated a second time as DuckDB SQL over the same input tables.
 
-The statements lie in the `sql` folders beside the jobs, one file per job or shared view. They favour
-plainness over speed and share no code with the jobs, so the tests can hold one against the other.
+The statements lie in the `sql` folders beside the jobs, one file per job or shared view. They are
+plain rather than fast and share no code with the jobs, so tests can hold one against the other.
 """
 
 import re

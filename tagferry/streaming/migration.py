@@ -13,7 +13,7 @@ from tagferry.operators.rejects import find_rejects
 from tagferry.operators.state import ITEM_KIND
 from tagferry.plans.exports import PLAN_DETAILS, Exports
 from tagferry.registry import job
-from tagferry.runtime.session import cached
+from tagferry.runtime.caching import cached
 from tagferry.sources.inputs import Source
 from tagferry.streaming.streams import StreamJob
 from tagferry.streaming.tables import UpsertTable
@@ -71,7 +71,7 @@ def _plan_each_batch(
 
     The entities are built once for all the batches of a call, and not at all if no hit is new.
     """
-    with cached(exports.entities(*PLAN_DETAILS), fill=False) as entities:
+    with cached(exports.entities(*PLAN_DETAILS), keep_partitioning=True) as entities:
 
         def plan(hits: DataFrame, batch_id: int) -> None:
             resolved = resolve_entities(routed_hits(hits, types=exports.types), entities)

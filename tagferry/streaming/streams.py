@@ -18,6 +18,9 @@ from tagferry.streaming.tables import BatchLog
 MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
 
+# By default Spark would skip a new file that is dated over a week before the newest it has seen.
+_READ_OPTIONS = {"maxFileAge": "36500d", "mode": "FAILFAST"}
+
 # A copy or a partner of a row may come at any time, so state is never dropped. It has to lie on the
 # executors' disks rather than in their heaps, and only its changes are saved after each batch.
 STATE_SETTINGS = {
@@ -51,9 +54,8 @@ class StreamJob:
             path, file_format = self._split(rows, table), "parquet"
         present = self.spark.read.load(path, file_format, rows.schema).inputFiles()
         per_batch = min(math.ceil(len(present) / MIN_BATCHES), MAX_FILES_PER_BATCH)
-        return self.spark.readStream.load(
-            path, file_format, rows.schema, maxFilesPerTrigger=max(per_batch, 1), mode="FAILFAST"
-        )
+        reader = self.spark.readStream.options(**_READ_OPTIONS, maxFilesPerTrigger=per_batch or 1)
+        return reader.load(path, file_format, rows.schema)
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Run a stream, handing each batch's new or updated rows and its id to a function."""

@@ -148,9 +148,10 @@ class DirtyCatalog:
         segments = (self._path() or "").split("/")
         root = "/".join(segments[: self.pick([3, 4, 5, 5, 6, 6, 6])])
         listed = [b.DATABASE, b.SCHEMA, b.TABLE, b.TABLE, b.COLUMN, "sql_view", None]
+        odd_roots = [root + "/", root[:-1], root.upper(), "mssql:", ""]
         return {
             "run_id": run_id,
-            "root": self._usually(root, root + "/", root[:-1], root.upper(), "mssql:", "", odds=0.2),
+            "root": self._usually(root, *odd_roots, odds=0.2),
             "supported_types": self._usually(self._some(listed, 0.8), None, None, [], odds=0.4),
             "supported_text": self.pick([None, "", b.TABLE, f"{b.SCHEMA},{b.TABLE}"]),
             "run_mode": self._usually("execute statements", None, "execute statements ", odds=0.3),

@@ -1,5 +1,6 @@
 """Streams give the result of one batch job, however their input arrives and they are stopped."""
 
+import os
 import shutil
 from pathlib import Path
 
@@ -24,7 +25,7 @@ STREAMED_TABLES = {
 
 
 class Feed:
-    """Delivers the rows of some tables in two halves, the later half first."""
+    """Delivers the rows of some tables in two halves: the later one, then one from long ago."""
 
     def __init__(self, catalog: str, tables: list[str], folder: Path):
         self.whole = Inputs(catalog)
@@ -37,6 +38,8 @@ class Feed:
             rows = pq.read_table(self.whole.path(table))
             halves = rows[len(rows) // 2 :], rows[: len(rows) // 2]
             pq.write_table(halves[part], f"{folder}/{part}.parquet")
+            if part > 0:
+                os.utime(f"{folder}/{part}.parquet", (0, 0))
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
