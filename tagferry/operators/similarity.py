@@ -94,6 +94,31 @@ def gaps_among_copies(tables: DataFrame) -> DataFrame:
     )
 
 
+def candidate_pairs(name_sets: DataFrame) -> DataFrame:
+    """The pairs of sets that share both one of their rarest names and a MinHash band.
+
+    Sets that overlap enough always share one of their rarest names (the prefix filter of Xiao et
+    al., "Efficient similarity joins for near duplicate detection", 2008). That keeps tables apart
+    that only have boilerplate in common, and the bands keep apart those that have little else.
+    """
+    signatures = materialize(_signatures(name_sets), "signatures")
+    # The smaller set of a pair has to share more of its names, so fewer of them can come first.
+    # This is what keeps a crowd of tables that are almost similar from meeting at all.
+    as_smaller = signatures.where(_may_overlap(F.col("remaining"), F.col("size"), F.col("size")))
+    a, b = (
+        rows.toDF("signature", f"set_{side}", f"size_{side}", f"remaining_{side}")
+        for side, rows in (("a", as_smaller), ("b", signatures))
+    )
+    most_shared = F.least("remaining_a", "remaining_b")
+    return (
+        salted_join(a, b, "signature", split_left_by="set_a", split_right_by="set_b")
+        .where("size_a < size_b OR (size_a = size_b AND set_a < set_b)")
+        .where(_may_overlap(most_shared, F.col("size_a"), F.col("size_b")))
+        .select("set_a", "set_b")
+        .distinct()
+    )
+
+
 def _with_name_sets(tables: DataFrame) -> DataFrame:
     """The tables that are large enough to be called copies, with `names` and its hash `set_id`."""
     # A plain filter would be pushed below the projections, and the columns resolved a second time.
@@ -111,7 +136,7 @@ def _similar_sets(profiles: DataFrame) -> DataFrame:
     name_sets = profiles.groupBy("set_id").agg(
         F.first("names").alias("names"), F.count("*").alias("n_tables")
     )
-    near = _candidates(name_sets)
+    near = candidate_pairs(name_sets)
     for side in "ab":
         names = name_sets.selectExpr(f"set_id AS set_{side}", f"names AS names_{side}")
         near = lookup(near, names, [f"set_{side}"], "inner")
@@ -119,20 +144,8 @@ def _similar_sets(profiles: DataFrame) -> DataFrame:
     return _overlapping(near).select("set_a", "set_b").union(equal)
 
 
-def _candidates(name_sets: DataFrame) -> DataFrame:
-    """The pairs of sets that share both one of their rarest names and a MinHash band.
-
-    Sets that overlap enough always share one of their rarest names. That keeps tables apart that
-    only have boilerplate columns in common, and the bands keep apart those that have little else.
-    """
-    signatures = materialize(_signatures(name_sets), "signatures")
-    a, b = (signatures.toDF("signature", f"set_{side}", f"size_{side}") for side in "ab")
-    similar_size = _reaches_overlap(F.least("size_a", "size_b"), F.greatest("size_a", "size_b"))
-    matches = salted_join(a, b, "signature", split_left_by="set_a", split_right_by="set_b")
-    return matches.where("set_a < set_b").where(similar_size).select("set_a", "set_b").distinct()
-
-
 def _signatures(name_sets: DataFrame) -> DataFrame:
+    """Each set's rarest names, each hashed with each band, and how many names remain from there."""
     min_hash = "array_min(transform(names, name -> xxhash64(band, seed, name)))"
     band = f"xxhash64(transform(sequence(1, {HASHES_PER_BAND}), seed -> {min_hash}))"
     bands = name_sets.selectExpr(
@@ -141,18 +154,22 @@ def _signatures(name_sets: DataFrame) -> DataFrame:
 
     members = name_sets.selectExpr("set_id", "size(names) AS size", "explode(names) AS name")
     counted = lookup(members, members.groupBy("name").count(), ["name"])
-    rarest_first = Window.partitionBy("set_id").orderBy("count", "name")
-    ranked = counted.withColumn("rank", F.row_number().over(rarest_first))
-    # A name can be the first shared one only if enough names remain from there on.
-    may_come_first = _reaches_overlap(F.expr("size - rank + 1"), F.col("size"))
-    rarest = ranked.where(may_come_first & (F.col("count") > 1))
+    commonest_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "name")
+    ranked = counted.withColumn("remaining", F.row_number().over(commonest_first))
+    # A name can be the rarest shared one only if enough names remain from there on.
+    may_come_first = _reaches_overlap(F.col("remaining"), F.col("size")) & (F.col("count") > 1)
     return (
-        rarest.join(bands, "set_id")
+        ranked.where(may_come_first)
+        .join(bands, "set_id")
         .withColumn("band", F.explode_outer("bands"))
-        .selectExpr("xxhash64(name, band) AS signature", "set_id", "size")
+        .selectExpr("xxhash64(name, band) AS signature", "set_id", "size", "remaining")
     )
 
 
+def _may_overlap(n_shared: Column, size_a: Column, size_b: Column) -> Column:
+    return _reaches_overlap(n_shared, size_a + size_b - n_shared)
+
+
 def _overlapping(pairs: DataFrame) -> DataFrame:
     measured = pairs.withColumn("shared", F.array_intersect("names_a", "names_b")).selectExpr(
         "*", "size(shared) AS n_shared", "size(names_a) + size(names_b) - size(shared) AS n_union"

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from threading import RLock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# Jobs that run side by side share their session, and must not undo each other's settings.
+_SETTINGS_LOCK = RLock()
+
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings, or return the running one."""
@@ -45,12 +49,13 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> tuple[Any,
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that belong together inside the block, unless the session has set any."""
-    is_chosen = any(spark.conf.get(key, None) is not None for key in settings)
-    applied = {} if is_chosen else settings
-    for key, value in applied.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in applied:
-            spark.conf.unset(key)
+    with _SETTINGS_LOCK:
+        is_chosen = any(spark.conf.get(key, None) is not None for key in settings)
+        applied = {} if is_chosen else settings
+        for key, value in applied.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key in applied:
+                spark.conf.unset(key)

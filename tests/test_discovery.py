@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from tagferry import latest_version
+from tagferry.operators.similarity import candidate_pairs
 from tagferry.operators.subjects import NO_SUBJECT
 from tagferry.plans import discovery
 from tests import builders as b
@@ -107,3 +108,12 @@ def test_copies_are_found_at_the_threshold_and_despite_boilerplate(spark, tmp_pa
     pairs = discovery.similar_table_definitions(spark, source)
     assert_matches_spec(pairs, "similar_table_definitions", source)
     assert set(rows_of(pairs, "n_shared", "n_union")) == {(8, 8), (8, 10), (10, 11)}
+
+
+def test_crowd_of_almost_similar_tables_is_not_compared_pairwise(spark):
+    """All sets share ten names. Set 0 has no others, and so is the only one similar to any."""
+    core = "transform(sequence(1, 10), n -> 'core' || n)"
+    own = "if(id = 0, array(), array('a' || id, 'b' || id))"
+    name_sets = spark.range(500).selectExpr("id AS set_id", f"concat({core}, {own}) AS names")
+
+    assert rows_of(candidate_pairs(name_sets)) == [(0, other) for other in range(1, 500)]
