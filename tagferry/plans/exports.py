@@ -1,6 +1,6 @@
 """The stages that most jobs start from."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cached_property
 
@@ -30,7 +30,6 @@ class Exports:
     Args:
         root: only the hits under this path count; by default all.
         allowed_types: only the hits of these types count; by default all that have a handler.
-        tables: DataFrames that stand in for stored tables, by table name.
     """
 
     def __init__(
@@ -39,14 +38,12 @@ class Exports:
         source: Source,
         root: str | None = None,
         allowed_types: AllowedTypes = None,
-        tables: Mapping[str, DataFrame] | None = None,
     ):
         self.spark = spark
         self.inputs = Inputs.of(source)
         self.types = self.inputs.types
         self.root = root
         self.allowed_types = allowed_types
-        self._tables = tables or {}
 
     @classmethod
     def of_level(cls, spark: SparkSession, source: Source, level: str) -> "Exports":
@@ -57,7 +54,7 @@ class Exports:
 
     def table(self, name: str) -> DataFrame:
         """One of the input tables, whole."""
-        return self._tables[name] if name in self._tables else self.inputs.read(self.spark, name)
+        return self.inputs.read(self.spark, name)
 
     @cached_property
     def dictionary(self) -> Dictionary:
@@ -66,8 +63,6 @@ class Exports:
 
     def dumps(self, *details: str) -> DataFrame:
         """Every fetch response, superseded and repeated ones included."""
-        if "entity_dumps" in self._tables:
-            return self._tables["entity_dumps"]
         return self.inputs.read(self.spark, "entity_dumps", narrow_dumps(details))
 
     def flat_dumps(self, *details: str) -> DataFrame:

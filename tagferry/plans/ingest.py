@@ -1,4 +1,6 @@
-"""Jobs that start from raw JSON."""
+"""Jobs that get and load the raw JSON of the source catalog."""
+
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,12 +8,13 @@ from pyspark.sql import functions as F
 from tagferry.functions.ddl import COMPAT
 from tagferry.operators import ingest
 from tagferry.operators.dictionary import flatten_definitions
+from tagferry.operators.fetching import OpenSource, fetch_backlog, fetch_lines
 from tagferry.plans.exports import Exports
 from tagferry.plans.migration import Migration, write_migration
 from tagferry.registry import job
 from tagferry.runtime.caching import cached, fill_cache
 from tagferry.runtime.session import in_parallel
-from tagferry.sources.inputs import Source
+from tagferry.sources.inputs import Inputs, Source
 from tagferry.sources.json_files import land_as_json
 from tagferry.sources.outputs import Version, publish
 
@@ -104,6 +107,32 @@ def upsert_entity_store(
     return ingest.describe_merge(results.read("entity_dumps"))
 
 
+@job
+def entity_fetch_backlog(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    open_source: OpenSource | None = None,
+    connections: int = 8,
+) -> DataFrame:
+    """List the entities to fetch before migrating, each once however often it was found.
+
+    With `open_source` they are also fetched, and `upsert_entity_store` can merge the responses. It
+    is a function that signs in and returns another, which takes an id, a path and a type.
+
+    Writes: `backlog` and, with `open_source`, the responses as `export_lines`.
+    Returns: one row per `id` with its latest hit, its `n_hits` and the `reason`: 'never_fetched',
+    or 'other_type' or 'moved' if that hit is newer than the dump and contradicts it.
+    """
+    exports = Exports(spark, source)
+    wanted = fetch_backlog(exports.routed_hits(), exports.entities())
+    with publish(spark, output_dir) as results:
+        backlog = results.write_table("backlog", wanted)
+        if open_source:
+            results.write_table("export_lines", fetch_lines(backlog, open_source, connections))
+    return backlog
+
+
 @job
 def migrate_json_export(
     spark: SparkSession, source: Source, output_dir: str | None = None
@@ -114,6 +143,7 @@ def migrate_json_export(
     `unsupported`, and `rejects`, which include the hits without a dump.
     Returns: one row per `statement`, with the columns that order the script.
     """
+    inputs = Inputs.of(source)
     with publish(spark, output_dir) as results:
         hit_lines, entity_lines = in_parallel(
             spark,
@@ -128,7 +158,8 @@ def migrate_json_export(
                 "search_hits": ingest.as_search_hits(hit_lines),
                 "entity_dumps": ingest.as_entity_dumps(entity_lines),
             }
-            write_migration(Exports(spark, source, tables=parsed), Migration(style=COMPAT), results)
+            exports = Exports(spark, replace(inputs, frames={**inputs.frames, **parsed}))
+            write_migration(exports, Migration(style=COMPAT), results)
     return results.read("statements")
 
 

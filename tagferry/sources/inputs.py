@@ -21,17 +21,19 @@ class Inputs:
         file_format: any format of Spark's that can hold nested rows, such as parquet, json or orc.
         paths: the locations of tables that lie elsewhere, by table name.
         formats: the formats of tables that have another, by table name.
+        frames: DataFrames that stand in for files, by table name. Streams cannot read these.
         types: the type names that the exporting catalog uses.
     """
 
-    folder: str
+    folder: str | None = None
     file_format: str = "parquet"
     paths: Mapping[str, str] = field(default_factory=dict)
     formats: Mapping[str, str] = field(default_factory=dict)
+    frames: Mapping[str, DataFrame] = field(default_factory=dict)
     types: SourceTypes = DEFAULT_TYPES
 
     def __post_init__(self) -> None:
-        if unknown := sorted({*self.paths, *self.formats} - TABLES.keys()):
+        if unknown := sorted({*self.paths, *self.formats, *self.frames} - TABLES.keys()):
             raise ValueError(f"Unknown tables {unknown}; choose from {', '.join(TABLES)}.")
 
     @classmethod
@@ -50,6 +52,7 @@ class Inputs:
             self,
             paths={**self.paths, **{name: results.path(name) for name in written}},
             formats={**self.formats, **dict.fromkeys(written, "parquet")},
+            frames={name: rows for name, rows in self.frames.items() if name not in written},
         )
 
     def format_of(self, table: str) -> str:
@@ -58,13 +61,17 @@ class Inputs:
 
     def path(self, table: str) -> str:
         """The location of a table."""
-        return self.paths.get(table) or f"{self.folder.rstrip('/')}/{table}.{self.format_of(table)}"
+        if table in self.frames or not (self.folder or table in self.paths):
+            raise ValueError(f"This job reads {table} from files, but none are given.")
+        return self.paths.get(table) or f"{self.folder}/{table}.{self.format_of(table)}"
 
     def read(self, spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
         """Read a table with its fixed schema, or with a narrower one.
 
         A malformed row fails the job. Raw exports, which may hold such rows, are `export_lines`.
         """
+        if table in self.frames:
+            return self.frames[table].to(schema or TABLES[table])
         reader = spark.read.format(self.format_of(table)).option("mode", "FAILFAST")
         return reader.schema(schema or TABLES[table]).load(self.path(table))
 

@@ -22,8 +22,8 @@ def run_spec(name: str, folder: str) -> pa.Table:
         return pa.table(database.sql(spec_sql(name)))
 
 
-def assert_matches_spec(result: DataFrame, name: str, folder: str) -> None:
-    """The same columns, types and rows, in any order of rows."""
+def assert_matches_spec(result: DataFrame, name: str, folder: str) -> int:
+    """Require the same columns, types and rows, in any order of rows. Returns their number."""
     actual, expected = result.toArrow(), run_spec(name, folder)
     assert _columns(actual) == _columns(expected)
     actual_rows, expected_rows = _rows(actual), _rows(expected)
@@ -32,6 +32,7 @@ def assert_matches_spec(result: DataFrame, name: str, folder: str) -> None:
         f"{len(surplus)} surplus rows, such as {sorted(surplus, key=str)[:3]}; "
         f"{len(lacking)} lacking rows, such as {sorted(lacking, key=str)[:3]}"
     )
+    return actual.num_rows
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

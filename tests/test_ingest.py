@@ -85,3 +85,28 @@ def test_each_type_export_lands_as_one_json_document(spark, dirty_catalog, outpu
     documents = Path(latest_version(spark, output_dir).path("landing")).glob("part-*")
 
     assert sorted(json.loads(file.read_text())["export_id"] for file in documents) == [1, 2, 7]
+
+
+def test_fetching_the_backlog_leaves_only_what_failed(spark, tmp_path, output_dir):
+    responses = {guid: json.loads(response(guid, "fetched")) for guid in ("new", "moved")}
+    stored = [b.table_dump(0, "known"), b.table_dump(1, "moved", path="old/path/t")]
+    found = ["known", "new", "new", "moved", "gone", None]
+    hits = [b.hit(seq, guid, minute=5) for seq, guid in enumerate(found)]
+    inputs = Inputs(b.write_tables(tmp_path, search_hits=hits, entity_dumps=stored))
+
+    def open_source():
+        return lambda guid, _path, _type: responses[guid]
+
+    backlog = ingest.entity_fetch_backlog(spark, inputs, output_dir, open_source, connections=2)
+    fetched = inputs.updated_by(latest_version(spark, output_dir))
+    ingest.upsert_entity_store(spark, fetched, output_dir)
+    merged = latest_version(spark, output_dir)
+
+    assert rows_of(backlog, "id", "n_hits", "reason") == [
+        ("gone", 1, "never_fetched"),
+        ("moved", 1, "moved"),
+        ("new", 2, "never_fetched"),
+    ]
+    assert "KeyError" in merged.read("quarantine").first().body
+    remaining = ingest.entity_fetch_backlog(spark, inputs.updated_by(merged))
+    assert rows_of(remaining, "id") == [("gone",)]

@@ -151,6 +151,15 @@ def test_other_file_formats(spark, small_catalog, tmp_path, output_dir, file_for
     assert script_of(migrate(spark, inputs, Migration(ROOT), output_dir)) == expected_script("safe")
 
 
+def test_data_frames_as_inputs(spark, small_catalog, output_dir):
+    tables = ("type_definitions", "search_hits", "entity_dumps")
+    inputs = Inputs(frames={t: spark.read.parquet(f"{small_catalog}/{t}.parquet") for t in tables})
+
+    assert script_of(migrate(spark, inputs, Migration(ROOT), output_dir)) == expected_script("safe")
+    with pytest.raises(ValueError, match="reads target_tags from files"):
+        inputs.read(spark, "target_tags")
+
+
 def test_other_source_types(spark, tmp_path, output_dir):
     table = b.entity("t", "lake_table", "t", path="lake/c/s/t", references=["f"])
     field = b.entity("f", "lake_field", "f", classes=[b.classified("APPROVED")])

@@ -1,10 +1,13 @@
 """Every job whose result can be stated in SQL returns exactly that."""
 
+from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tagferry import JOBS
 from tagferry.specs import has_spec
-from tests.comparing import assert_matches_spec, run_spec
+from tests.comparing import assert_matches_spec
 
 SPECIFIED = [name for name in JOBS if has_spec(name)]
 
@@ -32,15 +35,26 @@ SETTING_DEPENDENT = [
 ]
 
 
-@pytest.mark.parametrize("catalog", ["sample_catalog", "dirty_catalog"])
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_job_matches_its_sql(spark, request, name, catalog):
-    folder = request.getfixturevalue(catalog)
-    assert_matches_spec(JOBS[name](spark, folder), name, folder)
+@pytest.fixture(scope="class")
+def comparisons(request, spark, sample_catalog, dirty_catalog) -> Iterator[dict]:
+    """Small jobs leave most cores idle, so the selected cases of a class run a few at a time."""
+    folders = {"sample": sample_catalog, "dirty": dirty_catalog}
+
+    def compare(name: str, catalog: str) -> int:
+        return assert_matches_spec(JOBS[name](spark, folders[catalog]), name, folders[catalog])
+
+    cases = [item for item in request.session.items if item.cls is request.cls]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, **case.callspec.params) for case in cases}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_dirty_catalog_gives_every_job_something_to_find(dirty_catalog):
-    assert [name for name in SPECIFIED if run_spec(name, dirty_catalog).num_rows == 0] == []
+class TestEveryJob:
+    @pytest.mark.parametrize("catalog", ["sample", "dirty"])
+    @pytest.mark.parametrize("name", SPECIFIED)
+    def test_matches_its_sql_and_finds_something(self, request, comparisons, name, catalog):
+        n_rows = comparisons[request.node].result()
+        assert n_rows > 0, f"the {catalog} catalog does not exercise {name}"
 
 
 @pytest.mark.usefixtures("everything_is_large")
