@@ -1,6 +1,6 @@
 """Serving many requested migrations at once.
 
-What a hit contributes does not depend on the run that covers it. So the export is planned once, and
+What a hit contributes does not depend on the run that covers it. So each hit is planned once, and
 the result is handed out to the runs by `hit_seq`.
 """
 
@@ -59,6 +59,11 @@ def route_for_runs(
     return scoped.select("run_id", executes, "hit_seq", "entityType", outcome)
 
 
+def covered_hits(run_hits: DataFrame) -> DataFrame:
+    """The `hit_seq` of each hit that any run routes."""
+    return run_hits.where("outcome = 'routed'").select("hit_seq").distinct()
+
+
 def hand_out(run_hits: DataFrame, rows: DataFrame) -> DataFrame:
     """Give each run, as `run_id`, a copy of the rows of the hits that it routes."""
     routed = run_hits.where("outcome = 'routed'").select("run_id", "hit_seq")
@@ -77,7 +82,8 @@ def executed_writes(run_hits: DataFrame, writes: DataFrame) -> DataFrame:
 
 def account_for_runs(requests: DataFrame, run_hits: DataFrame, changes: DataFrame) -> DataFrame:
     """One row per request with the numbers of its hits and statements."""
-    sized = lookup(run_hits, _statement_counts(changes), ["hit_seq"])
+    sizes = changes.groupBy("hit_seq").agg(F.count("*").alias("n_statements"))
+    sized = lookup(run_hits, sizes, ["hit_seq"])
     totals = sized.groupBy("run_id").agg(
         F.expr("count(*) AS n_hits"),
         F.expr("count_if(outcome != 'dropped') AS n_allowed"),
@@ -90,33 +96,34 @@ def account_for_runs(requests: DataFrame, run_hits: DataFrame, changes: DataFram
     return accounts.fillna(0).selectExpr("*", "if(executes, n_statements, 0) AS n_executed")
 
 
-def check_runs(
-    requests: DataFrame, run_hits: DataFrame, changes: DataFrame, rejects: DataFrame
-) -> DataFrame:
-    """One row per request, 'blocked' if any of its hits has a fault and 'passed' otherwise."""
+def check_runs(requests: DataFrame, run_hits: DataFrame, rejects: DataFrame) -> DataFrame:
+    """One verdict per request: 'blocked' if any of its hits has a fault and 'passed' otherwise."""
     faults = rejects.groupBy("hit_seq").agg(
         F.count("*").alias("n_rejects"), F.min("reason").alias("reason")
     )
-    per_hit = _statement_counts(changes).join(faults, "hit_seq", "full")
-    routed = lookup(run_hits.where("outcome = 'routed'"), per_hit, ["hit_seq"], "inner")
-    totals = routed.groupBy("run_id").agg(
+    faulty = lookup(run_hits.where("outcome = 'routed'"), faults, ["hit_seq"], "inner")
+    totals = faulty.groupBy("run_id").agg(
         F.expr("sum(n_rejects) AS n_rejects"),
-        F.expr("count(n_rejects) AS n_bad_hits"),
-        F.expr("min(struct(hit_seq, reason)) FILTER (WHERE n_rejects > 0) AS first_fault"),
-        F.expr("sum(n_statements) AS n_statements"),
+        F.expr("count(*) AS n_bad_hits"),
+        F.expr("min(hit_seq) AS first_hit_seq"),
+        F.expr("min_by(reason, hit_seq) AS first_reason"),
     )
-    verdicts = requests.select("run_id").join(totals, "run_id", "left").fillna(0)
-    return verdicts.selectExpr(
+    return requests.join(totals, "run_id", "left").selectExpr(
         "run_id",
         "if(n_rejects > 0, 'blocked', 'passed') AS status",
-        "n_rejects",
-        "n_bad_hits",
-        "first_fault.hit_seq AS first_hit_seq",
-        "first_fault.reason AS first_reason",
-        "if(n_rejects > 0, 0, n_statements) AS n_released",
+        "coalesce(n_rejects, 0) AS n_rejects",
+        "coalesce(n_bad_hits, 0) AS n_bad_hits",
+        "first_hit_seq",
+        "first_reason",
     )
 
 
+def count_released(verdicts: DataFrame, run_statements: DataFrame) -> DataFrame:
+    """Add `n_released`, the number of statements that each run was given."""
+    counts = run_statements.groupBy("run_id").agg(F.count("*").alias("n_released"))
+    return verdicts.join(counts, "run_id", "left").fillna(0, ["n_released"])
+
+
 def stopped_requests(requests: DataFrame) -> DataFrame:
     """The executing runs that did not reach their end."""
     return requests.where(f"{EXECUTES} AND statements_done IS NOT NULL")
@@ -148,7 +155,3 @@ def remaining_statements(
     return copies.where("offset + position > statements_done").selectExpr(
         "run_id", "offset + position AS statement_no", "hit_seq", "statement"
     )
-
-
-def _statement_counts(changes: DataFrame) -> DataFrame:
-    return changes.groupBy("hit_seq").agg(F.count("*").alias("n_statements"))

@@ -30,6 +30,7 @@ class Exports:
     Args:
         root: only the hits under this path count; by default all.
         allowed_types: only the hits of these types count; by default all that have a handler.
+        hit_seqs: only the hits whose `hit_seq` is in this table count; by default all.
     """
 
     def __init__(
@@ -38,12 +39,14 @@ class Exports:
         source: Source,
         root: str | None = None,
         allowed_types: AllowedTypes = None,
+        hit_seqs: DataFrame | None = None,
     ):
         self.spark = spark
         self.inputs = Inputs.of(source)
         self.types = self.inputs.types
         self.root = root
         self.allowed_types = allowed_types
+        self.hit_seqs = hit_seqs
 
     @classmethod
     def of_level(cls, spark: SparkSession, source: Source, level: str) -> "Exports":
@@ -86,18 +89,18 @@ class Exports:
         return objects.source_objects(self.entities(*details))
 
     def hit_outcomes(self) -> DataFrame:
-        """All the hits under the root, each with its `outcome`."""
-        return hits.route(self._hits_under_root(), self.allowed_types, self.types)
+        """All the hits in scope, each with its `outcome`."""
+        return hits.route(self._hits_in_scope(), self.allowed_types, self.types)
 
     def routed_hits(self) -> DataFrame:
         """The hits that count, each with its `level`."""
-        return hits.routed_hits(self._hits_under_root(), self.allowed_types, self.types)
+        return hits.routed_hits(self._hits_in_scope(), self.allowed_types, self.types)
 
     def resolved_hits(self, *details: str) -> DataFrame:
         """The routed hits, each with its current entity."""
         routed, dumps = self.routed_hits(), self.dumps(*details)
         wants_tables = self.types.table in hits.routed_types(self.allowed_types, self.types)
-        if self.root is not None or not wants_tables:
+        if self.root is not None or self.hit_seqs is not None or not wants_tables:
             dumps = hits.prune_dumps(dumps, routed)
         return hits.resolve_entities(routed, flatten_dumps(current_dumps(dumps), self.types))
 
@@ -141,5 +144,6 @@ class Exports:
         """The tags and comments that the target has."""
         return all_items(self.table("target_tags"), self.table("target_comments"))
 
-    def _hits_under_root(self) -> DataFrame:
-        return hits.scope_to_root(self.table("search_hits"), self.root)
+    def _hits_in_scope(self) -> DataFrame:
+        found = hits.scope_to_root(self.table("search_hits"), self.root)
+        return found if self.hit_seqs is None else found.join(self.hit_seqs, "hit_seq", "left_semi")

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagferry.functions.ddl import COMPAT
 from tagferry.operators import runs
-from tagferry.operators.changes import to_writes
+from tagferry.operators.changes import plan_changes, to_writes
 from tagferry.operators.hits import unsupported_notices
 from tagferry.operators.joins import lookup
+from tagferry.operators.objects import hit_assets
+from tagferry.operators.rejects import find_rejects
 from tagferry.operators.statements import script
-from tagferry.plans.exports import Exports
+from tagferry.plans.exports import PLAN_DETAILS, Exports
 from tagferry.plans.migration import new_target_tables
 from tagferry.registry import job
+from tagferry.runtime.caching import cached
 from tagferry.runtime.scratch import materialize
 from tagferry.runtime.session import in_parallel
 from tagferry.sources.inputs import Source
@@ -80,27 +83,34 @@ def migrate_strict_gate(
     """Check every request for input faults, and release only the scripts of faultless runs.
 
     This is for estates where a missing tag is worse than a late one. A fault blocks just the runs
-    that cover it.
+    that cover it. Nothing is planned until every run has its verdict.
 
-    Writes: first the `verdicts`, then the `statements` of passed runs and the others' `rejects`.
+    Writes: the `statements` of passed runs, the `rejects` of blocked ones, and the `verdicts`.
     Returns: one row per request with its `status`, 'passed' or 'blocked', the number and the first
     of its faults, and how many statements were released.
     """
     exports = Exports(spark, source)
     requests = exports.table("run_requests")
-    run_hits, (statements, rejects) = in_parallel(
-        spark, lambda: _run_hits(exports, requests), lambda: _statements_and_rejects(exports)
-    )
-    with publish(spark, output_dir) as results:
-        checked = runs.check_runs(requests, run_hits, statements, rejects)
-        verdicts = results.write_table("verdicts", checked)
-        passed = lookup(run_hits, verdicts.where("status = 'passed'"), ["run_id"], "left_semi")
-        in_parallel(
+    with cached(exports.resolved_hits(*PLAN_DETAILS)) as resolved:
+        run_hits, rejects = in_parallel(
             spark,
-            lambda: results.write_table("statements", runs.hand_out(passed, statements)),
-            lambda: results.write_table("rejects", runs.hand_out(run_hits, rejects)),
+            lambda: _run_hits(exports, requests),
+            lambda: materialize(find_rejects(resolved, exports.dictionary), "rejects"),
         )
-    return verdicts
+        verdicts = materialize(runs.check_runs(requests, run_hits, rejects), "verdicts")
+
+        def release() -> DataFrame:
+            passed = lookup(run_hits, verdicts.where("status = 'passed'"), ["run_id"], "left_semi")
+            sound = resolved.join(runs.covered_hits(passed), "hit_seq", "left_semi")
+            changes = plan_changes(hit_assets(sound), exports.dictionary)
+            return results.write_table("statements", runs.hand_out(passed, script(changes, COMPAT)))
+
+        def report_faults() -> None:
+            results.write_table("rejects", runs.hand_out(run_hits, rejects))
+
+        with publish(spark, output_dir) as results:
+            statements, _ = in_parallel(spark, release, report_faults)
+            return results.write_table("verdicts", runs.count_released(verdicts, statements))
 
 
 @job
@@ -114,11 +124,9 @@ def resume_stopped_runs(
     """
     exports = Exports(spark, source)
     requests = runs.stopped_requests(exports.table("run_requests"))
-    run_hits, statements = in_parallel(
-        spark,
-        lambda: _run_hits(exports, requests),
-        lambda: materialize(script(exports.changes(), COMPAT), "statements"),
-    )
+    run_hits = _run_hits(exports, requests)
+    changes = Exports(spark, source, hit_seqs=runs.covered_hits(run_hits)).changes()
+    statements = materialize(script(changes, COMPAT), "statements")
     remaining = runs.remaining_statements(requests, run_hits, statements)
     with publish(spark, output_dir) as results:
         return results.write_table("statements", remaining.orderBy("run_id", "statement_no"))
@@ -127,12 +135,3 @@ def resume_stopped_runs(
 def _run_hits(exports: Exports, requests: DataFrame) -> DataFrame:
     routed = runs.route_for_runs(requests, exports.table("search_hits"), exports.types)
     return materialize(routed, "run-hits")
-
-
-def _statements_and_rejects(exports: Exports) -> tuple[DataFrame, DataFrame]:
-    with exports.changes_and_rejects() as (changes, rejects):
-        return in_parallel(
-            exports.spark,
-            lambda: materialize(script(changes, COMPAT), "statements"),
-            lambda: materialize(rejects, "rejects"),
-        )
