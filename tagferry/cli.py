@@ -111,7 +111,7 @@ def _add_shared_options(command: argparse.ArgumentParser) -> None:
         action="append",
         default=[],
         metavar="DIR",
-        help="read the tables that the last finished run wrote to this output folder",
+        help="read the newest version of each input table that runs wrote to this output folder",
     )
     add_pairs("--table", "NAME=PATH", "an input table that lies elsewhere", list(TABLES))
     kinds = [field.name for field in fields(SourceTypes)]
@@ -149,10 +149,10 @@ def _inputs(spark: SparkSession, arguments: argparse.Namespace) -> Inputs:
     types = replace(SourceTypes(), **dict(arguments.source_type))
     inputs = Inputs(arguments.input, arguments.format, dict(arguments.table), types=types)
     for folder in arguments.after:
-        earlier = latest_version(spark, folder)
-        if earlier is None:
+        # A job that follows its own earlier runs has none the first time.
+        if folder != arguments.output and latest_version(spark, folder) is None:
             raise SystemExit(f"No run has finished in {folder}.")
-        inputs = inputs.updated_by(earlier)
+        inputs = inputs.after(spark, folder)
     return inputs
 
 

@@ -91,10 +91,13 @@ def describe_entity_lines(entity_lines: DataFrame) -> DataFrame:
 
 
 def merge_dumps(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Keep one newest whole dump per guid and tell the `action` taken. Incoming dumps win ties."""
+    """Keep one newest whole dump per guid and tell the `action` taken. Incoming dumps win ties.
+
+    They have no `crawl_root`, so a guid keeps that of its stored dump.
+    """
     columns = (*FETCH_ORDER, *DUMP.fieldNames())
-    both = stored.selectExpr(*columns, "false AS is_incoming").union(
-        incoming.selectExpr(*columns, "true")
+    both = stored.selectExpr(*columns, "false AS is_incoming", "crawl_root").union(
+        incoming.selectExpr(*columns, "true", "NULL")
     )
     precedence = F.struct("fetched_at", "is_incoming", "dump_seq")
     newest = (
@@ -102,7 +105,8 @@ def merge_dumps(stored: DataFrame, incoming: DataFrame) -> DataFrame:
         .where("guid IS NOT NULL")
         .groupBy("guid")
         .agg(
-            F.max_by(F.struct(*both.columns), precedence).alias("winner"),
+            F.max_by(F.struct(*columns, "is_incoming"), precedence).alias("winner"),
+            F.max_by("crawl_root", F.when(~F.col("is_incoming"), precedence)).alias("crawl_root"),
             (F.min("is_incoming") != F.max("is_incoming")).alias("on_both_sides"),
         )
     )
@@ -112,7 +116,7 @@ def merge_dumps(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             ELSE if(winner.is_incoming, 'inserted', 'kept')
         END AS action
     """
-    return newest.selectExpr("guid", action, "winner.*").drop("is_incoming")
+    return newest.selectExpr("guid", action, "crawl_root", "winner.*").drop("is_incoming")
 
 
 def describe_merge(merged: DataFrame) -> DataFrame:

@@ -17,6 +17,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(location)]
 
 
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of files in a folder and below it."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getFileCount()
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must be new."""
     file_system, location = _locate(spark, path)

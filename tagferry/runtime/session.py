@@ -9,9 +9,14 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# These only tune speed and housekeeping; the jobs give the same results in any session.
-SETTINGS = {
+# All these only tune speed and housekeeping; the jobs give the same results in any session.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
+    # A job generates more classes than the default cache holds, and builds many expressions.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+QUERY_DEFAULTS = {
     # Nested dumps grow about sixfold when they are read, so tasks get smaller pieces of the files.
     "spark.sql.files.maxPartitionBytes": "64m",
     "spark.sql.files.openCostInBytes": "1m",
@@ -19,9 +24,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "96m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A job generates more classes than the default cache holds, and builds many expressions.
-    "spark.sql.codegen.cache.maxEntries": "1000",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 # Jobs that run side by side share their session, and must not undo each other's settings.
@@ -29,9 +31,12 @@ _SETTINGS_LOCK = RLock()
 
 
 def create_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with the recommended settings, or return the running one."""
+    """Start a session, or return the running one. The cluster's settings win over the defaults."""
     builder = SparkSession.builder.appName("tagferry")
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**START_SETTINGS, **(settings or {})}).getOrCreate()
+    for key, value in QUERY_DEFAULTS.items():
+        spark.conf.set(key, spark.conf.get(key, value))
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

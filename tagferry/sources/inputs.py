@@ -2,13 +2,14 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
+from functools import reduce
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tagferry.model import DEFAULT_TYPES, SourceTypes
-from tagferry.sources.outputs import Version
+from tagferry.sources.outputs import Version, finished_versions
 from tagferry.sources.schemas import TABLES
 
 
@@ -55,6 +56,11 @@ class Inputs:
             frames={name: rows for name, rows in self.frames.items() if name not in written},
         )
 
+    def after(self, spark: SparkSession, output_dir: str) -> "Inputs":
+        """These inputs, `updated_by` each finished run in an output folder in turn."""
+        oldest_first = reversed(list(finished_versions(spark, output_dir)))
+        return reduce(Inputs.updated_by, oldest_first, self)
+
     def format_of(self, table: str) -> str:
         """The file format of a table."""
         return self.formats.get(table, self.file_format)

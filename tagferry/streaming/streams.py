@@ -1,6 +1,5 @@
 """Reading input tables as streams and running them to their present end."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,8 +51,7 @@ class StreamJob:
         path, file_format = self.inputs.path(table), self.inputs.format_of(table)
         if files.is_file(self.spark, path):
             path, file_format = self._split(rows, table), "parquet"
-        present = self.spark.read.load(path, file_format, rows.schema).inputFiles()
-        per_batch = min(math.ceil(len(present) / MIN_BATCHES), MAX_FILES_PER_BATCH)
+        per_batch = min(files.count_files(self.spark, path) // MIN_BATCHES, MAX_FILES_PER_BATCH)
         reader = self.spark.readStream.options(**_READ_OPTIONS, maxFilesPerTrigger=per_batch or 1)
         return reader.load(path, file_format, rows.schema)
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from tagferry import EXECUTE_MODE, JOBS, cli, latest_version
+from tests import builders as b
 from tests.comparing import rows_of
 from tests.small_catalog import ROOT
 
@@ -27,6 +28,15 @@ def test_migration_is_verified_by_a_job_that_follows_it(spark, run, tmp_path, ou
     assert rows_of(drift, "action") == [("unchanged",)] * 14
 
 
+def test_executions_build_on_each_other_across_a_dry_run(spark, run, output_dir):
+    for kind, mode in ((b.DATABASE, EXECUTE_MODE), (b.TABLE, "dry run"), (b.SCHEMA, EXECUTE_MODE)):
+        run("migrate", output_dir, "--after", output_dir, "--allowed-types", kind, "--mode", mode)
+
+    tags = latest_version(spark, output_dir).read("target_tags")
+    labels = tags.where("tag_key IN ('gold', 'pii', 'core')")
+    assert rows_of(labels, "level", "tag_key") == [("catalog", "gold"), ("schema", "core")]
+
+
 def test_job_takes_its_options(spark, run, output_dir, capsys):
     run("migrate_root_dry_run", output_dir, "--root", f"{ROOT}/crm", "--show", "20")
 

@@ -77,6 +77,7 @@ def test_merging_the_same_lines_again_leaves_the_store_unchanged(spark, raw_expo
     assert rows_of(first.read("quarantine"), "line_id") == [(5,), (6,)]
     stores = [v.read("entity_dumps").orderBy("dump_seq").collect() for v in (first, second)]
     assert stores[0] == stores[1]
+    assert stores[0][-1].crawl_root == f"{b.HOST}/db"
     assert stores[0][-1].referredEntities["column-c"].attributes.userDescription == "kept"
 
 
