@@ -23,6 +23,16 @@ def concat_lists(*lists: Column | str) -> Column:
     return F.concat(*(F.coalesce(items, F.array()) for items in lists))
 
 
+def first_of_each(items: str, field: str) -> Column:
+    """Of the structs in a list that agree in a non-null field, keep the first.
+
+    Finding it takes quadratic time, so that is only done for the few lists that have a repeat.
+    """
+    keys = F.col(items)[field]
+    firsts = F.filter(items, lambda item, index: F.array_position(keys, item[field]) == index + 1)
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), firsts).otherwise(F.col(items))
+
+
 def constant_map(entries: Mapping[str, object], value_type: str) -> Column:
     """A small map as one constant of the plan, rather than an expression per entry."""
     return F.from_json(F.lit(json.dumps(entries)), f"map<string, {value_type}>")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagferry.functions.classifications import distinct_types
+from tagferry.functions.collections import first_of_each
 from tagferry.model import FETCH_ORDER
 from tagferry.operators.entities import distinct_fetches
 from tagferry.operators.graphs import connected_components
@@ -60,7 +61,7 @@ def classification_changes(flat_dumps: DataFrame) -> DataFrame:
     def keyed_state(column: Column) -> Column:
         types = distinct_types(column["classifications"]).alias("types")
         state = F.struct(column["column_name"].alias("column_name"), types)
-        return F.when(~column["is_missing"], F.struct(column["column_guid"], state))
+        return F.when(~column["is_missing"], F.struct(column["column_guid"].alias("key"), state))
 
     def difference(guid: Column, now: Column, before: Column) -> Column:
         fields = F.struct(
@@ -77,7 +78,7 @@ def classification_changes(flat_dumps: DataFrame) -> DataFrame:
     fetches, timeline = order_groups(distinct_fetches(tables), ["guid"], FETCH_ORDER)
     altered = timeline.with_previous(fetches, "states", "earlier").where("states != earlier")
 
-    now, before = (F.map_from_entries(F.array_distinct(name)) for name in ("states", "earlier"))
+    now, before = (F.map_from_entries(first_of_each(name, "key")) for name in ("states", "earlier"))
     differences = F.map_values(F.map_zip_with(now, before, difference))
     identity = ["guid", "dump_seq", "changed_at", "column_guid", "column_name"]
     return (
