@@ -26,9 +26,7 @@ def parse_hit_lines(export_lines: DataFrame) -> DataFrame:
             ELSE 'ok'
         END AS status
     """
-    return parse_bodies(_lines_of(export_lines, "hit"), HIT).selectExpr(
-        *_LINE, status, "document.*"
-    )
+    return _with_status(parse_bodies(_lines_of(export_lines, "hit"), HIT), status)
 
 
 def parse_entity_lines(export_lines: DataFrame) -> DataFrame:
@@ -40,9 +38,7 @@ def parse_entity_lines(export_lines: DataFrame) -> DataFrame:
             ELSE 'ok'
         END AS status
     """
-    return parse_bodies(_lines_of(export_lines, "entity"), DUMP).selectExpr(
-        *_LINE, status, "document.*"
-    )
+    return _with_status(parse_bodies(_lines_of(export_lines, "entity"), DUMP), status)
 
 
 def unusable_lines(parsed_lines: DataFrame) -> DataFrame:
@@ -164,5 +160,11 @@ def profile_fields(export_lines: DataFrame) -> DataFrame:
     )
 
 
+def _with_status(parsed: DataFrame, status: str) -> DataFrame:
+    """Spread the document's fields. Only a line that is not 'ok' still needs its raw text."""
+    lines = parsed.selectExpr(*_LINE, status, "document.*")
+    return lines.withColumn("body", F.expr("if(status = 'ok', NULL, body)"))
+
+
 def _lines_of(export_lines: DataFrame, kind: str) -> DataFrame:
     return export_lines.where(F.col("kind") == kind).dropDuplicates(["line_id"])

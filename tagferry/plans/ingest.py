@@ -1,7 +1,5 @@
 """Jobs that get and load the raw JSON of the source catalog."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -139,11 +137,11 @@ def migrate_json_export(
 ) -> DataFrame:
     """Write the plain script straight from a raw JSON export, which is scoped already.
 
-    Writes: the raw lines as `landing`, the unusable ones as `quarantine`, `script`, `statements`,
-    `unsupported`, and `rejects`, which include the hits without a dump.
+    Writes: the raw lines as `landing`, the unusable ones as `quarantine`, the others as
+    `search_hits` and `entity_dumps`, then `script`, `statements`, `unsupported`, and `rejects`,
+    which include the hits without a dump.
     Returns: one row per `statement`, with the columns that order the script.
     """
-    inputs = Inputs.of(source)
     with publish(spark, output_dir) as results:
         hit_lines, entity_lines = in_parallel(
             spark,
@@ -151,15 +149,18 @@ def migrate_json_export(
             lambda: ingest.parse_entity_lines(_land(source, results, "entity")),
         )
         with cached(hit_lines), cached(entity_lines):
+            results.write_tables(
+                search_hits=ingest.as_search_hits(hit_lines),
+                entity_dumps=ingest.as_entity_dumps(entity_lines),
+            )
+            exports = Exports(spark, Inputs.of(source).updated_by(results))
             corrupt_hits = ingest.unusable_lines(hit_lines.where("status = 'corrupt'"))
             quarantine = corrupt_hits.union(ingest.unusable_lines(entity_lines))
-            results.write_table("quarantine", quarantine)
-            parsed = {
-                "search_hits": ingest.as_search_hits(hit_lines),
-                "entity_dumps": ingest.as_entity_dumps(entity_lines),
-            }
-            exports = Exports(spark, replace(inputs, frames={**inputs.frames, **parsed}))
-            write_migration(exports, Migration(style=COMPAT), results)
+            in_parallel(
+                spark,
+                lambda: write_migration(exports, Migration(style=COMPAT), results),
+                lambda: results.write_table("quarantine", quarantine),
+            )
     return results.read("statements")
 
 
