@@ -1,5 +1,9 @@
 """Measuring a crawl from the headers of its dumps. The inputs may be tables or streams."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,7 +52,7 @@ def hourly_counts(headers: DataFrame) -> DataFrame:
         "n_references",
     )
     return (
-        dumps.dropDuplicates(["dump_seq"])
+        _each_once(dumps)
         .groupBy("crawl_root", "hour_start")
         .agg(
             F.expr("count(*) AS n_dumps"),
@@ -75,11 +79,9 @@ def fetch_lags(routed_hits: DataFrame, headers: DataFrame) -> DataFrame:
         .selectExpr("*", f"found DIV {MATCH_WINDOW_MICROS} AS own")
         .selectExpr("hit_seq", "id", "found", "explode(array(own, own + 1)) AS period")
     )
-    dumps = (
-        headers.selectExpr("dump_seq", "guid AS id", f"{_micros('fetched_at')} AS fetched")
-        .where("id IS NOT NULL")
-        .dropDuplicates(["dump_seq"])
-        .selectExpr("*", f"fetched DIV {MATCH_WINDOW_MICROS} AS period")
+    fetches = headers.selectExpr("dump_seq", "guid AS id", f"{_micros('fetched_at')} AS fetched")
+    dumps = _each_once(fetches.where("id IS NOT NULL")).selectExpr(
+        "*", f"fetched DIV {MATCH_WINDOW_MICROS} AS period"
     )
     return (
         hits.join(dumps, ["id", "period"])
@@ -88,6 +90,22 @@ def fetch_lags(routed_hits: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def _each_once(dumps: DataFrame) -> DataFrame:
+    """Keep one row per `dump_seq`.
+
+    On a stream Spark shuffles every copy to the task that remembers its key. So copies are first
+    dropped within each Arrow batch, which leaves about one in ten thousand of a flood of them.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, firsts = np.unique(batch["dump_seq"].to_numpy(), return_index=True)
+            yield batch.take(firsts)
+
+    thinned = dumps.mapInArrow(thin_out, dumps.schema) if dumps.isStreaming else dumps
+    return thinned.dropDuplicates(["dump_seq"])
+
+
 def _micros(time: str) -> str:
     """A time without zone as a number. `timestampdiff` would apply the session's time zone."""
     return f"({time} - TIMESTAMP_NTZ '1970-01-01 00:00:00') DIV INTERVAL 1 MICROSECOND"

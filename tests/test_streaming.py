@@ -13,6 +13,7 @@ from tagferry.operators.grouping import latest_per_key
 from tagferry.runtime import files
 from tagferry.streaming import streams
 from tagferry.streaming.tables import BatchLog, NoBatchYet, UpsertTable
+from tests import builders as b
 from tests.comparing import assert_matches_spec, rows_of
 
 STREAMED_TABLES = {
@@ -85,6 +86,14 @@ def test_single_file_is_streamed_in_several_batches_and_only_once(spark, dirty_c
     assert all(spark.conf.get(key, None) is None for key in streams.STATE_SETTINGS)
 
 
+def test_flood_of_copies_counts_once(spark, tmp_path):
+    dumps = [b.table_dump(seq, f"t{seq}", [b.column("c")]) for seq in range(3)]
+    source = b.write_tables(tmp_path, entity_dumps=dumps + dumps[:1] * 1000)
+    progress = JOBS["stream_crawl_progress"](spark, source)
+
+    assert rows_of(progress, "n_dumps", "n_references") == [(3, 3)]
+
+
 def test_folder_without_files(spark, dirty_catalog, tmp_path):
     with pytest.raises(NoBatchYet):
         JOBS["stream_change_plan"](spark, Feed(dirty_catalog, ["search_hits"], tmp_path).inputs)
