@@ -23,15 +23,21 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges, merges = edges.where("source != target"), []
     while not merges or not edges.isEmpty():
         merges.append(materialize(_merge_into_neighbours(edges, seed=len(merges)), "merges"))
-        moved = _relabel(_relabel(edges, "source", merges[-1]), "target", merges[-1])
+        moved = relabel(relabel(edges, "source", merges[-1]), "target", merges[-1])
         edges = materialize(_simplify(moved), "edges")
 
     labels = merges.pop()
     for earlier in reversed(merges):
-        labels = _relabel(earlier, "component", labels)
+        labels = relabel(earlier, "component", labels)
     return materialize(labels, "components")
 
 
+def relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    """Replace the nodes in a column by their component, where they have one."""
+    labelled = lookup(rows, labels.toDF(column, "_label"), [column])
+    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+
+
 def shortest_distances(edges: DataFrame) -> DataFrame:
     """The transitive closure of directed edges: rows of `source`, `target` and least `distance`.
 
@@ -64,10 +70,4 @@ def _merge_into_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     )
     nearest = offers.groupBy("node").agg(F.min("offer")["node"].alias("component"))
     # Following the choice of the chosen node as well about halves the number of passes.
-    return _relabel(nearest, "component", nearest)
-
-
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their component, where they have one."""
-    labelled = lookup(rows, labels.toDF(column, "_label"), [column])
-    return labelled.withColumn(column, F.coalesce("_label", column)).drop("_label")
+    return relabel(nearest, "component", nearest)

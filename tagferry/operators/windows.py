@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tagferry.operators.joins import lookup
 from tagferry.runtime.scratch import materialize
 from tagferry.runtime.session import shuffle_partitions
 
@@ -17,7 +18,7 @@ MAX_GROUP_ROWS = 20_000
 
 @dataclass(frozen=True)
 class OrderedGroups:
-    """Rows grouped by non-null `keys` and ordered without ties by `order`; see `order_groups`.
+    """Rows grouped by `keys` and ordered without ties by `order`; see `order_groups`.
 
     If `sliced`, the rows carry the number of a contiguous slice of their group. A function is then
     evaluated within each slice and corrected from one summary row for each of the other slices.
@@ -48,7 +49,7 @@ class OrderedGroups:
         earlier = self._across_slices().rowsBetween(Window.unboundedPreceding, -1)
         totals = rows.groupBy(*self.partition).agg(F.sum(value).alias("_carry"))
         carries = totals.withColumn("_carry", F.coalesce(F.sum("_carry").over(earlier), F.lit(0)))
-        joined = rows.withColumn(name, local).join(carries, self.partition)
+        joined = lookup(rows.withColumn(name, local), carries, self.partition)
         return joined.withColumn(name, F.col(name) + F.col("_carry")).drop("_carry")
 
     def _with_neighbour(self, rows: DataFrame, value: str, name: str, offset: int) -> DataFrame:
@@ -59,7 +60,8 @@ class OrderedGroups:
         edges = rows.groupBy(*self.partition).agg(edge.alias("_carry"))
         carries = edges.withColumn("_carry", F.lag("_carry", offset).over(self._across_slices()))
         at_edge = F.lag(SLICE, offset).over(self._within_slice()).isNull()
-        joined = rows.withColumns({name: local, "_at_edge": at_edge}).join(carries, self.partition)
+        marked = rows.withColumns({name: local, "_at_edge": at_edge})
+        joined = lookup(marked, carries, self.partition)
         neighbour = F.when(F.col("_at_edge"), F.col("_carry")).otherwise(F.col(name))
         return joined.withColumn(name, neighbour).drop("_carry", "_at_edge")
 

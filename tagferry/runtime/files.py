@@ -1,5 +1,7 @@
 """File checks through Hadoop's file systems, so that HDFS and object stores work alike."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -25,8 +27,21 @@ def count_files(spark: SparkSession, folder: str) -> int:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty file, which must be new."""
+    write_bytes(spark, path, b"")
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file, which must be new."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as stream:
+        stream.write(content)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name in the same file system."""
     file_system, location = _locate(spark, path)
-    file_system.create(location, False).close()
+    if not file_system.rename(location, _locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}.")
 
 
 def _locate(spark: SparkSession, path: str) -> tuple:

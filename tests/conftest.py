@@ -62,9 +62,16 @@ def everything_is_large(monkeypatch, configure) -> None:
 
 
 @pytest.fixture(scope="session")
-def sample_catalog() -> str:
+def sample_folders() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_catalog(sample_folders) -> str:
     """A realistic export of about 2,000 dumps."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return str(sample_folders / "sf0.01")
 
 
 @pytest.fixture(scope="session")
