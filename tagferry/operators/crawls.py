@@ -13,6 +13,9 @@ from tagferry.operators.grouping import latest_per_key
 # A dump answers a hit if it was fetched within this time after the hit was found.
 MATCH_WINDOW_MICROS = 3600 * 1_000_000
 
+# The hits of one id and period are spread over this many tasks, each with a copy of its dumps.
+MATCH_SALTS = 8
+
 _FACTS = ("type_name", "name", "qualified_name", "n_references")
 _SIGHTING = ("guid", "dump_seq", "fetched_at", "first_fetched_at", *_FACTS)
 
@@ -72,19 +75,23 @@ def fetch_lags(routed_hits: DataFrame, headers: DataFrame) -> DataFrame:
     """Pair each hit with the distinct dumps that answer it.
 
     The join key includes the period of the fetch. A much-fetched id is thereby spread over many
-    tasks, and a hit is compared only with the dumps of its own period and the next.
+    tasks, and a hit is compared only with the dumps of its own period and the next. A stream cannot
+    count its keys beforehand, so every id is also salted, at the price of copying the narrow dumps.
     """
     hits = (
         routed_hits.selectExpr("hit_seq", "id", f"{_micros('found_at')} AS found")
         .selectExpr("*", f"found DIV {MATCH_WINDOW_MICROS} AS own")
         .selectExpr("hit_seq", "id", "found", "explode(array(own, own + 1)) AS period")
+        .selectExpr("*", f"pmod(hash(hit_seq), {MATCH_SALTS}) AS salt")
     )
     fetches = headers.selectExpr("dump_seq", "guid AS id", f"{_micros('fetched_at')} AS fetched")
     dumps = _each_once(fetches.where("id IS NOT NULL")).selectExpr(
-        "*", f"fetched DIV {MATCH_WINDOW_MICROS} AS period"
+        "*",
+        f"fetched DIV {MATCH_WINDOW_MICROS} AS period",
+        f"explode(sequence(0, {MATCH_SALTS - 1})) AS salt",
     )
     return (
-        hits.join(dumps, ["id", "period"])
+        hits.join(dumps, ["id", "period", "salt"])
         .selectExpr("hit_seq", "dump_seq", "id", "fetched - found AS lag_micros")
         .where(f"lag_micros BETWEEN 0 AND {MATCH_WINDOW_MICROS}")
     )

@@ -1,16 +1,14 @@
 """Joins that stay balanced when one key holds much of the data."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagferry.runtime.scratch import materialize
 from tagferry.runtime.session import shuffle_partitions
 
-# Only this many of the heaviest keys are salted, which bounds what is sent to every task. Each of
-# the other keys gives under a thousandth of the result and is joined as usual.
-MAX_SALTED_KEYS = 1000
+_PIECE_COUNTS = ("_left_pieces", "_right_pieces")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -53,17 +51,17 @@ def salted_join(
     if how != "inner" and (how != "left" or split_right_by):
         raise ValueError("A salted join is inner, or left with a right side that is not split.")
     pieces = _pieces_of_hot_keys(left, right if split_right_by else None, key, piece_rows)
-    if not pieces:
+    if pieces.isEmpty():
         # Spark underestimates exploded and nested rows, and might otherwise broadcast them.
         return left.join(right.hint("merge"), key, how)
 
-    left_pieces = _per_key(key, {hashed: counts[0] for hashed, counts in pieces.items()})
-    left, right = _salt(left, right, "_left_piece", split_left_by, left_pieces)
+    pieces = materialize(pieces, "hot-keys")
+    left, right = (_with_piece_counts(side, key, pieces) for side in (left, right))
+    left, right = _salt(left, right, "_left_piece", split_left_by)
     pairing = F.col("_left_piece")
     if split_right_by:
-        right_pieces = _per_key(key, {hashed: counts[1] for hashed, counts in pieces.items()})
-        right, left = _salt(right, left, "_right_piece", split_right_by, right_pieces)
-        pairing += left_pieces * F.col("_right_piece")
+        right, left = _salt(right, left, "_right_piece", split_right_by)
+        pairing += F.col("_left_pieces") * F.col("_right_piece")
 
     # A key has no more pairings of pieces than there are tasks, and each gets a task of its own.
     tasks = shuffle_partitions(left.sparkSession)
@@ -72,46 +70,43 @@ def salted_join(
         side.withColumn("_task", task).repartitionById(tasks, "_task") for side in (left, right)
     )
     joined = left.join(right.hint("merge"), [key, "_task"], how)
-    return joined.drop("_task", "_left_piece", "_right_piece")
+    return joined.drop("_task", "_left_piece", "_right_piece", *_PIECE_COUNTS)
 
 
 def _pieces_of_hot_keys(
     left: DataFrame, right: DataFrame | None, key: str, piece_rows: int
-) -> dict[int, tuple[int, int]]:
-    """For the hash of each hot key, into how many pieces its left and its right rows are split."""
-    keys = left.selectExpr(f"xxhash64({key}) AS hashed", "true AS is_left")
+) -> DataFrame:
+    """For the hash of every hot key, into how many pieces its left and its right rows are split."""
+    keys = left.selectExpr(f"xxhash64({key}) AS _hashed", "true AS is_left")
     if right is not None:
         keys = keys.union(right.selectExpr(f"xxhash64({key})", "false"))
-    heaviest = (
-        keys.groupBy("hashed")
-        .agg(
-            F.expr("greatest(count_if(is_left), 1D) AS n_left"),
-            F.expr("greatest(count_if(NOT is_left), 1D) AS n_right"),
-        )
-        .where(f"n_left * n_right > {piece_rows}")
-        .orderBy(F.expr("-n_left * n_right"))
-        .take(MAX_SALTED_KEYS)
+    counts = keys.groupBy("_hashed").agg(
+        F.expr("greatest(count_if(is_left), 1D) AS n_left"),
+        F.expr("greatest(count_if(NOT is_left), 1D) AS n_right"),
     )
     tasks = shuffle_partitions(left.sparkSession)
-    pieces = {}
-    for hashed, n_left, n_right in heaviest:
-        pairings = min(math.ceil(n_left * n_right / piece_rows), tasks)
-        # Pieces of equal size on both sides need the fewest copies.
-        right_pieces = min(max(round(math.sqrt(pairings * n_right / n_left)), 1), pairings)
-        pieces[hashed] = (pairings // right_pieces, right_pieces)
-    return pieces
+    pairings = f"least(ceil(n_left * n_right / {piece_rows}), {tasks})"
+    # Pieces of equal size on both sides need the fewest copies.
+    balanced = f"greatest(round(sqrt({pairings} * n_right / n_left)), 1)"
+    right_pieces = f"int(least({balanced}, {pairings}))"
+    return counts.where(f"n_left * n_right > {piece_rows}").selectExpr(
+        "_hashed",
+        f"int({pairings} DIV {right_pieces}) AS _left_pieces",
+        f"{right_pieces} AS _right_pieces",
+    )
 
 
-def _per_key(key: str, numbers: dict[int, int]) -> Column:
-    """The number that is listed for the hash of the row's key, or 1."""
-    entries = ", ".join(f"{hashed}L, {number}" for hashed, number in numbers.items())
-    return F.expr(f"coalesce(try_element_at(map({entries}), xxhash64({key})), 1)")
+def _with_piece_counts(rows: DataFrame, key: str, pieces: DataFrame) -> DataFrame:
+    """This join adds no rows, so adaptive execution can split it if it is not a broadcast."""
+    counted = lookup(rows.withColumn("_hashed", F.xxhash64(key)), pieces, ["_hashed"])
+    return counted.drop("_hashed").fillna(1, _PIECE_COUNTS)
 
 
 def _salt(
-    split: DataFrame, copied: DataFrame, salt: str, split_by: str, n_pieces: Column
+    split: DataFrame, copied: DataFrame, salt: str, split_by: str
 ) -> tuple[DataFrame, DataFrame]:
     """Put each row of one side into one piece, and each row of the other side into all."""
+    n_pieces = F.col(f"{salt}s")
     return (
         split.withColumn(salt, F.pmod(F.hash(split_by), n_pieces)),
         copied.withColumn(salt, F.explode(F.sequence(F.lit(0), n_pieces - 1))),

@@ -15,7 +15,12 @@ FILTER_WORDS = 1 << 20
 
 def prefilter(rows: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
     """All rows whose key is in the one column of `listed`, and a few others, unshuffled."""
-    return _probe(rows, key, listed, "semi")
+    return _probe(rows, key, listed, "semi")[0]
+
+
+def sift(rows: DataFrame, key: Column, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that `prefilter` gives, and the others, none of which is listed."""
+    return _probe(rows, key, listed, "semi", "anti")
 
 
 def keep_listed(rows: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
@@ -25,8 +30,8 @@ def keep_listed(rows: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
 
 def drop_listed(rows: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
     """Exactly the rows whose key is not listed. Both inputs are read more than once."""
-    suspects = prefilter(rows, key, listed)
-    return _probe(rows, key, listed, "anti").union(_match(suspects, key, listed, "anti"))
+    suspects, others = sift(rows, key, listed)
+    return others.union(_match(suspects, key, listed, "anti"))
 
 
 def _match(rows: DataFrame, key: Column, listed: DataFrame, how: str) -> DataFrame:
@@ -34,7 +39,7 @@ def _match(rows: DataFrame, key: Column, listed: DataFrame, how: str) -> DataFra
     return rows.join(listed.toDF(name), key.eqNullSafe(F.col(name)), how)
 
 
-def _probe(rows: DataFrame, key: Column, listed: DataFrame, how: str) -> DataFrame:
+def _probe(rows: DataFrame, key: Column, listed: DataFrame, *joins: str) -> tuple[DataFrame, ...]:
     word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
     # Equal values of different types have different hashes.
     listed_key = F.col("key").cast(rows.select(key).schema[0].dataType.simpleString())
@@ -42,7 +47,7 @@ def _probe(rows: DataFrame, key: Column, listed: DataFrame, how: str) -> DataFra
     words = places.groupBy(word).agg(F.bit_or(bits).alias(bits))
     own_word, own_bits = _place(key)
     is_set = (own_word == F.col(word)) & (own_bits.bitwiseAND(F.bitwise_not(bits)) == 0)
-    return rows.join(F.broadcast(words), is_set, how)
+    return tuple(rows.join(F.broadcast(words), is_set, how) for how in joins)
 
 
 def _place(key: Column) -> tuple[Column, Column]:

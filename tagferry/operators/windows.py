@@ -86,3 +86,9 @@ def order_groups(
         ranges = rows.repartitionByRange(shuffle_partitions(rows.sparkSession), *keys, *order)
         rows = materialize(ranges.withColumn(SLICE, F.spark_partition_id()), "slices")
     return rows, OrderedGroups(keys, order, sliced)
+
+
+def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add each row's place from 1 in an order without ties, however many rows there are."""
+    rows, whole = order_groups(rows.withColumn("_one", F.lit(1)), ["_one"], order)
+    return whole.with_running_total(rows, "_one", name).drop(*whole.partition)

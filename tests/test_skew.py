@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagferry.operators import windows
+from tagferry.operators import membership, windows
+from tagferry.operators.crawls import fetch_lags
 from tagferry.operators.graphs import connected_components, shortest_distances
 from tagferry.operators.joins import lookup, salted_join
 from tagferry.plans.exports import Exports
@@ -43,6 +44,39 @@ def test_salted_left_join_keeps_each_unmatched_row_once(spark):
         salted_join(left, right, "key", split_left_by="l", split_right_by="r", how="left")
 
 
+def test_salted_join_splits_every_one_of_many_hot_keys(spark):
+    left = spark.range(1500 * 40).selectExpr("id % 1500 AS key", "id AS l")
+    right = spark.range(1500).toDF("key")
+    joined = salted_join(left, right, "key", split_left_by="l", piece_rows=5)
+    by_task = joined.groupBy("key", F.spark_partition_id()).count()
+    spread = by_task.groupBy("key").agg(F.count("*") > 1, F.sum("count"))
+
+    assert sorted(map(tuple, spread.collect())) == [(key, True, 40) for key in range(1500)]
+
+
+def test_pairs_of_one_id_within_an_hour_are_spread(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    noon = "TIMESTAMP_NTZ '2024-03-30 12:00:00'"
+    hits = spark.range(200).selectExpr("id AS hit_seq", "'hot' AS id", f"{noon} AS found_at")
+    pairs = fetch_lags(hits, hits.toDF("dump_seq", "guid", "fetched_at"))
+
+    assert rows_of(pairs, "hit_seq", "dump_seq") == [(h, d) for h in range(200) for d in range(200)]
+    assert largest_share(pairs) < 0.6
+
+
+@pytest.mark.parametrize("filter_words", [1, membership.FILTER_WORDS])
+def test_listed_keys_are_chosen_exactly_even_by_a_full_filter(spark, monkeypatch, filter_words):
+    monkeypatch.setattr(membership, "FILTER_WORDS", filter_words)
+    rows, key = skewed(spark, 3000, "_word"), F.col("key")
+    listed = spark.range(0, 600, 7).selectExpr("nullif(int(id), 0) AS key")
+    is_listed = F.expr("key IS NULL OR (key % 7 = 0 AND key BETWEEN 1 AND 599)")
+
+    assert rows_of(membership.keep_listed(rows, key, listed)) == rows_of(rows.where(is_listed))
+    assert rows_of(membership.drop_listed(rows, key, listed)) == rows_of(rows.where(~is_listed))
+    strays = membership.prefilter(rows, key, listed).where(~is_listed)
+    assert strays.isEmpty() == (filter_words > 1)
+
+
 def test_lookup_matches_nulls_in_the_same_place_only(spark):
     rows = spark.sql("VALUES ('a', NULL), (NULL, 'a'), (NULL, NULL) AS rows(x, y)")
     table = spark.sql("VALUES ('a', NULL, 1), (NULL, NULL, 2), ('a', '', 3) AS names(x, y, n)")
