@@ -41,6 +41,8 @@ JOB_OPTIONS = {
     "per_catalog": {"type": int, "help": "how many tables to list for each catalog"},
     "min_share": {"type": float, "help": "the share of all uses that makes a label frequent"},
     "n_subjects": {"type": int, "help": "how many subject areas to form"},
+    "max_passes": {"type": int, "help": "how often to refine the subject areas at most"},
+    "stretch_size": {"type": int, "help": "how many statements may be under way together"},
     "max_tags": {"type": int, "help": "how many tags the target allows on one object"},
     "max_key_length": {"type": int, "help": "the longest tag key that the target allows"},
     "max_value_length": {"type": int, "help": "the longest tag value that the target allows"},
@@ -135,7 +137,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.add_argument("--show", type=int, metavar="N", help="print N rows of the result")
     for name, default in _options_of(job).items():
         option = JOB_OPTIONS[name] | {"default": default}
-        if default is not None:
+        if default is inspect.Parameter.empty:
+            option["required"] = True
+        elif default is not None:
             option["help"] += " (default: %(default)s)"
         command.add_argument(f"--{name.replace('_', '-')}", **option)
 

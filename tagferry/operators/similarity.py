@@ -16,7 +16,7 @@ from tagferry.operators.joins import lookup, salted_join
 from tagferry.operators.lists import unnest
 from tagferry.runtime.scratch import materialize
 
-# The least share of their names that two copies have in common, and the fewest names of a copy.
+# The least share of their names that near copies have in common, and the fewest names of either.
 MIN_OVERLAP = Fraction(4, 5)
 MIN_NAMES = 8
 
@@ -33,7 +33,7 @@ def similar_tables(tables: DataFrame) -> DataFrame:
     """
     classified = F.filter("columns", lambda column: is_classified(column["classifications"]))
     profiles = materialize(
-        _with_name_sets(tables).select(
+        _with_name_sets(tables, MIN_NAMES).select(
             "guid", "names", _name_set(classified).alias("classified"), "set_id"
         ),
         "profiles",
@@ -64,7 +64,7 @@ def gaps_among_copies(tables: DataFrame) -> DataFrame:
     Copies are never paired: they vote on each name, and the outcome is joined back.
     """
     columns = materialize(
-        unnest(_with_name_sets(tables), F.col("columns"), "entry").select(
+        unnest(_with_name_sets(tables, min_names=1), F.col("columns"), "entry").select(
             "guid",
             "entry.col_pos",
             *TABLE_NAMES,
@@ -119,11 +119,11 @@ def candidate_pairs(name_sets: DataFrame) -> DataFrame:
     )
 
 
-def _with_name_sets(tables: DataFrame) -> DataFrame:
-    """The tables that are large enough to be called copies, with `names` and its hash `set_id`."""
+def _with_name_sets(tables: DataFrame, min_names: int) -> DataFrame:
+    """The tables that have enough distinct `names`, with those and their hash `set_id`."""
     # A plain filter would be pushed below the projections, and the columns resolved a second time.
-    large_enough = F.filter(F.array(_name_set(F.col("columns"))), lambda s: F.size(s) >= MIN_NAMES)
-    named = unnest(tables.where(f"n_references >= {MIN_NAMES}"), large_enough, "names")
+    large_enough = F.filter(F.array(_name_set(F.col("columns"))), lambda s: F.size(s) >= min_names)
+    named = unnest(tables.where(f"n_references >= {min_names}"), large_enough, "names")
     return named.withColumn("set_id", F.xxhash64("names"))
 
 

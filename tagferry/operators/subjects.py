@@ -2,7 +2,7 @@
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import IDF, CountVectorizer, Normalizer
+from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,8 +15,9 @@ from tagferry.operators.joins import lookup
 # The subject of the tables that have no word to go by.
 NO_SUBJECT = -1
 
-# A subject shows in words that many tables share, so the commonest ones are the features.
-VOCABULARY_SIZE = 10_000
+# All words count. They are hashed onto this many features, which fixes the size of the model.
+N_FEATURES = 1 << 16
+MAX_PASSES = 10
 WORDS_PER_LABEL = 3
 
 
@@ -39,7 +40,7 @@ def table_vocabularies(tables: DataFrame) -> DataFrame:
 
 
 def assign_subjects(
-    vocabularies: DataFrame, n_subjects: int, max_passes: int = 10, seed: int = 0
+    vocabularies: DataFrame, n_subjects: int, max_passes: int = MAX_PASSES, seed: int = 0
 ) -> DataFrame:
     """Add a `subject` to each table: k-means over its TF-IDF vector, scaled to unit length."""
     worded = vocabularies.where("size(words) > 0")
@@ -47,7 +48,7 @@ def assign_subjects(
     if worded.isEmpty():
         return wordless
     stages = [
-        CountVectorizer(inputCol="words", outputCol="counts", vocabSize=VOCABULARY_SIZE),
+        HashingTF(inputCol="words", outputCol="counts", numFeatures=N_FEATURES),
         IDF(inputCol="counts", outputCol="weights"),
         Normalizer(inputCol="weights", outputCol="features"),
         # The block solver fails if there are fewer distinct tables than subjects.

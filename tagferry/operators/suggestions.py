@@ -4,7 +4,11 @@ The model is a table of class counts for ever narrower *contexts* of a column: a
 its type, those ending in the same word or two, those with the same words, those of the same name.
 Each context refines the estimate of the one before by as much as its evidence warrants. So a
 familiar name follows its own record, and `BillingEmail2` what is known about `email`.
-Training is one aggregation, and whole-number counts make reruns agree exactly.
+
+Each word of a description is a context too. The one that tells most about the class speaks for the
+description, just before the name has the last word, and weighs as much as it tells. So "passport"
+can decide the class of `field7`, whereas "the" changes nothing. All is derived from whole-number
+counts in a fixed order, which makes reruns agree exactly.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,13 +16,13 @@ from pyspark.sql import functions as F
 
 from tagferry.functions.classifications import distinct_types
 from tagferry.functions.text import words
-from tagferry.operators.grouping import aggregate_by
+from tagferry.operators.grouping import aggregate_by, latest_per_key
 from tagferry.operators.joins import lookup
 
 NO_CLASS = "none"
 
 # All that the model looks at. Columns that are equal in these get equal predictions.
-PROFILE = ("column_name", "data_type", "length")
+PROFILE = ("column_name", "data_type", "length", "description_hash")
 
 # Tables whose guid starts with one of these are held out for testing, with all their columns.
 TEST_INITIALS = ("0", "1", "2")
@@ -26,50 +30,69 @@ TEST_INITIALS = ("0", "1", "2")
 # The estimate from the wider contexts counts as much as this many columns of the narrower one.
 PRIOR_WEIGHT = 2.0
 
+# A word of a description counts as this many columns for each nat that it tells about the class.
+GAIN_WEIGHT = 4.0
+_DESCRIPTION_DEPTH = 5
+
 
 def labelled_columns(objects: DataFrame) -> DataFrame:
     """The source columns with their `fold` and their `actual` class, the first that they carry."""
     held_out = F.substring("guid", 1, 1).isin(*TEST_INITIALS)
-    return objects.where("level = 'column'").select(
+    columns = objects.where("level = 'column'").withColumn(
+        "description_words", F.sort_array(F.array_distinct(words("description")))
+    )
+    return columns.withColumn("description_hash", F.xxhash64("description_words")).select(
         "guid",
         "col_pos",
         *PROFILE,
+        "description_words",
         F.when(held_out, "test").otherwise("train").alias("fold"),
         F.coalesce(F.get(distinct_types("classifications"), 0), F.lit(NO_CLASS)).alias("actual"),
     )
 
 
 def train(columns: DataFrame) -> DataFrame:
-    """For each context: its `total` of training columns, and the `counts` of its two rivals.
+    """For each context: its `total` of examples, the `counts` of all classes, and its `gain`.
 
-    The rivals are having no class and the commonest class, so a context's row has a fixed size.
+    The gain is how far its classes diverge from those of all columns, shrunk if it has few.
     """
-    examples = columns.where("fold = 'train'").groupBy(*PROFILE, "actual").count()
-    classes = _with_contexts(examples).groupBy("context", "actual").agg(F.sum("count").alias("n"))
-    entry = "struct(actual, n)"
-    rivals = f"""
-        array(
-            max({entry}) FILTER (WHERE actual = '{NO_CLASS}'),
-            min_by({entry}, struct(-n, actual)) FILTER (WHERE actual != '{NO_CLASS}')
+    examples = columns.where("fold = 'train'")
+    classes = _with_contexts(examples).groupBy("context", "actual").agg(F.count("*").alias("n"))
+    priors = examples.groupBy("actual").agg((F.count("*") / examples.count()).alias("prior"))
+    contexts = (
+        lookup(classes, priors, ["actual"])
+        .groupBy("context")
+        .agg(
+            F.sum("n").alias("total"),
+            F.sort_array(F.collect_list(F.struct("actual", "n", "prior"))).alias("classes"),
         )
-    """
-    return classes.groupBy("context").agg(
-        F.sum("n").alias("total"), F.expr(f"map_from_entries(array_compact({rivals})) AS counts")
+    )
+    divergence = "aggregate(classes, 0D, (sum, c) -> sum + c.n * ln(c.n / total / c.prior))"
+    return contexts.selectExpr(
+        "context",
+        "total",
+        "map_from_arrays(classes.actual, classes.n) AS counts",
+        f"greatest({divergence}, 0) / (total + {PRIOR_WEIGHT}) AS gain",
     )
 
 
 def predict(columns: DataFrame, model: DataFrame) -> DataFrame:
-    """Add `predicted` and `confidence` to the columns. Each distinct profile is scored once."""
-    known = lookup(_with_contexts(columns.select(*PROFILE).distinct()), model, ["context"], "inner")
-    # A profile has one context of each depth, so these lists are short.
+    """Give the columns `predicted` and `confidence`. Each distinct profile is scored once."""
+    contexts = _with_contexts(columns.select(*PROFILE, "description_words").distinct())
+    known = lookup(contexts, model.select("context", "gain"), ["context"], "inner")
+    telling = latest_per_key(known, [*PROFILE, "depth"], ["gain", "context"]).drop("gain")
+    weight = f"if(depth = {_DESCRIPTION_DEPTH}, least({GAIN_WEIGHT} * gain / total, 1), 1)"
+    # A profile is left with one context of each depth, so these lists are short.
     evidence = aggregate_by(
-        known, PROFILE, F.collect_list(F.struct("depth", "total", "counts")).alias("contexts")
+        lookup(telling, model, ["context"], "inner").withColumn("weight", F.expr(weight)),
+        PROFILE,
+        F.collect_list(F.struct("depth", "total", "counts", "weight")).alias("contexts"),
     )
     scored = evidence.select(*PROFILE, _likeliest_class("contexts").alias("best"))
     return lookup(columns, scored, PROFILE).selectExpr(
-        *columns.columns,
+        *("guid", "col_pos", "column_name", "fold", "actual"),
         f"coalesce(best.class, '{NO_CLASS}') AS predicted",
-        "coalesce(best.share, 0D) AS confidence",
+        "least(coalesce(best.share, 0D), 1D) AS confidence",
     )
 
 
@@ -94,17 +117,25 @@ def suggestions(predictions: DataFrame) -> DataFrame:
 def _with_contexts(profiles: DataFrame) -> DataFrame:
     """One row per profile and hash of a `context`, whose `depth` is 0 for the widest."""
     last_word_first = F.col("words")
-    contexts = [
-        (),
-        ("data_type", "length"),
-        (F.slice(last_word_first, 1, 1),),
-        (F.slice(last_word_first, 1, 2),),
-        (last_word_first,),
-        ("column_name",),
-    ]
-    hashes = F.array(*(F.xxhash64(F.lit(depth), *parts) for depth, parts in enumerate(contexts)))
+    of_name = {
+        0: (),
+        1: ("data_type", "length"),
+        2: (F.slice(last_word_first, 1, 1),),
+        3: (F.slice(last_word_first, 1, 2),),
+        4: (last_word_first,),
+        6: ("column_name",),
+    }
+
+    def context(depth: int, *parts: Column | str) -> Column:
+        hashed = F.xxhash64(F.lit(depth), *parts)
+        return F.struct(F.lit(depth).alias("depth"), hashed.alias("context"))
+
+    contexts = F.concat(
+        F.array(*(context(depth, *parts) for depth, parts in of_name.items())),
+        F.transform("description_words", lambda word: context(_DESCRIPTION_DEPTH, word)),
+    )
     worded = profiles.withColumn("words", F.reverse(words("column_name")))
-    return worded.select(*profiles.columns, F.posexplode(hashes).alias("depth", "context"))
+    return worded.select(*profiles.columns, F.inline(contexts)).drop("description_words")
 
 
 def _likeliest_class(contexts: str) -> Column:
@@ -112,8 +143,9 @@ def _likeliest_class(contexts: str) -> Column:
 
     def refine(wider: Column, context: Column) -> Column:
         def share(_: Column, prior: Column, count: Column) -> Column:
-            evidence = F.coalesce(count, F.lit(0)) + PRIOR_WEIGHT * F.coalesce(prior, F.lit(0.0))
-            return evidence / (context["total"] + PRIOR_WEIGHT)
+            own = context["weight"] * F.coalesce(count, F.lit(0))
+            evidence = own + PRIOR_WEIGHT * F.coalesce(prior, F.lit(0.0))
+            return evidence / (context["weight"] * context["total"] + PRIOR_WEIGHT)
 
         return F.map_zip_with(wider, context["counts"], share)
 

@@ -43,17 +43,19 @@ def suggest_column_classifications(
 ) -> DataFrame:
     """Learn from the stewards' classifications, and suggest one for columns that lack it.
 
-    No tag is changed; the suggestions are for a steward to confirm.
+    The evidence is a column's name, type, length and description. No tag is changed; the
+    suggestions are for a steward to confirm.
 
     Writes: `predictions`, `suggestions`, and the `accuracy` on held-out tables beside a baseline's.
     Returns: one row per source column with its `fold`, its `actual` and its `predicted` class, and
     the `confidence` of that.
     """
-    objects = Exports(spark, source).source_objects("classifications", "data_type", "length")
+    details = ("classifications", "data_type", "length", "raw_description")
+    objects = Exports(spark, source).source_objects(*details)
     columns = materialize(suggestions.labelled_columns(objects), "columns")
     with publish(spark, output_dir) as results:
-        predicted = suggestions.predict(columns, suggestions.train(columns))
-        predictions = results.write_table("predictions", predicted.drop("data_type", "length"))
+        predicted = suggestions.predict(columns, materialize(suggestions.train(columns), "model"))
+        predictions = results.write_table("predictions", predicted)
         results.write_tables(
             suggestions=suggestions.suggestions(predictions),
             accuracy=suggestions.accuracy(predictions),
@@ -63,7 +65,11 @@ def suggest_column_classifications(
 
 @job
 def cluster_tables_by_subject(
-    spark: SparkSession, source: Source, output_dir: str | None = None, n_subjects: int = 16
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    n_subjects: int = 16,
+    max_passes: int = subjects.MAX_PASSES,
 ) -> DataFrame:
     """Group tables into subject areas by the words of their names and descriptions.
 
@@ -75,8 +81,9 @@ def cluster_tables_by_subject(
     """
     tables = Exports(spark, source).source_tables("raw_description", "classifications")
     vocabularies = materialize(subjects.table_vocabularies(tables), "vocabularies")
+    clustered = subjects.assign_subjects(vocabularies, n_subjects, max_passes)
     with publish(spark, output_dir) as results:
-        assigned = results.write_table("tables", subjects.assign_subjects(vocabularies, n_subjects))
+        assigned = results.write_table("tables", clustered)
         described = results.write_table("subjects", subjects.describe_subjects(assigned))
     # The broadcast side has one row per subject.
     return assigned.join(F.broadcast(described), "subject").select(

@@ -8,7 +8,6 @@ WITH folded AS (
     SELECT *, count(*) OVER (PARTITION BY names) AS n_copies,
            min(guid) OVER (PARTITION BY names) AS crowd
     FROM (SELECT guid, list_sort(list(DISTINCT name)) AS names FROM folded GROUP BY guid)
-    WHERE len(names) >= 8
     QUALIFY n_copies > 1
 ), carried AS (
     SELECT guid, col_pos, type_name FROM source_classes WHERE level = 'column'

@@ -7,7 +7,7 @@ import pytest
 
 from tagferry import latest_version
 from tagferry.operators.similarity import candidate_pairs
-from tagferry.operators.subjects import NO_SUBJECT
+from tagferry.operators.subjects import NO_SUBJECT, assign_subjects
 from tagferry.plans import discovery
 from tests import builders as b
 from tests.comparing import assert_matches_spec, rows_of, run_spec
@@ -64,6 +64,34 @@ def test_model_generalizes_from_words_and_never_sees_the_test_fold(spark, tmp_pa
     assert predicted == {"BillingEmail2": "EMAIL", "secret": "none"}
 
 
+def test_a_description_alone_can_decide_the_class(spark, tmp_path):
+    texts = {"PASSPORT": "the <b>passport</b>", "IBAN": "the bank", "TAX": "the tax", None: "the"}
+
+    def columns(table: int) -> list[dict]:
+        return [
+            b.column(f"field{table}_{n}", description=texts[name], classes=[b.classified(name)])
+            for n, name in enumerate([*texts, None, None, None, None])
+        ]
+
+    dumps = [b.table_dump(n, f"{'a0'[n == 0]}{n}", columns(n)) for n in range(20)]
+    source = b.write_tables(tmp_path, entity_dumps=dumps)
+    held_out = discovery.suggest_column_classifications(spark, source).where("fold = 'test'")
+
+    predicted = [name for _, name in rows_of(held_out, "col_pos", "predicted")]
+    assert predicted == ["PASSPORT", "IBAN", "TAX", *["none"] * 5]
+
+
+def test_rare_subjects_are_told_apart_among_many_commoner_words(spark):
+    common = "transform(sequence(1, 10500), n -> 'common' || n)"
+    rare = "transform(sequence(1, 6), n -> 'rare' || topic || n)"
+    topics = spark.range(0, 20, numPartitions=2).selectExpr("least(id DIV 5, 2) AS topic")
+    tables = topics.selectExpr("*", f"if(topic = 2, {common}, {rare}) AS words")
+    assigned = assign_subjects(tables, n_subjects=3)
+
+    groups = set(rows_of(assigned, "topic", "subject"))
+    assert len(groups) == len({subject for _, subject in groups}) == 3
+
+
 def test_clusters_recover_planted_subjects(spark, tmp_path):
     chance = random.Random(0)
     dumps = [b.table_dump(0, "wordless", name="42", path="host/none/s/42")]
