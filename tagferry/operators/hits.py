@@ -11,6 +11,7 @@ from tagferry.functions.collections import length_of
 from tagferry.model import DEFAULT_TYPES, FETCH_ORDER, UNSUPPORTED_NOTICE, SourceTypes
 from tagferry.operators.entities import distinct_fetches, with_guid
 from tagferry.operators.joins import lookup, salted_join
+from tagferry.operators.membership import prefilter
 
 # The hit types that a run accepts. A collection allows exactly its members, a string every type
 # that is a substring of it, and None the types that have a handler.
@@ -19,9 +20,6 @@ AllowedTypes = Collection[str] | str | None
 # Every hit of a table expands into all its columns, so few hits of one id already load a task.
 HITS_PER_PIECE = 500
 
-# The most hits whose ids are broadcast, as hashes of eight bytes each.
-MAX_BROADCAST_HITS = 1_000_000
-
 
 def scope_to_root(hits: DataFrame, root: str | None) -> DataFrame:
     """Keep the hits under a root. None stands for an export that is scoped already."""
@@ -68,15 +66,8 @@ def unsupported_notices(hits: DataFrame, *identifiers: str) -> DataFrame:
 
 
 def prune_dumps(dumps: DataFrame, hits: DataFrame) -> DataFrame:
-    """Drop the dumps that no hit leads to, so that a small run does not shuffle the whole export.
-
-    This only saves work. If the hits are too many to broadcast, all the dumps are kept.
-    """
-    ids = hits.selectExpr("xxhash64(id) AS hashed_id")
-    if ids.count() > MAX_BROADCAST_HITS:
-        return dumps
-    is_wanted = F.xxhash64("guid") == F.col("hashed_id")
-    return with_guid(dumps).join(F.broadcast(ids), is_wanted, "left_semi")
+    """Drop nearly all dumps that no hit leads to, so that a run shuffles only what it needs."""
+    return prefilter(with_guid(dumps), F.col("guid"), hits.select("id"))
 
 
 def resolve_entities(routed: DataFrame, entities: DataFrame) -> DataFrame:

@@ -98,10 +98,14 @@ class Exports:
 
     def resolved_hits(self, *details: str) -> DataFrame:
         """The routed hits, each with its current entity."""
-        routed, dumps = self.routed_hits(), self.dumps(*details)
         wants_tables = self.types.table in hits.routed_types(self.allowed_types, self.types)
         if self.root is not None or self.hit_seqs is not None or not wants_tables:
-            dumps = hits.prune_dumps(dumps, routed)
+            return self.resolve_some(self.routed_hits(), *details)
+        return hits.resolve_entities(self.routed_hits(), self.entities(*details))
+
+    def resolve_some(self, routed: DataFrame, *details: str) -> DataFrame:
+        """Some routed hits, each with its current entity. Other dumps are not shuffled."""
+        dumps = hits.prune_dumps(self.dumps(*details), routed)
         return hits.resolve_entities(routed, flatten_dumps(current_dumps(dumps), self.types))
 
     def assets(self, *details: str) -> DataFrame:

@@ -11,12 +11,9 @@ _MERGE_SMALL_PARTITIONS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartiti
 
 
 @contextmanager
-def cached(rows: DataFrame, keep_partitioning: bool = False) -> Iterator[DataFrame]:
-    """Cache rows for the actions inside the block.
-
-    Small partitions are merged, unless `keep_partitioning` saves them for joins to reuse.
-    """
-    with default_settings(rows.sparkSession, {} if keep_partitioning else _MERGE_SMALL_PARTITIONS):
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache rows for the actions inside the block. Small partitions are merged."""
+    with default_settings(rows.sparkSession, _MERGE_SMALL_PARTITIONS):
         rows.persist()
     try:
         yield rows

@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tagferry.model import ADDRESS, ITEM, PLAN_ORDER
 from tagferry.operators.changes import plan_changes, to_writes
 from tagferry.operators.grouping import latest_per_key
-from tagferry.operators.hits import resolve_entities, routed_hits
+from tagferry.operators.hits import routed_hits
 from tagferry.operators.objects import hit_assets
 from tagferry.operators.rejects import find_rejects
 from tagferry.operators.state import ITEM_KIND
 from tagferry.plans.exports import PLAN_DETAILS, Exports
 from tagferry.registry import job
-from tagferry.runtime.caching import cached
+from tagferry.runtime.caching import cached, fill_cache
 from tagferry.sources.inputs import Source
 from tagferry.streaming.streams import StreamJob
 from tagferry.streaming.tables import UpsertTable
@@ -69,13 +69,14 @@ def _plan_each_batch(
 ) -> None:
     """Hand each batch's resolved hits and writes to `store`.
 
-    The entities are built once for all the batches of a call, and not at all if no hit is new.
+    Only the dumps of a batch's own hits are shuffled, and they are joined once for all its outputs.
     """
-    with cached(exports.entities(*PLAN_DETAILS), keep_partitioning=True) as entities:
 
-        def plan(hits: DataFrame, batch_id: int) -> None:
-            resolved = resolve_entities(routed_hits(hits, types=exports.types), entities)
+    def plan(hits: DataFrame, batch_id: int) -> None:
+        routed = routed_hits(hits, types=exports.types)
+        with cached(exports.resolve_some(routed, *PLAN_DETAILS)) as resolved:
+            fill_cache(resolved)
             changes = plan_changes(hit_assets(resolved), exports.dictionary)
             store(resolved, to_writes(changes), batch_id)
 
-        stream.for_each_batch(stream.read("search_hits"), plan)
+    stream.for_each_batch(stream.read("search_hits"), plan)

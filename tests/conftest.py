@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tagferry import create_session
-from tagferry.operators import dictionary, hits, joins, runs, windows
+from tagferry.operators import dictionary, hits, joins, membership, runs, windows
 from tests.builders import write_tables
 from tests.dirty_catalog import DirtyCatalog
 from tests.small_catalog import SMALL_CATALOG
@@ -52,9 +52,8 @@ def output_dir(tmp_path) -> str:
 def everything_is_large(monkeypatch, configure) -> None:
     """Lowers every size limit, so that small tables take the ways of huge and skewed ones."""
     monkeypatch.setitem(joins.salted_join.__kwdefaults__, "piece_rows", 3)
-    monkeypatch.setattr(joins, "MAX_SALTED_KEYS", 20)
     monkeypatch.setattr(hits, "HITS_PER_PIECE", 1)
-    monkeypatch.setattr(hits, "MAX_BROADCAST_HITS", 1)
+    monkeypatch.setattr(membership, "FILTER_WORDS", 2)
     monkeypatch.setattr(runs, "RUNS_PER_PIECE", 1)
     monkeypatch.setattr(windows, "MAX_GROUP_ROWS", 1)
     monkeypatch.setattr(dictionary, "MAX_INLINE_NAMES", 1)
