@@ -1,6 +1,7 @@
 """Finding the entities that have to be fetched from the source catalog, and fetching them."""
 
 import json
+import time
 from collections.abc import Callable, Iterator, Mapping
 from datetime import datetime, timezone
 from typing import Any
@@ -10,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tagferry.operators.windows import number_rows
 from tagferry.sources.schemas import TABLES
 
 # Takes a hit's id, path and type, and returns the source's response in the form of a dump.
@@ -53,9 +55,11 @@ def fetch_lines(backlog: DataFrame, open_source: OpenSource, connections: int) -
     """Fetch a backlog from the executors, over so many connections, into rows of `export_lines`.
 
     The requests are made when the result is written. One that fails gives an error object, which
-    loading quarantines, so its id is in the next backlog again.
+    loading quarantines, so its id is in the next backlog again. The lines are numbered on from the
+    present time in nanoseconds, so they follow those of any earlier fetch and share no id with
+    them.
     """
-    schema = to_arrow_schema(TABLES["export_lines"])
+    schema, first_id = to_arrow_schema(TABLES["export_lines"]), time.time_ns()
 
     def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fetch = open_source()
@@ -67,7 +71,7 @@ def fetch_lines(backlog: DataFrame, open_source: OpenSource, connections: int) -
                 # Each client has error classes of its own.
                 response = {"error": f"{type(failure).__name__}: {failure}", "id": wanted["id"]}
             return {
-                "line_id": wanted["hit_seq"],
+                "line_id": first_id + wanted["place"],
                 "written_at": datetime.now(timezone.utc).replace(tzinfo=None),
                 "kind": "entity",
                 "body": json.dumps(response),
@@ -78,5 +82,5 @@ def fetch_lines(backlog: DataFrame, open_source: OpenSource, connections: int) -
                 requests = batch.slice(start, _RESPONSES_PER_BATCH).to_pylist()
                 yield pa.RecordBatch.from_pylist([line(wanted) for wanted in requests], schema)
 
-    lanes = backlog.repartition(connections, "id")
+    lanes = number_rows(backlog, ["hit_seq"], "place").repartition(connections, "id")
     return lanes.mapInArrow(fetch_partition, TABLES["export_lines"])

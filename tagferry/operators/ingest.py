@@ -7,7 +7,9 @@ from pyspark.sql.types import ArrayType, MapType
 from tagferry.functions.collections import concat_lists, length_of
 from tagferry.model import FETCH_ORDER
 from tagferry.operators.entities import flatten_dumps, with_guid
+from tagferry.operators.grouping import latest_per_key
 from tagferry.operators.joins import lookup
+from tagferry.operators.windows import number_rows
 from tagferry.sources.json_files import parse_bodies
 from tagferry.sources.schemas import DUMP, HIT, TEXT, record
 
@@ -54,9 +56,14 @@ def as_search_hits(hit_lines: DataFrame) -> DataFrame:
 
 
 def as_entity_dumps(entity_lines: DataFrame) -> DataFrame:
-    """The usable dump lines as rows of `entity_dumps`."""
+    """The usable dump lines as rows of `entity_dumps`.
+
+    A line does not say which crawl it came from. Its `crawl_root` is the database in its entity's
+    path, or '' if the entity has no path.
+    """
+    root = "coalesce(substring_index(entities[0].attributes.qualifiedName, '/', 4), '')"
     return entity_lines.where("status = 'ok'").selectExpr(
-        "line_id AS dump_seq", "written_at AS fetched_at", *DUMP.fieldNames()
+        "line_id AS dump_seq", "written_at AS fetched_at", f"{root} AS crawl_root", *DUMP.names
     )
 
 
@@ -89,30 +96,43 @@ def describe_entity_lines(entity_lines: DataFrame) -> DataFrame:
 def merge_dumps(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Keep one newest whole dump per guid and tell the `action` taken. Incoming dumps win ties.
 
-    They have no `crawl_root`, so a guid keeps that of its stored dump.
+    Incoming dumps are numbered on from the store's greatest `dump_seq`, in their own order, so no
+    two dumps share a number. One that replaces a stored dump of the same time takes over its
+    number, which is why merging it again changes nothing. A stored guid keeps its `crawl_root`.
     """
-    columns = (*FETCH_ORDER, *DUMP.fieldNames())
-    both = stored.selectExpr(*columns, "false AS is_incoming", "crawl_root").union(
-        incoming.selectExpr(*columns, "true", "NULL")
+    last_seq = stored.agg(F.max("dump_seq")).first()[0] or 0
+    places = number_rows(incoming.select("dump_seq"), ["dump_seq"], "place")
+    numbered = incoming.join(places, "dump_seq").withColumn("dump_seq", F.col("place") + last_seq)
+    columns = (*FETCH_ORDER, "crawl_root", *DUMP.names)
+    both = stored.selectExpr(*columns, "false AS is_incoming").union(
+        numbered.selectExpr(*columns, "true")
     )
     precedence = F.struct("fetched_at", "is_incoming", "dump_seq")
+    held = F.when(~F.col("is_incoming"), F.struct(*FETCH_ORDER, "crawl_root"))
     newest = (
         with_guid(both)
         .where("guid IS NOT NULL")
         .groupBy("guid")
         .agg(
             F.max_by(F.struct(*columns, "is_incoming"), precedence).alias("winner"),
-            F.max_by("crawl_root", F.when(~F.col("is_incoming"), precedence)).alias("crawl_root"),
-            (F.min("is_incoming") != F.max("is_incoming")).alias("on_both_sides"),
+            F.max(held).alias("held"),
+            F.bool_or("is_incoming").alias("has_incoming"),
         )
     )
     action = """
         CASE
-            WHEN on_both_sides THEN if(winner.is_incoming, 'updated', 'stale')
-            ELSE if(winner.is_incoming, 'inserted', 'kept')
+            WHEN held IS NULL THEN 'inserted'
+            WHEN winner.is_incoming THEN 'updated'
+            ELSE if(has_incoming, 'stale', 'kept')
         END AS action
     """
-    return newest.selectExpr("guid", action, "crawl_root", "winner.*").drop("is_incoming")
+    return newest.selectExpr(
+        "guid",
+        action,
+        "coalesce(held.crawl_root, winner.crawl_root) AS crawl_root",
+        "if(held.fetched_at = winner.fetched_at, held.dump_seq, winner.dump_seq) AS dump_seq",
+        *(f"winner.{name}" for name in ("fetched_at", *DUMP.names)),
+    )
 
 
 def describe_merge(merged: DataFrame) -> DataFrame:
@@ -132,7 +152,8 @@ def profile_fields(export_lines: DataFrame) -> DataFrame:
 
     Entities are read as maps, so keys that the fixed schema does not know are found too.
     """
-    lines = parse_bodies(_lines_of(export_lines, "entity"), record(entities=ArrayType(_ANY_OBJECT)))
+    distinct = _lines_of(export_lines, "entity").dropDuplicates(["line_id"])
+    lines = parse_bodies(distinct, record(entities=ArrayType(_ANY_OBJECT)))
     entity = F.get("document.entities", 0)
     entities = lines.where(entity["typeName"].isNotNull()).select(
         entity["typeName"].alias("type_name"),
@@ -161,10 +182,11 @@ def profile_fields(export_lines: DataFrame) -> DataFrame:
 
 
 def _with_status(parsed: DataFrame, status: str) -> DataFrame:
-    """Spread the document's fields. Only a line that is not 'ok' still needs its raw text."""
+    """Spread the fields of each distinct line. Only one that is not 'ok' keeps its raw text."""
     lines = parsed.selectExpr(*_LINE, status, "document.*")
-    return lines.withColumn("body", F.expr("if(status = 'ok', NULL, body)"))
+    slim = lines.withColumn("body", F.expr("if(status = 'ok', NULL, body)"))
+    return latest_per_key(slim, ["line_id"], ["written_at"])
 
 
 def _lines_of(export_lines: DataFrame, kind: str) -> DataFrame:
-    return export_lines.where(F.col("kind") == kind).dropDuplicates(["line_id"])
+    return export_lines.where(F.col("kind") == kind)

@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagferry.functions.ddl import COMPAT
+from tagferry.model import PLAN_ORDER
 from tagferry.operators import ingest
+from tagferry.operators.deltas import Delta
 from tagferry.operators.dictionary import flatten_definitions
 from tagferry.operators.fetching import OpenSource, fetch_backlog, fetch_lines
-from tagferry.plans.exports import Exports
+from tagferry.operators.statements import script, unquotable
+from tagferry.plans.exports import PLAN_DETAILS, Exports
 from tagferry.plans.migration import Migration, write_migration
 from tagferry.registry import job
 from tagferry.runtime.caching import cached, fill_cache
@@ -99,8 +102,8 @@ def upsert_entity_store(
     """
     exports = Exports(spark, source)
     lines = ingest.parse_entity_lines(exports.table("export_lines"))
-    merged = ingest.merge_dumps(exports.table("entity_dumps"), ingest.as_entity_dumps(lines))
     with publish(spark, output_dir) as results, cached(lines):
+        merged = ingest.merge_dumps(exports.table("entity_dumps"), ingest.as_entity_dumps(lines))
         results.write_tables(entity_dumps=merged, quarantine=ingest.unusable_lines(lines))
     return ingest.describe_merge(results.read("entity_dumps"))
 
@@ -143,11 +146,8 @@ def migrate_json_export(
     Returns: one row per `statement`, with the columns that order the script.
     """
     with publish(spark, output_dir) as results:
-        hit_lines, entity_lines = in_parallel(
-            spark,
-            lambda: ingest.parse_hit_lines(_land(source, results, "hit")),
-            lambda: ingest.parse_entity_lines(_land(source, results, "entity")),
-        )
+        landed = _land(source, results, "hit", "entity")
+        hit_lines, entity_lines = ingest.parse_hit_lines(landed), ingest.parse_entity_lines(landed)
         with cached(hit_lines), cached(entity_lines):
             results.write_tables(
                 search_hits=ingest.as_search_hits(hit_lines),
@@ -164,6 +164,39 @@ def migrate_json_export(
     return results.read("statements")
 
 
-def _land(source: Source, results: Version, kind: str) -> DataFrame:
-    lines = Exports(results.spark, source).table("export_lines").where(F.col("kind") == kind)
-    return land_as_json(lines, results.path(f"landing/{kind}"))
+@job
+def migrate_changed_entities(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Plan only the entities that a later raw export adds or changes, whatever the hits say.
+
+    An entity has changed if its newer dump would write other tags or comments than the stored one.
+    The stored dumps of other entities are neither shuffled nor planned. Once the script has run,
+    merge the export with `upsert_entity_store`; the same lines then give nothing.
+
+    Writes: the `plan`, its safe `script` and `statements`, the `unsafe` changes, the `rejects` of
+    the newer dumps, and the unusable lines as `quarantine`.
+    Returns: all the writes of each changed entity, as in `change_plan` with the id of its line for
+    `hit_seq`, and with its `guid` and its `action`, 'inserted' or 'updated'.
+    """
+    exports = Exports(spark, source)
+    lines = ingest.parse_entity_lines(exports.table("export_lines"))
+    with publish(spark, output_dir) as results:
+        with cached(lines):
+            results.write_table("quarantine", ingest.unusable_lines(lines))
+            stored, incoming = exports.dumps(*PLAN_DETAILS), ingest.as_entity_dumps(lines)
+            delta = Delta.between(stored, incoming, exports.dictionary, exports.types)
+        changes = delta.changes()
+        plan, statements, *_ = results.write_tables(
+            plan=delta.writes(),
+            statements=script(changes),
+            unsafe=unquotable(changes),
+            rejects=delta.rejects(),
+        )
+        results.write_script(statements, PLAN_ORDER)
+    return plan
+
+
+def _land(source: Source, results: Version, *kinds: str) -> DataFrame:
+    lines = Exports(results.spark, source).table("export_lines").where(F.col("kind").isin(*kinds))
+    return land_as_json(lines, results.path("landing"), folders_by="kind")

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tagferry.model import DEFAULT_TYPES, SourceTypes
+from tagferry.sources.json_files import LOSSLESS
 from tagferry.sources.outputs import Version, finished_versions
 from tagferry.sources.schemas import TABLES
 
@@ -78,7 +79,7 @@ class Inputs:
         """
         if table in self.frames:
             return self.frames[table].to(schema or TABLES[table])
-        reader = spark.read.format(self.format_of(table)).option("mode", "FAILFAST")
+        reader = spark.read.format(self.format_of(table)).options(**LOSSLESS)
         return reader.schema(schema or TABLES[table]).load(self.path(table))
 
 

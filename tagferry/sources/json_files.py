@@ -6,21 +6,33 @@ from pyspark.sql.types import ArrayType, StructType
 
 from tagferry.sources.schemas import TEXT, record
 
+# By default Spark treats a JSON text of over 20 million characters, or a long number, as malformed.
+ANY_LENGTH = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
+
+# For files that must be read whole or not at all.
+LOSSLESS = {**ANY_LENGTH, "mode": "FAILFAST"}
+
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _STRICT = {
+    **ANY_LENGTH,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
 }
 
 
-def land_as_json(rows: DataFrame, path: str, rows_per_file: int = 0) -> DataFrame:
+def land_as_json(
+    rows: DataFrame, path: str, rows_per_file: int = 0, folders_by: str | None = None
+) -> DataFrame:
     """Write rows as JSON Lines files and read those with the same fixed schema.
 
-    The files are the record of what a load received. By default a task writes one file.
+    The files are the record of what a load received. By default a task writes one file, or one for
+    each value of the column `folders_by`.
     """
-    rows.write.options(maxRecordsPerFile=rows_per_file, **_MICROSECONDS).json(path)
-    return rows.sparkSession.read.schema(rows.schema).options(**_MICROSECONDS).json(path)
+    writer = rows.write.options(maxRecordsPerFile=rows_per_file, **_MICROSECONDS)
+    writer.save(path, "json", partitionBy=folders_by)
+    reader = rows.sparkSession.read.options(**LOSSLESS, **_MICROSECONDS)
+    return reader.schema(rows.schema).json(path)
 
 
 def parse_bodies(lines: DataFrame, schema: StructType) -> DataFrame:

@@ -10,6 +10,7 @@ from tagferry.runtime import files
 from tagferry.runtime.scratch import scratch_folder
 from tagferry.runtime.session import default_settings
 from tagferry.sources.inputs import Inputs, Source
+from tagferry.sources.json_files import LOSSLESS
 from tagferry.sources.outputs import latest_version, publish
 from tagferry.streaming.tables import BatchLog
 
@@ -18,7 +19,7 @@ MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
 
 # By default Spark would skip a new file that is dated over a week before the newest it has seen.
-_READ_OPTIONS = {"maxFileAge": "36500d", "mode": "FAILFAST"}
+_READ_OPTIONS = {"maxFileAge": "36500d", **LOSSLESS}
 
 # A copy or a partner of a row may come at any time, so state is never dropped. It has to lie on the
 # executors' disks rather than in their heaps, and only its changes are saved after each batch.

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from tagferry import Inputs, Migration, latest_version, migrate
+from tagferry import JOBS, Inputs, Migration, latest_version, migrate
 from tagferry.plans import ingest
 from tests import builders as b
 from tests.comparing import rows_of, script_of
@@ -81,6 +81,75 @@ def test_merging_the_same_lines_again_leaves_the_store_unchanged(spark, raw_expo
     assert stores[0][-1].referredEntities["column-c"].attributes.userDescription == "kept"
 
 
+def test_a_merged_store_gives_each_dump_a_number_and_a_root(spark, sample_catalog, output_dir):
+    n_guids = ingest.upsert_entity_store(spark, sample_catalog, output_dir).count()
+    merged = Inputs(sample_catalog).after(spark, output_dir)
+    ingest.upsert_entity_store(spark, merged, output_dir)
+    stores = [own.read(spark, "entity_dumps") for own in (merged, merged.after(spark, output_dir))]
+
+    first, second = (rows_of(store, "dump_seq", "fetched_at", "crawl_root") for store in stores)
+    assert first == second and all(root is not None for *_, root in first)
+    progress = JOBS["stream_crawl_progress"](spark, merged)
+    assert sum(n_dumps for (n_dumps,) in rows_of(progress, "n_dumps")) == n_guids
+
+
+def test_lines_of_over_twenty_million_characters_are_not_lost(spark, tmp_path, output_dir):
+    padding = "x" * 20_000_001
+    cut_off = f'{{"entities": "{padding}'
+    lines = [
+        b.line(0, "hit", HIT.replace("h/db", f"{padding}/db")),
+        b.line(1, "entity", response("t", "older")),
+        b.line(2, "entity", response("t", f"<{padding}>newer"), minute=1),
+        b.line(3, "entity", cut_off),
+    ]
+    source = b.write_tables(tmp_path, export_lines=lines)
+
+    assert rows_of(ingest.ingest_hit_lines(spark, source), "line_id", "status") == [(0, "ok")]
+    loaded = ingest.ingest_entity_lines(spark, source, output_dir)
+    assert rows_of(loaded, "line_id", "status") == [(1, "ok"), (2, "ok"), (3, "corrupt")]
+    assert latest_version(spark, output_dir).read("quarantine").first().body == cut_off
+    statements = rows_of(ingest.migrate_json_export(spark, source), "statement")
+    assert ('COMMENT ON TABLE db.s.t IS "newer";',) in statements
+
+
+def test_only_new_and_changed_entities_are_planned(spark, tmp_path, output_dir):
+    def table(seq: int, guid: str, data_type: str = "int", **details) -> dict:
+        return b.table_dump(seq, guid, [b.column("c", data_type=data_type)], **details)
+
+    def line(line_id: int, guid: str, minute: int = 0, **details) -> dict:
+        dump = table(0, guid, **details)
+        body = {key: dump[key] for key in ("entities", "referredEntities")}
+        return b.line(line_id, "entity", json.dumps(body), minute)
+
+    guids = "retyped", "reordered", "late", "absent"
+    stored = [table(seq, guid, labels=["a", "b"]) for seq, guid in enumerate(guids)]
+    lines = [
+        line(10, "retyped", data_type="date", labels=["a", None, "b"], description="<p></p>"),
+        *[line(11, "reordered", labels=["b", "a"])] * 2,
+        line(12, "late", minute=-1),
+        line(13, "new", description="second", minute=1),
+        line(14, "new", description="first"),
+        b.line(15, "entity", "{"),
+    ]
+    source = Inputs(b.write_tables(tmp_path, entity_dumps=stored, export_lines=lines))
+    plan = ingest.migrate_changed_entities(spark, source, output_dir)
+    results = latest_version(spark, output_dir)
+
+    assert rows_of(plan, "hit_seq", "step", "item_pos", "guid", "action", "tag_key", "value") == [
+        (11, 1, 0, "reordered", "updated", "b", None),
+        (11, 1, 1, "reordered", "updated", "a", None),
+        (11, 3, 0, "reordered", "updated", "classifications", ""),
+        (11, 4, 0, "reordered", "updated", None, ""),
+        (13, 3, 0, "new", "inserted", "classifications", ""),
+        (13, 4, 0, "new", "inserted", None, "second"),
+    ]
+    assert script_of(results).endswith("COMMENT ON TABLE `db`.`s`.`new` IS 'second';\n")
+    assert rows_of(results.read("rejects"), "hit_seq", "reason") == [(10, "null_label")]
+    assert rows_of(results.read("quarantine"), "line_id") == [(15,)]
+    ingest.upsert_entity_store(spark, source, output_dir)
+    assert ingest.migrate_changed_entities(spark, source.after(spark, output_dir)).isEmpty()
+
+
 def test_each_type_export_lands_as_one_json_document(spark, dirty_catalog, output_dir):
     ingest.load_type_definitions(spark, dirty_catalog, output_dir)
     documents = Path(latest_version(spark, output_dir).path("landing")).glob("part-*")
