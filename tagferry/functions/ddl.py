@@ -5,7 +5,7 @@ spelling that existing scripts are compared with: it pastes metadata in as it is
 run on text that nobody has checked.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cache
 
 from pyspark.sql import Column
@@ -28,6 +28,7 @@ COMMENT_ON_COLUMN = "ALTER {} COMMENT {};"
 CREATE_TABLE = "CREATE TABLE IF NOT EXISTS {} ({});"
 CREATE_NAMESPACE = "CREATE {} IF NOT EXISTS {};"
 ADD_COLUMNS = "ALTER TABLE {} ADD COLUMNS ({});"
+RENAME_TABLE = "ALTER TABLE {} RENAME TO {};"
 COLUMN_CLAUSE = "ALTER COLUMN {}"
 KEYWORDS = {"catalog": "CATALOG", "schema": "SCHEMA", "table": "TABLE", "column": "TABLE"}
 
@@ -56,9 +57,9 @@ def set_tags(entries: Column | str) -> Column:
     return _fill(SET_TAGS, _safe_object(), F.array_join(entries, ","), F.lit(";"))
 
 
-def unset_tag(key: Column | str) -> Column:
-    """The safe statement that removes one tag."""
-    return _fill(UNSET_TAGS, _safe_object(), quote_literal(key))
+def unset_tags(keys: Column | str) -> Column:
+    """The safe statement that removes a list of tags."""
+    return _fill(UNSET_TAGS, _safe_object(), F.array_join(F.transform(keys, quote_literal), ","))
 
 
 def set_comment(text: Column | str) -> Column:
@@ -84,6 +85,12 @@ def add_columns(columns: Column | str) -> Column:
     return _fill(ADD_COLUMNS, _dotted_name(quote_name), _column_list(columns, quote_name))
 
 
+def rename_table(old_names: Sequence[str]) -> Column:
+    """The safe statement that gives a table, whose old names are in other columns, its address."""
+    old = F.concat_ws(".", *map(quote_name, old_names))
+    return _fill(RENAME_TABLE, old, _dotted_name(quote_name))
+
+
 @cache
 def _safe_change() -> Column:
     entries = F.transform(F.array_compact("tag_keys"), lambda key: tag_entry(key, "value"))

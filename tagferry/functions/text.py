@@ -29,6 +29,12 @@ def normalize_tag_name(text: Column | str) -> Column:
     return F.regexp_replace(words, f"[{SPACE_CHARACTERS}]+", "_")
 
 
+def strip_spaces(text: Column | str) -> Column:
+    """Remove white space of any kind from both ends."""
+    space = f"[{SPACE_CHARACTERS}]"
+    return F.regexp_replace(text, rf"\A{space}+|(?<!{space}){space}+\z", "")
+
+
 def ascii_lower(text: Column | str) -> Column:
     """Lower A to Z only, which is how the target folds names."""
     return F.translate(text, ascii_uppercase, ascii_lowercase)

@@ -6,12 +6,13 @@ and a `value`. The last write of an item wins, even if it is null or empty; noth
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagferry.functions import ddl
-from tagferry.model import ADDRESS, ITEM, PLAN_ORDER
+from tagferry.model import ADDRESS, ITEM, PLAN_ORDER, TABLE_NAMES
 from tagferry.operators.grouping import aggregate_by
+from tagferry.operators.membership import sift
 
 ITEM_KIND = "if(tag_key IS NULL, 'comment', 'tag') AS kind"
 
@@ -32,8 +33,16 @@ def all_items(target_tags: DataFrame, target_comments: DataFrame) -> DataFrame:
     return tag_items(target_tags).unionByName(comment_items(target_comments))
 
 
+def table_key() -> Column:
+    """Stands for the catalog, schema or table of a row's address, and so for all its columns."""
+    return F.xxhash64(*TABLE_NAMES)
+
+
 def merge_writes(
-    items: DataFrame, writes: DataFrame, order: Sequence[str] = PLAN_ORDER
+    items: DataFrame,
+    writes: DataFrame,
+    order: Sequence[str] = PLAN_ORDER,
+    tables: DataFrame | None = None,
 ) -> DataFrame:
     """Upsert writes into items. One row per item on either side, with:
 
@@ -42,8 +51,13 @@ def merge_writes(
         n_writes, last_hit_seq
 
     This is one aggregation rather than a join, so the writes of a much-written item are reduced
-    before the shuffle.
+    before the shuffle. If `tables` lists the `table_key` of every write, the items of nearly all
+    other tables pass straight through, and a small run does not shuffle the whole target.
     """
+    if tables is not None:
+        concerned, others = sift(items, table_key(), tables)
+        unchanged = others.selectExpr(*ITEM, "value", "true", "value", "0", "NULL")
+        return merge_writes(concerned, writes, order).union(unchanged)
     ordered = writes.select(*ITEM, "value", F.struct(*order).alias("write"))
     both = items.select(*ITEM, "value").unionByName(ordered, allowMissingColumns=True)
     merged = aggregate_by(
@@ -59,18 +73,14 @@ def merge_writes(
     return merged.selectExpr(*ITEM, "last.value", "existed", "old_value", "n_writes", last_hit_seq)
 
 
-def merge_tags(
-    target_tags: DataFrame, writes: DataFrame, order: Sequence[str] = PLAN_ORDER
-) -> DataFrame:
+def merge_tags(target_tags: DataFrame, writes: DataFrame, **options) -> DataFrame:
     """`merge_writes` for the tags alone."""
-    return merge_writes(tag_items(target_tags), writes.where("kind != 'comment'"), order)
+    return merge_writes(tag_items(target_tags), writes.where("kind != 'comment'"), **options)
 
 
-def merge_comments(
-    target_comments: DataFrame, writes: DataFrame, order: Sequence[str] = PLAN_ORDER
-) -> DataFrame:
+def merge_comments(target_comments: DataFrame, writes: DataFrame, **options) -> DataFrame:
     """`merge_writes` for the comments alone."""
-    return merge_writes(comment_items(target_comments), writes.where("kind = 'comment'"), order)
+    return merge_writes(comment_items(target_comments), writes.where("kind = 'comment'"), **options)
 
 
 def new_tag_table(merged_tags: DataFrame) -> DataFrame:
@@ -152,7 +162,7 @@ def render_rollback(steps: DataFrame) -> DataFrame:
     """Add the safe `statement` of each rollback step. A comment is removed by emptying it."""
     statement = (
         F.when(F.isnull("tag_key"), ddl.set_comment(F.coalesce("restore_value", F.lit(""))))
-        .when(F.col("action") == "remove", ddl.unset_tag("tag_key"))
+        .when(F.col("action") == "remove", ddl.unset_tags(F.array("tag_key")))
         .otherwise(ddl.set_tags(F.array(ddl.tag_entry("tag_key", "restore_value"))))
     )
     return steps.withColumn("statement", statement)

@@ -1,12 +1,7 @@
-"""Submitting a script statement by statement, stopping at the first failure.
-
-Both ways of doing so give a *journal*: the statements with a `status` of 'applied', 'failed' or
-'not_submitted', and the `error` of a failed one.
-"""
+"""Submitting a script to a live catalog statement by statement, stopping at the first failure."""
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack, closing
-from functools import reduce
+from contextlib import suppress
 from typing import Any
 
 import pyarrow as pa
@@ -14,72 +9,71 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagferry.functions.addresses import folded_names
-from tagferry.model import ADDRESS, PLAN_ORDER, TABLE_NAMES
-from tagferry.operators.joins import lookup
-from tagferry.runtime.scratch import materialize
+from tagferry.model import PLAN_ORDER, TABLE_NAMES
+from tagferry.operators.windows import number_rows
+from tagferry.runtime.scratch import materialize, scratch_folder
 from tagferry.sources.schemas import TEXT, record
 
 # Opens a DB-API connection to the target on which every statement commits by itself.
 Connect = Callable[[], Any]
 
+STRETCH_SIZE = 1000
+
 
 def submit_live(
-    statements: DataFrame, connect: Connect, connections: int, n_stretches: int = 10
+    statements: DataFrame, connect: Connect, connections: int, stretch_size: int = STRETCH_SIZE
 ) -> DataFrame:
     """Run a written table of statements on a live catalog, from the executors.
 
     The script is cut into consecutive stretches, and none is begun after one that had a failure.
+    The first has one statement per connection, and they double up to `stretch_size`. So fewer than
+    that many statements can follow a failed one, however long the script is.
+
     Statements on different tables cannot affect each other, so within a stretch the tables are
     dealt to `connections` lanes. Each lane keeps the order of the script and stops at its first
-    failure; with one connection, so does the whole run.
+    failure, which may be a failure to connect; with one connection, so does the whole run.
 
     A lane whose task is lost starts over, which ends in the same state. Turn speculative execution
     off for this job, or two copies of a lane could overtake each other.
+
+    Returns:
+        The journal: the statements with a `status` of 'applied', 'failed' or 'not_submitted', and
+        the `error` of a failed one.
     """
-    journals, remaining = [], statements
-    for is_due in _stretch_ends(statements, n_stretches):
-        journal = materialize(_run_lanes(remaining.where(is_due), connect, connections), "journal")
-        journals.append(journal)
-        remaining = statements.where(f"NOT ({is_due})")
-        if not journal.where("status = 'failed'").isEmpty():
+    if min(connections, stretch_size) < 1:
+        raise ValueError("Submitting needs a connection, and a stretch needs a statement.")
+    spark = statements.sparkSession
+    # The files are sorted, so a stretch reads only its own part of them.
+    script = materialize(number_rows(statements, PLAN_ORDER, "place").orderBy("place"), "script")
+    folder = scratch_folder(spark, "journal")
+    schema = record(script.schema, status=TEXT, error=TEXT)
+    n_statements, n_done, journals = script.count(), 0, []
+    while n_done < n_statements:
+        end = n_done + min(max(n_done, connections), stretch_size)
+        stretch = script.where(f"place > {n_done} AND place <= {end}")
+        lanes = stretch.repartition(connections, F.struct(*folded_names(TABLE_NAMES)))
+        journal = lanes.sortWithinPartitions("place").mapInArrow(_lane_runner(connect), schema)
+        n_done, path = end, f"{folder}/{end:012d}"
+        journal.write.parquet(path)
+        journals.append(path)
+        if not spark.read.schema(schema).parquet(path).where("status = 'failed'").isEmpty():
             break
-    skipped = remaining.selectExpr("*", "'not_submitted' AS status", "string(NULL) AS error")
-    return reduce(DataFrame.union, journals, skipped)
+    rest = script.where(f"place > {n_done}").selectExpr("*", "'not_submitted'", "NULL")
+    return spark.read.schema(schema).parquet(*journals).union(rest).drop("place")
 
 
-def submit_to_tables(statements: DataFrame, target_objects: DataFrame) -> DataFrame:
-    """The journal for a target that is kept as tables and refuses writes to objects it lacks.
-
-    The first failure is found with an anti-join, so no statement has to wait for the one before.
-    """
-    position = F.struct(*PLAN_ORDER)
-    refused = lookup(statements, target_objects.select(*ADDRESS), ADDRESS, "left_anti")
-    (first_refused,) = refused.agg(F.min(position)).first()
-    if first_refused is None:
-        return statements.selectExpr("*", "'applied' AS status", "string(NULL) AS error")
-    stop = F.struct(*(F.lit(first_refused[name]).alias(name) for name in PLAN_ORDER))
-    status = F.when(position < stop, "applied").when(position == stop, "failed")
-    error = F.when(position == stop, F.expr("'The ' || level || ' does not exist in the target.'"))
-    return statements.withColumns({"status": status.otherwise("not_submitted"), "error": error})
-
-
-def _stretch_ends(statements: DataFrame, n_stretches: int) -> list[str]:
-    """Conditions that each hold for the script up to some point. Phase 0 is one stretch."""
-    shares = [number / n_stretches for number in range(1, n_stretches + 1)]
-    (last_hits,) = statements.agg(F.percentile_approx("hit_seq", shares)).first()
-    inner_ends = sorted(set(last_hits or []))[:-1]
-    return ["phase = 0", *(f"phase = 0 OR hit_seq <= {end}" for end in inner_ends), "true"]
-
-
-def _run_lanes(statements: DataFrame, connect: Connect, connections: int) -> DataFrame:
+def _lane_runner(connect: Connect) -> Callable[[Iterator], Iterator]:
     def run_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cursor, stopped = None, False
+        connection, cursor, stopped = None, None, False
 
         def submit(statement: str) -> tuple[str, str | None]:
-            nonlocal stopped
+            nonlocal connection, cursor, stopped
             if stopped:
                 return "not_submitted", None
             try:
+                if cursor is None:
+                    connection = connect()
+                    cursor = connection.cursor()
                 cursor.execute(statement)
             except Exception as failure:
                 # Each database module has error classes of its own.
@@ -87,15 +81,15 @@ def _run_lanes(statements: DataFrame, connect: Connect, connections: int) -> Dat
                 return "failed", f"{type(failure).__name__}: {failure}"
             return "applied", None
 
-        with ExitStack() as resources:
+        try:
             for batch in batches:
-                if cursor is None:
-                    connection = resources.enter_context(closing(connect()))
-                    cursor = resources.enter_context(closing(connection.cursor()))
                 statuses, errors = zip(*map(submit, batch["statement"].to_pylist()), strict=True)
                 batch = batch.append_column("status", pa.array(statuses, pa.string()))
                 yield batch.append_column("error", pa.array(errors, pa.string()))
+        finally:
+            # A lost connection may fail to close, which must not cost the lane its journal.
+            if connection is not None:
+                with suppress(Exception):
+                    connection.close()
 
-    lanes = statements.repartition(connections, F.struct(*folded_names(TABLE_NAMES)))
-    journal_schema = record(statements.schema, status=TEXT, error=TEXT)
-    return lanes.sortWithinPartitions(*PLAN_ORDER).mapInArrow(run_lane, journal_schema)
+    return run_lane

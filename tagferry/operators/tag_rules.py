@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagferry.functions.text import normalize_tag_name
+from tagferry.functions.text import normalize_tag_name, strip_spaces
 from tagferry.model import ADDRESS, ITEM
 from tagferry.operators.joins import lookup
 
@@ -29,10 +29,10 @@ def broken_rules(merged_tags: DataFrame, rules: TagRules) -> DataFrame:
     crowded = merged_tags.groupBy(*ADDRESS).count().where(F.col("count") > rules.max_tags)
     written = lookup(merged_tags.where("n_writes > 0"), crowded, ADDRESS)
 
-    key = F.col("tag_key")
+    key, stripped = F.col("tag_key"), strip_spaces("tag_key")
     breaches = {
-        "blank_key": F.trim(key) == "",
-        "padded_key": (F.trim(key) != key) & (F.trim(key) != ""),
+        "blank_key": stripped == "",
+        "padded_key": (stripped != key) & (stripped != ""),
         "forbidden_character": F.translate(key, rules.forbidden_characters, "") != key,
         "long_key": F.length(key) > rules.max_key_length,
         "long_value": F.length("value") > rules.max_value_length,
@@ -40,7 +40,7 @@ def broken_rules(merged_tags: DataFrame, rules: TagRules) -> DataFrame:
     }
     broken = F.array(*(F.when(is_broken, rule) for rule, is_broken in breaches.items()))
     is_misspelt = F.col("rule").isin("padded_key", "forbidden_character")
-    suggested_key = F.when(is_misspelt, F.nullif(normalize_tag_name(F.trim(key)), F.lit("")))
+    suggested_key = F.when(is_misspelt, F.nullif(normalize_tag_name(stripped), F.lit("")))
     return (
         written.withColumn("rule", F.explode(broken))
         .where("rule IS NOT NULL")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tagferry.operators import definitions
+from tagferry.operators.renames import table_renames
 from tagferry.plans.exports import Exports
 from tagferry.registry import job
 from tagferry.runtime.session import in_parallel
@@ -106,11 +107,12 @@ def add_missing_columns(
 ) -> DataFrame:
     """Write safe statements that add the source's columns to target tables that lack them.
 
-    Without such a column, the statements that tag and comment it would stop the migration.
+    Without such a column, the statements that tag and comment it would stop the migration. Each
+    source type is translated into one that the target can create.
 
     Writes: `tables`, and the statements of those that are ready as `script`.
-    Returns: one row per table with its missing `n_columns`, its `status`, 'ready' or 'unsafe_text',
-    and the `statement` of one that is ready.
+    Returns: one row per table with its missing `n_columns`, its `status`, 'ready', 'unsafe_text'
+    or 'unsupported_type', and the `statement` of one that is ready.
     """
     exports = Exports(spark, source)
     missing = definitions.missing_column_statements(
@@ -119,6 +121,25 @@ def add_missing_columns(
     return _publish_ready("tables", missing, output_dir)
 
 
+@job
+def follow_table_renames(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Write safe RENAME statements for source tables that the target has under an earlier name.
+
+    Until such a table is renamed, the statements that tag it fail. Run this script before that of
+    `create_missing_tables`, which would otherwise create the table a second time.
+
+    Writes: `renames`, and the statements of those that are ready as `script`.
+    Returns: one row per table with its old names and a `status`: 'in_use' if a source table has the
+    old name, 'ambiguous' if another rename shares either name, 'other_schema', 'unsafe_text', or
+    'ready' with a `statement`.
+    """
+    exports = Exports(spark, source)
+    renames = table_renames(exports.flat_dumps(), exports.table("target_objects"))
+    return _publish_ready("renames", renames, output_dir)
+
+
 @job
 def column_schema_drift(spark: SparkSession, source: Source) -> DataFrame:
     """Compare the columns and types of the tables that both catalogs have.

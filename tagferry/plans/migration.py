@@ -1,7 +1,6 @@
 """Migrating one root from end to end."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +11,7 @@ from tagferry.operators import state
 from tagferry.operators.changes import to_writes
 from tagferry.operators.hits import AllowedTypes, unsupported_notices
 from tagferry.operators.statements import render, script, unquotable
-from tagferry.operators.submission import Connect, submit_live, submit_to_tables
+from tagferry.operators.submission import STRETCH_SIZE, Connect, submit_live
 from tagferry.plans.exports import Exports
 from tagferry.registry import job
 from tagferry.runtime.session import in_parallel
@@ -92,8 +91,7 @@ def write_migration(exports: Exports, migration: Migration, results: Version) ->
             return results.write_tables(rejects=rejects)
 
         def write_unsupported() -> None:
-            notices = unsupported_notices(exports.hit_outcomes(), "hit_seq", "id", "qualifiedName")
-            results.write_table("unsupported", notices)
+            results.write_table("unsupported", _unsupported(exports))
 
         def write_changes() -> None:
             if migration.executes:
@@ -110,12 +108,10 @@ def write_migration(exports: Exports, migration: Migration, results: Version) ->
         in_parallel(exports.spark, *steps)
 
 
-def new_target_tables(
-    exports: Exports, writes: DataFrame, order: Sequence[str] = PLAN_ORDER
-) -> dict[str, DataFrame]:
-    """The target's two state tables after the writes, by name."""
-    tags = state.merge_tags(exports.table("target_tags"), writes, order)
-    comments = state.merge_comments(exports.table("target_comments"), writes, order)
+def new_target_tables(exports: Exports, writes: DataFrame, **options) -> dict[str, DataFrame]:
+    """The target's two state tables after the writes, by name; see `state.merge_writes`."""
+    tags = state.merge_tags(exports.table("target_tags"), writes, **options)
+    comments = state.merge_comments(exports.table("target_comments"), writes, **options)
     return {
         "target_tags": state.new_tag_table(tags),
         "target_comments": state.new_comment_table(comments),
@@ -198,39 +194,46 @@ def migrate_root_execute(
 def submit_statements_to_catalog(
     spark: SparkSession,
     source: Source,
+    connect: Connect,
     output_dir: str | None = None,
     root: str = DEFAULT_ROOT,
-    connect: Connect | None = None,
+    allowed_types: AllowedTypes = None,
     connections: int = 8,
+    stretch_size: int = STRETCH_SIZE,
 ) -> DataFrame:
-    """Submit one root's safe script in order until a statement fails.
+    """Submit one root's safe script to a live catalog, in order, until a statement fails.
 
-    With `connect`, a function that opens a DB-API connection, the statements go to a live catalog.
-    Without it the target is its stored tables: a statement fails if `target_objects` lacks its
-    object, and the statements before that one make the new `target_tags` and `target_comments`.
+    `connect` is a function that opens a DB-API connection. With one connection nothing follows a
+    failed statement; with several, fewer than `stretch_size` statements on other tables can.
 
-    Writes: all the `statements` and the `unsafe` changes before any is submitted, then `journal`.
+    Writes: the `statements`, `unsafe`, `rejects` and `unsupported` before anything is submitted,
+    then the `journal`.
     Returns: one row per `statement` with its order, its `status` and the `error` of a failed one.
     """
-    exports = Exports(spark, source, root)
+    exports = Exports(spark, source, root, allowed_or_usual(allowed_types, source))
     with publish(spark, output_dir) as results:
-        with exports.changes_and_rejects() as (changes, _):
-            logged, _ = results.write_tables(statements=render(changes), unsafe=unquotable(changes))
-        if connect:
-            journal, new_state = submit_live(logged, connect, connections), {}
-        else:
-            journal = submit_to_tables(logged, exports.table("target_objects"))
-            new_state = new_target_tables(exports, to_writes(journal.where("status = 'applied'")))
+        with exports.changes_and_rejects() as (changes, rejects):
+            logged, *_ = results.write_tables(
+                statements=render(changes),
+                unsafe=unquotable(changes),
+                rejects=rejects,
+                unsupported=_unsupported(exports),
+            )
+        journal = submit_live(logged, connect, connections, stretch_size)
         entries = journal.select(*PLAN_ORDER, "statement", "status", "error")
-        results.write_tables(journal=entries, **new_state)
-    return results.read("journal")
+        return results.write_table("journal", entries)
+
+
+def _unsupported(exports: Exports) -> DataFrame:
+    return unsupported_notices(exports.hit_outcomes(), "hit_seq", "id", "qualifiedName")
 
 
 def _execute(exports: Exports, statements: DataFrame, results: Version) -> None:
     """Log the statements, and make the new state from the log so that the two cannot disagree."""
     log = results.write_table("statements", statements)
+    tables = log.select(state.table_key())
     in_parallel(
         exports.spark,
-        lambda: results.write_tables(**new_target_tables(exports, to_writes(log))),
+        lambda: results.write_tables(**new_target_tables(exports, to_writes(log), tables=tables)),
         lambda: results.write_script(log, PLAN_ORDER),
     )

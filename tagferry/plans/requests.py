@@ -71,7 +71,7 @@ def migrate_requested_runs(
             statements=runs.hand_out(run_hits, script(changes, COMPAT)),
             unsupported=unsupported_notices(run_hits, "run_id", "hit_seq"),
             accounts=runs.account_for_runs(requests, run_hits, changes),
-            **new_target_tables(exports, executed, runs.RUN_ORDER),
+            **new_target_tables(exports, executed, order=runs.RUN_ORDER),
         )
     return results.read("accounts")
 

@@ -7,5 +7,6 @@ SELECT level, catalog_name, schema_name, table_name, column_name, kind, tag_key,
 FROM rollback_plan r
 JOIN safe_openings o
     ON o.address IS NOT DISTINCT FROM (level, catalog_name, schema_name, table_name, column_name)
+SEMI JOIN target_addresses t ON t.address IS NOT DISTINCT FROM o.address
 LEFT JOIN safe_literals k ON k.text = r.tag_key
 LEFT JOIN safe_literals v ON v.text = r.restore_value

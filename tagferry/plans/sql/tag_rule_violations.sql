@@ -1,5 +1,7 @@
 WITH written AS (
-    SELECT *, trim(tag_key, ' ') AS trimmed, count(*) OVER (PARTITION BY address) AS n_tags
+    SELECT *, count(*) OVER (PARTITION BY address) AS n_tags,
+           tag_key.regexp_replace('^[\p{Z}\x09-\x0D\x1C-\x1F\x{85}]+', '')
+                  .regexp_replace('[\p{Z}\x09-\x0D\x1C-\x1F\x{85}]+$', '') AS trimmed
     FROM merged_items
     WHERE tag_key IS NOT NULL
     QUALIFY n_writes > 0

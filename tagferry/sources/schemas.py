@@ -69,6 +69,7 @@ TABLES = {
     "target_objects": record(_ADDRESS, data_type=TEXT),
     "target_tags": record(_ADDRESS, tag_key=TEXT, tag_value=TEXT),
     "target_comments": record(_ADDRESS, comment=TEXT),
+    "target_tag_log": record(_ADDRESS, tag_key=TEXT, write_id=NUMBER, set_at=TIME, set_by=TEXT),
 }
 
 # The part of `entity_dumps` that says what was fetched, for streams that need no more.

@@ -41,7 +41,7 @@ class DirtyCatalog:
         ]
         objects = sorted(set(objects))
         dumps = [*map(self._dump, range(3 * size)), *map(self._copied_table, range(-12, 0))]
-        return {
+        tables = {
             "type_definitions": self._type_exports(),
             "search_hits": [self._hit(seq * 3 - 50) for seq in range(2 * size)],
             "entity_dumps": self._redelivered(dumps),
@@ -61,6 +61,14 @@ class DirtyCatalog:
                 for names in self._some(objects, 0.4)
             ],
         }
+        return tables | {"target_tag_log": self._redelivered(self._tag_log(tables["target_tags"]))}
+
+    def _tag_log(self, tags: list[dict]) -> list[dict]:
+        setters = ["migration", "migration", "migration", "person", "Migration", "", None]
+        return [
+            tag | {"write_id": n, "set_at": b.at(self._minute()), "set_by": self.pick(setters)}
+            for n, tag in enumerate(self.random.choices(tags, k=2 * len(tags)))
+        ]
 
     def _type_exports(self) -> list[dict]:
         first = [

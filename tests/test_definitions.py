@@ -32,6 +32,65 @@ def test_table_without_a_typed_column_is_quarantined(spark, tmp_path, output_dir
     assert rows_of(results.read("rejects")) == [("untyped", "no_columns")]
 
 
+def test_added_columns_have_creatable_types_and_distinct_folded_names(spark, tmp_path):
+    types = {"Email": "VARCHAR", "email": "int", "ID": "int", "on": "bit", "at": "datetime2(3)"}
+    types |= {"sum": "Numeric(9, 2)", "note": "nvarchar(max)"}
+    tables = {"fine": types, "place": {"p": "geography"}, "huge": {"n": "decimal(39,2)"}}
+    dumps = [
+        b.table_dump(seq, table, [b.column(name, data_type=kind) for name, kind in own.items()])
+        for seq, (table, own) in enumerate(tables.items())
+    ]
+    present = [b.address("db", "s", table) for table in tables]
+    present += [b.address("db", "s", "fine", "id")]
+    source = b.write_tables(tmp_path, entity_dumps=dumps, target_objects=present)
+    additions = definitions.add_missing_columns(spark, source)
+
+    added = "`Email` string, `on` boolean, `at` timestamp_ntz, `sum` decimal(9,2), `note` string"
+    assert rows_of(additions, "guid", "status", "statement") == [
+        ("fine", "ready", f"ALTER TABLE `db`.`s`.`fine` ADD COLUMNS ({added});"),
+        ("huge", "unsupported_type", None),
+        ("place", "unsupported_type", None),
+    ]
+
+
+def test_every_ready_addition_of_the_sample_parses(spark, sample_catalog):
+    ready = definitions.add_missing_columns(spark, sample_catalog).where("status = 'ready'")
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    assert len([parser.parsePlan(statement) for (statement,) in rows_of(ready, "statement")]) > 250
+
+
+def test_tables_follow_their_renames(spark, tmp_path, output_dir):
+    histories = {
+        "twice": ["s/first", "s/sec`ond", "s/unknown", "s/SEC`OND"],
+        "known": ["s/first", "s/kept"],
+        "evicted": ["s/kept", "s/elsewhere"],
+        "left": ["s/shared", "s/left"],
+        "right": ["s/shared", "s/right"],
+        "moved": ["s/moved", "other/moved"],
+        "hostile": ["s/plain", "s/${x}"],
+        "new": ["s/new"],
+    }
+    fetches = [(guid, path) for guid, paths in histories.items() for path in paths]
+    dumps = [
+        b.table_dump(seq, guid, name=path.partition("/")[2], path=f"db/{path}")
+        for seq, (guid, path) in enumerate(fetches)
+    ]
+    held = [b.address("db", "s", name) for name in "first sec`ond kept shared moved plain".split()]
+    source = b.write_tables(tmp_path, entity_dumps=dumps * 2, target_objects=held)
+    renames = definitions.follow_table_renames(spark, source, output_dir)
+
+    assert rows_of(renames, "guid", "old_table", "status") == [
+        ("evicted", "kept", "in_use"),
+        ("hostile", "plain", "unsafe_text"),
+        ("left", "shared", "ambiguous"),
+        ("moved", "moved", "other_schema"),
+        ("right", "shared", "ambiguous"),
+        ("twice", "sec`ond", "ready"),
+    ]
+    expected = "ALTER TABLE `db`.`s`.`sec``ond` RENAME TO `db`.`s`.`SEC``OND`;\n"
+    assert script_of(latest_version(spark, output_dir)) == expected
+
+
 def test_safe_statements_build_and_comment_a_real_table(spark, tmp_path, output_dir):
     """Spark's catalog has no tags, but it understands all the other statements."""
     names = ("spark_catalog", "migrated", "t")

@@ -5,8 +5,8 @@ import re
 import pytest
 
 from tagferry import JOBS
-from tagferry.operators import hits
 from tagferry.plans.exports import Exports
+from tagferry.streaming.tables import BatchLog
 from tests import builders as b
 
 
@@ -40,15 +40,45 @@ def test_root_and_types_reach_the_scan(spark, small_catalog, plan_of):
     assert "In(entityType" in scan
 
 
-def test_ids_of_a_root_are_broadcast_only_while_they_are_few(
+def test_dumps_of_other_roots_are_dropped_before_their_shuffle(spark, small_catalog, plan_of):
+    plan = plan_of(Exports(spark, small_catalog, b.HOST).resolved_hits())
+    assert plan.index("Exchange hashpartitioning(guid") < plan.index("BroadcastHashJoin")
+
+
+def test_a_stream_batch_joins_only_its_own_dumps_and_only_once(
     spark, small_catalog, plan_of, monkeypatch
 ):
-    exports = Exports(spark, small_catalog, b.HOST)
-    plan = plan_of(exports.resolved_hits())
-    assert plan.index("Exchange hashpartitioning(guid") < plan.index("BroadcastHashJoin")
+    plans, append = [], BatchLog.append
+
+    def explain_and_append(log, batch_id, **tables):
+        plans.extend(map(plan_of, tables.values()))
+        append(log, batch_id, **tables)
+
+    monkeypatch.setattr(BatchLog, "append", explain_and_append)
+    JOBS["stream_change_plan"](spark, small_catalog)
+
+    steps = r"(?s)InMemoryTableScan.*hashpartitioning\(guid.*BroadcastHashJoin.*entity_dumps"
+    assert plans and all(re.search(steps, plan) for plan in plans)
+
+
+def test_schema_drift_restricts_both_sides_before_comparing(
+    spark, small_catalog, plan_of, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(JOBS["column_schema_drift"](spark, small_catalog))
+
+    assert "entity_dumps" not in plan
+    assert plan.index("FullOuter") < plan.index("BroadcastHashJoin") < plan.index("target_objects")
+
+
+def test_inherited_tags_that_are_not_overridden_are_not_shuffled(
+    spark, small_catalog, plan_of, configure
+):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = plan_of(JOBS["effective_column_tags"](spark, small_catalog))
 
-    monkeypatch.setattr(hits, "MAX_BROADCAST_HITS", 1)
-    assert "Broadcast" not in plan_of(exports.resolved_hits())
+    above_the_copies = plan[: plan.index("SortMergeJoin [parent")]
+    assert "LeftAnti" in above_the_copies and "Exchange" not in above_the_copies
 
 
 def test_rankings_are_cut_before_their_shuffles(spark, small_catalog, plan_of):

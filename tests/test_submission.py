@@ -7,6 +7,7 @@ import pytest
 
 from tagferry import latest_version
 from tagferry.model import PLAN_ORDER
+from tagferry.operators.submission import submit_live
 from tagferry.plans.migration import submit_statements_to_catalog
 from tests import builders as b
 from tests.comparing import rows_of
@@ -46,12 +47,11 @@ def entries(journal) -> list:
 
 @pytest.fixture
 def source(tmp_path) -> str:
-    """Tables with two statements each. The target lacks the third."""
+    """Tables with two statements each."""
     return b.write_tables(
         tmp_path,
         search_hits=[b.hit(n, f"t{n}") for n in range(N_TABLES)],
         entity_dumps=[b.table_dump(n, f"t{n}") for n in range(N_TABLES)],
-        target_objects=[b.address("db", "s", f"t{n}") for n in range(N_TABLES) if n != 2],
     )
 
 
@@ -86,14 +86,45 @@ def test_several_connections_stop_at_the_end_of_the_stretch(spark, source, tmp_p
     assert sorted(sum(received(tmp_path / "target"), [])) == sorted(applied)
 
 
-def test_stored_target_keeps_what_came_before_the_failure(spark, source, output_dir):
-    journal = submit_statements_to_catalog(spark, source, output_dir)
+@pytest.mark.parametrize("n_statements", [500, 50_000])
+def test_the_overrun_does_not_grow_with_the_script(spark, tmp_path, n_statements):
+    script = spark.range(n_statements).selectExpr(
+        *(f"{'id' if name == 'hit_seq' else 1} AS {name}" for name in PLAN_ORDER),
+        *("'c' AS catalog_name", "'s' AS schema_name", "string(id) AS table_name"),
+        "'<' || id || '>' AS statement",
+    )
+    connect = recording_target(tmp_path / "target", refused="<33>")
+    journal = submit_live(script, connect, connections=8, stretch_size=20)
+
+    assert journal.count() == n_statements
+    assert journal.where("status = 'applied' AND hit_seq < 33").count() == 33
+    assert 0 < journal.where("status = 'applied' AND hit_seq > 33").count() < 20
+
+
+def test_a_lost_connection_is_journalled(spark, source, tmp_path, output_dir):
+    folder = tmp_path / "target"
+    open_connection = recording_target(folder)
+
+    def connect():
+        if len(list(folder.iterdir())) == 3:
+            raise ConnectionError("no route")
+        return open_connection()
+
+    submit_statements_to_catalog(spark, source, connect, output_dir, connections=1)
+    journal = entries(latest_version(spark, output_dir).read("journal"))
+
+    statuses = [entry.status for entry in journal]
+    assert statuses == ["applied"] * 4 + ["failed"] + ["not_submitted"] * (2 * N_TABLES - 5)
+    assert journal[4].error == "ConnectionError: no route"
 
-    assert rows_of(journal.where("status = 'failed'"), "hit_seq") == [(2,)]
-    comments = latest_version(spark, output_dir).read("target_comments")
-    assert rows_of(comments, "table_name") == [("t0",), ("t1",)]
 
+def test_rejects_and_unsupported_hits_are_written(spark, tmp_path, output_dir):
+    hits = [b.hit(0, "absent"), b.hit(1, "v", "file"), b.hit(2, "d", b.DATABASE)]
+    source, connect = b.write_tables(tmp_path, search_hits=hits), recording_target(tmp_path / "to")
+    types = [b.TABLE, "file"]
+    journal = submit_statements_to_catalog(spark, source, connect, output_dir, allowed_types=types)
+    results = latest_version(spark, output_dir)
 
-def test_stored_target_takes_everything_if_nothing_is_missing(spark, source):
-    journal = submit_statements_to_catalog(spark, source, root=f"{b.HOST}/db/s/t7")
-    assert rows_of(journal, "status", "error") == [("applied", None)] * 2
+    assert journal.isEmpty()
+    assert rows_of(results.read("rejects"), "hit_seq", "reason") == [(0, "missing_entity")]
+    assert rows_of(results.read("unsupported"), "hit_seq") == [(1,)]
