@@ -17,6 +17,9 @@ from tagferry.llm.words import Words, as_python
 BRANCH_LEVELS = 8
 _MAX_REGION_DEPTH = 16
 
+# The 64-bit words of a set's parity bitmap.
+PARITY_WORDS = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -78,13 +81,26 @@ def with_sketches(documents: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def with_shingles(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """Add `shingles`, the full set of each text."""
+    """Add `shingles`, the full set of each text, and its `parity`.
+
+    Each shingle flips one bit of the parity. Two sets therefore differ in at least as many shingles
+    as their parities do in bits (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
+    """
 
     def analyse(texts: pa.Array) -> dict:
         sets = _shingle_sets(texts, similarity.shingle_words)
-        return {"shingles": [shingles.view(np.int64) for shingles in sets]}
+        return {
+            "shingles": [shingles.view(np.int64) for shingles in sets],
+            "parity": [_parity(shingles) for shingles in sets],
+        }
+
+    return annotate(documents, "text", analyse, "shingles array<bigint>, parity array<bigint>")
+
 
-    return annotate(documents, "text", analyse, "shingles array<bigint>")
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    n_bits = 64 * PARITY_WORDS
+    flips = np.bincount((shingles % n_bits).view(np.int64), minlength=n_bits)
+    return np.packbits(flips % 2).view(np.int64)
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:

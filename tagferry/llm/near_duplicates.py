@@ -13,7 +13,6 @@ scratch space, so a lost executor costs at most the current step.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagferry.functions.names import unused_name
 from tagferry.llm.documents import row_key
 from tagferry.llm.lsh_forest import Forest
 from tagferry.llm.minhash import Similarity, with_shingles, with_sketches
@@ -40,8 +39,38 @@ def group_near_duplicates(
 
     Returns:
         `doc_id`, `n_shingles`, `component_id` (the least id of the group), `kept` (whether that is
-        the row's own), `component_size` in rows, and `text_hash`.
+        the row's own), and `component_size` in rows.
     """
+    return _rows_with_groups(documents, similarity).selectExpr(
+        "row.doc_id",
+        "n_shingles",
+        "coalesce(least_id, row.doc_id) AS component_id",
+        "row.doc_id <=> coalesce(least_id, row.doc_id) AS kept",
+        "coalesce(group_rows, 1) AS component_size",
+    )
+
+
+def drop_near_duplicates(
+    documents: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY
+) -> DataFrame:
+    """Keep one row, with all its columns, of each group of `group_near_duplicates`.
+
+    It is the row with the least id, or one of them if that id repeats. Rows that have no copy stay
+    where they are and are not shuffled.
+    """
+    grouped = _rows_with_groups(documents, similarity).where("component IS NOT NULL")
+    copies = materialize(grouped.select("row", "component", "least_id"), "copies")
+    alone = drop_listed(documents, row_key(), copies.select("row"))
+
+    firsts = copies.where("row.doc_id <=> least_id").groupBy("component")
+    winners = firsts.agg(F.min("row").alias("row")).select("row")
+    keyed = documents.select(row_key().alias("row"), F.struct("*").alias("document"))
+    once = latest_per_key(keep_listed(keyed, F.col("row"), winners), ["row"], ["row"])
+    return alone.union(once.select("document.*"))
+
+
+def _rows_with_groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each `row` with its `n_shingles` and, if it has copies, the facts of their `component`."""
     texts = documents.select(row_key().alias("row"), "text")
     sketched = with_sketches(texts, similarity).drop("text")
     sketches = materialize(sketched.withColumn("node", F.monotonically_increasing_id()), "sketches")
@@ -66,42 +95,15 @@ def group_near_duplicates(
         F.min("first_id").alias("least_id"), F.sum("n_rows").alias("group_rows")
     )
     grouped = lookup(members, groups.where("group_rows > 1"), ["component"], "inner")
-    verdicts = grouped.select("fingerprint", "least_id", "group_rows")
-    rows = sketches.select("row.*", "n_shingles", "fingerprint")
-    return lookup(rows, verdicts, ["fingerprint"]).selectExpr(
-        "doc_id",
-        "n_shingles",
-        "coalesce(least_id, doc_id) AS component_id",
-        "doc_id <=> coalesce(least_id, doc_id) AS kept",
-        "coalesce(group_rows, 1) AS component_size",
-        "text_hash",
-    )
-
-
-def drop_near_duplicates(
-    documents: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY
-) -> DataFrame:
-    """Keep one row, with all its columns, of each group of `group_near_duplicates`.
-
-    It is the row with the least id, or one of them if that id repeats. Rows that have no copy stay
-    where they are and are not shuffled.
-    """
-    key = F.struct("doc_id", "text_hash").alias("row")
-    groups = group_near_duplicates(documents, similarity).where("component_size > 1")
-    copies = materialize(groups.select(key, "component_id", "component_size", "kept"), "copies")
-    winners = copies.where("kept").groupBy("component_id", "component_size").agg(F.min("row"))
-    chosen = keep_listed(documents, row_key(), winners.select(winners.columns[-1]))
-    row = unused_name(documents, "row")
-    once = latest_per_key(chosen.select(row_key().alias(row), F.struct("*")), [row], [row])
-    alone = drop_listed(documents, row_key(), copies.select("row"))
-    return alone.union(once.toDF("row", "document").select("document.*"))
+    verdicts = grouped.select("fingerprint", *groups.columns)
+    return lookup(sketches.select("row", "n_shingles", "fingerprint"), verdicts, ["fingerprint"])
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows of `node` and `shingles`. Most other texts are dropped before they are shuffled."""
+    """Rows of `node`, `shingles` and `parity`. Most other texts are dropped unshuffled."""
     likely = latest_per_key(prefilter(texts, F.col("row"), nodes.select("row")), ["row"], ["row"])
     wanted = likely.join(nodes.select("row", "node"), "row")
-    return materialize(with_shingles(wanted, similarity).select("node", "shingles"), "sets")
+    return materialize(with_shingles(wanted, similarity).drop("row", "text"), "sets")
 
 
 def _components(forest: Forest, sets: DataFrame, similarity: Similarity) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagferry.llm.minhash import Similarity
+from tagferry.llm.minhash import PARITY_WORDS, Similarity
 from tagferry.operators.joins import lookup, salted_join
 from tagferry.runtime.scratch import materialize
 
@@ -13,6 +13,7 @@ COMPARISONS_PER_TASK = 2_000_000
 
 def confirm_links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs `(source, target)` whose full sets `(node, shingles)` reach the threshold."""
+    sets = sets.select("node", "shingles")
     with_source = lookup(pairs, sets.toDF("source", "ours"), ["source"], "inner")
     with_both = lookup(with_source, sets.toDF("target", "theirs"), ["target"], "inner")
     overlap = "size(array_intersect(ours, theirs))"
@@ -21,13 +22,15 @@ def confirm_links(pairs: DataFrame, sets: DataFrame, similarity: Similarity) ->
 
 
 def pairs_across_components(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """All pairs of sets `(node, component, shingles)` from two components that could be linked.
+    """All pairs of sets `(node, component, shingles, parity)` that could link two components.
 
     With the shingles in order of rarity, the first one that two linked sets share must leave room
     in both for the rest of their overlap (prefix and position filtering; Xiao et al., "Efficient
     similarity joins for near duplicate detection", 2008). The shingles that an edit brings in are
     rare, so a copy with too many edits has no such shingle and is compared with nothing. Sets of a
-    shingle's largest component are never paired with each other.
+    shingle's largest component are never paired with each other. Where a crowd has lost its
+    original, its members may still meet, and their parities then keep all but the near misses from
+    coming out.
 
     Returns:
         `source`, `target`, `source_component` and `target_component`.
@@ -44,21 +47,26 @@ def pairs_across_components(sets: DataFrame, similarity: Similarity) -> DataFram
     hopeful = lookup(prefixes, contested.where("n_components > 1"), ["shingle"], "inner").where(
         similarity.is_reached("room", "size", "least_size")
     )
-    entry = "struct(node, component, size, room) AS entry"
-    postings = materialize(
-        hopeful.selectExpr("shingle", entry, "component != largest AS is_outsider"), "postings"
+    entries = hopeful.join(sets.select("node", "parity"), "node").selectExpr(
+        "shingle",
+        "struct(node, component, size, room, parity) AS entry",
+        "component != largest AS is_outsider",
     )
+    postings = materialize(entries, "postings")
 
     met = salted_join(
         postings.selectExpr("shingle", "entry AS ours"),
         postings.where("is_outsider").selectExpr("shingle", "entry AS theirs"),
         "shingle",
-        split_left_by="ours",
-        split_right_by="theirs",
+        split_left_by="ours.node",
+        split_right_by="theirs.node",
         piece_rows=COMPARISONS_PER_TASK,
     )
+    flips = (f"bit_count(ours.parity[{n}] ^ theirs.parity[{n}])" for n in range(PARITY_WORDS))
+    by_parity = f"(ours.size + theirs.size - {' - '.join(flips)}) div 2"
+    most_shared = f"least(ours.room, theirs.room, {by_parity})"
     possible = met.where("ours.component != theirs.component").where(
-        similarity.is_reached("least(ours.room, theirs.room)", "ours.size", "theirs.size")
+        similarity.is_reached(most_shared, "ours.size", "theirs.size")
     )
     ends = possible.selectExpr("least(ours, theirs) AS low", "greatest(ours, theirs) AS high")
     return ends.selectExpr(

@@ -83,6 +83,14 @@ def test_the_exact_pass_finds_all_links_but_pairs_nothing_in_a_settled_crowd(spa
     assert pairs(least_reachable(120, links)) == set()
 
 
+def test_a_crowd_without_its_original_gives_few_pairs(spark):
+    texts = [" ".join(edited(made_up_words(130, 0), 3, seed)) for seed in range(500)]
+    nodes = documents(spark, *texts).selectExpr("doc_id AS node", "doc_id AS component", "text")
+    pairs = pairs_across_components(with_shingles(nodes, STRICT), STRICT)
+    found, links = set(rows_of(pairs, "source", "target")), all_links(texts)
+    assert links <= found and len(found) < 3 * len(links)
+
+
 def test_odd_rows(spark):
     long, tied = made_up_words(200_000, 3), made_up_words(22, 4)
     texts = [None, "", " \t", "Two  WORDS", "two\nwords", "É", "é"]
@@ -107,10 +115,11 @@ def test_odd_rows(spark):
 
 def test_one_row_of_each_group_stays_with_its_columns(spark):
     rows = [(2, "a b", 1), (1, "A B", 2), (1, "A B", 2), (3, None, 3), (4, None, 4), (5, "c", 5)]
-    corpus = table(spark, rows, "doc_id int, text string, row int")
+    nameless = [(None, "d", 6), (None, "e", 7)]
+    corpus = table(spark, rows + nameless * 2, "doc_id int, text string, row int")
     kept = drop_near_duplicates(corpus)
     assert kept.dtypes == corpus.dtypes
-    assert rows_of(kept) == [(1, "A B", 2), (3, None, 3), (4, None, 4), (5, "c", 5)]
+    assert rows_of(kept) == [*nameless, (1, "A B", 2), (3, None, 3), (4, None, 4), (5, "c", 5)]
 
 
 def test_an_empty_table_gives_no_rows(spark):
