@@ -14,7 +14,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tagferry.functions.names import unused_name
 from tagferry.llm import validators
 from tagferry.llm.batches import annotate
 from tagferry.llm.words import as_python
@@ -210,15 +212,17 @@ def redact_pii(
 ) -> DataFrame:
     """Replace the spans of `find_pii` in `text` by placeholders such as `<EMAIL>`.
 
-    Overlapping spans share the placeholder of the one that starts first, or of the longer one. A
-    null text becomes empty. All rows and all other columns stay as they are.
+    Overlapping spans share the placeholder of the one that starts first, or of the longer one. All
+    rows and other columns stay as they are, and so does a text without spans, even a null one.
     """
+    redacted = unused_name(documents, "redacted")
 
     def analyse(texts: pa.Array) -> dict:
-        spans = _spans_by_text(texts, recognizers, min_score)
-        return {"text": list(map(_redact, as_python(texts), spans))}
+        found = zip(texts, _spans_by_text(texts, recognizers, min_score), strict=True)
+        return {redacted: [_redact(text.as_py(), own) if own else None for text, own in found]}
 
-    return annotate(documents, "text", analyse, "text string")
+    annotated = annotate(documents, "text", analyse, f"{redacted} string")
+    return annotated.withColumn("text", F.coalesce(redacted, "text")).drop(redacted)
 
 
 def _spans_by_text(

@@ -112,6 +112,7 @@ def test_odd_rows_and_redaction(spark):
         (2, [], "y"),
         *[(3, [2, 4, 13], "y")] * 2,
     ]
-    assert rows_of(pii.redact_pii(corpus), "text") == [("",)] * 2 + [("😀 <EMAIL>, <PHONE>!",)] * 2
+    redacted = [text for (text,) in rows_of(pii.redact_pii(corpus), "text")]
+    assert redacted == [None, "", *["😀 <EMAIL>, <PHONE>!"] * 2]
     assert pii.find_pii(documents(spark)).collect() == []
     assert "Exchange" not in plan_of(found)
