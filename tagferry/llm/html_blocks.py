@@ -37,12 +37,12 @@ _IMPLIED_ENDS = {
 
 # Words in a class, id or role that tell what an element is for.
 _COMMENT_WORDS = frozenset("comment comments disqus replies reply respond responses".split())
-_FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb
-    breadcrumbs complementary consent contentinfo cookie cookies copyright dialog disclaimer foot
-    footer gdpr legal login menu modal nav navbar navigation newsletter notice pager pagination
-    popup promo recommended related search share sharing side sidebar signup skip social sponsor
-    sponsored subscribe toolbar topbar widget""".split()
+_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts".split())
+_FURNITURE_WORDS = _COMMENT_WORDS | _ADVERT_WORDS | frozenset(
+    """alert aside banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies
+    copyright dialog disclaimer foot footer gdpr legal login menu modal nav navbar navigation
+    newsletter notice pager pagination popup promo recommended related search share sharing side
+    sidebar signup skip social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
 _HEADER_WORDS = frozenset("header masthead".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -174,7 +174,7 @@ def _describe(tag: str, classes: str, identifier: str, role: str) -> tuple[str,
     # The id of a heading is an anchor that is made from its words.
     hints = _STATE_CLASS.sub("", f"{classes} {role} {'' if tag in HEADINGS else identifier}")
     words = {word.lower() for word in _HINT_WORD.findall(hints)}
-    if tag in _UNSEEN:
+    if tag in _UNSEEN or (tag in ("a", "ins", "span") and words & _ADVERT_WORDS):
         return name, Purpose.UNSEEN
     if tag in ("article", "main") and not words & _COMMENT_WORDS:
         return name, Purpose.ARTICLE if tag == "article" else Purpose.MAIN

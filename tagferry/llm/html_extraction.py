@@ -123,15 +123,16 @@ def _aggregate(elements: list[Element], blocks: list[Block]) -> dict[Element, _P
 
 
 def _page_wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The forms and divs that look like furniture, but hold the title and most of the text."""
+    """The forms and divs that look like furniture, but hold the title and most of the rest."""
     n_chars: Counter[Element] = Counter()
     for block in blocks:
         n_chars[block.element] += len(block.text) - block.link_chars
     titled = {element for element in elements if element.tag in ("h1", "main")}
     for element in reversed(elements[1:]):
-        n_chars[element.parent] += n_chars[element]
         if element in titled:
             titled.add(element.parent)
+        if element in titled or element.purpose is not Purpose.FURNITURE:
+            n_chars[element.parent] += n_chars[element]
     return {
         element
         for element in titled

@@ -44,6 +44,8 @@ LAYOUTS = {
     "table": f"""<table><tr><td>{MENU}<td><h1>Flood</h1>{STORY}<td>{BLURB}
         <tr><td>Small print.</table>""",
     "page in a form": f"<form><nav>{MENU}</nav><div><h1>Flood</h1>{STORY}</div></form>",
+    "misleading wrapper": f"""<div class=sidebar-left><h1>Flood<ins class=ad>Buy!</ins></h1>{STORY}
+        </div><div class=comments>{REMARK * 9}</div>""",
     "no box": f"<ul>{MENU}</ul><h1>Flood</h1>{STORY}<div>Small print.</div>",
     "sections": f"""<article><h1>Flood</h1><section><p>{FIRST}</section><section><ul><li>Yes.</ul>
         </section><div><div><blockquote>{SECOND}</blockquote></div></div><ul>{MENU}</ul>
