@@ -87,7 +87,8 @@ class PhraseIndex:
         slots = planned.selectExpr("*", "size(slots) AS n_words", "inline(slots)").drop("slots")
         expected = _with_blocks(slots, slop)
         block = F.struct("doc_id", "block")
-        nearby = prefilter(self._blocked(), block, expected.select(block))
+        in_blocks = prefilter(self._blocked(), block, expected.select(block))
+        nearby = prefilter(in_blocks, F.col("term"), plans.select(F.explode("slots.term")))
         occurrence = "doc_id", "phrase_id", "start", "n_words"
         return (
             _intersect(expected, nearby, slop, "inner")
