@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagferry.llm.chat import format_conversations
+from tagferry.llm.chat_template import text_parts
 from tagferry.llm.decontamination import find_contamination
 from tagferry.llm.documents import read_table
 from tagferry.llm.html_extraction import extract_main_text
@@ -69,8 +71,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's group of copies, at a similarity of 0.85 on shingles of three words."""
     similarity = Similarity(shingle_words=3, threshold=0.85)
-    groups = group_near_duplicates(read_table(spark, folder, "documents"), similarity)
-    return groups.drop("text_hash")
+    return group_near_duplicates(read_table(spark, folder, "documents"), similarity)
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,6 +103,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each conversation of text messages as training text, with the spans of its loss mask."""
+    messages = read_table(spark, folder, "conversations")
+    return format_conversations(messages.withColumn("parts", text_parts(F.col("text"))))
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page, with its blocks joined by spaces."""
     extracted = extract_main_text(read_table(spark, folder, "pages"))
