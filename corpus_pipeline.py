@@ -52,7 +52,7 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by placeholders, and count `n_chars` anew.
 
-    All rows stay. A null text becomes empty.
+    All rows stay, and so do null and empty texts.
     """
     redacted = redact_pii(docs).withColumn("n_chars", F.length("text").cast("long"))
     return redacted if "n_chars" in docs.columns else redacted.drop("n_chars")
