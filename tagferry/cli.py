@@ -124,7 +124,7 @@ def _add_shared_options(command: argparse.ArgumentParser) -> None:
 def _add_migrate_options(command: argparse.ArgumentParser) -> None:
     command.set_defaults(run=_run_migration)
     command.add_argument("--root", help="the source path to migrate; by default the whole export")
-    command.add_argument("--allowed-types", **JOB_OPTIONS["allowed_types"])
+    _add_option(command, "allowed_types")
     command.add_argument(
         "--mode", default=DRY_RUN, help=f"only '{EXECUTE_MODE}' writes the target's new state"
     )
@@ -136,12 +136,19 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(run=_run_job)
     command.add_argument("--show", type=int, metavar="N", help="print N rows of the result")
     for name, default in _options_of(job).items():
-        option = JOB_OPTIONS[name] | {"default": default}
-        if default is inspect.Parameter.empty:
-            option["required"] = True
-        elif default is not None:
-            option["help"] += " (default: %(default)s)"
-        command.add_argument(f"--{name.replace('_', '-')}", **option)
+        _add_option(command, name, default)
+
+
+def _add_option(command: argparse.ArgumentParser, name: str, default: object = None) -> None:
+    option = JOB_OPTIONS[name] | {"default": default}
+    if default is inspect.Parameter.empty:
+        option["required"] = True
+    elif default is not None:
+        option["help"] += " (default: %(default)s)"
+    command.add_argument(f"--{name.replace('_', '-')}", **option)
+    if name == "allowed_types":
+        purpose = "instead accept every hit type that is part of this text"
+        command.add_argument("--allowed-text", dest=name, metavar="TEXT", help=purpose)
 
 
 def _options_of(job: Job) -> dict[str, object]:

@@ -68,3 +68,11 @@ def test_every_job_explains_itself(capsys):
 def test_readme_lists_every_job():
     readme = Path(__file__).parent.with_name("README.md").read_text()
     assert sorted(set(JOBS) - set(re.findall(r"`(\w+)`", readme))) == []
+
+
+def test_allowed_types_are_a_list_or_a_text():
+    command = ["migrate", "--input", "in", "--output", "out"]
+    parse = cli.build_parser().parse_args
+
+    assert parse([*command, "--allowed-types", "a", "b"]).allowed_types == ["a", "b"]
+    assert parse([*command, "--allowed-text", "a,b"]).allowed_types == "a,b"
