@@ -24,7 +24,7 @@ def record_member(fields: Mapping[str, object], block: bytes) -> bytes:
     """A record as a gzip member of its own. Fields whose value is None are left out."""
     lines = [f"{name}: {value}" for name, value in fields.items() if value is not None]
     head = "\r\n".join(["WARC/1.1", *lines, f"Content-Length: {len(block)}"]).encode()
-    return gzip.compress(head + _HEAD_END + block + _HEAD_END, compresslevel=6, mtime=0)
+    return gzip.compress(head + _HEAD_END + block + _HEAD_END, compresslevel=4, mtime=0)
 
 
 def read_records(content: bytes) -> Iterator[Record | None]:

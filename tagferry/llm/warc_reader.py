@@ -7,8 +7,8 @@ Records that are whole are not shuffled. A task holds one file in memory at a ti
 
 import base64
 import hashlib
-from collections.abc import Iterator, Sequence
-from itertools import islice
+from collections.abc import Callable, Iterator, Sequence
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tagferry.llm.warc_format import Record, http_payload, read_records, whole_number
+from tagferry.llm.warc_format import http_payload, read_records, whole_number
 from tagferry.llm.warc_writer import PAGE_ID_FIELD, UNKNOWN_URL
 from tagferry.operators.grouping import latest_per_key
 from tagferry.operators.joins import lookup
@@ -24,10 +24,14 @@ from tagferry.runtime.scratch import materialize
 from tagferry.runtime.shipping import ship_library
 
 _HEAD = ("record_id", "record_type", "page_id", "url", "date", "refers_to", "digest", "is_http")
-_PARSED = """
+_IDENTITY = """
     record_id string, record_type string, page_id bigint, url string, date string, refers_to string,
-    digest string, is_http boolean, origin_id string, segment bigint, total_length bigint,
-    block binary, file string
+    file string
+"""
+_RECORD = f"{_IDENTITY}, n_segments bigint, payload binary, status string"
+_SEGMENT = f"""
+    {_IDENTITY}, digest string, is_http boolean, origin_id string, segment bigint,
+    total_length bigint, block binary
 """
 _RECORDS_PER_BATCH = 256
 
@@ -50,24 +54,10 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20)
         `payload` without HTTP header and framing, and `status`.
     """
     ship_library(spark)
-    schema = StructType.fromDDL(_PARSED)
-    arrow_schema = to_arrow_schema(schema)
-
-    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for file, content in zip(batch["path"].to_pylist(), batch["content"], strict=True):
-                rows = (_row(record) | {"file": file} for record in read_records(content.as_py()))
-                while some := list(islice(rows, _RECORDS_PER_BATCH)):
-                    yield pa.RecordBatch.from_pylist(some, arrow_schema)
-
     files = spark.read.format("binaryFile").load(path).select("path", "content")
-    parsed = files.mapInArrow(parse, schema)
-    whole = parsed.where("segment IS NULL").selectExpr(
-        *_HEAD, "file", "1L AS n_segments", "block", "if(block IS NULL, 'damaged', 'ok') AS status"
-    )
-    records = whole.unionByName(_reassemble(parsed.where("segment IS NOT NULL"), max_record_bytes))
-    decoded = records.mapInArrow(_decode_blocks, records.schema)
-    return decoded.withColumnRenamed("block", "payload").drop("digest", "is_http")
+    whole = _map_rows(files, _whole_records, _RECORD)
+    joined = _reassemble(_map_rows(files, _segments, _SEGMENT), max_record_bytes)
+    return whole.union(_map_rows(joined, _joined_records, _RECORD))
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
@@ -123,10 +113,40 @@ def _reassemble(parts: DataFrame, max_record_bytes: int) -> DataFrame:
     return copies.select("head.*", "n_segments", "block", "status")
 
 
-def _row(record: Record | None) -> dict:
-    if record is None:
-        return {}
-    fields, block = record
+def _map_rows(
+    rows: DataFrame, convert: Callable[[pa.RecordBatch], Iterator[dict]], schema: str
+) -> DataFrame:
+    """Turn each batch into any number of rows, of which only a few are held at a time."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        converted = chain.from_iterable(map(convert, batches))
+        while some := list(islice(converted, _RECORDS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
+def _segments(files: pa.RecordBatch) -> Iterator[dict]:
+    return (row for row in _parse(files) if row["segment"] is not None)
+
+
+def _whole_records(files: pa.RecordBatch) -> Iterator[dict]:
+    return (row | _decoded(row) for row in _parse(files) if row["segment"] is None)
+
+
+def _joined_records(joined: pa.RecordBatch) -> Iterator[dict]:
+    return (row | _decoded(row) for row in joined.to_pylist())
+
+
+def _parse(files: pa.RecordBatch) -> Iterator[dict]:
+    for file, content in zip(files["path"].to_pylist(), files["content"], strict=True):
+        for record in read_records(content.as_py()):
+            facts = {"file": file, "n_segments": 1, "status": "ok" if record else "damaged"}
+            yield _row(*(record or ({}, b""))) | facts
+
+
+def _row(fields: dict[str, str], block: bytes) -> dict:
     url = fields.get("warc-target-uri")
     return {
         "record_id": fields.get("warc-record-id"),
@@ -144,23 +164,16 @@ def _row(record: Record | None) -> dict:
     }
 
 
-def _decode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each block by its payload."""
-    for batch in batches:
-        for start in range(0, len(batch), _RECORDS_PER_BATCH):
-            rows = batch[start : start + _RECORDS_PER_BATCH].to_pylist()
-            yield pa.RecordBatch.from_pylist([row | _decoded(row) for row in rows], batch.schema)
-
-
 def _decoded(row: dict) -> dict:
+    """The payload of a record's block, or the status that says what is wrong with it."""
     if row["status"] != "ok" or row["record_type"] == "revisit":
-        return {"block": None}
+        return {}
     payload = http_payload(row["block"]) if row["is_http"] else row["block"]
     if payload is None:
-        return {"block": None, "status": "bad_framing"}
+        return {"status": "bad_framing"}
     if not _has_digest(payload, row["digest"] or ""):
-        return {"block": None, "status": "wrong_digest"}
-    return {"block": payload}
+        return {"status": "wrong_digest"}
+    return {"payload": payload}
 
 
 def _has_digest(payload: bytes, declared: str) -> bool:
