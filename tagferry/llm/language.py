@@ -14,7 +14,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagferry.llm.batches import BATCH_BYTES, annotate, nest, ranges
@@ -64,8 +64,7 @@ def train_language_model(
     texts = labelled.select(label.alias("label"), "text")
 
     lexicon = Lexicon.count(texts, len(sizes))
-    per_language = max(sample_passages // len(sizes), 1)
-    passages = _sample_passages(texts, list(sizes.values()), per_language, passage_chars)
+    passages = _sample_passages(texts, list(sizes.values()), sample_passages, passage_chars)
     crf = _fit(passages, lexicon, len(sizes), np.random.default_rng(seed))
     return LanguageModel(tuple(sizes), lexicon, crf)
 
@@ -85,23 +84,22 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _sample_passages(texts: DataFrame, sizes: list[int], limit: int, n_chars: int) -> pa.Table:
-    """At most `limit` passages for each label; only about twice as many leave their partitions."""
+    """At most `limit` passages. Each text draws a rank within its label, and low ranks win."""
     drawn = texts.withColumn("draw", F.xxhash64("text"))
-    likely = drawn.where(F.pmod("draw", F.get(F.lit(sizes), F.col("label"))) < 2 * limit)
+    ranked = drawn.withColumn("rank", F.pmod("draw", F.get(F.lit(sizes), F.col("label"))))
     start = f"1 + int(pmod(shiftright(draw, 32), greatest(length(text) - {n_chars}, 0) + 1))"
-    passages = likely.selectExpr("label", "draw", f"substr(text, {start}, {n_chars}) AS text")
-    rank = F.row_number().over(Window.partitionBy("label").orderBy("draw"))
-    chosen = passages.distinct().withColumn("rank", rank).where(f"rank <= {limit}")
-    sample = chosen.select("label", "rank", F.make_valid_utf8("text").alias("text")).toArrow()
-    return sample.sort_by([("label", "ascending"), ("rank", "ascending")])
+    passages = ranked.where(F.col("rank") < limit / len(sizes)).withColumn(
+        "text", F.expr(f"make_valid_utf8(substr(text, {start}, {n_chars}))")
+    )
+    return passages.distinct().orderBy("rank", "label", "draw").limit(limit).toArrow()
 
 
 def _fit(passages: pa.Table, lexicon: Lexicon, n_labels: int, random: np.random.Generator) -> Crf:
     """Maximise the likelihood of spliced text, seeing each word about once."""
     crf = Crf.untrained(n_labels, 1 << FEATURE_BITS)
-    if not passages.num_rows:
-        return crf
     words = letter_words(passages["text"].combine_chunks())
+    if not len(words.ids):
+        return crf
     labels = passages["label"].to_numpy()[words.owners]
     optimiser = AdaGrad(crf)
     for _ in range(max(len(labels) // _STEP_WORDS, _MIN_STEPS)):
