@@ -55,7 +55,7 @@ def pairs_across_components(sets: DataFrame, similarity: Similarity) -> DataFram
     postings = materialize(entries, "postings")
 
     met = salted_join(
-        postings.selectExpr("shingle", "entry AS ours"),
+        postings.selectExpr("shingle", "entry AS ours", "is_outsider"),
         postings.where("is_outsider").selectExpr("shingle", "entry AS theirs"),
         "shingle",
         split_left_by="ours.node",
@@ -65,9 +65,10 @@ def pairs_across_components(sets: DataFrame, similarity: Similarity) -> DataFram
     flips = (f"bit_count(ours.parity[{n}] ^ theirs.parity[{n}])" for n in range(PARITY_WORDS))
     by_parity = f"(ours.size + theirs.size - {' - '.join(flips)}) div 2"
     most_shared = f"least(ours.room, theirs.room, {by_parity})"
-    possible = met.where("ours.component != theirs.component").where(
-        similarity.is_reached(most_shared, "ours.size", "theirs.size")
-    )
+    # Two outsiders meet in both orders, and are compared in one.
+    is_due = "ours.component != theirs.component AND (NOT is_outsider OR ours.node < theirs.node)"
+    may_link = similarity.is_reached(most_shared, "ours.size", "theirs.size")
+    possible = met.where(F.when(F.expr(is_due), may_link))
     ends = possible.selectExpr("least(ours, theirs) AS low", "greatest(ours, theirs) AS high")
     return ends.selectExpr(
         "low.node AS source",
