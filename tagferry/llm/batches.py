@@ -1,5 +1,7 @@
 """Running vectorised Python over texts, a bounded number of bytes at a time."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from typing import Any
@@ -39,8 +41,11 @@ def annotate(
         columns = [pa.array(results[field.name], field.type) for field in fields]
         return pa.StructArray.from_arrays(columns, fields=fields)
 
-    def analyse(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([analyse_batch(batch) for batch in by_bytes(texts, batch_bytes)])
+    def analyse(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in columns:
+            yield from map(analyse_batch, by_bytes(texts, batch_bytes))
+            del texts
+        release_memory()
 
     # Spark would otherwise run the analysis a second time for a filter on its result.
     once = F.arrow_udf(analyse, result_type).asNondeterministic()
@@ -50,6 +55,17 @@ def annotate(
     return analysed.withColumns(unpacked).drop(result)
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system at the end of a task.
+
+    Spark keeps idle Python workers, and their allocators would otherwise hold on to their peak
+    while later stages need the room.
+    """
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
+
+
 def by_bytes(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
     """Cut a column into slices that exceed a number of bytes by one text at most."""
     numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // batch_bytes

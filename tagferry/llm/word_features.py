@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagferry.llm.batches import bounds_of, by_bytes, owners_of, scramble
+from tagferry.llm.batches import bounds_of, by_bytes, owners_of, release_memory, scramble
 from tagferry.llm.crf import Features
 from tagferry.llm.words import Words, code_points
 from tagferry.runtime.scratch import materialize
@@ -104,3 +104,4 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         "n": counts,
                     }
                 )
+    release_memory()
