@@ -8,8 +8,13 @@ WITH texts AS (
     FROM documents
 ), triples AS (
     SELECT doc_id, place
-    FROM texts, unnest(generate_series(1, len(words) - 2)) AS places(place)
-    QUALIFY count(*) OVER (PARTITION BY doc_id, words[place:place + 2]) > 1
+    FROM (
+        SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place,
+            unnest(words[2:]) AS second, unnest(words[3:]) AS third
+        FROM texts
+    )
+    WHERE third IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY doc_id, word, second, third) > 1
 ), repeated AS (
     SELECT doc_id, count(DISTINCT place + step) AS n_covered
     FROM triples, unnest([0, 1, 2]) AS steps(step) GROUP BY doc_id
