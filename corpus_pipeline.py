@@ -2,7 +2,10 @@
 
 Each stage takes a session, the documents that the stage before it has kept, and the corpus folder.
 Its result is written as Parquet and read again, so a lost executor costs at most the current stage.
-All stages but the last return the columns of their input.
+
+All stages but the last return the columns of their input, further ones of any name included. Each
+reads texts of any length whole, takes a null id for an id like any other, and turns an empty table
+into an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +27,7 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop the documents that have no letter or no leading language, and fill in missing labels.
 
     The model learns from the labels that the documents have. If they have none, only those without
-    a letter go, and `lang` stays null.
+    a letter go, and `lang` stays null. Repeated rows stay or go together.
     """
     texts = docs.select("text", F.struct("*").alias("document"))
     identified = identify_languages(texts, train_language_model(docs))
