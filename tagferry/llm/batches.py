@@ -9,7 +9,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -19,6 +19,7 @@ from tagferry.runtime.shipping import ship_library
 
 # An analysis needs some tens of bytes for each byte of text, so this bounds a worker's memory.
 BATCH_BYTES = 3 << 20
+_ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # Takes texts, none of them null, and gives a column of as many values under each result name.
 Analysis = Callable[[pa.Array], Mapping[str, Any]]
@@ -32,7 +33,7 @@ def annotate(
     Only the texts travel to Python. A null text counts as empty, and a text longer than
     `batch_bytes` is analysed whole. Input columns with the name of a result are replaced.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     result_type = StructType.fromDDL(schema)
     fields = list(to_arrow_type(result_type))
 
@@ -55,6 +56,12 @@ def annotate(
     return analysed.withColumns(unpacked).drop(result)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and have texts sent in small batches unless the session sets their size."""
+    ship_library(spark)
+    spark.conf.set(_ARROW_BYTES_SETTING, spark.conf.get(_ARROW_BYTES_SETTING, str(BATCH_BYTES)))
+
+
 def release_memory() -> None:
     """Hand freed memory back to the system at the end of a task.
 
@@ -68,7 +75,7 @@ def release_memory() -> None:
 
 def by_bytes(texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> Iterator[pa.Array]:
     """Cut a column into slices that exceed a number of bytes by one text at most."""
-    numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // batch_bytes
+    numbers = bounds_of(pc.binary_length(texts).to_numpy())[:-1] // batch_bytes
     for start, end in pairwise([0, *(np.flatnonzero(np.diff(numbers)) + 1), len(texts)]):
         yield texts[start:end]
 

@@ -79,7 +79,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     replaced.
     """
     # A word takes memory for each language, so a model of many gets fewer words at a time.
-    batch_bytes = BATCH_BYTES * 4 // (len(model.languages) + 4)
+    batch_bytes = BATCH_BYTES * 4 // (len(model.languages) + 8)
     return annotate(documents, "text", partial(_identify, model), _RESULT, batch_bytes)
 
 

@@ -9,11 +9,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagferry.llm.batches import bounds_of, by_bytes, owners_of, release_memory, scramble
+from tagferry.llm.batches import (
+    bounds_of,
+    by_bytes,
+    owners_of,
+    prepare_workers,
+    release_memory,
+    scramble,
+)
 from tagferry.llm.crf import Features
 from tagferry.llm.words import Words, code_points
 from tagferry.runtime.scratch import materialize
-from tagferry.runtime.shipping import ship_library
 
 FEATURE_BITS = 18
 LONGEST_NGRAM = 3
@@ -49,7 +55,7 @@ class Lexicon:
     @classmethod
     def count(cls, texts: DataFrame, n_labels: int) -> "Lexicon":
         """Count all words of all rows `(label, text)`. Each batch sends a word only once."""
-        ship_library(texts.sparkSession)
+        prepare_workers(texts.sparkSession)
         valid = texts.select("label", F.make_valid_utf8("text").alias("text"))
         partial = valid.mapInArrow(_count_words, "label int, word string, n bigint")
         counts = materialize(partial.groupBy("label", "word").agg(F.sum("n").alias("n")), "words")
