@@ -5,7 +5,11 @@ from typing import NamedTuple
 
 import numpy as np
 
-from tagferry.llm.batches import bounds_of, owners_of
+# A long sequence is swept from a start in each stretch of this many words, side by side.
+STRETCH_WORDS = 128
+
+# Two messages count as equal if their mean relative difference is no more than this.
+_ROUNDING = 1e-6
 
 
 class Features(NamedTuple):
@@ -91,30 +95,32 @@ class AdaGrad:
 def _sweep(
     emissions: np.ndarray, steps: np.ndarray, bounds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The scaled forward and backward vectors of every word.
+    """The scaled forward and backward vectors of every word."""
+    from_left = _messages(emissions, steps, bounds)
+    from_right = _messages(emissions[::-1].copy(), steps.T, bounds[-1] - bounds[::-1])
+    return _normalised(from_left * emissions), from_right[::-1]
+
+
+def _messages(emissions: np.ndarray, steps: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """What all earlier words of its sequence say about the label of each word.
 
-    The words are laid out by their position, longest sequence first, so that one matrix product
-    takes all sequences that have not ended a step further.
+    One matrix product takes many fronts a word further. Those that start within a sequence know
+    nothing of the words before them, so each front goes on into the next stretch and corrects it,
+    until it finds its own message there. A chain soon forgets how it began, and the number of
+    products therefore does not grow with the length of a sequence.
     """
-    lengths = np.diff(bounds)
-    sequences = owners_of(lengths)
-    positions = np.arange(len(emissions)) - bounds[sequences]
-    ranks = np.argsort(np.argsort(-lengths, kind="stable"))
-    starts = bounds_of(np.bincount(positions))
-    slots = starts[positions] + ranks[sequences]
-    layers = [
-        (slice(earlier, earlier + end - start), slice(start, end))
-        for earlier, start, end in zip(starts[:-2], starts[1:-1], starts[2:], strict=True)
-    ]
-
-    laid_out = np.empty_like(emissions)
-    laid_out[slots] = emissions
-    forward, backward = _normalised(laid_out), np.ones_like(laid_out)
-    for earlier, current in layers:
-        forward[current] = _normalised((forward[earlier] @ steps) * laid_out[current])
-    for earlier, current in reversed(layers):
-        backward[earlier] = _normalised((backward[current] * laid_out[current]) @ steps.T)
-    return forward.take(slots, axis=0), backward.take(slots, axis=0)
+    messages = np.ones_like(emissions)
+    is_last = np.zeros(len(emissions), bool)
+    is_last[bounds[bounds > 0] - 1] = True
+    fronts = np.union1d(bounds, np.arange(0, bounds[-1], STRETCH_WORDS))[:-1]
+    while len(fronts := fronts[~is_last[fronts]]):
+        known = messages.take(fronts, axis=0) * emissions.take(fronts, axis=0)
+        passed = _normalised(known @ steps)
+        fronts += 1
+        change = np.einsum("ij->i", np.abs(messages.take(fronts, axis=0) / passed - 1))
+        messages[fronts] = passed
+        fronts = fronts[change > _ROUNDING * len(steps)]
+    return messages
 
 
 def _normalised(rows: np.ndarray) -> np.ndarray:

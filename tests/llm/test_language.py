@@ -39,6 +39,19 @@ def test_forward_backward_equals_the_sum_over_all_labellings():
     np.testing.assert_allclose(crf.marginals(FEATURES, IDS, BOUNDS), expected, atol=1e-5)
 
 
+@pytest.mark.parametrize("stretch_words", [1, 7, 128])
+@pytest.mark.parametrize("stickiness", [0, 8])
+def test_a_sweep_in_stretches_equals_one_from_end_to_end(monkeypatch, stretch_words, stickiness):
+    crf = random_crf()
+    crf.weights[:] /= 50
+    crf.transitions[np.diag_indices(3)] += stickiness
+    ids, bounds = np.random.default_rng(1).integers(3, size=3000), np.array([0, 0, 128, 129, 3000])
+    monkeypatch.setattr("tagferry.llm.crf.STRETCH_WORDS", len(ids))
+    expected = crf.marginals(FEATURES, ids, bounds)
+    monkeypatch.setattr("tagferry.llm.crf.STRETCH_WORDS", stretch_words)
+    np.testing.assert_allclose(crf.marginals(FEATURES, ids, bounds), expected, atol=1e-4)
+
+
 @pytest.mark.parametrize("name", ["weights", "transitions"])
 def test_the_gradient_equals_finite_differences(name):
     labels = np.array([0, 1, 2, 2, 0, 1, 1])
