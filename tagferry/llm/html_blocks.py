@@ -5,7 +5,7 @@ from collections import Counter
 from dataclasses import dataclass
 from enum import Enum, auto
 from functools import lru_cache
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -36,8 +36,14 @@ _IMPLIED_ENDS = {
 }
 
 # Words in a class, id or role that tell what an element is for.
-_COMMENT_WORDS = frozenset("comment comments disqus replies reply respond responses".split())
-_ADVERT_WORDS = frozenset("ad ads adsbygoogle advert advertisement advertising adverts".split())
+_COMMENT_WORDS = frozenset(
+    """comentarios comment commentaires commentlist comments disqus kommentare replies reply respond
+    responses""".split()
+)
+_ADVERT_WORDS = frozenset(
+    """ad ads adsbygoogle advert advertisement advertising adverts publicidad publicite
+    werbung""".split()
+)
 _FURNITURE_WORDS = _COMMENT_WORDS | _ADVERT_WORDS | frozenset(
     """alert aside banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies
     copyright dialog disclaimer foot footer gdpr legal login menu modal nav navbar navigation
@@ -53,6 +59,20 @@ _STATE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)-\S*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
+# As in a browser, markup that is never closed runs to the end of the page. No match can thus fail
+# after a long search, and a page of any shape is read in linear time.
+_MARKUP = re.compile(
+    r"""<(?:
+        !--(?:-?>|.*?(?:--!?>|\Z))
+        | (?P<raw>script|style)(?=[\s/>])(?:[^>]*/>|.*?(?:</(?P=raw)(?=[\s/>])[^>]*>?|\Z))
+        | (?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<rest>(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*)>?
+        | [!?/][^>]*>?
+    )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
+
 
 class Purpose(Enum):
     """What the markup says about an element."""
@@ -86,31 +106,37 @@ class Block(NamedTuple):
 
 def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """A page's elements, the root first, and its visible blocks, both in the order of the page."""
-    parser = _BlockParser()
-    # The standard parser stumbles over marked sections and over character numbers of absurd length.
-    parser.feed(_LONG_NUMBER.sub(r"&#\1", html.replace("<![", "<! [")))
-    parser.close()
-    return parser.elements, parser.blocks
-
-
-class _BlockParser(HTMLParser):
+    builder, position = _BlockBuilder(), 0
+    for markup in _MARKUP.finditer(html):
+        builder.add_text(html[position : markup.start()])
+        position = markup.end()
+        is_end, tag, rest = markup.group("end", "tag", "rest")
+        if tag and not is_end:
+            builder.start_tag(tag.lower(), _attributes(rest))
+        if tag and (is_end or _SELF_CLOSING.search(rest)):
+            builder.end_tag(tag.lower())
+    builder.add_text(html[position:])
+    builder.finish()
+    return builder.elements, builder.blocks
+
+
+class _BlockBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.current = Element("body", "", Purpose.UNKNOWN, None)
         self.elements = [self.current]
         self.blocks: list[Block] = []
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._link_chars = 0
-        self._in_link = False
+        self._link_holder: Element | None = None
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _EMPTY:
             self._pieces.append(" " if tag in ("br", "hr") else "")
             return
-        attributes = {name: value or "" for name, value in attrs}
         if tag == "a":
-            self._in_link = not re.match("#.", attributes.get("href", "#none"))
+            is_anchor = re.match("#.", attributes.get("href", "#none"))
+            self._link_holder = None if is_anchor else self.current
         hints = (attributes.get(key, "") for key in ("class", "id", "role"))
         name, purpose = _describe(tag, *hints)
         if tag in _BLOCKS:
@@ -121,21 +147,23 @@ class _BlockParser(HTMLParser):
         if tag in _BLOCKS or (purpose is Purpose.UNSEEN and tag not in ("html", "body")):
             self._open(tag, name, purpose)
 
-    def handle_endtag(self, tag: str) -> None:
-        self._in_link &= tag != "a"
+    def end_tag(self, tag: str) -> None:
+        if tag == "a":
+            self._link_holder = None
         if self._open_tags[tag]:
             while self._close() != tag:
                 pass
         elif tag in _BLOCKS:
             self._end_block()
 
-    def handle_data(self, data: str) -> None:
-        if self.current.purpose is not Purpose.UNSEEN:
-            self._pieces.append(data)
-            self._link_chars += len(data.strip()) if self._in_link else 0
+    def add_text(self, source: str) -> None:
+        if source and self.current.purpose is not Purpose.UNSEEN:
+            # Python refuses to read character numbers of absurd length.
+            text = unescape(_LONG_NUMBER.sub(r"&#\1", source))
+            self._pieces.append(text)
+            self._link_chars += len(text.strip()) if self._link_holder else 0
 
-    def close(self) -> None:
-        super().close()
+    def finish(self) -> None:
         while self.current.parent:
             self._close()
         self._end_block()
@@ -152,6 +180,8 @@ class _BlockParser(HTMLParser):
     def _close(self) -> str:
         if self.current.purpose is not Purpose.UNSEEN:
             self._end_block()
+        if self.current is self._link_holder:
+            self._link_holder = None
         tag, self.current = self.current.tag, self.current.parent
         self._open_tags[tag] -= 1
         return tag
@@ -164,6 +194,10 @@ class _BlockParser(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
 
+def _attributes(source: str) -> dict[str, str]:
+    return {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     return "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
 
@@ -180,7 +214,7 @@ def _describe(tag: str, classes: str, identifier: str, role: str) -> tuple[str,
         return name, Purpose.ARTICLE if tag == "article" else Purpose.MAIN
     if tag in ("aside", "footer", "form", "menu", "nav") or words & _FURNITURE_WORDS:
         return name, Purpose.FURNITURE
-    if tag == "header" or words & _HEADER_WORDS:
+    if tag == "header" or (words & _HEADER_WORDS and tag not in ("th", "tr")):
         return name, Purpose.HEADER
     if tag in BOXES and words & _ARTICLE_WORDS:
         return name, Purpose.ARTICLE

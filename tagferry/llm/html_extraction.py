@@ -26,6 +26,9 @@ ARTICLE_WEIGHT, MAIN_WEIGHT, TITLE_WEIGHT = 8.0, 3.0, 4.0
 # The share of a box's score that passes to a box within it, and to the box around it.
 INWARD_SHARE, OUTWARD_SHARE = 0.7, 0.35
 
+# Within a marked article these are running text, even where they are mostly links.
+_PROSE_TAGS = HEADINGS | {"blockquote", "p"}
+
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
 
 
@@ -34,8 +37,8 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
     Character references are decoded and white space within a block becomes one space. A page that
     is null, empty or all furniture has no blocks. Broken markup is read as far as it makes sense,
-    at any length and depth. Paths that tie are all selected. Every row is kept, repeated ones too,
-    and a column `blocks` of the input is replaced.
+    at any length and depth and in linear time. Paths that tie are all selected. Every row is kept,
+    repeated ones too, and a column `blocks` of the input is replaced.
 
     Args:
         threshold: the share of the best path's score that a path needs after smoothing.
@@ -64,6 +67,7 @@ class _Path:
     n_chars: int = 0
     link_chars: int = 0
     punctuation: int = 0
+    article: "_Path | None" = None
     box: "_Path | None" = None
     box_score: float = 0.0
 
@@ -78,13 +82,18 @@ class _Path:
         """The share of its text that is outside links. A title may link to its own page."""
         return 1.0 if self.tag == "h1" else 1 - self.link_chars / self.n_chars
 
+    @property
+    def is_prose(self) -> bool:
+        """Whether it is running text rather than a list of links."""
+        return self.plain_share >= 0.5 or (self.in_article and self.tag in _PROSE_TAGS)
+
 
 def _main_blocks(html: str, threshold: float) -> list[str]:
     elements, blocks = parse_page(html)
     path_of = _aggregate(elements, blocks)
     paths = list(dict.fromkeys(path_of.values()))
     _find_boxes(paths)
-    fused = {path: _fuse(path) for path in paths if not path.is_excluded}
+    fused = {path: _fuse(path) for path in _contenders(paths)}
     least = threshold * max(fused.values(), default=0)
     selected = {path for path, score in _smooth(paths, fused).items() if score >= least > 0}
     return [block.text for block in blocks if path_of[block.element] in selected]
@@ -128,6 +137,9 @@ def _page_wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]
     for block in blocks:
         n_chars[block.element] += len(block.text) - block.link_chars
     titled = {element for element in elements if element.tag in ("h1", "main")}
+    articles = {element for element in elements if element.tag == "article"}
+    if not titled and len(articles) == 1:
+        titled = articles
     for element in reversed(elements[1:]):
         if element in titled:
             titled.add(element.parent)
@@ -142,11 +154,26 @@ def _page_wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]
 
 
 def _find_boxes(paths: list[_Path]) -> None:
-    """Give each path the innermost box that holds it. Repeated bare divs are paragraphs."""
+    """Give each path its innermost box and article. Repeated bare divs are paragraphs."""
     for path in paths:
         is_box = path.tag in BOXES and (path.has_children or path.n_elements == 1)
         path.box = path if is_box or not path.parent else path.parent.box
         path.box.has_title |= path.tag == "h1" and not path.is_excluded
+        path.article = path if path.tag == "article" else path.parent and path.parent.article
+
+
+def _contenders(paths: list[_Path]) -> list[_Path]:
+    """The paths that are scored.
+
+    Comments and teasers can outweigh a short article. So where a single `article` element has a
+    title and a text, other such elements and all that is not marked as an article are left out.
+    """
+    visible = [path for path in paths if not path.is_excluded]
+    titled = {path.article for path in visible if path.tag == "h1" and path.article}
+    has_text = any(path.article in titled and path.tag not in HEADINGS for path in visible)
+    if len(titled) != 1 or not has_text:
+        return visible
+    return [path for path in visible if path.in_article and path.article in {*titled, None}]
 
 
 def _fuse(path: _Path) -> float:
@@ -163,7 +190,7 @@ def _smooth(paths: list[_Path], fused: dict[_Path, float]) -> dict[_Path, float]
     """Raise each path towards the strong paths near it, so headings and lists follow their text.
 
     Scores pass undiminished within a box and within a marked article, and not at all from one part
-    of the page's body to another. A path that is mostly links gains nothing.
+    of the page's body to another. A list of links gains nothing.
     """
     for path, score in fused.items():
         path.box.box_score = max(path.box.box_score, score)
@@ -180,5 +207,5 @@ def _smooth(paths: list[_Path], fused: dict[_Path, float]) -> dict[_Path, float]
     for path, score in fused.items():
         # A title often stands just outside the box of its text.
         gained = path.box.box_score / (OUTWARD_SHARE if path.tag == "h1" else 1)
-        smoothed[path] = max(score, gained) if path.plain_share >= 0.5 else score
+        smoothed[path] = max(score, gained) if path.is_prose else score
     return smoothed

@@ -50,6 +50,18 @@ LAYOUTS = {
     "sections": f"""<article><h1>Flood</h1><section><p>{FIRST}</section><section><ul><li>Yes.</ul>
         </section><div><div><blockquote>{SECOND}</blockquote></div></div><ul>{MENU}</ul>
         </article>""",
+    "unmarked comments": f"<div><article><h1>Flood</h1>{STORY}</article>{REMARK * 900}</div>",
+    "nested comments": f"<article><h1>Flood</h1>{STORY}<article>{REMARK}</article></article>",
+    "teasers": f"""<main><article><h1>Flood</h1>{STORY}</article>
+        <article><h2>Drought</h2>{REMARK * 9}</article></main>""",
+    "comment list": f"<div class=post><h1>Flood</h1>{STORY}<ol class=commentlist><li>{REMARK}",
+    "text beside its title": f"""<div><article><h1>Flood</h1></article>
+        <div class=story>{STORY}</div></div>""",
+    "wrapper without a title": f"""<div class=sidebar-right><article><h2>Flood</h2>{STORY}
+        </article><div class=sidebar>{BLURB}</div></div>""",
+    "unclosed link": f"<nav><a href=/>Home</nav><div><h1>Flood</h1>{STORY}</div>",
+    "linked heading": f"<article><h2><a href=/flood>Flood</a></h2>{STORY}</article>",
+    "table header": f"<article><table><tr class=header><th>Flood</table>{STORY}</article>",
 }
 
 
@@ -65,6 +77,17 @@ def test_markup_and_references_are_resolved():
     assert _main_blocks(page, 0.5) == ["Fish & chips cost £5, <b> here.", "Next."]
 
 
+def test_tags_end_where_a_browser_ends_them():
+    page = """<P title="a > b" data-x='<p>'>One, 1 < 2.<svg/><SCRIPT>x = "<!--"</Script ><!-->
+        <a href=/x/>Two</a>.<?php echo ?><![CDATA[x]]><p>Three.<!-- <p>Never closed."""
+    assert _main_blocks(page, 0.5) == ["One, 1 < 2. Two.", "Three."]
+
+
+@pytest.mark.parametrize("unit", ["<a ", "<!--", "<a b='", "<a b=", "</", "<?", "<script "])
+def test_huge_unclosed_markup_takes_linear_time(unit):
+    assert main_text(f"<p>{FIRST}</p>{unit * 200_000}") == FIRST
+
+
 def test_a_page_of_furniture_has_no_text():
     assert main_text(f"<ul>{MENU}</ul><div class=ad>{BLURB}</div><footer>{BLURB}</footer>") == ""
 
