@@ -3,7 +3,7 @@
 import gzip
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 _HTTP_HEAD = b"\r\n".join(
     [b"HTTP/1.1 200 OK", b"Content-Type: text/html; charset=utf-8", b"Transfer-Encoding: chunked"]
@@ -11,6 +11,7 @@ _HTTP_HEAD = b"\r\n".join(
 _HEAD_END = b"\r\n\r\n"
 _GZIP_START = b"\x1f\x8b\x08"
 _INFLATE_BYTES = 1 << 14
+_MAX_BLOCK_BYTES = 1 << 30
 _RECORD_START = re.compile(rb"WARC/1\.[01]\r\n")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r?\n")
 _CHUNK_END = re.compile(rb"\r?\n")
@@ -27,13 +28,18 @@ def record_member(fields: Mapping[str, object], block: bytes) -> bytes:
     return gzip.compress(head + _HEAD_END + block + _HEAD_END, compresslevel=4, mtime=0)
 
 
-def read_records(content: bytes) -> Iterator[Record | None]:
-    """The records of a plain or gzipped file, with None for each stretch that is damaged."""
-    for data in _inflate_members(content) if content.startswith(_GZIP_START) else [content]:
+def read_records(content: bytes, rest: Iterable[bytes] = ()) -> Iterator[Record | None]:
+    """The records of a plain or gzipped file, with None for each stretch that is damaged.
+
+    A plain file may come in pieces of any size, with all but the first in `rest`. They are taken
+    only as far as the current record needs them.
+    """
+    is_gzipped = content.startswith(_GZIP_START)
+    for data in _inflate_members(content) if is_gzipped else [content]:
         if data is None:
             yield None
         else:
-            yield from _split_records(data)
+            yield from _split_records(bytearray(data), filter(None, rest))
 
 
 def whole_number(fields: Mapping[str, str], name: str) -> int | None:
@@ -77,20 +83,38 @@ def _parse_fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip(" \t\r") for name, colon, value in pairs if colon}
 
 
-def _split_records(data: bytes) -> Iterator[Record | None]:
-    position = 0
-    while position < len(data):
-        head_end = data.find(_HEAD_END, position)
-        has_head = _RECORD_START.match(data, position) and head_end >= 0
-        fields = _parse_fields(data[position:head_end]) if has_head else {}
+def _split_records(data: bytearray, rest: Iterator[bytes]) -> Iterator[Record | None]:
+    while data or _read_on(data, rest):
+        while (head_end := data.find(_HEAD_END)) < 0 and _read_on(data, rest):
+            pass
+        has_head = _RECORD_START.match(data) and head_end >= 0
+        fields = _parse_fields(data[:head_end]) if has_head else {}
         start, length = head_end + len(_HEAD_END), whole_number(fields, "content-length")
-        if length is not None and length >= 0 and data.startswith(_HEAD_END, start + length):
-            yield fields, data[start : start + length]
-            position = start + length + len(_HEAD_END)
+        has_length = length is not None and 0 <= length <= _MAX_BLOCK_BYTES
+        while has_length and len(data) < start + length + len(_HEAD_END) and _read_on(data, rest):
+            pass
+        if has_length and data.startswith(_HEAD_END, start + length):
+            yield fields, bytes(data[start : start + length])
+            del data[: start + length + len(_HEAD_END)]
         else:
             yield None
-            following = _RECORD_START.search(data, position + 1)
-            position = following.start() if following else len(data)
+            _skip_damage(data, rest)
+
+
+def _skip_damage(data: bytearray, rest: Iterator[bytes]) -> None:
+    """Drop all that stands before the start of the next record."""
+    del data[:1]
+    while not (following := _RECORD_START.search(data)):
+        del data[: -len("WARC/1.1\r\n")]
+        if not _read_on(data, rest):
+            break
+    del data[: following.start() if following else None]
+
+
+def _read_on(data: bytearray, rest: Iterator[bytes]) -> bool:
+    """Append the next piece, and say whether there was one."""
+    data.extend(piece := next(rest, b""))
+    return bool(piece)
 
 
 def _inflate_members(content: bytes) -> Iterator[bytes | None]:

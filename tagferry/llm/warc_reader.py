@@ -2,13 +2,14 @@
 
 The segments of a record may lie in different files. They are grouped by the id of their origin,
 checked against the declared total length, and only then joined in the order of their numbers.
-Records that are whole are not shuffled. A task holds one file in memory at a time.
+Records that are whole are not shuffled, and large gzipped files are streamed.
 """
 
 import base64
 import hashlib
 from collections.abc import Callable, Iterator, Sequence
-from itertools import chain, islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,9 +35,14 @@ _SEGMENT = f"""
     total_length bigint, block binary
 """
 _RECORDS_PER_BATCH = 256
+_EMPTY_LINE = "\r\n\r\n"
 
+_Batches = Iterator[pa.RecordBatch]
 
-def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20) -> DataFrame:
+
+def read_warc(
+    spark: SparkSession, path: str, max_record_bytes: int = 256 << 20, held_bytes: int = 128 << 20
+) -> DataFrame:
     """Read the plain or gzipped WARC files at a path, as one row for each logical record.
 
     Nothing is dropped silently. The `status` of a row is `ok`, or says why it has no payload:
@@ -49,12 +55,16 @@ def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20)
     Copies of a segment count once; of differing ones the longest counts. A record is returned as
     often as its first segment occurs. Revisits have no payload; see `resolve_revisits`.
 
+    Args:
+        held_bytes: a larger `.gz` file is inflated by Spark as a stream, so it may have any size,
+            but damage to its compression fails the job. Other files are held in memory one by one.
+
     Returns:
         `record_id`, `record_type`, `page_id`, `url`, `date`, `refers_to`, `file`, `n_segments`,
         `payload` without HTTP header and framing, and `status`.
     """
     ship_library(spark)
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    files = _file_contents(spark, path, held_bytes)
     whole = _map_rows(files, _whole_records, _RECORD)
     joined = _reassemble(_map_rows(files, _segments, _SEGMENT), max_record_bytes)
     return whole.union(_map_rows(joined, _joined_records, _RECORD))
@@ -82,6 +92,15 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     return others.unionByName(resolved.drop("original"), allowMissingColumns=True)
 
 
+def _file_contents(spark: SparkSession, path: str, held_bytes: int) -> DataFrame:
+    """Rows of `path` and `content`. Those of a streamed file are consecutive in one task."""
+    is_streamed = F.expr(f"_metadata.file_size > {held_bytes} AND _metadata.file_name LIKE '%.gz'")
+    file = F.col("_metadata.file_path").alias("path")
+    held = spark.read.format("binaryFile").load(path).where(~is_streamed).select(file, "content")
+    streamed = spark.read.text(path, lineSep=_EMPTY_LINE).where(is_streamed)
+    return held.union(streamed.select(file, F.concat("value", F.lit(_EMPTY_LINE)).cast("binary")))
+
+
 def _reassemble(parts: DataFrame, max_record_bytes: int) -> DataFrame:
     parts = materialize(parts.withColumn("n_bytes", F.length("block")), "segments")
     numbered = parts.groupBy("origin_id", "segment").agg(
@@ -114,34 +133,36 @@ def _reassemble(parts: DataFrame, max_record_bytes: int) -> DataFrame:
 
 
 def _map_rows(
-    rows: DataFrame, convert: Callable[[pa.RecordBatch], Iterator[dict]], schema: str
+    rows: DataFrame, convert: Callable[[_Batches], Iterator[dict]], schema: str
 ) -> DataFrame:
-    """Turn each batch into any number of rows, of which only a few are held at a time."""
+    """Turn a task's batches into any number of rows, of which only a few are held at a time."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        converted = chain.from_iterable(map(convert, batches))
+    def run(batches: _Batches) -> _Batches:
+        converted = convert(batches)
         while some := list(islice(converted, _RECORDS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
-def _segments(files: pa.RecordBatch) -> Iterator[dict]:
+def _segments(files: _Batches) -> Iterator[dict]:
     return (row for row in _parse(files) if row["segment"] is not None)
 
 
-def _whole_records(files: pa.RecordBatch) -> Iterator[dict]:
+def _whole_records(files: _Batches) -> Iterator[dict]:
     return (row | _decoded(row) for row in _parse(files) if row["segment"] is None)
 
 
-def _joined_records(joined: pa.RecordBatch) -> Iterator[dict]:
-    return (row | _decoded(row) for row in joined.to_pylist())
+def _joined_records(joined: _Batches) -> Iterator[dict]:
+    return (row | _decoded(row) for batch in joined for row in batch.to_pylist())
 
 
-def _parse(files: pa.RecordBatch) -> Iterator[dict]:
-    for file, content in zip(files["path"].to_pylist(), files["content"], strict=True):
-        for record in read_records(content.as_py()):
+def _parse(files: _Batches) -> Iterator[dict]:
+    rows = (row for batch in files for row in batch.to_pylist())
+    for file, own in groupby(rows, itemgetter("path")):
+        pieces = map(itemgetter("content"), own)
+        for record in read_records(next(pieces), pieces):
             facts = {"file": file, "n_segments": 1, "status": "ok" if record else "damaged"}
             yield _row(*(record or ({}, b""))) | facts
 

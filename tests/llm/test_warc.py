@@ -1,6 +1,7 @@
 """The archives in this file, and the damage to them, are made up for the tests."""
 
 import gzip
+import random
 from pathlib import Path
 
 import pytest
@@ -52,6 +53,27 @@ def test_reading_goes_on_after_damage():
         assert [record and record[1][:1] for record in records] == [b"0", None, b"2", None]
 
 
+@given(st.integers(1, 200))
+def test_a_file_in_pieces_gives_the_records_of_the_whole(piece_bytes):
+    blocks = b"", b"a\r\n", b"\r\n\r\nWARC/1.1\r\n\r\n", b"b" * 90
+    records = [gzip.decompress(record_member({}, block)) for block in blocks]
+    content = b"".join([*records, records[3][:-20], records[3], b"junk"])
+    first, *rest = (content[n : n + piece_bytes] for n in range(0, len(content), piece_bytes))
+    found = [record and record[1] for record in read_records(first, rest)]
+    assert found == [*blocks, None, blocks[3], None]
+
+
+def test_a_file_too_large_to_hold_is_streamed(spark, tmp_path, configure):
+    noise = random.Random(0)
+    blocks = [bytes(noise.choices(b"\r\n\r\n\0\xffa", k=n * 37)) for n in range(200)]
+    members = [record_member({"Page-ID": n}, block) for n, block in enumerate(blocks)]
+    (tmp_path / "large.warc.gz").write_bytes(b"".join(members) + segment("<both>", 1, b"a"))
+    (tmp_path / "small.warc.gz").write_bytes(segment("<both>", 2, b"b", 2))
+    configure({"spark.sql.sources.binaryFile.maxLength": "1000"})
+    records = read_warc(spark, str(tmp_path), held_bytes=1000)
+    assert rows_of(records, "page_id", "payload") == [(None, b"ab"), *enumerate(blocks)]
+
+
 def test_segments_are_reassembled_across_files_and_checked(spark, tmp_path):
     many = [segment("<many>", n, bytes([250 - n]), 12 if n == 12 else None) for n in range(1, 13)]
     faulty = [
