@@ -34,6 +34,7 @@ def salted_join(
     split_right_by: str | None = None,
     how: str = "inner",
     piece_rows: int = 20_000,
+    strategy: str = "merge",
 ) -> DataFrame:
     """An equi-join whose result can be far larger than its inputs.
 
@@ -47,13 +48,14 @@ def salted_join(
             right side is then neither counted nor split.
         how: 'inner', or 'left' if the right side is not split.
         piece_rows: a key is hot if the product of its counted rows is greater than this.
+        strategy: the hint by which each task joins its rows, 'merge' or 'shuffle_hash'.
     """
     if how != "inner" and (how != "left" or split_right_by):
         raise ValueError("A salted join is inner, or left with a right side that is not split.")
     pieces = _pieces_of_hot_keys(left, right if split_right_by else None, key, piece_rows)
     if pieces.isEmpty():
         # Spark underestimates exploded and nested rows, and might otherwise broadcast them.
-        return left.join(right.hint("merge"), key, how)
+        return left.join(right.hint(strategy), key, how)
 
     pieces = materialize(pieces, "hot-keys")
     left, right = (_with_piece_counts(side, key, pieces) for side in (left, right))
@@ -69,7 +71,7 @@ def salted_join(
     left, right = (
         side.withColumn("_task", task).repartitionById(tasks, "_task") for side in (left, right)
     )
-    joined = left.join(right.hint("merge"), [key, "_task"], how)
+    joined = left.join(right.hint(strategy), [key, "_task"], how)
     return joined.drop("_task", "_left_piece", "_right_piece", *_PIECE_COUNTS)
 
 
