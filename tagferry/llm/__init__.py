@@ -3,9 +3,9 @@
 They work on DataFrames with the usual columns of a corpus: `doc_id`, `text` and `lang` for
 documents, and `page_id`, `url` and `html` for web pages. The rest of tagferry does not use them.
 
-- Acquire: `warc_writer`, `warc_reader`, `html_extraction`
-- Filter: `language`, `quality`, `licenses`, `near_duplicates`, `decontamination`
-- Finish: `pii`, `chat`, `packing`
+- Acquire: `url_filter`, `warc_writer`, `warc_reader`, `html_extraction`
+- Filter: `language`, `quality`, `periodic_runs`, `licenses`, `near_duplicates`, `decontamination`
+- Finish: `pii`, `chat`, `packing`, `vector_codes`
 
 `queries` applies each of them to a folder of tables.
 """

@@ -9,16 +9,19 @@ from tagferry.runtime.session import create_session
 from tagferry.sources.outputs import publish
 
 REPORTS = (
+    queries.url_verdicts,
     queries.archived_pages,
     queries.page_texts,
     queries.predicted_languages,
     queries.quality_verdicts,
+    queries.text_loops,
     queries.license_labels,
     queries.near_duplicate_groups,
     queries.benchmark_overlap,
     queries.personal_data,
     queries.formatted_conversations,
     queries.packed_sequences,
+    queries.compressed_vectors,
 )
 
 

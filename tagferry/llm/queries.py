@@ -1,4 +1,6 @@
-"""Reports that apply one operator each to a whole table of a corpus folder."""
+"""Reports that apply one operator each to a whole table, mostly of a corpus folder."""
+
+import hashlib
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +16,15 @@ from tagferry.llm.licenses import scan_licenses
 from tagferry.llm.minhash import Similarity
 from tagferry.llm.near_duplicates import group_near_duplicates
 from tagferry.llm.packing import pack_documents
+from tagferry.llm.periodic_runs import find_periodic_runs
 from tagferry.llm.phrase_index import PhraseIndex
 from tagferry.llm.pii import CORE_RECOGNIZERS, find_pii
 from tagferry.llm.quality import judge_quality
+from tagferry.llm.url_filter import UrlFilter
+from tagferry.llm.vector_codes import encode_vectors, is_finite_vector, train_codebooks
 from tagferry.llm.warc_reader import read_warc, resolve_revisits
 from tagferry.llm.warc_writer import write_warc
+from tagferry.operators.joins import lookup
 from tagferry.runtime.scratch import materialize, scratch_folder
 
 
@@ -142,3 +148,67 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     return identify_languages(documents.drop("lang"), model).selectExpr(
         "doc_id", "held_out", "lang_pred", "score", "bigint(size(language_spans)) AS n_spans"
     )
+
+
+def text_loops(spark: SparkSession, folder: str) -> DataFrame:
+    """The periodic runs of words in each document, and the most repetitive of them."""
+    return summarize_loops(read_table(spark, folder, "documents"))
+
+
+def summarize_loops(documents: DataFrame) -> DataFrame:
+    """For each document its `n_runs`, and the run of the greatest length per period.
+
+    Of several such runs it is the one that starts first, and `exponent_milli` is that ratio in
+    thousandths. `runs_sha256` digests all runs as lines of `start,length,period`, and
+    `collapsed_sha256` the text without their repeats.
+    """
+    tightest = """
+        reduce(runs, get(runs, 0), (best, run) ->
+            if(run.length * best.period > best.length * run.period, run, best)
+        ) AS tightest
+    """
+    lines = r"transform(runs, run -> concat(run.start, ',', run.length, ',', run.period, '\n'))"
+    scanned = find_periodic_runs(documents.select("doc_id", "text"))
+    return scanned.selectExpr("*", tightest).selectExpr(
+        "doc_id",
+        "bigint(size(runs)) AS n_runs",
+        "tightest.*",
+        "1000 * tightest.length div tightest.period AS exponent_milli",
+        f"sha2(array_join({lines}, ''), 256) AS runs_sha256",
+        "sha2(collapsed, 256) AS collapsed_sha256",
+        "n_words",
+        "n_dropped",
+    )
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page is allowed, by the folder's tables `url_rules` and `listed_urls`."""
+    tables = (read_table(spark, folder, name) for name in ("pages", "url_rules", "listed_urls"))
+    return judge_page_urls(*tables)
+
+
+def judge_page_urls(pages: DataFrame, rules: DataFrame, listed_urls: DataFrame) -> DataFrame:
+    """Each page's `host` and `path`, its `rule` if any, its `verdict` and if it is `listed`."""
+    judged = UrlFilter.build(rules, listed_urls).judge(pages.select("page_id", "url"))
+    return judged.select("page_id", "host", "path", "rule", "verdict", "listed")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of each finite embedding in hex, of eight parts with sixteen entries each.
+
+    `error` is the squared distance that the code leaves, and `label_error` its sum over the vectors
+    of the same label, null if that exceeds 64 bits. `codebooks_sha256` digests all entries.
+    """
+    vectors = read_table(spark, folder, "embeddings").where(is_finite_vector("embedding"))
+    codebooks = train_codebooks(vectors)
+    encoded = encode_vectors(vectors, codebooks).select("vec_id", "label", "code", "error")
+    codes = materialize(encoded, "codes")
+    totals = codes.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebooks.entries.flat)).encode()).hexdigest()
+    return lookup(codes, materialize(totals, "label-errors"), ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )
