@@ -10,7 +10,7 @@ from tagferry.operators.entities import flatten_dumps, with_guid
 from tagferry.operators.grouping import latest_per_key
 from tagferry.operators.joins import lookup
 from tagferry.operators.windows import number_rows
-from tagferry.sources.json_files import parse_bodies
+from tagferry.sources.json_files import ANY_SIZE, parse_bodies, parse_open_ended
 from tagferry.sources.schemas import DUMP, HIT, TEXT, record
 
 _LINE = ("line_id", "written_at", "kind", "body")
@@ -150,15 +150,16 @@ def describe_merge(merged: DataFrame) -> DataFrame:
 def profile_fields(export_lines: DataFrame) -> DataFrame:
     """Count, by entity type, the lines in which each JSON key has a value, is null or is missing.
 
-    Entities are read as maps, so keys that the fixed schema does not know are found too.
+    Entities are read as maps, so keys that the fixed schema does not know are found too. A line
+    counts whatever its length and depth.
     """
     distinct = _lines_of(export_lines, "entity").dropDuplicates(["line_id"])
-    lines = parse_bodies(distinct, record(entities=ArrayType(_ANY_OBJECT)))
+    lines = parse_open_ended(distinct, record(entities=ArrayType(_ANY_OBJECT)))
     entity = F.get("document.entities", 0)
     entities = lines.where(entity["typeName"].isNotNull()).select(
         entity["typeName"].alias("type_name"),
         entity.alias("entity"),
-        F.from_json(entity["attributes"], _ANY_OBJECT).alias("attributes"),
+        F.from_json(entity["attributes"], _ANY_OBJECT, ANY_SIZE).alias("attributes"),
     )
 
     def fields(own: Column, attributes: Column) -> Column:

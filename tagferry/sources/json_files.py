@@ -1,20 +1,28 @@
 """Raw JSON: landing it as files and parsing it strictly."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
 from tagferry.sources.schemas import TEXT, record
 
-# By default Spark treats a JSON text of over 20 million characters, or a long number, as malformed.
-ANY_LENGTH = dict.fromkeys(("maxStringLen", "maxNumLen"), str(2**31 - 1))
+# By default Spark treats JSON as malformed if it has a text of over 20 million characters, a long
+# number, or more than 1,000 levels.
+ANY_SIZE = dict.fromkeys(("maxStringLen", "maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+
+# To read a list or an object as text Spark spells it anew, which no option allows beyond 1,000
+# levels.
+MAX_TEXT_DEPTH = 900
+
+# A string, a bracket, or what stands between those.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{}]|[^"\[\]{}]++'
 
 # For files that must be read whole or not at all.
-LOSSLESS = {**ANY_LENGTH, "mode": "FAILFAST"}
+LOSSLESS = {**ANY_SIZE, "mode": "FAILFAST"}
 
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 _STRICT = {
-    **ANY_LENGTH,
+    **ANY_SIZE,
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "unreadable",
@@ -51,3 +59,27 @@ def parse_bodies(lines: DataFrame, schema: StructType) -> DataFrame:
     is_sound = F.isnull("unreadable") & (F.get("items", 1)["_seal"] == seal)
     document = F.when(is_sound, F.get("items", 0).dropFields("_seal"))
     return parsed.select(*lines.columns, document.alias("document"))
+
+
+def parse_open_ended(lines: DataFrame, schema: StructType) -> DataFrame:
+    """The `document` of each sound line, by a schema that reads values of any type as text.
+
+    The lines must have distinct ids. In the rare line with a value that is too deep to be read as
+    text, the lists and objects at `MAX_TEXT_DEPTH` are read as empty.
+    """
+    long_enough = lines.where(F.octet_length("body") > 2 * MAX_TEXT_DEPTH)
+    refused = parse_bodies(long_enough, schema).where("document IS NULL").drop("document")
+    too_deep = parse_bodies(refused, record(_unread=TEXT)).where("document IS NOT NULL")
+    readable = lines.select("line_id", "body").union(_cut_below(too_deep, MAX_TEXT_DEPTH))
+    return parse_bodies(readable, schema).where("document IS NOT NULL").select("document")
+
+
+def _cut_below(lines: DataFrame, depth: int) -> DataFrame:
+    """Each well-formed `body` without what lies within more than so many lists and objects."""
+    found = F.regexp_extract_all("body", F.lit(_TOKEN), 0)
+    tokens = lines.select("line_id", F.posexplode(found).alias("place", "token"))
+    opens, closes = (F.col("token").isin(*brackets).cast("int") for brackets in ("[{", "]}"))
+    n_open = F.sum(opens - closes).over(Window.partitionBy("line_id").orderBy("place"))
+    shallow = tokens.withColumn("depth", n_open - opens).where(F.col("depth") <= depth)
+    body = F.expr("listagg(token) WITHIN GROUP (ORDER BY place) AS body")
+    return shallow.groupBy("line_id").agg(body)

@@ -110,6 +110,29 @@ def test_lines_of_over_twenty_million_characters_are_not_lost(spark, tmp_path, o
     assert latest_version(spark, output_dir).read("quarantine").first().body == cut_off
     statements = rows_of(ingest.migrate_json_export(spark, source), "statement")
     assert ('COMMENT ON TABLE db.s.t IS "newer";',) in statements
+    profile = ingest.export_field_profile(spark, source).drop("type_name")
+    counted = {("attributes.name", 2, 0, 0), ("attributes.userDescription", 2, 0, 0)}
+    assert counted <= set(rows_of(profile))
+
+
+@pytest.mark.parametrize("depth", [1100, 60_000])
+def test_deeply_nested_extra_keys_leave_a_line_sound(spark, tmp_path, depth):
+    nested = '[{"a]\\"":' * (depth // 2) + "null" + "}]" * (depth // 2)
+    hit = f'{{"trace": {nested}, {HIT[1:]}'
+    entity = response("t", "deep").replace('"attributes": {', f'"attributes": {{"x": {nested},', 1)
+    entity = entity.replace('"guid"', f'"lineage": {nested}, "guid"', 1)
+    lines = [b.line(0, "hit", hit), b.line(1, "hit", hit.replace("null}", "null]"))]
+    lines += [b.line(2, "entity", entity)] * 2 + [b.line(3, "entity", response("u", "flat"))]
+    lines += [b.line(4, "entity", entity.replace("null}]", "nul}]", 1))]
+    source = b.write_tables(tmp_path, export_lines=lines)
+
+    hits = ingest.ingest_hit_lines(spark, source)
+    assert rows_of(hits, "line_id", "status", "id") == [(0, "ok", "t"), (1, "corrupt", None)]
+    entities = rows_of(ingest.ingest_entity_lines(spark, source), "line_id", "description")
+    assert entities == [(2, "deep"), (3, "flat"), (4, None)]
+    profile = ingest.export_field_profile(spark, source).drop("type_name")
+    counted = {("lineage", 1, 0, 1), ("attributes.x", 1, 0, 1), ("attributes.length", 0, 2, 0)}
+    assert counted <= set(rows_of(profile))
 
 
 def test_only_new_and_changed_entities_are_planned(spark, tmp_path, output_dir):
