@@ -37,6 +37,7 @@ JOB_OPTIONS = {
         "metavar": "MODULE:FUNCTION",
         "help": "a function that signs in to the source and returns one that fetches",
     },
+    "lanes": {"type": int, "help": "the number of sessions that run side by side"},
     "connections": {"type": int, "help": "how many connections to use at once"},
     "per_catalog": {"type": int, "help": "how many tables to list for each catalog"},
     "min_share": {"type": float, "help": "the share of all uses that makes a label frequent"},

@@ -6,14 +6,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tagferry.functions.ddl import COMPAT, SAFE, check_style
-from tagferry.model import ADDRESS, EXECUTE_MODE, PLAN_ORDER
+from tagferry.model import ADDRESS, EXECUTE_MODE, PLAN_ORDER, TABLE_NAMES
 from tagferry.operators import state
 from tagferry.operators.changes import to_writes
 from tagferry.operators.hits import AllowedTypes, unsupported_notices
+from tagferry.operators.lanes import assign_lanes
 from tagferry.operators.statements import render, script, unquotable
 from tagferry.operators.submission import STRETCH_SIZE, Connect, submit_live
 from tagferry.plans.exports import Exports
 from tagferry.registry import job
+from tagferry.runtime.scratch import materialize
 from tagferry.runtime.session import in_parallel
 from tagferry.sources.inputs import Inputs, Source
 from tagferry.sources.outputs import Version, publish
@@ -190,6 +192,38 @@ def migrate_root_execute(
     )
 
 
+@job
+def schedule_parallel_execution(
+    spark: SparkSession,
+    source: Source,
+    output_dir: str | None = None,
+    root: str = DEFAULT_ROOT,
+    allowed_types: AllowedTypes = None,
+    lanes: int = 16,
+) -> DataFrame:
+    """Split one root's safe script into scripts of even length, for sessions that run side by side.
+
+    No two of them touch the same table, so however they interleave they end in the same state as
+    the whole script. The same input always gives the same lanes.
+
+    Writes: `script`, with a folder for each lane, `statements`, `unsafe` and `rejects`.
+    Returns: one row per `statement` with its `lane`, its `statement_no` there, and the columns that
+    order the whole script.
+    """
+    exports = Exports(spark, source, root, allowed_or_usual(allowed_types, source))
+    with publish(spark, output_dir) as results:
+        with exports.changes_and_rejects() as (changes, rejects):
+            rendered = render(changes).select(*TABLE_NAMES, *PLAN_ORDER, "statement")
+            whole, _ = in_parallel(
+                spark,
+                lambda: materialize(rendered, "script"),
+                lambda: results.write_tables(unsafe=unquotable(changes), rejects=rejects),
+            )
+        statements = results.write_table("statements", assign_lanes(whole, lanes))
+        results.write_script(statements, ["statement_no"], split_by=["lane"])
+    return statements
+
+
 @job
 def submit_statements_to_catalog(
     spark: SparkSession,

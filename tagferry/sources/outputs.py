@@ -67,15 +67,18 @@ class Version:
         writes = (partial(self.write_table, name, rows) for name, rows in tables.items())
         return in_parallel(self.spark, *writes)
 
-    def write_script(self, statements: DataFrame, order: Sequence[str] = ()) -> None:
+    def write_script(
+        self, statements: DataFrame, order: Sequence[str] = (), split_by: Sequence[str] = ()
+    ) -> None:
         """Write the `statement` column as text files that, by part number, make one script.
 
         Statements that do not depend on each other need no `order`. Sorting reads its input twice,
-        so pass a written table rather than a long plan.
+        so pass a written table rather than a long plan. Each value of the columns `split_by` gets
+        a folder with a script of its own.
         """
         logger.info("Writing %s", self.path("script"))
-        ordered = statements.orderBy(*order) if order else statements
-        ordered.select("statement").write.text(self.path("script"))
+        ordered = statements.orderBy(*split_by, *order) if order else statements
+        ordered.select(*split_by, "statement").write.partitionBy(split_by).text(self.path("script"))
 
 
 @contextmanager
