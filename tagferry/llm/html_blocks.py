@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from enum import Enum, auto
 from functools import lru_cache
 from html import unescape
@@ -35,27 +35,39 @@ _IMPLIED_ENDS = {
     "tr": {"td", "th", "tr"},
 }
 
-# Words in a class, id or role that tell what an element is for.
-_COMMENT_WORDS = frozenset(
-    """comentarios comment commentaires commentlist comments disqus kommentare replies reply respond
-    responses""".split()
+# What a mark of furniture multiplies the score of a text by, if it is sure, likely or doubtful.
+SURE_WEIGHT, LIKELY_WEIGHT, DOUBTFUL_WEIGHT = 0.001, 0.02, 0.7
+
+FURNITURE_TAGS = frozenset("aside footer menu nav".split())
+
+# Words in a class, id or role that tell what an element is for. The ambiguous ones are also common
+# in the titles of sections, and the neutral ones only say where or in what shape something stands.
+_SURE_WORDS = frozenset(
+    """ad ads adsbygoogle advert advertisement advertising adverts comentarios comment commentaires
+    commentlist comments consent cookie cookies disqus gdpr kommentare publicidad publicite replies
+    reply respond werbung""".split()
 )
-_ADVERT_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts publicidad publicite
-    werbung""".split()
+_LIKELY_WORDS = frozenset(
+    """aside banner breadcrumb breadcrumbs complementary contentinfo copyright disclaimer footer
+    menu modal nav navbar newsletter pager popup promo sidebar signup sponsor sponsored subscribe
+    toolbar topbar""".split()
 )
-_FURNITURE_WORDS = _COMMENT_WORDS | _ADVERT_WORDS | frozenset(
-    """alert aside banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies
-    copyright dialog disclaimer foot footer gdpr legal login menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related search share sharing side
-    sidebar signup skip social sponsor sponsored subscribe toolbar topbar widget""".split()
+_AMBIGUOUS_WORDS = frozenset(
+    """alert dialog foot legal login navigation notice pagination recommended related responses
+    search share sharing side skip social widget""".split()
 )
 _HEADER_WORDS = frozenset("header masthead".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _MAIN_WORDS = frozenset("content main".split())
+_NEUTRAL_WORDS = _HEADER_WORDS | _ARTICLE_WORDS | _MAIN_WORDS | frozenset(
+    """area articles bar block body bottom box button buttons column container form global icons
+    inner item items js left link links list media outer page panel posts primary reader right
+    secondary section site slot stories text thread tools top user wrap wrapper""".split()
+)
+_FURNITURE_WORDS = _SURE_WORDS | _LIKELY_WORDS | _AMBIGUOUS_WORDS
 
 _HINT_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
-_STATE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)-\S*")
+_STATE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)-|-(?:closed|disabled|enabled|open)\Z")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
@@ -75,30 +87,35 @@ _SELF_CLOSING = re.compile(r"""(?:^|[\s"'])/\Z""")
 
 
 class Purpose(Enum):
-    """What the markup says about an element."""
+    """What the markup says about an element's place in the main text."""
 
     UNKNOWN = auto()
     ARTICLE = auto()
     MAIN = auto()
     HEADER = auto()
-    FURNITURE = auto()
-    UNSEEN = auto()
 
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """An element that breaks the flow of text. Its `name` is its classes or id, without digits."""
+    """An element that breaks the flow of text, or any other that is marked as furniture.
+
+    Attributes:
+        name: its classes or id, without digits.
+        weight: under 1 if its tag, classes, id or role make it look like furniture.
+    """
 
     tag: str
     name: str
     purpose: Purpose
+    weight: float
     parent: "Element | None"
     has_children: bool = False
 
 
 class Block(NamedTuple):
-    """A stretch of text between two such elements, and how much of it is inside links."""
+    """A stretch of text within one element, where it starts, and how much of it is inside links."""
 
+    start: int
     element: Element
     text: str
     link_chars: int
@@ -108,90 +125,123 @@ def parse_page(html: str) -> tuple[list[Element], list[Block]]:
     """A page's elements, the root first, and its visible blocks, both in the order of the page."""
     builder, position = _BlockBuilder(), 0
     for markup in _MARKUP.finditer(html):
-        builder.add_text(html[position : markup.start()])
+        builder.add_text(html[position : markup.start()], position)
         position = markup.end()
         is_end, tag, rest = markup.group("end", "tag", "rest")
         if tag and not is_end:
             builder.start_tag(tag.lower(), _attributes(rest))
         if tag and (is_end or _SELF_CLOSING.search(rest)):
             builder.end_tag(tag.lower())
-    builder.add_text(html[position:])
+    builder.add_text(html[position:], position)
     builder.finish()
-    return builder.elements, builder.blocks
+    return builder.elements, sorted(builder.blocks)
+
+
+@dataclass(slots=True)
+class _Flow:
+    """The text of a block so far."""
+
+    start: int = 0
+    pieces: list[str] = field(default_factory=list)
+    link_chars: int = 0
+
+
+class _OpenTag(NamedTuple):
+    """An open tag, the element that its text belongs to, and unless it is unseen that text."""
+
+    tag: str
+    element: Element
+    flow: _Flow | None
 
 
 class _BlockBuilder:
     def __init__(self) -> None:
-        self.current = Element("body", "", Purpose.UNKNOWN, None)
-        self.elements = [self.current]
+        self.elements = [Element("body", "", Purpose.UNKNOWN, 1.0, None)]
         self.blocks: list[Block] = []
+        self._stack = [_OpenTag("", self.elements[0], _Flow())]
         self._open_tags: Counter[str] = Counter()
-        self._pieces: list[str] = []
-        self._link_chars = 0
-        self._link_holder: Element | None = None
+        self._link_holder: _OpenTag | None = None
+        self._in_code = False
 
     def start_tag(self, tag: str, attributes: dict[str, str]) -> None:
-        if tag in _EMPTY:
-            self._pieces.append(" " if tag in ("br", "hr") else "")
+        if tag in _EMPTY or tag in ("html", "body"):
+            self.add_text(" " if tag in ("br", "hr") else "", 0)
             return
         if tag == "a":
             is_anchor = re.match("#.", attributes.get("href", "#none"))
-            self._link_holder = None if is_anchor else self.current
-        hints = (attributes.get(key, "") for key in ("class", "id", "role"))
-        name, purpose = _describe(tag, *hints)
+            self._link_holder = None if is_anchor else self._stack[-1]
+        self._in_code = tag == "code" or (self._in_code and tag not in _BLOCKS)
         if tag in _BLOCKS:
-            while self.current.tag in _LEAVES or self.current.tag in _IMPLIED_ENDS.get(tag, ()):
+            ended = _IMPLIED_ENDS.get(tag, ())
+            while self._stack[-1].tag in _LEAVES or self._stack[-1].tag in ended:
                 self._close()
-        if self.current.purpose is Purpose.UNSEEN or _is_hidden(attributes):
-            purpose = Purpose.UNSEEN
-        if tag in _BLOCKS or (purpose is Purpose.UNSEEN and tag not in ("html", "body")):
-            self._open(tag, name, purpose)
+
+        _, parent, flow = self._stack[-1]
+        if flow is None or tag in _UNSEEN or _is_hidden(attributes):
+            self._push(tag, parent, None)
+            return
+        # The classes within a listing are those of its highlighted syntax, such as `comment`.
+        hints = {} if self._in_code or self._open_tags["pre"] else attributes
+        described = _describe(tag, *(hints.get(key, "") for key in ("class", "id", "role")))
+        element = Element(tag, *described, parent)
+        if tag in _BLOCKS:
+            self._end_block()
+            parent.has_children = True
+            self._open(element, flow)
+        elif element.weight <= LIKELY_WEIGHT:
+            # The text around such an inset stays one block.
+            self._open(element, _Flow())
+        elif self._open_tags[tag]:
+            self._push(tag, parent, flow)
 
     def end_tag(self, tag: str) -> None:
         if tag == "a":
             self._link_holder = None
+        self._in_code &= tag != "code"
         if self._open_tags[tag]:
             while self._close() != tag:
                 pass
         elif tag in _BLOCKS:
             self._end_block()
 
-    def add_text(self, source: str) -> None:
-        if source and self.current.purpose is not Purpose.UNSEEN:
+    def add_text(self, source: str, position: int) -> None:
+        flow = self._stack[-1].flow
+        if flow and source and (flow.pieces or not source.isspace()):
             # Python refuses to read character numbers of absurd length.
             text = unescape(_LONG_NUMBER.sub(r"&#\1", source))
-            self._pieces.append(text)
-            self._link_chars += len(text.strip()) if self._link_holder else 0
+            flow.start = flow.start if flow.pieces else position
+            flow.pieces.append(text)
+            flow.link_chars += len(text.strip()) if self._link_holder else 0
 
     def finish(self) -> None:
-        while self.current.parent:
+        while self._stack[-1].tag:
             self._close()
         self._end_block()
 
-    def _open(self, tag: str, name: str, purpose: Purpose) -> None:
-        element = Element(tag, name, purpose, self.current)
-        if purpose is not Purpose.UNSEEN:
-            self._end_block()
-            self.current.has_children = True
-            self.elements.append(element)
-        self.current = element
+    def _open(self, element: Element, flow: _Flow) -> None:
+        self.elements.append(element)
+        self._push(element.tag, element, flow)
+
+    def _push(self, tag: str, element: Element, flow: _Flow | None) -> None:
+        self._stack.append(_OpenTag(tag, element, flow))
         self._open_tags[tag] += 1
 
     def _close(self) -> str:
-        if self.current.purpose is not Purpose.UNSEEN:
+        if self._stack[-1].element is not self._stack[-2].element:
             self._end_block()
-        if self.current is self._link_holder:
+        closed = self._stack.pop()
+        if closed is self._link_holder:
             self._link_holder = None
-        tag, self.current = self.current.tag, self.current.parent
-        self._open_tags[tag] -= 1
-        return tag
+        self._open_tags[closed.tag] -= 1
+        return closed.tag
 
     def _end_block(self) -> None:
-        if self.current.purpose is Purpose.UNSEEN:
-            return
-        if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self.current, text, min(self._link_chars, len(text))))
-        self._pieces, self._link_chars = [], 0
+        _, element, flow = self._stack[-1]
+        if flow and flow.pieces:
+            if text := " ".join("".join(flow.pieces).split()):
+                link_chars = min(flow.link_chars, len(text))
+                self.blocks.append(Block(flow.start, element, text, link_chars))
+            flow.pieces, flow.link_chars = [], 0
 
 
 def _attributes(source: str) -> dict[str, str]:
@@ -203,19 +253,47 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 
 
 @lru_cache(maxsize=4096)
-def _describe(tag: str, classes: str, identifier: str, role: str) -> tuple[str, Purpose]:
-    name = re.sub("[0-9]+", "", classes or identifier)
+def _describe(tag: str, classes: str, identifier: str, role: str) -> tuple[str, Purpose, float]:
+    """The name, purpose and weight of an element."""
+    labels = [_words_of(own) for own in f"{classes} {role}".split() if not _STATE_CLASS.search(own)]
     # The id of a heading is an anchor that is made from its words.
-    hints = _STATE_CLASS.sub("", f"{classes} {role} {'' if tag in HEADINGS else identifier}")
-    words = {word.lower() for word in _HINT_WORD.findall(hints)}
-    if tag in _UNSEEN or (tag in ("a", "ins", "span") and words & _ADVERT_WORDS):
-        return name, Purpose.UNSEEN
-    if tag in ("article", "main") and not words & _COMMENT_WORDS:
-        return name, Purpose.ARTICLE if tag == "article" else Purpose.MAIN
-    if tag in ("aside", "footer", "form", "menu", "nav") or words & _FURNITURE_WORDS:
-        return name, Purpose.FURNITURE
-    if tag == "header" or (words & _HEADER_WORDS and tag not in ("th", "tr")):
-        return name, Purpose.HEADER
+    anchor = _words_of("" if tag in HEADINGS else identifier)
+    weight = min([_id_weight(tag, anchor), *map(_class_weight, labels)])
+    if tag in FURNITURE_TAGS or tag == "form":
+        weight = SURE_WEIGHT
+    elif tag in ("article", "main") and weight > SURE_WEIGHT:
+        weight = 1.0
+    purpose = _purpose(tag, anchor.union(*labels)) if weight > LIKELY_WEIGHT else Purpose.UNKNOWN
+    return re.sub("[0-9]+", "", classes or identifier), purpose, weight
+
+
+def _words_of(hint: str) -> set[str]:
+    return {word.lower() for word in _HINT_WORD.findall(hint)}
+
+
+def _class_weight(words: set[str]) -> float:
+    if not words & _FURNITURE_WORDS:
+        return 1.0
+    if words & _SURE_WORDS:
+        return SURE_WEIGHT
+    return LIKELY_WEIGHT if words & _LIKELY_WORDS or not _has_topic(words) else DOUBTFUL_WEIGHT
+
+
+def _id_weight(tag: str, words: set[str]) -> float:
+    """An id says less than a class, since it is often made from a title such as 'Related work'."""
+    may_be_title = _has_topic(words) or (tag == "section" and words <= _AMBIGUOUS_WORDS)
+    return max(_class_weight(words), DOUBTFUL_WEIGHT if may_be_title else 0)
+
+
+def _has_topic(words: set[str]) -> bool:
+    return bool(words - _FURNITURE_WORDS - _NEUTRAL_WORDS)
+
+
+def _purpose(tag: str, words: set[str]) -> Purpose:
+    if tag in ("article", "main"):
+        return Purpose.ARTICLE if tag == "article" else Purpose.MAIN
+    if tag == "header" or (words & _HEADER_WORDS and tag in BOXES):
+        return Purpose.HEADER
     if tag in BOXES and words & _ARTICLE_WORDS:
-        return name, Purpose.ARTICLE
-    return name, Purpose.MAIN if tag in BOXES and words & _MAIN_WORDS else Purpose.UNKNOWN
+        return Purpose.ARTICLE
+    return Purpose.MAIN if tag in BOXES and words & _MAIN_WORDS else Purpose.UNKNOWN

@@ -6,6 +6,9 @@ extraction via path ratios", 2013). Length and punctuation are aggregated per pa
 score, smoothed over the tree of paths, and held against the page's best score. Since whole paths
 are selected, a paragraph of one word stays with its article.
 
+Tags, classes and ids only weigh the ratios. None of them rules a visible text in or out, so a long
+article in an oddly named element is still found.
+
 A page needs nothing from any other, so nothing is shuffled and a huge site is no hot key.
 """
 
@@ -17,7 +20,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tagferry.llm.batches import annotate
-from tagferry.llm.html_blocks import BOXES, HEADINGS, Block, Element, Purpose, parse_page
+from tagferry.llm.html_blocks import (
+    BOXES,
+    DOUBTFUL_WEIGHT,
+    FURNITURE_TAGS,
+    HEADINGS,
+    LIKELY_WEIGHT,
+    Block,
+    Element,
+    Purpose,
+    parse_page,
+)
 from tagferry.llm.words import as_python
 
 # What the markup around a path multiplies its score by.
@@ -26,10 +39,21 @@ ARTICLE_WEIGHT, MAIN_WEIGHT, TITLE_WEIGHT = 8.0, 3.0, 4.0
 # The share of a box's score that passes to a box within it, and to the box around it.
 INWARD_SHARE, OUTWARD_SHARE = 0.7, 0.35
 
-# Within a marked article these are running text, even where they are mostly links.
-_PROSE_TAGS = HEADINGS | {"blockquote", "p"}
+# The ratio of a notice of a few sentences. Furniture scores only with what it has beyond this, or a
+# page without an article would give its longest notice.
+NOTICE_RATIO = 500.0
+
+# A menu has at least so many entries, of fewer characters; a byline too is shorter than a sentence.
+MENU_ENTRIES, MENU_CHARS, BYLINE_CHARS = 4, 25, 80
+
+# Within an article these are running text, even where they are mostly links.
+_PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre td th".split())
+
+# Keeps the product of many weights from reaching zero.
+_LEAST_WEIGHT = 1e-100
 
 _PUNCTUATION = re.compile("[.,;:!?…。，、；：！？،؟।]")
+_SENTENCE_ENDS, _CLOSING_MARKS = tuple(".!?…。！？؟।"), "\"')]»”’"
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -38,7 +62,7 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
     Character references are decoded and white space within a block becomes one space. A page that
     is null, empty or all furniture has no blocks. Broken markup is read as far as it makes sense,
     at any length and depth and in linear time. Paths that tie are all selected. Every row is kept,
-    repeated ones too, and a column `blocks` of the input is replaced.
+    repeated ones too, an empty table gives no rows, and a column `blocks` of the input is replaced.
 
     Args:
         threshold: the share of the best path's score that a path needs after smoothing.
@@ -52,18 +76,23 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 @dataclass(eq=False, slots=True)
 class _Path:
-    """A path of tags from the root, with the totals of the blocks at its end."""
+    """A path of tags from the root, with the totals of the blocks at its end.
+
+    Its `weight` is the product of those of its elements.
+    """
 
     tag: str
     parent: "_Path | None"
+    weight: float = 1.0
     in_article: bool = False
     in_main: bool = False
     in_header: bool = False
-    in_furniture: bool = False
-    has_children: bool = False
+    is_rival: bool = False
     has_title: bool = False
+    n_children: int = 0
     n_elements: int = 0
     n_blocks: int = 0
+    n_sentences: int = 0
     n_chars: int = 0
     link_chars: int = 0
     punctuation: int = 0
@@ -72,10 +101,9 @@ class _Path:
     box_score: float = 0.0
 
     @property
-    def is_excluded(self) -> bool:
-        """Of a header only the headings count, and only if it is the article's own."""
-        is_headline = self.in_article and self.tag in HEADINGS
-        return self.in_furniture or (self.in_header and not is_headline) or not self.n_blocks
+    def is_furniture(self) -> bool:
+        """Whether the markup speaks strongly against it."""
+        return self.weight <= LIKELY_WEIGHT
 
     @property
     def plain_share(self) -> float:
@@ -84,8 +112,14 @@ class _Path:
 
     @property
     def is_prose(self) -> bool:
-        """Whether it is running text rather than a list of links."""
-        return self.plain_share >= 0.5 or (self.in_article and self.tag in _PROSE_TAGS)
+        """Whether its ratios are those of running text, rather than of a menu or a byline."""
+        length = self.n_chars / self.n_blocks
+        if self.in_header and self.tag not in HEADINGS:
+            return self.n_sentences > 0 or length >= BYLINE_CHARS
+        is_menu = self.n_blocks >= MENU_ENTRIES and length < MENU_CHARS and not self.plain_share
+        is_inside = self.in_article or self.in_main or self.box.has_title
+        may_link = is_inside and self.tag in _PROSE_TAGS and not (is_menu and self.tag == "li")
+        return may_link or self.plain_share >= 0.5
 
 
 def _main_blocks(html: str, threshold: float) -> list[str]:
@@ -93,7 +127,8 @@ def _main_blocks(html: str, threshold: float) -> list[str]:
     path_of = _aggregate(elements, blocks)
     paths = list(dict.fromkeys(path_of.values()))
     _find_boxes(paths)
-    fused = {path: _fuse(path) for path in _contenders(paths)}
+    _mark_rivals(paths)
+    fused = {path: _fuse(path) for path in paths if path.n_blocks}
     least = threshold * max(fused.values(), default=0)
     selected = {path for path, score in _smooth(paths, fused).items() if score >= least > 0}
     return [block.text for block in blocks if path_of[block.element] in selected]
@@ -101,111 +136,147 @@ def _main_blocks(html: str, threshold: float) -> list[str]:
 
 def _aggregate(elements: list[Element], blocks: list[Block]) -> dict[Element, _Path]:
     """Give each element its path, and add each block to the totals of its path."""
-    wrappers = _page_wrappers(elements, blocks)
+    _correct_marks(elements, blocks)
     path_of = {elements[0]: _Path("body", None, n_elements=1)}
     known: dict[tuple, _Path] = {}
     for element in elements[1:]:
         parent = path_of[element.parent]
-        purpose = Purpose.UNKNOWN if element in wrappers else element.purpose
         # Boxes of several blocks are told apart, or a page of bare divs would have a single path.
         is_own_step = element.tag in BOXES and element.has_children and element.tag != "section"
-        step = parent, element.tag, element.name, purpose, element if is_own_step else None
+        marks = element.tag, element.name, element.purpose, element.weight
+        step = parent, element if is_own_step else marks
         if step not in known:
-            known[step] = _Path(
-                element.tag,
-                parent,
-                in_article=parent.in_article or purpose is Purpose.ARTICLE,
-                in_main=parent.in_main or purpose is Purpose.MAIN,
-                in_header=parent.in_header or purpose is Purpose.HEADER,
-                in_furniture=parent.in_furniture or purpose is Purpose.FURNITURE,
-            )
+            known[step] = _extend(parent, element)
         path = path_of[element] = known[step]
         path.n_elements += 1
-        parent.has_children = True
     for block in blocks:
         path = path_of[block.element]
         path.n_blocks += 1
+        path.n_sentences += block.text.rstrip(_CLOSING_MARKS).endswith(_SENTENCE_ENDS)
         path.n_chars += len(block.text)
         path.link_chars += block.link_chars
         path.punctuation += len(_PUNCTUATION.findall(block.text))
     return path_of
 
 
-def _page_wrappers(elements: list[Element], blocks: list[Block]) -> set[Element]:
-    """The forms and divs that look like furniture, but hold the title and most of the rest."""
+def _extend(parent: _Path, element: Element) -> _Path:
+    """A path with one more step. Doubtful marks do not add up, as sections lie within sections."""
+    weight = 1.0 if element.weight == DOUBTFUL_WEIGHT and parent.weight < 1 else element.weight
+    if element.purpose is Purpose.HEADER and not parent.in_article:
+        weight = LIKELY_WEIGHT
+    parent.n_children += 1
+    return _Path(
+        element.tag,
+        parent,
+        max(parent.weight * weight, _LEAST_WEIGHT),
+        in_article=parent.in_article or element.purpose is Purpose.ARTICLE,
+        in_main=parent.in_main or element.purpose is Purpose.MAIN,
+        in_header=parent.in_header or element.purpose is Purpose.HEADER,
+    )
+
+
+def _correct_marks(elements: list[Element], blocks: list[Block]) -> None:
+    """Let what an element holds overrule what it is called.
+
+    One that holds the title and most of the text wraps the page, however much its name sounds like
+    furniture. A `main` element without an article in it is the article.
+    """
+    titled = {element for element in elements if element.tag in ("h1", "main")}
+    articles = {element for element in elements if element.tag == "article"}
+    titled = _with_ancestors(articles if not titled and len(articles) == 1 else titled, elements)
     n_chars: Counter[Element] = Counter()
     for block in blocks:
         n_chars[block.element] += len(block.text) - block.link_chars
-    titled = {element for element in elements if element.tag in ("h1", "main")}
-    articles = {element for element in elements if element.tag == "article"}
-    if not titled and len(articles) == 1:
-        titled = articles
     for element in reversed(elements[1:]):
-        if element in titled:
-            titled.add(element.parent)
-        if element in titled or element.purpose is not Purpose.FURNITURE:
+        if element in titled or element.weight > LIKELY_WEIGHT:
             n_chars[element.parent] += n_chars[element]
-    return {
-        element
-        for element in titled
-        if element.tag in ("div", "form") and element.purpose is Purpose.FURNITURE
-        if 2 * n_chars[element] > n_chars[elements[0]]
-    }
+
+    marked = {element for element in elements if element.purpose is Purpose.ARTICLE}
+    holding_article = _with_ancestors(marked, elements)
+    for element in titled:
+        if element.tag not in FURNITURE_TAGS and 2 * n_chars[element] > n_chars[elements[0]]:
+            element.weight = 1.0
+        is_whole = element.tag == "main" and element not in holding_article
+        if element.weight == 1 and (is_whole or element.tag == "article"):
+            element.purpose = Purpose.ARTICLE
+
+
+def _with_ancestors(chosen: set[Element], elements: list[Element]) -> set[Element]:
+    found = set(chosen)
+    for element in reversed(elements[1:]):
+        if element in found:
+            found.add(element.parent)
+    return found
 
 
 def _find_boxes(paths: list[_Path]) -> None:
     """Give each path its innermost box and article. Repeated bare divs are paragraphs."""
     for path in paths:
-        is_box = path.tag in BOXES and (path.has_children or path.n_elements == 1)
+        is_box = path.tag in BOXES and (path.n_elements == 1 or path.tag == "section")
         path.box = path if is_box or not path.parent else path.parent.box
-        path.box.has_title |= path.tag == "h1" and not path.is_excluded
+        path.box.has_title |= path.tag == "h1" and path.n_blocks > 0 and not path.is_furniture
         path.article = path if path.tag == "article" else path.parent and path.parent.article
 
 
-def _contenders(paths: list[_Path]) -> list[_Path]:
-    """The paths that are scored.
+def _mark_rivals(paths: list[_Path]) -> None:
+    """Comments and teasers can outweigh a short article, and often carry no mark.
 
-    Comments and teasers can outweigh a short article. So where a single `article` element has a
-    title and a text, other such elements and all that is not marked as an article are left out.
+    So where a single `article` element has a title and a text, other such elements and all that is
+    not marked as an article are its rivals, and weigh as little as likely furniture.
     """
-    visible = [path for path in paths if not path.is_excluded]
-    titled = {path.article for path in visible if path.tag == "h1" and path.article}
-    has_text = any(path.article in titled and path.tag not in HEADINGS for path in visible)
-    if len(titled) != 1 or not has_text:
-        return visible
-    return [path for path in visible if path.in_article and path.article in {*titled, None}]
+    texts = [path for path in paths if path.n_blocks and not path.is_furniture]
+    titled = {path.article for path in texts if path.tag == "h1" and path.article}
+    if len(titled) == 1 and any(own.article in titled and own.tag not in HEADINGS for own in texts):
+        for path in paths:
+            path.is_rival = not path.in_article or path.article not in (*titled, None)
 
 
 def _fuse(path: _Path) -> float:
     """Length and punctuation, each as the geometric mean of its total and its ratio per block."""
     length = path.n_chars / path.n_blocks**0.5
     punctuation = ((1 + path.punctuation) * (1 + path.punctuation / path.n_blocks)) ** 0.25
+    ratio = length * punctuation * path.plain_share**2
+    weight = path.weight * LIKELY_WEIGHT**path.is_rival
+    if path.is_furniture:
+        return max(ratio - NOTICE_RATIO, 0) * weight
     outer = path.box.parent.box if path.box.parent else path.box
     is_titled = path.box.has_title or (outer.has_title and outer.parent is not None)
-    weight = ARTICLE_WEIGHT**path.in_article * MAIN_WEIGHT**path.in_main * TITLE_WEIGHT**is_titled
-    return length * punctuation * weight * path.plain_share**2
+    support = ARTICLE_WEIGHT**path.in_article * MAIN_WEIGHT**path.in_main * TITLE_WEIGHT**is_titled
+    return ratio * weight * support
 
 
 def _smooth(paths: list[_Path], fused: dict[_Path, float]) -> dict[_Path, float]:
     """Raise each path towards the strong paths near it, so headings and lists follow their text.
 
-    Scores pass undiminished within a box and within a marked article, and not at all from one part
-    of the page's body to another. A list of links gains nothing.
+    A score loses the weight of each element that it enters. A menu or a byline gains nothing.
     """
     for path, score in fused.items():
         path.box.box_score = max(path.box.box_score, score)
     nested = [(path, path.parent.box) for path in paths[1:] if path.box is path]
-    nested = [(inner, outer) for inner, outer in nested if outer.parent]
     for inner, outer in reversed(nested):
-        share = 1.0 if outer.in_article else OUTWARD_SHARE
-        outer.box_score = max(outer.box_score, share * inner.box_score)
+        outer.box_score = max(outer.box_score, _shares(inner, outer)[1] * inner.box_score)
     for inner, outer in nested:
-        share = 1.0 if outer.in_article else INWARD_SHARE
+        share = _shares(inner, outer)[0] * inner.weight / outer.weight
         inner.box_score = max(inner.box_score, share * outer.box_score)
 
     smoothed = {}
     for path, score in fused.items():
+        share = path.weight / path.box.weight * LIKELY_WEIGHT**path.is_rival * path.is_prose
         # A title often stands just outside the box of its text.
-        gained = path.box.box_score / (OUTWARD_SHARE if path.tag == "h1" else 1)
-        smoothed[path] = max(score, gained) if path.is_prose else score
+        gained = share * path.box.box_score / (OUTWARD_SHARE if path.tag == "h1" else 1)
+        smoothed[path] = max(score, gained)
     return smoothed
+
+
+def _shares(inner: _Path, outer: _Path) -> tuple[float, float]:
+    """How much of a score passes into a box from the one around it, and how much passes out.
+
+    All of it passes within an article, between sections and through a mere wrapper, and none from
+    one part of the page's body to another.
+    """
+    is_wrapper = inner.parent is outer and outer.n_children == 1 and not outer.n_blocks
+    if outer.in_article or (not inner.in_article and (is_wrapper or inner.tag == "section")):
+        return 1.0, 1.0
+    if not outer.parent:
+        return 0.0, 0.0
+    return 1.0 if outer.in_main else INWARD_SHARE, OUTWARD_SHARE

@@ -1,13 +1,16 @@
 """All pages in this file are made up for the tests."""
 
 import html
+import random
 import re
+from html.parser import HTMLParser
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tagferry.llm import queries
+from tagferry.llm import html_extraction, queries
 from tagferry.llm.documents import read_table
 from tagferry.llm.html_extraction import _main_blocks, extract_main_text
 from tests.comparing import rows_of
@@ -62,6 +65,25 @@ LAYOUTS = {
     "unclosed link": f"<nav><a href=/>Home</nav><div><h1>Flood</h1>{STORY}</div>",
     "linked heading": f"<article><h2><a href=/flood>Flood</a></h2>{STORY}</article>",
     "table header": f"<article><table><tr class=header><th>Flood</table>{STORY}</article>",
+    "section named like a widget": f"<main><section id=binary-search><h2>Flood</h2>{STORY}",
+    "state in a class": f'<article class="post comments-open"><h2>Flood</h2>{STORY}</article>',
+    "article named like comments": f"<article class=comment><h1>Flood</h1>{STORY}</article>{BLURB}",
+    "sections named like furniture": f"""<article><h1>Flood</h1><p>{FIRST}<section id=related-work>
+        <section id=side-effects><p>Yes.</section></section><section id=social-impact><p>{SECOND}
+        </section><section id=related-posts>{BLURB}</section></article>""",
+    "sections of the body": f"""<h1>Flood</h1><section><p>{FIRST}</section><section id=search>
+        <p>Yes.</section><section id=end><p>{SECOND}</section><div>Small print.</div>""",
+    "lead in the header": f"""<article><header><h1>Flood</h1><p class=by>By Kim, 3 May</p>
+        <p>{FIRST}</header><p>Yes.<p>{SECOND}</article>""",
+    "linked item": f"<article><h1>Flood</h1><p>{FIRST}<ul><li><a href=/y>Yes</a>.</ul><p>{SECOND}",
+    "linked cell": f"<main><h1>Flood</h1><p>{FIRST}<table><td><a href=/y>Yes.</table><p>{SECOND}",
+    "deep listing": f"""<main><h1>Flood</h1><p>{FIRST}<div><div><pre><i class=comment>Yes.</i></pre>
+        </div></div><p>{SECOND}</main>""",
+    "deep listing in a div": f"""<div><h1>Flood</h1><p>{FIRST}<div><div><div><pre>Yes.</pre></div>
+        </div></div><p>{SECOND}</div>""",
+    "inline notice": f"""<article><h1>Flood</h1><p>{FIRST}<p>Yes<span class=cookie-notice>
+        <span>We</span> use cookies.</span>.<p>{SECOND}</article>""",
+    "custom comments": f"<article><h1>Flood</h1>{STORY}<x-talk class=comments>{REMARK * 90}",
 }
 
 
@@ -92,11 +114,83 @@ def test_a_page_of_furniture_has_no_text():
     assert main_text(f"<ul>{MENU}</ul><div class=ad>{BLURB}</div><footer>{BLURB}</footer>") == ""
 
 
+def test_ratios_can_outweigh_a_mark_of_furniture():
+    page = f"<div class=sidebar>{STORY * 40}</div><footer>{BLURB}</footer><div>Top</div>"
+    assert main_text(page) == " ".join([FIRST, "Yes.", SECOND] * 40)
+
+
+def test_the_ratios_decide_the_sample(sample_corpus, monkeypatch):
+    pages = pq.read_table(f"{sample_corpus}/pages.parquet")["html"].to_pylist()
+    unmarked = [re.sub(r"(</?)(article|nav|footer|div)\b[^>]*", r"\1div", page) for page in pages]
+    pairs = zip(pages, unmarked, strict=True)
+    assert sum(main_text(bare) == article_of(page) for page, bare in pairs) > 0.95 * len(pages)
+    monkeypatch.setattr(html_extraction, "_fuse", lambda path: 1.0)
+    assert not any(main_text(page) == article_of(page) for page in pages)
+
+
+class ArticleReader(HTMLParser):
+    """Gathers the text of the `article` element, without the elements that have `data-skip`."""
+
+    def __init__(self):
+        super().__init__()
+        self.open, self.text = [], ""
+
+    def handle_starttag(self, tag, attributes):
+        self.text += "" if tag in ("a", "b", "em", "span") else " "
+        self.open.append((tag, "data-skip" in dict(attributes)))
+
+    def handle_endtag(self, tag):
+        self.text += "" if tag in ("a", "b", "em", "span") else " "
+        while tag in dict(self.open) and self.open.pop()[0] != tag:
+            pass
+
+    def handle_data(self, data):
+        if "article" in dict(self.open) and not any(skipped for _, skipped in self.open):
+            self.text += data
+
+
+def article_of(page: str) -> str:
+    reader = ArticleReader()
+    reader.feed(page)
+    return " ".join(reader.text.split())
+
+
+PARTS = [f"<p>{FIRST}</p>", "<p>Fi<b>sh</b> &amp; <em>chips</em></p>", "<h2>Why</h2>"]
+PARTS += ["<ul><li>One</li><li>See <a href=/r>the report</a></li></ul>", "<pre>a &lt;\n b</pre>"]
+PARTS += ["<table><tr><th>Year</th><td><a href=/y>1953</a></td></tr></table>"]
+PARTS += ["<p>Cut<span class=ad data-skip>Buy!</span>.</p>"]
+WRAPPERS = "div", "section", "section id=legal-history", "blockquote", "div class=note"
+FURNITURE = "nav", "aside", "footer", "form", "div class=share-bar", "section id=comments"
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_random_pages_equal_a_plain_reading_of_their_article(seed):
+    generator = random.Random(seed)
+
+    def element(opening: str, content: str) -> str:
+        return f"<{opening}>{content}</{opening.split()[0]}>"
+
+    def furniture() -> str:
+        content = generator.choice([f"<ul>{MENU}</ul>", BLURB, REMARK * 20])
+        return element(f"{generator.choice(FURNITURE)} data-skip", content)
+
+    def content(depth: int) -> str:
+        parts = [*generator.choices(PARTS, k=2), furniture() * generator.randrange(2)]
+        parts += [element(generator.choice(WRAPPERS), content(depth - 1)) for _ in range(depth)]
+        return "".join(generator.sample(parts, len(parts)))
+
+    for _ in range(100):
+        article = element("article", f"<h1>Flood</h1><p>A</p>{content(generator.randrange(4))}")
+        page = furniture() + element("div", f"{article}{REMARK}{furniture()}") + furniture()
+        assert main_text(page) == article_of(page)
+
+
 FRAGMENTS = "<p> </p> <div> </div> <a> <svg> <![ <!-- <td> <li hidden> &# 9999 ; < > text. <h1/>"
+INSET = "<i class=ad>", "<i>", "</i>"
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.sampled_from(FRAGMENTS.split()), max_size=30).map("".join))
+@given(st.lists(st.sampled_from([*FRAGMENTS.split(), *INSET]), max_size=30).map("".join))
 def test_broken_markup_is_survived(page):
     assert all(block == " ".join(block.split()) != "" for block in _main_blocks(page, 0.5))
 
@@ -106,6 +200,7 @@ def test_the_sample_gives_exactly_its_articles(spark, sample_corpus):
     for page_id, url, page in rows_of(read_table(spark, sample_corpus, "pages")):
         article = re.search("(?s)<article>(.*)</article>", page)[1]
         text = " ".join(html.unescape(re.sub("<[^>]+>", " ", article)).split())
+        assert text == article_of(page)
         expected.append((page_id, url, text, len(text)))
     assert rows_of(queries.page_texts(spark, sample_corpus)) == expected
 
