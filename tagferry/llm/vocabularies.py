@@ -6,13 +6,13 @@ of the file.
 
 import base64
 import os
-import re
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
+import regex
 import sentencepiece
 import tiktoken
 
@@ -23,8 +23,13 @@ MAX_FILE_BYTES = 64 << 20
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 # The BPE encoder fails on huge runs of one kind of character. It therefore gets a text in stretches
-# that end where it would split anyway, and after 20,000 characters if there is no such place.
-_STRETCH = re.compile(r".{1,20000}\Z|.{1,20000}(?<=\S)(?=[ \n])|.{20000}", re.DOTALL)
+# that end where it would split anyway. Only a stretch with such a run is longer than this.
+STRETCH_CHARS = 20_000
+
+# A run is encoded so many bytes at a time, as the encoder's time can grow with the square of them.
+WINDOW_BYTES = 1000
+
+_PIECE_END = r"(?:(?<=\S)(?=\s)|(?<=\p{L})(?=\P{L})|(?<=\p{N})(?=\P{N})|\Z)"
 
 
 @dataclass(frozen=True)
@@ -36,7 +41,7 @@ class Vocabulary(ABC):
 
     @abstractmethod
     def encode(self, text: str) -> list[int]:
-        """The tokens of a text. The names of special tokens are ordinary text."""
+        """The tokens of a text of any length. The names of special tokens are ordinary text."""
 
     @abstractmethod
     def encode_words(self, words: list[str]) -> list[list[int]]:
@@ -80,10 +85,16 @@ class _Pieces(Vocabulary):
 
 class _Ranks(Vocabulary):
     def encode(self, text: str) -> list[int]:
-        encode = _load_ranks(self.content)[0].encode_ordinary
+        encoding = _load_ranks(self.content)[0]
+        if len(text) <= STRETCH_CHARS:
+            return encoding.encode_ordinary(text)
         tokens: list[int] = []
-        for stretch in _STRETCH.findall(text):
-            tokens += encode(stretch)
+        for stretch in regex.findall(rf"(?s)(?:.{{1,{STRETCH_CHARS}}}|.+?){_PIECE_END}", text):
+            if len(stretch) <= STRETCH_CHARS:
+                tokens += encoding.encode_ordinary(stretch)
+            else:
+                for piece in regex.findall(SPLIT_PATTERN, stretch):
+                    tokens += _encode_run(encoding, piece.encode())
         return tokens
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
@@ -97,6 +108,26 @@ class _Ranks(Vocabulary):
         return _load_ranks(self.content)[0].n_vocab
 
 
+def _encode_run(encoding: tiktoken.Encoding, run: bytes) -> list[int]:
+    """The tokens that one piece of a split text has as a whole, found window by window.
+
+    A list of tokens is the encoding of its bytes if each two neighbours are that of theirs. So each
+    window is encoded along with the last tokens before it, and with more of them until the first of
+    those comes out unchanged: its bond with the tokens that stay then still holds.
+    """
+    tokens: list[int] = []
+    for start in range(0, len(run), WINDOW_BYTES):
+        window, overlap = run[start : start + WINDOW_BYTES], 4
+        while True:
+            kept = max(len(tokens) - overlap, 0)
+            redone = encoding._encode_single_piece(encoding.decode_bytes(tokens[kept:]) + window)
+            if kept == 0 or redone[0] == tokens[kept]:
+                break
+            overlap *= 2
+        tokens[kept:] = redone
+    return tokens
+
+
 @lru_cache(maxsize=4)
 def _load_pieces(content: bytes) -> tuple[sentencepiece.SentencePieceProcessor, np.ndarray]:
     model = sentencepiece.SentencePieceProcessor(model_proto=content)

@@ -1,8 +1,12 @@
+import random
+from collections import defaultdict
+
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tagferry.llm import queries
+from tagferry.llm import queries, vocabularies
+from tagferry.llm.documents import read_table
 from tagferry.llm.packing import DEFAULT_VOCABULARY, best_fit, fill_sequences, pack_documents
 from tagferry.llm.vocabularies import _load_ranks, read_vocabulary
 from tests.comparing import rows_of
@@ -61,6 +65,33 @@ def test_the_sample_needs_little_padding(spark, sample_corpus):
     assert sum(row[2] for row in sequences) > 0.99 * sum(row[1] for row in sequences)
 
 
+def test_each_shard_of_the_sample_equals_a_plain_packing(spark, sample_corpus):
+    corpus = read_table(spark, sample_corpus, "documents")
+    encoding = _load_ranks(read_vocabulary(DEFAULT_VOCABULARY).content)[0]
+    pieces = []
+    for doc_id, text in rows_of(corpus, "doc_id", "text"):
+        total = len(encoding.encode_ordinary(text)) + 1
+        pieces += [(doc_id, start, min(total - start, 2048)) for start in range(0, total, 2048)]
+    places = pack_documents(corpus, {512: 6.0, 1024: 10.0, 2048: 21.0}, shard_pieces=300)
+    found = {row[:3]: row[3:] for row in rows_of(places.drop("text_hash"))}
+    assert list(found) == pieces
+
+    shards = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: -piece[2]):
+        bins = shards[found[piece][0] >> 32]
+        if not any(own["room"] >= piece[2] for own in bins):
+            bins.append({"room": 1024 if piece[2] <= 1024 else 2048, "used": 0, "offsets": {}})
+        best = min((own for own in bins if own["room"] >= piece[2]), key=lambda own: own["room"])
+        best["offsets"][piece] = best["used"]
+        best.update(room=best["room"] - piece[2], used=best["used"] + piece[2])
+    assert len(shards) > 3 and found == {
+        piece: ((shard << 32) + n, min(x for x in (512, 1024, 2048) if x >= own["used"]), offset)
+        for shard, bins in shards.items()
+        for n, own in enumerate(bins)
+        for piece, offset in own["offsets"].items()
+    }
+
+
 def test_odd_rows(spark):
     rows = [(1, None, 7), (2, "", 7), (3, "a", 7), (3, "a", 8), (None, "a", 7)]
     rows += [(4, "a " * 20_000, 7)]
@@ -85,3 +116,19 @@ def test_long_texts_are_tokenised_as_if_whole():
     text = "".join(word + "  \n "[n % 4 :] for n, word in enumerate(made_up_words(9000, 1)))
     assert tokenizer.encode(text) == encoding.encode_ordinary(text)
     assert encoding.decode(tokenizer.encode(" " * 2_000_000 + "x")) == " " * 2_000_000 + "x"
+    for joiner in ("\t", ",", ""):
+        text = joiner.join(made_up_words(7000, 2))
+        assert tokenizer.encode(text) == encoding.encode_ordinary(text)
+
+
+@pytest.mark.parametrize(("stretch_chars", "window_bytes"), [(1, 1), (5, 3), (30, 16)])
+def test_no_cut_changes_a_token(monkeypatch, stretch_chars, window_bytes):
+    monkeypatch.setattr(vocabularies, "STRETCH_CHARS", stretch_chars)
+    monkeypatch.setattr(vocabularies, "WINDOW_BYTES", window_bytes)
+    tokenizer, generator = read_vocabulary(DEFAULT_VOCABULARY), random.Random(0)
+    encoding = _load_ranks(tokenizer.content)[0]
+    units = [*"a0 \t\n\x1c\xa0'=-.é語😀", "'s", "'ll", "the", "ing", "12", "ÃÂ"]
+    for _ in range(300):
+        chosen = generator.choices(units, k=12)
+        text = "".join(unit * generator.choice([1, 1, 2, 7, 90]) for unit in chosen)
+        assert tokenizer.encode(text) == encoding.encode_ordinary(text)
