@@ -20,6 +20,7 @@ REPORTS = (
     queries.benchmark_overlap,
     queries.personal_data,
     queries.formatted_conversations,
+    queries.conversation_digests,
     queries.packed_sequences,
     queries.compressed_vectors,
 )

@@ -5,7 +5,7 @@ import hashlib
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagferry.llm.chat import format_conversations
+from tagferry.llm.chat import format_conversations, masked_text, parse_turns
 from tagferry.llm.chat_template import text_parts
 from tagferry.llm.decontamination import find_contamination
 from tagferry.llm.documents import read_table
@@ -22,8 +22,8 @@ from tagferry.llm.pii import CORE_RECOGNIZERS, find_pii
 from tagferry.llm.quality import judge_quality
 from tagferry.llm.url_filter import UrlFilter
 from tagferry.llm.vector_codes import encode_vectors, is_finite_vector, train_codebooks
-from tagferry.llm.warc_reader import read_warc, resolve_revisits
-from tagferry.llm.warc_writer import write_warc
+from tagferry.llm.warc_reader import index_warc, resolve_revisits
+from tagferry.llm.warc_writer import WarcLayout, write_warc
 from tagferry.operators.joins import lookup
 from tagferry.runtime.scratch import materialize, scratch_folder
 
@@ -33,20 +33,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(read_table(spark, folder, "documents"))
 
 
-def archived_pages(spark: SparkSession, folder: str, archive_dir: str | None = None) -> DataFrame:
+def archived_pages(
+    spark: SparkSession, folder: str, archive_dir: str | None = None, segment_bytes: int = 16 << 10
+) -> DataFrame:
     """Archive all pages as WARC, and list what reading the archives back gives for each.
 
     A revisit has the size and the SHA-1 digest of its original, whose id is in `refers_to`. Without
     `archive_dir`, the archives go to scratch space.
     """
-    archive_dir = archive_dir or scratch_folder(spark, "warc")
-    write_warc(read_table(spark, folder, "pages"), archive_dir)
-    summary = {
-        "payload_bytes": F.length("payload").cast("long"),
-        "payload_digest": F.sha1("payload"),
-    }
-    records = read_warc(spark, archive_dir).withColumns(summary).drop("payload", "url", "file")
-    return resolve_revisits(materialize(records, "records"), list(summary)).selectExpr(
+    path = archive_dir or scratch_folder(spark, "warc")
+    pages, suffix = read_table(spark, folder, "pages"), ".warc.gz" if archive_dir else None
+    write_warc(pages, path, WarcLayout(segment_bytes=segment_bytes), suffix=suffix)
+    summary = "payload_bytes", "payload_digest"
+    records = index_warc(spark, path).drop("url", "date", "file")
+    return resolve_revisits(materialize(records, "records"), summary).selectExpr(
         "page_id", *summary, "record_type", "original_page_id AS refers_to", "n_segments", "status"
     )
 
@@ -115,6 +115,37 @@ def formatted_conversations(spark: SparkSession, folder: str) -> DataFrame:
     return format_conversations(messages.withColumn("parts", text_parts(F.col("text"))))
 
 
+def conversation_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of what can be read back from each formatted conversation, to verify a template."""
+    return digest_conversations(read_table(spark, folder, "conversations"))
+
+
+def digest_conversations(messages: DataFrame) -> DataFrame:
+    """Format messages `(conv_id, turn, role, text)`, and digest only the output and its loss mask.
+
+    `turns_sha256` covers each turn's role and text, each followed by a line feed. `loss_chars` and
+    `loss_sha256` cover all that is under the mask. The built-in SHA-256 takes one value, so the
+    formatted text of a conversation is gathered, once, and must fit a task's memory.
+    """
+    segments = format_conversations(messages.withColumn("parts", text_parts(F.col("text"))))
+    conversations = segments.groupBy("conv_id").agg(
+        F.sort_array(F.collect_list(F.struct("segment", "text", "loss_spans"))).alias("segments"),
+        F.sum(F.length("text")).alias("formatted_chars"),
+    )
+    turns = F.flatten(F.transform("segments", lambda own: parse_turns(own["text"])))
+    lines = F.transform(turns, lambda own: F.concat_ws("\n", own.role, own.content, F.lit("")))
+    trained = F.transform("segments", lambda own: masked_text(own["text"], own["loss_spans"]))
+    read_back = conversations.withColumns({"lines": lines, "trained": F.array_join(trained, "")})
+    return read_back.selectExpr(
+        "conv_id",
+        "bigint(size(lines)) AS n_turns",
+        "sha2(array_join(lines, ''), 256) AS turns_sha256",
+        "bigint(length(trained)) AS loss_chars",
+        "sha2(trained, 256) AS loss_sha256",
+        "formatted_chars",
+    )
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page, with its blocks joined by spaces."""
     extracted = extract_main_text(read_table(spark, folder, "pages"))

@@ -1,24 +1,46 @@
-"""The bytes of WARC 1.1 records (ISO 28500) and of the HTTP responses inside them."""
+"""The bytes of WARC 1.1 records (ISO 28500) and of the HTTP responses inside them.
+
+Files, blocks and messages are read as streams, so none of them has to fit into memory.
+"""
 
 import gzip
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
+from contextlib import suppress
+from itertools import groupby
+from typing import NamedTuple
+
+# A block is handed on in pieces of this size.
+PIECE_BYTES = 1 << 20
+
+# How long a head may be, and how far back from where damage shows the next record is sought.
+HELD_BYTES = 16 << 20
 
 _HTTP_HEAD = b"\r\n".join(
     [b"HTTP/1.1 200 OK", b"Content-Type: text/html; charset=utf-8", b"Transfer-Encoding: chunked"]
 )
 _HEAD_END = b"\r\n\r\n"
-_GZIP_START = b"\x1f\x8b\x08"
-_INFLATE_BYTES = 1 << 14
-_MAX_BLOCK_BYTES = 1 << 30
+_GZIP_START = re.compile(b"\x1f\x8b\x08")
+_INFLATE_BYTES = 1 << 13
 _RECORD_START = re.compile(rb"WARC/1\.[01]\r\n")
+_START_BYTES = len("WARC/1.1\r\n")
 _CHUNK_SIZE = re.compile(rb"([0-9A-Fa-f]{1,16})[ \t]*(?:;[^\r\n]*)?\r?\n")
-_CHUNK_END = re.compile(rb"\r?\n")
-_HTTP_HEAD_END = re.compile(rb"\r?\n\r?\n")
+_LINE_END = re.compile(rb"\n")
+_EMPTY_LINE = re.compile(rb"\n\r?\n")
+
+
+class BadFraming(ValueError):
+    """An HTTP message has no head, or its chunks do not add up."""
+
+
+class Piece(NamedTuple):
+    """A piece of a record's block, with the record's fields by their names in lower case."""
 
-# A record's fields, by their names in lower case, and its block.
-Record = tuple[dict[str, str], bytes]
+    fields: dict[str, str]
+    offset: int
+    data: bytes
+    is_last: bool
 
 
 def record_member(fields: Mapping[str, object], block: bytes) -> bytes:
@@ -28,18 +50,17 @@ def record_member(fields: Mapping[str, object], block: bytes) -> bytes:
     return gzip.compress(head + _HEAD_END + block + _HEAD_END, compresslevel=4, mtime=0)
 
 
-def read_records(content: bytes, rest: Iterable[bytes] = ()) -> Iterator[Record | None]:
-    """The records of a plain or gzipped file, with None for each stretch that is damaged.
+def read_pieces(content: Iterable[bytes], is_gzipped: bool = False) -> Iterator[Piece | None]:
+    """The records of a file in pieces, with one None for each stretch that is damaged.
 
-    A plain file may come in pieces of any size, with all but the first in `rest`. They are taken
-    only as far as the current record needs them.
+    A record is sound only if its last piece comes. The result does not depend on where the content
+    is cut. `is_gzipped` counts only for a file whose start is too damaged to tell.
     """
-    is_gzipped = content.startswith(_GZIP_START)
-    for data in _inflate_members(content) if is_gzipped else [content]:
-        if data is None:
-            yield None
-        else:
-            yield from _split_records(bytearray(data), filter(None, rest))
+    file = _Buffer(content)
+    is_plain = file.starts_with(_RECORD_START) or not (is_gzipped or file.starts_with(_GZIP_START))
+    pieces = _split_records(file) if is_plain else _split_members(file)
+    for is_sound, stretch in groupby(pieces, bool):
+        yield from stretch if is_sound else [None]
 
 
 def whole_number(fields: Mapping[str, str], name: str) -> int | None:
@@ -56,25 +77,76 @@ def http_response(payload: bytes, chunk_bytes: int) -> bytes:
     return _HTTP_HEAD + _HEAD_END + body
 
 
-def http_payload(message: bytes) -> bytes | None:
-    """The body of an HTTP message without its transfer framing, or None if that is broken."""
-    head_end = _HTTP_HEAD_END.search(message)
-    if not head_end:
-        return None
-    codings = _parse_fields(message[: head_end.start()]).get("transfer-encoding", "")
-    position = head_end.end()
-    if not codings.lower().endswith("chunked"):
-        return message[position:]
-    chunks = []
-    while size_line := _CHUNK_SIZE.match(message, position):
-        end = size_line.end() + int(size_line[1], 16)
-        if end == size_line.end():
-            return b"".join(chunks)
-        if end > len(message) or not (line_end := _CHUNK_END.match(message, end)):
+def http_body(message: Iterable[bytes]) -> Iterator[bytes]:
+    """The body of an HTTP message without its transfer framing, both in pieces of any size.
+
+    Raises:
+        BadFraming: as soon as the framing turns out to be broken.
+    """
+    source = _Buffer(message)
+    if not (head := source.take_through(_EMPTY_LINE)):
+        raise BadFraming
+    if not _parse_fields(head).get("transfer-encoding", "").lower().endswith("chunked"):
+        yield from source.take(1 << 62)
+        return
+    while size_line := _CHUNK_SIZE.fullmatch(source.take_through(_LINE_END)):
+        if not (n_bytes := int(size_line[1], 16)):
+            return
+        yield from source.take(n_bytes)
+        if source.take_through(_LINE_END) not in (b"\r\n", b"\n"):
             break
-        chunks.append(message[size_line.end() : end])
-        position = line_end.end()
-    return None
+    raise BadFraming
+
+
+class _Buffer:
+    """The front of a stream of bytes, as `data`. Readers delete what they are done with."""
+
+    def __init__(self, pieces: Iterable[bytes]) -> None:
+        self.data = bytearray()
+        self._pieces = filter(None, pieces)
+
+    def fill(self, n_bytes: int) -> bool:
+        """Read on until so many bytes are there, and say whether they are."""
+        while len(self.data) < n_bytes and (piece := next(self._pieces, None)):
+            self.data += piece
+        return len(self.data) >= n_bytes
+
+    def starts_with(self, start: re.Pattern) -> bool:
+        self.fill(_START_BYTES)
+        return bool(start.match(self.data))
+
+    def end_of(self, mark: re.Pattern) -> int:
+        """Where the first match of a short mark ends; 0 if there is none within reach."""
+        searched = 0
+        while not (found := mark.search(self.data, searched, HELD_BYTES)):
+            searched = max(len(self.data) - _START_BYTES, 0)
+            if len(self.data) >= HELD_BYTES or not self.fill(len(self.data) + 1):
+                return 0
+        return found.end()
+
+    def take_through(self, mark: re.Pattern) -> bytes:
+        return self._pop(self.end_of(mark))
+
+    def take(self, n_bytes: int) -> Iterator[bytes]:
+        """So many bytes, or all that are left, as they come."""
+        while n_bytes and self.fill(1):
+            piece = self._pop(n_bytes)
+            n_bytes -= len(piece)
+            yield piece
+
+    def skip_to(self, start: re.Pattern) -> None:
+        """Drop at least one byte, and all that stands before the next start."""
+        del self.data[:1]
+        while not (following := start.search(self.data)):
+            del self.data[:-_START_BYTES]
+            if not self.fill(len(self.data) + 1):
+                break
+        del self.data[: following.start() if following else None]
+
+    def _pop(self, n_bytes: int) -> bytes:
+        piece = bytes(self.data[:n_bytes])
+        del self.data[:n_bytes]
+        return piece
 
 
 def _parse_fields(head: bytes) -> dict[str, str]:
@@ -83,53 +155,64 @@ def _parse_fields(head: bytes) -> dict[str, str]:
     return {name.strip().lower(): value.strip(" \t\r") for name, colon, value in pairs if colon}
 
 
-def _split_records(data: bytearray, rest: Iterator[bytes]) -> Iterator[Record | None]:
-    while data or _read_on(data, rest):
-        while (head_end := data.find(_HEAD_END)) < 0 and _read_on(data, rest):
-            pass
-        has_head = _RECORD_START.match(data) and head_end >= 0
-        fields = _parse_fields(data[:head_end]) if has_head else {}
-        start, length = head_end + len(_HEAD_END), whole_number(fields, "content-length")
-        has_length = length is not None and 0 <= length <= _MAX_BLOCK_BYTES
-        while has_length and len(data) < start + length + len(_HEAD_END) and _read_on(data, rest):
-            pass
-        if has_length and data.startswith(_HEAD_END, start + length):
-            yield fields, bytes(data[start : start + length])
-            del data[: start + length + len(_HEAD_END)]
-        else:
-            yield None
-            _skip_damage(data, rest)
+def _split_members(file: _Buffer) -> Iterator[Piece | None]:
+    while file.fill(1):
+        yield from _split_records(_Buffer(_inflate_member(file)))
 
 
-def _skip_damage(data: bytearray, rest: Iterator[bytes]) -> None:
-    """Drop all that stands before the start of the next record."""
-    del data[:1]
-    while not (following := _RECORD_START.search(data)):
-        del data[: -len("WARC/1.1\r\n")]
-        if not _read_on(data, rest):
-            break
-    del data[: following.start() if following else None]
-
-
-def _read_on(data: bytearray, rest: Iterator[bytes]) -> bool:
-    """Append the next piece, and say whether there was one."""
-    data.extend(piece := next(rest, b""))
-    return bool(piece)
-
-
-def _inflate_members(content: bytes) -> Iterator[bytes | None]:
-    """Each gzip member inflated, or None for a damaged one, after which the next is sought."""
-    start = 0
-    while 0 <= start < len(content):
-        inflater, parts, position = zlib.decompressobj(wbits=31), [], start
-        try:
-            while not inflater.eof and position < len(content):
-                parts.append(inflater.decompress(content[position : position + _INFLATE_BYTES]))
-                position = min(position + _INFLATE_BYTES, len(content))
-        except zlib.error:
-            parts.clear()
-        yield b"".join(parts) if inflater.eof else None
-        if inflater.eof:
-            start = position - len(inflater.unused_data)
-        else:
-            start = content.find(_GZIP_START, start + 1)
+def _split_records(source: _Buffer) -> Iterator[Piece | None]:
+    while source.fill(1):
+        piece = None
+        for piece in _read_record(source):
+            yield piece
+        if not (piece and piece.is_last):
+            yield None
+            source.skip_to(_RECORD_START)
+
+
+def _read_record(source: _Buffer) -> Iterator[Piece]:
+    """The pieces of the next record. Those near its end stay in the buffer if that end is wrong."""
+    start = source.end_of(_EMPTY_LINE) if source.starts_with(_RECORD_START) else 0
+    fields = _parse_fields(head := source.data[:start])
+    length = whole_number(fields, "content-length")
+    if length is None or length < 0 or _runs_into_another(head):
+        return
+    for offset in range(0, max(length, 1), PIECE_BYTES):
+        left = length - offset
+        if not source.fill(start + min(left, HELD_BYTES) + len(_HEAD_END)):
+            return
+        if left <= HELD_BYTES and not source.data.startswith(_HEAD_END, start + left):
+            return
+        end, is_last = start + min(left, PIECE_BYTES), left <= PIECE_BYTES
+        data = bytes(source.data[start:end])
+        del source.data[: end + is_last * len(_HEAD_END)]
+        start = 0
+        yield Piece(fields, offset, data, is_last)
+
+
+def _runs_into_another(head: bytes) -> bool:
+    """Whether a head breaks off, and the next record gives some of its fields a second time."""
+    _, own, *others = _RECORD_START.split(head, maxsplit=2)
+    return any(_parse_fields(own).keys() & _parse_fields(other).keys() for other in others)
+
+
+def _inflate_member(file: _Buffer) -> Iterator[bytes]:
+    """The content of the next gzip member, after which the file stands at the following one.
+
+    The last byte is withheld until the checksum has passed. A damaged member ends in a zero byte
+    instead, which can complete no record.
+    """
+    inflater, used, held = zlib.decompressobj(wbits=31), 0, b""
+    with suppress(zlib.error):
+        while not inflater.eof and (file.fill(used + _INFLATE_BYTES) or used < len(file.data)):
+            yield held[:-1]
+            fed = file.data[used : used + _INFLATE_BYTES]
+            held = held[-1:] + inflater.decompress(fed)
+            used += len(fed) - len(inflater.unused_data)
+            del file.data[: max(used - HELD_BYTES, 0)]
+            used = min(used, HELD_BYTES)
+    if inflater.eof:
+        del file.data[:used]
+    else:
+        file.skip_to(_GZIP_START)
+    yield held if inflater.eof else b"\0"

@@ -1,73 +1,88 @@
 """Reading WARC archives, and reassembling the records that were split into segments.
 
-The segments of a record may lie in different files. They are grouped by the id of their origin,
-checked against the declared total length, and only then joined in the order of their numbers.
-Records that are whole are not shuffled, and large gzipped files are streamed.
+Each file is streamed and parsed once, whatever its size. A record that is whole is decoded there
+and then. The segments of the others may lie in different files. They are grouped by the id of their
+origin and checked against the declared total length. Then they pass, in the order of their numbers,
+through the same decoder of chunks and digests, so no record ever has to fit one row.
 """
 
 import base64
 import hashlib
-from collections.abc import Callable, Iterator, Sequence
-from itertools import groupby, islice
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial, reduce
+from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tagferry.llm.warc_format import http_payload, read_records, whole_number
+from tagferry.llm.batches import BATCH_BYTES, prepare_workers
+from tagferry.llm.warc_format import BadFraming, Piece, http_body, read_pieces, whole_number
 from tagferry.llm.warc_writer import PAGE_ID_FIELD, UNKNOWN_URL
 from tagferry.operators.grouping import latest_per_key
 from tagferry.operators.joins import lookup
 from tagferry.runtime.scratch import materialize
-from tagferry.runtime.shipping import ship_library
+
+# Each suffix takes a scan of its own.
+MAX_SUFFIXES = 16
+
+# The Hadoop client that comes with Spark knows the codec's option only by its second, shaded name.
+_PASS_THROUGH = "org.apache.hadoop.io.compress.PassthroughCodec"
+_SUFFIX_OPTIONS = (
+    "io.compress.passthrough.extension",
+    "org.apache.hadoop.shaded.io.compress.passthrough.extension",
+)
 
 _HEAD = ("record_id", "record_type", "page_id", "url", "date", "refers_to", "digest", "is_http")
-_IDENTITY = """
+_RECORD = """
     record_id string, record_type string, page_id bigint, url string, date string, refers_to string,
-    file string
+    file string, n_segments bigint, payload_bytes bigint, payload_digest string, payload binary,
+    status string
 """
-_RECORD = f"{_IDENTITY}, n_segments bigint, payload binary, status string"
-_SEGMENT = f"""
-    {_IDENTITY}, digest string, is_http boolean, origin_id string, segment bigint,
-    total_length bigint, block binary
+_RECORD_OR_PIECE = f"""
+    {_RECORD}, digest string, is_http boolean, origin_id string, segment bigint,
+    total_length bigint, ordinal bigint, offset bigint, block binary, n_bytes bigint
 """
-_RECORDS_PER_BATCH = 256
-_EMPTY_LINE = "\r\n\r\n"
+_ROWS_PER_BATCH = 1024
 
 _Batches = Iterator[pa.RecordBatch]
 
 
-def read_warc(
-    spark: SparkSession, path: str, max_record_bytes: int = 256 << 20, held_bytes: int = 128 << 20
-) -> DataFrame:
-    """Read the plain or gzipped WARC files at a path, as one row for each logical record.
+def read_warc(spark: SparkSession, path: str, max_record_bytes: int = 256 << 20) -> DataFrame:
+    """The rows of `index_warc`, each with its `payload` without HTTP header and framing.
+
+    A payload is one value. One of more than `max_record_bytes` is therefore only measured and
+    digested, and has the status `too_large`.
+    """
+    return _read(spark, path, max_record_bytes)
+
+
+def index_warc(spark: SparkSession, path: str) -> DataFrame:
+    """Describe and verify each logical record in the plain or gzipped WARC files at a path.
 
-    Nothing is dropped silently. The `status` of a row is `ok`, or says why it has no payload:
+    Files and records may have any size. Nothing is dropped silently. The `status` of a row is `ok`,
+    or says why it has no payload:
 
     - `damaged`: a stretch of the file is no record. Reading goes on with the next record.
     - `missing_segments`, `wrong_length`: the segments do not add up to the declared record.
-    - `too_large`: they add up to more than `max_record_bytes`, which one row would have to hold.
     - `bad_framing`, `wrong_digest`: the chunked transfer coding or the payload is corrupt.
 
     Copies of a segment count once; of differing ones the longest counts. A record is returned as
-    often as its first segment occurs. Revisits have no payload; see `resolve_revisits`.
-
-    Args:
-        held_bytes: a larger `.gz` file is inflated by Spark as a stream, so it may have any size,
-            but damage to its compression fails the job. Other files are held in memory one by one.
+    often as its first segment occurs. Revisits have no payload; see `resolve_revisits`. Empty files
+    give no rows.
 
     Returns:
         `record_id`, `record_type`, `page_id`, `url`, `date`, `refers_to`, `file`, `n_segments`,
-        `payload` without HTTP header and framing, and `status`.
+        `payload_bytes`, the SHA-1 `payload_digest` in hex, and `status`.
+
+    Raises:
+        ValueError: if the name of a file has no suffix.
     """
-    ship_library(spark)
-    files = _file_contents(spark, path, held_bytes)
-    whole = _map_rows(files, _whole_records, _RECORD)
-    joined = _reassemble(_map_rows(files, _segments, _SEGMENT), max_record_bytes)
-    return whole.union(_map_rows(joined, _joined_records, _RECORD))
+    return _read(spark, path, None).drop("payload")
 
 
 def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",)) -> DataFrame:
@@ -92,28 +107,54 @@ def resolve_revisits(records: DataFrame, columns: Sequence[str] = ("payload",))
     return others.unionByName(resolved.drop("original"), allowMissingColumns=True)
 
 
-def _file_contents(spark: SparkSession, path: str, held_bytes: int) -> DataFrame:
-    """Rows of `path` and `content`. Those of a streamed file are consecutive in one task."""
-    is_streamed = F.expr(f"_metadata.file_size > {held_bytes} AND _metadata.file_name LIKE '%.gz'")
-    file = F.col("_metadata.file_path").alias("path")
-    held = spark.read.format("binaryFile").load(path).where(~is_streamed).select(file, "content")
-    streamed = spark.read.text(path, lineSep=_EMPTY_LINE).where(is_streamed)
-    return held.union(streamed.select(file, F.concat("value", F.lit(_EMPTY_LINE)).cast("binary")))
+def _read(spark: SparkSession, path: str, kept_bytes: int | None) -> DataFrame:
+    prepare_workers(spark)
+    parsed = _map_rows(_raw_lines(spark, path), partial(_parse_files, kept_bytes), _RECORD_OR_PIECE)
+    parsed = materialize(parsed, "records")
+    in_order = _ordered_segments(parsed.where("segment IS NOT NULL"))
+    joined = _map_rows(in_order, partial(_join_segments, kept_bytes), _RECORD)
+    return parsed.where("segment IS NULL").select(*joined.columns).union(joined)
+
+
+def _raw_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The stored bytes of each `file`, cut at line feeds. Its rows are consecutive in one task.
+
+    Hadoop's pass-through codec, named for a file's suffix, keeps Spark from splitting the file and
+    from inflating it, which would stop at the first damage.
+    """
+    suffix = F.regexp_extract("_metadata.file_name", r"\.[^.]+\z", 0)
+    found = spark.read.format("binaryFile").load(path).select(suffix).distinct()
+    suffixes = [own for (own,) in found.take(MAX_SUFFIXES + 1)] or [".warc"]
+    if "" in suffixes or len(suffixes) > MAX_SUFFIXES:
+        raise ValueError(f"The files at {path} need a common suffix, such as .warc or .warc.gz.")
+
+    def lines_of(own: str) -> DataFrame:
+        as_stored = {"io.compression.codecs": _PASS_THROUGH, **dict.fromkeys(_SUFFIX_OPTIONS, own)}
+        lines = spark.read.options(**as_stored).text(path, lineSep="\n")
+        chosen = lines.where(F.col("_metadata.file_name").endswith(own))
+        return chosen.selectExpr("_metadata.file_path", "_metadata.file_size", "binary(value)")
 
+    return reduce(DataFrame.union, map(lines_of, suffixes)).toDF("file", "size", "line")
 
-def _reassemble(parts: DataFrame, max_record_bytes: int) -> DataFrame:
-    parts = materialize(parts.withColumn("n_bytes", F.length("block")), "segments")
-    numbered = parts.groupBy("origin_id", "segment").agg(
+
+def _ordered_segments(pieces: DataFrame) -> DataFrame:
+    """For each record a row with its head and `status`, followed by the pieces of its block.
+
+    The lengths are checked and the copies are chosen without the blocks, which are shuffled once.
+    Only the last piece of a segment has `n_bytes`, so a copy that breaks off is never chosen.
+    """
+    copy = F.struct("file", "ordinal")
+    numbered = pieces.where("n_bytes IS NOT NULL").groupBy("origin_id", "segment").agg(
         F.count("*").alias("n_copies"),
         F.max("n_bytes").alias("n_bytes"),
         F.max("total_length").alias("total_length"),
         F.max(F.struct(*_HEAD, "file")).alias("head"),
+        F.max_by(copy, F.struct("n_bytes", copy)).alias("copy"),
     )
-    status = f"""
+    status = """
         CASE WHEN origin_id IS NULL OR min(segment) != 1 OR max(segment) != count(*)
                   OR max_by(total_length, segment) IS NULL THEN 'missing_segments'
              WHEN sum(n_bytes) != max_by(total_length, segment) THEN 'wrong_length'
-             WHEN sum(n_bytes) > {max_record_bytes} THEN 'too_large'
              ELSE 'ok' END AS status
     """
     checked = numbered.groupBy("origin_id").agg(
@@ -122,52 +163,101 @@ def _reassemble(parts: DataFrame, max_record_bytes: int) -> DataFrame:
         F.count("*").alias("n_segments"),
         F.expr(status),
     )
-    checked = materialize(checked, "segmented-records")
 
-    sound = lookup(parts, checked.where("status = 'ok'").select("origin_id"), ["origin_id"], "semi")
-    once = latest_per_key(sound, ["origin_id", "segment"], ["n_bytes", "block"])
-    in_order = F.expr("listagg(block) WITHIN GROUP (ORDER BY segment) AS block")
-    joined = checked.join(once.groupBy("origin_id").agg(in_order), "origin_id", "left")
-    copies = joined.selectExpr("*", "explode(sequence(1, n_copies))")
-    return copies.select("head.*", "n_segments", "block", "status")
+    copies = pieces.where("offset = 0").select(copy.alias("copy"))
+    spare = materialize(copies.join(numbered.select("copy"), "copy", "anti"), "spare-segments")
+    once = pieces.where("origin_id IS NOT NULL").join(spare, copy == F.col("copy"), "anti")
+    order = "origin_id", "segment", "offset"
+    rows = checked.unionByName(once.select(*order, "block"), allowMissingColumns=True)
+    return rows.repartition("origin_id").sortWithinPartitions(*order)
 
 
 def _map_rows(
     rows: DataFrame, convert: Callable[[_Batches], Iterator[dict]], schema: str
 ) -> DataFrame:
-    """Turn a task's batches into any number of rows, of which only a few are held at a time."""
+    """Turn a task's batches into any number of rows, a few megabytes at a time."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: _Batches) -> _Batches:
-        converted = convert(batches)
-        while some := list(islice(converted, _RECORDS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(some, arrow_schema)
+        held, n_bytes = [], 0
+        for row in convert(batches):
+            held.append(row)
+            n_bytes += len(row.get("block") or row.get("payload") or b"")
+            if len(held) == _ROWS_PER_BATCH or n_bytes >= BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(held, arrow_schema)
+                held, n_bytes = [], 0
+        yield pa.RecordBatch.from_pylist(held, arrow_schema)
 
     return rows.mapInArrow(run, schema)
 
 
-def _segments(files: _Batches) -> Iterator[dict]:
-    return (row for row in _parse(files) if row["segment"] is not None)
-
-
-def _whole_records(files: _Batches) -> Iterator[dict]:
-    return (row | _decoded(row) for row in _parse(files) if row["segment"] is None)
-
-
-def _joined_records(joined: _Batches) -> Iterator[dict]:
-    return (row | _decoded(row) for batch in joined for row in batch.to_pylist())
-
-
-def _parse(files: _Batches) -> Iterator[dict]:
-    rows = (row for batch in files for row in batch.to_pylist())
-    for file, own in groupby(rows, itemgetter("path")):
-        pieces = map(itemgetter("content"), own)
-        for record in read_records(next(pieces), pieces):
-            facts = {"file": file, "n_segments": 1, "status": "ok" if record else "damaged"}
-            yield _row(*(record or ({}, b""))) | facts
-
-
-def _row(fields: dict[str, str], block: bytes) -> dict:
+def _parse_files(kept_bytes: int | None, lines: _Batches) -> Iterator[dict]:
+    """A decoded row for each whole record, and a row for each piece of a segment."""
+    for (file, size), own in groupby(_rejoin_lines(lines), itemgetter(0)):
+        content = _first_bytes(map(itemgetter(1), own), size)
+        pieces = read_pieces(content, is_gzipped=not file.endswith(".warc"))
+        for ordinal, first in enumerate(pieces):
+            row = _head(first.fields if first else {}) | {"file": file, "ordinal": ordinal}
+            try:
+                yield from _record_rows(row, _until_last(chain([first], pieces)), kept_bytes)
+            except _Damaged:
+                yield {"file": file, "n_segments": 1, "status": "damaged"}
+
+
+def _rejoin_lines(batches: _Batches) -> Iterator[tuple[tuple[str, int], bytes]]:
+    """For each batch and file, the file's name and size and the lines with their line feeds."""
+    for batch in batches:
+        bounds = [0, *pc.run_end_encode(batch["file"]).run_ends.to_pylist()]
+        lists = pa.ListArray.from_arrays(bounds, batch["line"].cast(pa.binary()))
+        for start, joined in zip(bounds[:-1], pc.binary_join(lists, b"\n"), strict=True):
+            file = batch["file"][start].as_py(), batch["size"][start].as_py()
+            yield file, joined.as_py() + b"\n"
+
+
+def _first_bytes(content: Iterable[bytes], n_bytes: int) -> Iterator[bytes]:
+    """Cut off the last line feed, if the file does not have it."""
+    for some in content:
+        yield some[:n_bytes]
+        n_bytes -= len(some)
+
+
+class _Damaged(Exception):
+    """Damage came where the next piece of a record was due."""
+
+
+def _until_last(pieces: Iterator[Piece | None]) -> Iterator[Piece]:
+    while piece := next(pieces):
+        yield piece
+        if piece.is_last:
+            return
+    raise _Damaged
+
+
+def _record_rows(head: dict, pieces: Iterator[Piece], kept_bytes: int | None) -> Iterator[dict]:
+    if head["segment"] is not None:
+        for _, offset, data, is_last in pieces:
+            n_bytes = offset + len(data) if is_last else None
+            yield head | {"offset": offset, "block": data, "n_bytes": n_bytes}
+        return
+    decoded = _decode(head, (piece.data for piece in pieces), kept_bytes)
+    # The decoder may stop early, but the record counts only if the rest of it is sound too.
+    for _ in pieces:
+        pass
+    yield head | decoded | {"n_segments": 1}
+
+
+def _join_segments(kept_bytes: int | None, batches: _Batches) -> Iterator[dict]:
+    rows = (row for batch in batches for row in batch.to_pylist())
+    for _, own in groupby(rows, itemgetter("origin_id")):
+        checked = next(own)
+        record = checked | checked["head"]
+        if record["status"] == "ok":
+            record |= _decode(record, map(itemgetter("block"), own), kept_bytes)
+        for _ in range(record["n_copies"]):
+            yield record
+
+
+def _head(fields: dict[str, str]) -> dict:
     url = fields.get("warc-target-uri")
     return {
         "record_id": fields.get("warc-record-id"),
@@ -176,32 +266,43 @@ def _row(fields: dict[str, str], block: bytes) -> dict:
         "url": None if url == UNKNOWN_URL else url,
         "date": fields.get("warc-date"),
         "refers_to": fields.get("warc-refers-to"),
-        "digest": fields.get("warc-payload-digest"),
+        "digest": fields.get("warc-payload-digest", ""),
         "is_http": fields.get("content-type", "").startswith("application/http"),
         "origin_id": fields.get("warc-segment-origin-id", fields.get("warc-record-id")),
         "segment": whole_number(fields, "warc-segment-number"),
         "total_length": whole_number(fields, "warc-segment-total-length"),
-        "block": block,
     }
 
 
-def _decoded(row: dict) -> dict:
-    """The payload of a record's block, or the status that says what is wrong with it."""
-    if row["status"] != "ok" or row["record_type"] == "revisit":
-        return {}
-    payload = http_payload(row["block"]) if row["is_http"] else row["block"]
-    if payload is None:
+def _decode(head: dict, block: Iterable[bytes], kept_bytes: int | None) -> dict:
+    """The `status` of a record's block and the facts of its payload, from one pass over it.
+
+    A declared digest of an unknown algorithm passes. Without `kept_bytes` no payload is held.
+    """
+    if head["record_type"] == "revisit":
+        return {"status": "ok"}
+    algorithm, _, declared = head["digest"].lower().partition(":")
+    names = {"sha1", algorithm} & {"md5", "sha1", "sha256", "sha512"}
+    hashes, kept, n_bytes = {name: hashlib.new(name) for name in names}, [], 0
+    try:
+        for some in http_body(block) if head["is_http"] else block:
+            n_bytes += len(some)
+            for own in hashes.values():
+                own.update(some)
+            if n_bytes <= (kept_bytes or 0):
+                kept.append(some)
+    except BadFraming:
         return {"status": "bad_framing"}
-    if not _has_digest(payload, row["digest"] or ""):
+    if algorithm in hashes and not _spells(declared, hashes[algorithm].digest()):
         return {"status": "wrong_digest"}
-    return {"payload": payload}
+    facts = {"status": "ok", "payload_bytes": n_bytes, "payload_digest": hashes["sha1"].hexdigest()}
+    if kept_bytes is None:
+        return facts
+    fits = n_bytes <= kept_bytes
+    return facts | ({"payload": b"".join(kept)} if fits else {"status": "too_large"})
 
 
-def _has_digest(payload: bytes, declared: str) -> bool:
-    """Check a digest in hex or base 32. One of an unknown algorithm passes."""
-    algorithm, _, value = declared.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
-        return True
-    digest = hashlib.new(algorithm, payload).digest()
+def _spells(declared: str, digest: bytes) -> bool:
+    """Whether a lower-case text is a digest in hex or base 32."""
     spellings = digest.hex(), base64.b32encode(digest).decode().lower().rstrip("=")
-    return value.rstrip("=") in spellings
+    return declared.rstrip("=") in spellings

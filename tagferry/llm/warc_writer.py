@@ -8,21 +8,21 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagferry.llm.batches import prepare_workers
+from tagferry.llm.bloom import BlockedBloom
 from tagferry.llm.warc_format import http_response, record_member
 from tagferry.operators.joins import lookup
-from tagferry.operators.membership import drop_listed, prefilter
-from tagferry.runtime.files import list_names, rename
 from tagferry.runtime.scratch import materialize
-from tagferry.runtime.shipping import ship_library
+from tagferry.runtime.session import shuffle_partitions
 
 PAGE_ID_FIELD = "Page-ID"
 UNKNOWN_URL = "about:invalid"
@@ -48,9 +48,9 @@ class WarcLayout:
     """
 
     min_revisit_bytes: int = 1000
-    segment_bytes: int = 16 << 10
+    segment_bytes: int = 512 << 10
     chunk_bytes: int = 4 << 10
-    file_bytes: int = 128 << 20
+    file_bytes: int = 8 << 30
 
     def __post_init__(self) -> None:
         if not 0 < self.segment_bytes <= min(_MAX_SEGMENT_BYTES, self.file_bytes):
@@ -63,9 +63,13 @@ DEFAULT_LAYOUT = WarcLayout()
 
 
 def write_warc(
-    pages: DataFrame, folder: str, layout: WarcLayout = DEFAULT_LAYOUT, date: datetime | None = None
+    pages: DataFrame,
+    folder: str,
+    layout: WarcLayout = DEFAULT_LAYOUT,
+    date: datetime | None = None,
+    suffix: str | None = ".warc.gz",
 ) -> None:
-    """Write a record for each row `(page_id, url, html)` to `.warc.gz` files in a new folder.
+    """Write a record for each row `(page_id, url, html)` to gzipped WARC files in a new folder.
 
     The payload is the page in UTF-8, or empty if that is null. Of the pages that share a large
     enough payload, the one with the greatest id is a response and the others are revisits of it. A
@@ -74,9 +78,14 @@ def write_warc(
     with the same record id. Other columns are ignored, and an empty table gives an empty archive.
 
     Only digests and the pages that become revisits are shuffled.
+
+    Args:
+        suffix: what the executors rename the written files to end in, through Arrow's file systems.
+            That is a copy on an object store. With None the files keep the suffix `.txt` that Spark
+            gives them, under which `read_warc` reads them just as well.
     """
     spark = pages.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     stamp = (date or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def serialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -91,7 +100,8 @@ def write_warc(
     writer = members.select(F.col("member").cast("string")).write
     writer.option("maxRecordsPerFile", layout.file_bytes // layout.segment_bytes)
     writer.text(folder, compression="none", lineSep=_MEMBER_END)
-    _name_as_archives(spark, folder)
+    if suffix:
+        _rename_parts(spark, folder, suffix)
 
 
 def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
@@ -110,10 +120,9 @@ def _with_originals(pages: DataFrame, min_bytes: int) -> DataFrame:
         copies.where("page != original").select("page", "original").distinct(), "revisits"
     )
 
-    listed = revisits.select("page")
-    responses = drop_listed(rows, F.col("page"), listed)
-    revisiting = prefilter(rows, F.col("page"), listed).join(revisits, "page")
-    return responses.unionByName(revisiting, allowMissingColumns=True)
+    bloom = BlockedBloom.build(revisits.select("page"))
+    likely = bloom.possible(rows, F.col("page")).join(revisits, "page", "left")
+    return likely.unionByName(bloom.ruled_out(rows, F.col("page")), allowMissingColumns=True)
 
 
 def _members(row: dict, layout: WarcLayout, date: str) -> Iterator[bytes]:
@@ -169,10 +178,17 @@ def _unended(member: bytes) -> bytes:
     return member[:-1]
 
 
-def _name_as_archives(spark: SparkSession, folder: str) -> None:
-    def name_part(name: str) -> None:
-        rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+def _rename_parts(spark: SparkSession, folder: str, suffix: str) -> None:
+    """Rename the files side by side. A task that is repeated skips those that are done."""
 
-    parts = [name for name in list_names(spark, folder) if name.endswith(".txt")]
-    with ThreadPoolExecutor(16) as pool:
-        list(pool.map(name_part, parts))
+    def rename(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for uri in batch["file_path"].to_pylist():
+                file_system, path = FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+                if file_system.get_file_info(path).is_file:
+                    file_system.move(path, path.removesuffix(".txt") + suffix)
+            yield batch
+
+    parts = spark.read.format("binaryFile").load(folder).select("_metadata.file_path")
+    spread = materialize(parts, "archives").repartition(shuffle_partitions(spark), "file_path")
+    spread.mapInArrow(rename, parts.schema).write.format("noop").mode("append").save()

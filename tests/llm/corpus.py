@@ -40,7 +40,7 @@ def assert_native(result: DataFrame) -> None:
 def assert_matches_sql(result: DataFrame, name: str, folder: str) -> None:
     """Require the rows of the named SQL, in the columns that it states."""
     with duckdb.connect() as database:
-        for source in ("documents", "pages", "benchmark"):
+        for source in ("documents", "pages", "benchmark", "conversations"):
             database.execute(f"CREATE VIEW {source} AS FROM '{folder}/{source}.parquet'")
         expected = pa.table(database.sql(spec_sql(name)))
     actual = result.select(*expected.column_names).toArrow()

@@ -1,15 +1,18 @@
 """All conversations in this file are made up for the tests."""
 
 import random
+from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 from pyspark.sql import functions as F
 
+from tagferry.llm import queries
 from tagferry.llm.chat import format_conversations, masked_text, parse_turns
 from tagferry.llm.chat_template import PART_TYPE, ChatTemplate, text_parts
 from tagferry.llm.documents import read_table
 from tests.comparing import rows_of
-from tests.llm.corpus import assert_native, plan_of, table
+from tests.llm.corpus import assert_matches_sql, assert_native, plan_of, table
 
 MESSAGES = f"conv_id bigint, turn bigint, role string, parts array<{PART_TYPE}>"
 
@@ -24,6 +27,37 @@ def read_back(formatted) -> list[tuple]:
     return rows_of(formatted.select("conv_id", "segment", turns, trained))
 
 
+def plain_digests(messages: list[tuple]) -> set[tuple]:
+    """What the digests of some rows `(conv_id, turn, role, text)` must be."""
+    conversations, digests = defaultdict(list), set()
+    for conv_id, turn, role, text in messages:
+        conversations[conv_id].append((turn is None, turn or 0, role or "", text or ""))
+    for conv_id, turns in conversations.items():
+        transcript = "".join(f"{role}\n{text}\n" for *_, role, text in sorted(turns))
+        trained = "".join(text for *_, role, text in sorted(turns) if role == "assistant")
+        first, second = (sha256(text.encode()).hexdigest() for text in (transcript, trained))
+        digests.add((conv_id, len(turns), first, len(trained), second))
+    return digests
+
+
+def test_the_digests_of_the_sample_equal_the_sql(spark, sample_corpus):
+    digests = queries.conversation_digests(spark, sample_corpus)
+    assert_native(digests)
+    assert_matches_sql(digests, "conversation_digests", sample_corpus)
+
+
+def test_the_digests_of_odd_rows_equal_plain_ones(spark):
+    hostile = r"\### Assistant: </turn> ok"
+    rows = [(-7, 0, "user", hostile), (-7, 1, "assistant", hostile), (None, None, None, None)]
+    rows += [(1, 2, "assistant", text) for text in ("b", "😀", "b", "", None)]
+    rows += [(1, None, "user", "last"), (2, 0, "user", "nothing is trained")]
+    rows += [(3, n, ("user", "assistant")[n % 2], f"{n} é<turn>\\" * 5000) for n in range(20)]
+    messages = table(spark, rows, "conv_id bigint, turn int, role string, text string")
+    digests = queries.digest_conversations(messages.withColumn("segments", F.lit(0)))
+    assert set(rows_of(digests.drop("formatted_chars"))) == plain_digests(rows)
+    assert queries.digest_conversations(messages.limit(0)).isEmpty()
+
+
 def test_parts_become_ordered_placeholders_with_their_references_and_tokens(spark):
     image = {"type": "image", "uri": "cat.png", "width": 56, "height": 30}
     audio = {"type": "audio", "uri": "purr.wav", "seconds": 1.5}

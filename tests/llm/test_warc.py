@@ -1,19 +1,30 @@
 """The archives in this file, and the damage to them, are made up for the tests."""
 
 import gzip
+import hashlib
 import random
+import re
+import tracemalloc
 from pathlib import Path
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from tagferry.llm import queries
-from tagferry.llm.warc_format import http_payload, http_response, read_records, record_member
-from tagferry.llm.warc_reader import read_warc, resolve_revisits
+from tagferry.llm import queries, warc_format, warc_reader
+from tagferry.llm.documents import read_table
+from tagferry.llm.warc_format import (
+    BadFraming,
+    http_body,
+    http_response,
+    read_pieces,
+    record_member,
+)
+from tagferry.llm.warc_reader import index_warc, read_warc, resolve_revisits
 from tagferry.llm.warc_writer import WarcLayout, write_warc
+from tagferry.runtime.scratch import materialize
 from tests.comparing import rows_of
-from tests.llm.corpus import assert_matches_sql, table
+from tests.llm.corpus import assert_matches_sql, plan_of, table
 
 PAGES = "page_id bigint, url string, html string"
 CHUNKED = b"HTTP/1.1 200 OK\r\ntransfer-encoding: Chunked\r\n\r\n"
@@ -26,9 +37,29 @@ def segment(origin: str, number: int, block: bytes, total: int | None = None) ->
     return record_member((head if number == 1 else continuation) | numbering, block)
 
 
-@given(st.binary(max_size=200), st.integers(1, 40))
-def test_chunked_framing_is_undone(payload, chunk_bytes):
-    assert http_payload(http_response(payload, chunk_bytes)) == payload
+def cut(content: bytes, n_bytes: int) -> list[bytes]:
+    return [content[start : start + n_bytes] for start in range(0, len(content), n_bytes)]
+
+
+def http_payload(message: bytes, piece_bytes: int = 3) -> bytes | None:
+    try:
+        return b"".join(http_body(cut(message, piece_bytes)))
+    except BadFraming:
+        return None
+
+
+def blocks_in(content: bytes, piece_bytes: int = 1000) -> list[bytes | None]:
+    """The block of each record in a file, or None for damage."""
+    blocks, block = [], b""
+    for piece in read_pieces(cut(content, piece_bytes)):
+        block = piece and (block if piece.offset else b"") + piece.data
+        blocks += [block] if not piece or piece.is_last else []
+    return blocks
+
+
+@given(st.binary(max_size=200), st.integers(1, 40), st.integers(1, 99))
+def test_chunked_framing_is_undone(payload, chunk_bytes, piece_bytes):
+    assert http_payload(http_response(payload, chunk_bytes), piece_bytes) == payload
 
 
 @pytest.mark.parametrize(
@@ -49,8 +80,32 @@ def test_reading_goes_on_after_damage():
     members = [record_member({"WARC-Type": "resource"}, b"%d" % n * 50) for n in range(3)]
     plain = [gzip.decompress(member) for member in members]
     for first, second, third in (members, plain):
-        records = read_records(first + second[:-20] + third + third[:30])
-        assert [record and record[1][:1] for record in records] == [b"0", None, b"2", None]
+        blocks = blocks_in(first + second[:-20] + third + third[:30])
+        assert [block and block[:1] for block in blocks] == [b"0", None, b"2", None]
+    wrong_checksum = members[0][:-8] + b"????" + members[0][-4:]
+    assert blocks_in(wrong_checksum + members[1], 1) == [None, b"1" * 50]
+
+
+def test_long_blocks_come_in_pieces_and_may_break_off(monkeypatch):
+    monkeypatch.setattr(warc_format, "PIECE_BYTES", 64)
+    monkeypatch.setattr(warc_format, "HELD_BYTES", 30_000)
+    block = random.Random(0).randbytes(100_000)
+    members = [record_member({}, own) for own in (block, b"after")]
+    for long, short in (members, map(gzip.decompress, members)):
+        assert blocks_in(long + long[:-900] + short + long) == [block, None, b"after", block]
+
+
+def test_a_block_of_over_a_gibibyte_is_read_in_little_memory():
+    def content():
+        yield b"WARC/1.1\r\nContent-Length: %d\r\n\r\n" % (1100 << 20)
+        yield from [bytes(1 << 20)] * 1100
+        yield b"\r\n\r\n"
+
+    tracemalloc.start()
+    sizes = [(len(piece.data), piece.is_last) for piece in read_pieces(content())]
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == [(1 << 20, False)] * 1099 + [(1 << 20, True)] and peak < 100 << 20
 
 
 @given(st.integers(1, 200))
@@ -58,9 +113,7 @@ def test_a_file_in_pieces_gives_the_records_of_the_whole(piece_bytes):
     blocks = b"", b"a\r\n", b"\r\n\r\nWARC/1.1\r\n\r\n", b"b" * 90
     records = [gzip.decompress(record_member({}, block)) for block in blocks]
     content = b"".join([*records, records[3][:-20], records[3], b"junk"])
-    first, *rest = (content[n : n + piece_bytes] for n in range(0, len(content), piece_bytes))
-    found = [record and record[1] for record in read_records(first, rest)]
-    assert found == [*blocks, None, blocks[3], None]
+    assert blocks_in(content, piece_bytes) == [*blocks, None, blocks[3], None]
 
 
 def test_a_file_too_large_to_hold_is_streamed(spark, tmp_path, configure):
@@ -70,10 +123,45 @@ def test_a_file_too_large_to_hold_is_streamed(spark, tmp_path, configure):
     (tmp_path / "large.warc.gz").write_bytes(b"".join(members) + segment("<both>", 1, b"a"))
     (tmp_path / "small.warc.gz").write_bytes(segment("<both>", 2, b"b", 2))
     configure({"spark.sql.sources.binaryFile.maxLength": "1000"})
-    records = read_warc(spark, str(tmp_path), held_bytes=1000)
+    records = read_warc(spark, str(tmp_path))
     assert rows_of(records, "page_id", "payload") == [(None, b"ab"), *enumerate(blocks)]
 
 
+def test_damaged_files_of_any_size_are_read_alike_and_once(spark, tmp_path, configure, monkeypatch):
+    def noted(rows, purpose):
+        plans.append(plan_of(rows))
+        return materialize(rows, purpose)
+
+    plans = []
+    monkeypatch.setattr(warc_reader, "materialize", noted)
+    for n_bytes in (10, 200_000):
+        blocks = [random.Random(n).randbytes(n_bytes) for n in range(3)]
+        members = [record_member({"Page-ID": n}, block) for n, block in enumerate(blocks)]
+        for suffix, (a, b, c) in ((".warc.gz", members), (".warc", map(gzip.decompress, members))):
+            (tmp_path / f"{n_bytes}{suffix}").write_bytes(a + b[:-20] + c)
+    configure({"spark.sql.files.maxPartitionBytes": "50k"})
+    records = index_warc(spark, str(tmp_path))
+
+    by_file = [row[1:] for row in rows_of(records, "file", "page_id", "status")]
+    assert by_file == [(None, "damaged"), (0, "ok"), (2, "ok")] * 4
+    assert [plan.count("FileScan text") for plan in [*plans, plan_of(records)]] == [2, 0, 0]
+
+
+def test_a_segmented_record_is_digested_without_being_joined(spark, tmp_path):
+    payload = random.Random(0).randbytes(5 << 20)
+    block = http_response(payload, 300_001)
+    head = {"WARC-Record-ID": "<a>", "Content-Type": "application/http", "WARC-Segment-Number": 1}
+    first, second = cut(block, 3 << 20)
+    last = segment("<a>", 2, second, len(block))
+    (tmp_path / "a.warc.gz").write_bytes(last + record_member(head, first))
+    (tmp_path / "b.warc.gz").write_bytes(last + last[:-1000])
+    records = index_warc(spark, str(tmp_path)).where("status != 'damaged'")
+
+    expected = [(len(payload), hashlib.sha1(payload).hexdigest(), 2)]
+    assert rows_of(records, "payload_bytes", "payload_digest", "n_segments") == expected
+    assert not re.search("listagg|collect_list", plan_of(records))
+
+
 def test_segments_are_reassembled_across_files_and_checked(spark, tmp_path):
     many = [segment("<many>", n, bytes([250 - n]), 12 if n == 12 else None) for n in range(1, 13)]
     faulty = [
@@ -109,6 +197,23 @@ def test_the_sample_equals_the_sql(spark, sample_corpus, output_dir):
     assert content.count(b"WARC/1.1\r\nWARC-Type: response\r\n") == 250
 
 
+def test_pages_with_copies_equal_a_plain_account(spark, sample_corpus, tmp_path):
+    rows = rows_of(read_table(spark, sample_corpus, "pages"))
+    rows += [(-page_id, url, page) for page_id, url, page in rows[1::3]]
+    rows += [(1000 + n, None, rows[n % 2][2]) for n in range(100)]
+    rows += [(2000 + n, "u", page) for n, page in enumerate([None, "", "é" * 500, "a" * 999] * 2)]
+    table(spark, rows, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+
+    payloads = {page_id: (page or "").encode() for page_id, _, page in rows}
+    expected = []
+    for page_id, payload in sorted(payloads.items()):
+        original = max(other for other in payloads if payloads[other] == payload)
+        is_revisit = len(payload) >= 1000 and original != page_id
+        kind = ("revisit", original) if is_revisit else ("response", None)
+        expected.append((page_id, len(payload), hashlib.sha1(payload).hexdigest(), *kind, "ok"))
+    assert rows_of(queries.archived_pages(spark, str(tmp_path)).drop("n_segments")) == expected
+
+
 def test_odd_rows_survive_the_round_trip(spark, output_dir):
     large, small, long = "é" * 500, "a" * 999, "\0\r\n\r\nWARC/1.1\r\n😀" * 100_000
     rows = [(n, f"http://{n}", large) for n in (None, 1, 1, 9, 9)] + [(2, "a b\r\nX: y", small)]
