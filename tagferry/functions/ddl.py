@@ -29,6 +29,7 @@ CREATE_TABLE = "CREATE TABLE IF NOT EXISTS {} ({});"
 CREATE_NAMESPACE = "CREATE {} IF NOT EXISTS {};"
 ADD_COLUMNS = "ALTER TABLE {} ADD COLUMNS ({});"
 RENAME_TABLE = "ALTER TABLE {} RENAME TO {};"
+RENAME_COLUMN = "ALTER TABLE {} RENAME COLUMN {} TO {};"
 COLUMN_CLAUSE = "ALTER COLUMN {}"
 KEYWORDS = {"catalog": "CATALOG", "schema": "SCHEMA", "table": "TABLE", "column": "TABLE"}
 
@@ -91,6 +92,12 @@ def rename_table(old_names: Sequence[str]) -> Column:
     return _fill(RENAME_TABLE, old, _dotted_name(quote_name))
 
 
+def rename_column(old_name: Column | str) -> Column:
+    """The safe statement that gives a column of a table its address."""
+    table = _dotted_name(quote_name)
+    return _fill(RENAME_COLUMN, table, quote_name(old_name), quote_name("column_name"))
+
+
 @cache
 def _safe_change() -> Column:
     entries = F.transform(F.array_compact("tag_keys"), lambda key: tag_entry(key, "value"))

@@ -46,3 +46,8 @@ def quote_name(name: Column | str) -> Column:
 def has_variable(*texts: Column | str) -> Column:
     """Whether any of the texts, or lists of texts, would trigger variable substitution."""
     return F.concat_ws(" ", *texts).contains(VARIABLE_OPENER)
+
+
+def has_unusable_name(names: Column) -> Column:
+    """Whether a list holds a name that no statement can spell: an empty one, or a variable."""
+    return has_variable(names) | F.array_contains(names, "").eqNullSafe(True)

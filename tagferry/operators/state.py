@@ -117,16 +117,25 @@ def drift(merged: DataFrame) -> DataFrame:
     return merged.where("n_writes > 0").selectExpr("*", action)
 
 
+def changed_items(merged: DataFrame) -> DataFrame:
+    """The items that the writes alter, with their new values."""
+    return drift(merged).where("action != 'unchanged'").select(*ITEM, "value")
+
+
 def sync_statements(merged: DataFrame) -> DataFrame:
-    """The fewest safe statements with the effect of the writes: at most two for each address.
+    """The fewest safe statements with the effect of the writes: at most two for each address."""
+    return setting_statements(changed_items(merged))
+
+
+def setting_statements(items: DataFrame, *carried: str) -> DataFrame:
+    """For each address, one safe statement that sets all its tags and one that sets its comment.
 
-    Repeated writes are merged already, so all that is collected for an address is the text of its
-    one statement.
+    The items are distinct, so all that is collected for an address is the text of a statement. The
+    `carried` columns, which must not vary within an address, are kept.
     """
-    changed = drift(merged).where("action != 'unchanged'")
     grouped = aggregate_by(
-        changed.selectExpr("*", "if(tag_key IS NULL, 'comment', 'tags') AS kind"),
-        [*ADDRESS, "kind"],
+        items.selectExpr("*", "if(tag_key IS NULL, 'comment', 'tags') AS kind"),
+        [*ADDRESS, "kind", *carried],
         F.count("*").alias("n_changes"),
         F.sort_array(F.collect_list(F.struct("tag_key", "value"))).alias("items"),
     )

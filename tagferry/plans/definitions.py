@@ -4,10 +4,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagferry.operators import definitions
-from tagferry.operators.renames import table_renames
-from tagferry.plans.exports import Exports
+from tagferry.model import TABLE_NAMES
+from tagferry.operators import definitions, renames
+from tagferry.operators.joins import lookup
+from tagferry.operators.moves import TableMoves
+from tagferry.plans.exports import PLAN_DETAILS, Exports, RecrawledExports
 from tagferry.registry import job
+from tagferry.runtime.scratch import materialize
 from tagferry.runtime.session import in_parallel
 from tagferry.sources.inputs import Source
 from tagferry.sources.outputs import publish
@@ -136,8 +139,61 @@ def follow_table_renames(
     'ready' with a `statement`.
     """
     exports = Exports(spark, source)
-    renames = table_renames(exports.flat_dumps(), exports.table("target_objects"))
-    return _publish_ready("renames", renames, output_dir)
+    history = renames.table_name_history(exports.flat_dumps())
+    found = renames.table_renames(history, exports.table("target_objects"))
+    return _publish_ready("renames", found, output_dir)
+
+
+@job
+def follow_column_renames(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Write safe RENAME COLUMN statements for columns that kept their guid but changed their name.
+
+    The target then keeps their tags and comments. Run this script before that of
+    `add_missing_columns`, which would add such a column again. A second crawl counts, if given.
+
+    Writes: `renames`, and the statements of those that are ready as `script`.
+    Returns: one row per column with the `old_name` that the target has and a `status`: 'name_taken'
+    if the target has the new name too, 'in_use' if another source column has the old name,
+    'ambiguous' if another rename shares either name, 'unsafe_text', or 'ready' with a `statement`.
+    """
+    exports = RecrawledExports(spark, source)
+    dumps = exports.flat_dumps()
+    history = renames.column_name_history(dumps, renames.table_name_history(dumps))
+    found = renames.column_renames(history, exports.table("target_objects"))
+    return _publish_ready("renames", found, output_dir)
+
+
+@job
+def move_renamed_tables(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Write the safe script that recreates and retags the tables that moved to another schema.
+
+    No RENAME can take a table there. The new table and its columns get the tags and comments of the
+    old ones, overwritten by what the source gives. The old table stays and no data is copied. A
+    second crawl counts, if given.
+
+    Writes: `statements`, those that are ready as `script` with each table's CREATE first, and as
+    `stranded` the tags and comments of old columns that the new table lacks.
+    Returns: one row per moved table of `kind` 'create', with the `status` of
+    `create_missing_tables`, and if that is 'ready' one per object of `kind` 'tags' and 'comment'.
+    """
+    exports = RecrawledExports(spark, source)
+    history = materialize(renames.table_name_history(exports.flat_dumps()), "table-history")
+    found = renames.table_renames(history, exports.table("target_objects"))
+    moved = materialize(found.where("status = 'other_schema'"), "moved")
+    rivals = lookup(history.select("guid", "names.*"), moved, TABLE_NAMES, "left_semi")
+    entities = exports.entities_of(rivals.selectExpr("guid AS id"), "data_type", *PLAN_DETAILS)
+    moves = TableMoves.plan(
+        moved, materialize(entities, "entities"), exports.dictionary, exports.target_items()
+    )
+    with publish(spark, output_dir) as results:
+        written, _ = results.write_tables(statements=moves.statements(), stranded=moves.stranded)
+        ready = written.where("status = 'ready'").selectExpr("*", "kind != 'create' AS follows")
+        results.write_script(ready, ["guid", "follows", "column_name", "kind"])
+    return written
 
 
 @job

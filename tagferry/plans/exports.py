@@ -5,6 +5,7 @@ from contextlib import contextmanager
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagferry.operators import changes, hits, objects
 from tagferry.operators.dictionary import Dictionary
@@ -76,6 +77,11 @@ class Exports:
         """Each guid's current entity, flattened."""
         return flatten_dumps(current_dumps(self.dumps(*details)), self.types)
 
+    def entities_of(self, wanted: DataFrame, *details: str) -> DataFrame:
+        """The current entity of each wanted `id`, and of a few others. The rest is not shuffled."""
+        dumps = hits.prune_dumps(self.dumps(*details), wanted)
+        return flatten_dumps(current_dumps(dumps), self.types)
+
     def source_containers(self) -> DataFrame:
         """The catalogs, schemas and tables that the dumps describe, whatever the hits say."""
         return objects.source_containers(self.entities())
@@ -105,8 +111,7 @@ class Exports:
 
     def resolve_some(self, routed: DataFrame, *details: str) -> DataFrame:
         """Some routed hits, each with its current entity. Other dumps are not shuffled."""
-        dumps = hits.prune_dumps(self.dumps(*details), routed)
-        return hits.resolve_entities(routed, flatten_dumps(current_dumps(dumps), self.types))
+        return hits.resolve_entities(routed, self.entities_of(routed, *details))
 
     def assets(self, *details: str) -> DataFrame:
         """The objects that the routed hits lead to, once per hit."""
@@ -151,3 +156,22 @@ class Exports:
     def _hits_in_scope(self) -> DataFrame:
         found = hits.scope_to_root(self.table("search_hits"), self.root)
         return found if self.hit_seqs is None else found.join(self.hit_seqs, "hit_seq", "left_semi")
+
+
+class RecrawledExports(Exports):
+    """Exports whose dumps include those of a second crawl, `recrawl_dumps`, if there is one."""
+
+    def dumps(self, *details: str) -> DataFrame:
+        """The responses of both crawls. Of two with the same time, the second crawl's is later.
+
+        Each crawl numbers its own dumps, so `dump_seq` becomes a pair of crawl and number.
+        """
+        first = super().dumps(*details)
+        if not self.inputs.has(self.spark, "recrawl_dumps"):
+            return first
+        second = self.inputs.read(self.spark, "recrawl_dumps", narrow_dumps(details))
+        first, second = (
+            dumps.withColumn("dump_seq", F.struct(F.lit(crawl).alias("crawl"), "dump_seq"))
+            for crawl, dumps in enumerate([first, second])
+        )
+        return first.union(second)

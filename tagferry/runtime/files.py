@@ -5,6 +5,12 @@ from contextlib import closing
 from pyspark.sql import SparkSession
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether the path exists and is no folder."""
     file_system, location = _locate(spark, path)
@@ -37,13 +43,6 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file another name in the same file system."""
-    file_system, location = _locate(spark, path)
-    if not file_system.rename(location, _locate(spark, new_path)[1]):
-        raise OSError(f"Could not rename {path} to {new_path}.")
-
-
 def _locate(spark: SparkSession, path: str) -> tuple:
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

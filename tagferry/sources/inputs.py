@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tagferry.model import DEFAULT_TYPES, SourceTypes
+from tagferry.runtime.files import exists
 from tagferry.sources.json_files import LOSSLESS
 from tagferry.sources.outputs import Version, finished_versions
 from tagferry.sources.schemas import TABLES
@@ -72,6 +73,12 @@ class Inputs:
             raise ValueError(f"This job reads {table} from files, but none are given.")
         return self.paths.get(table) or f"{self.folder}/{table}.{self.format_of(table)}"
 
+    def has(self, spark: SparkSession, table: str) -> bool:
+        """Whether an optional table is given by name or lies in the folder."""
+        if table in self.frames or table in self.paths:
+            return True
+        return bool(self.folder) and exists(spark, self.path(table))
+
     def read(self, spark: SparkSession, table: str, schema: StructType | None = None) -> DataFrame:
         """Read a table with its fixed schema, or with a narrower one.
 

@@ -50,13 +50,15 @@ HIT = record(id=TEXT, qualifiedName=TEXT, entityType=TEXT)
 DUMP = record(entities=ArrayType(ENTITY), referredEntities=MapType(TEXT, ENTITY))
 
 _ADDRESS = record(**dict.fromkeys(ADDRESS, TEXT))
+_CRAWL = record(DUMP, dump_seq=NUMBER, fetched_at=TIME, crawl_root=TEXT)
 
 TABLES = {
     "type_definitions": record(
         export_id=NUMBER, exported_at=TIME, classificationDefs=ArrayType(CLASSIFICATION_DEFINITION)
     ),
     "search_hits": record(HIT, hit_seq=NUMBER, found_at=TIME),
-    "entity_dumps": record(DUMP, dump_seq=NUMBER, fetched_at=TIME, crawl_root=TEXT),
+    "entity_dumps": _CRAWL,
+    "recrawl_dumps": _CRAWL,
     "export_lines": record(line_id=NUMBER, written_at=TIME, kind=TEXT, body=TEXT),
     "run_requests": record(
         run_id=NUMBER,

@@ -61,7 +61,18 @@ class DirtyCatalog:
                 for names in self._some(objects, 0.4)
             ],
         }
-        return tables | {"target_tag_log": self._redelivered(self._tag_log(tables["target_tags"]))}
+        return tables | {
+            "target_tag_log": self._redelivered(self._tag_log(tables["target_tags"])),
+            "recrawl_dumps": self._redelivered([self._recrawled(seq) for seq in range(size)]),
+        }
+
+    def _recrawled(self, seq: int) -> dict:
+        """A dump in which some columns have another name."""
+        dump = self._dump(seq)
+        for entry in self._some(filter(None, (dump["referredEntities"] or {}).values()), 0.3):
+            name = self.pick([*COLUMN_NAMES, "new", "newer", "n`w", f"n{seq}"])
+            entry["attributes"] = (entry["attributes"] or {}) | {"name": name}
+        return dump
 
     def _tag_log(self, tags: list[dict]) -> list[dict]:
         setters = ["migration", "migration", "migration", "person", "Migration", "", None]
