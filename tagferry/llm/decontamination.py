@@ -7,10 +7,11 @@ index of the corpus. Only built-in functions are used.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagferry.llm.bloom import without_keys
 from tagferry.llm.phrase_index import PhraseIndex, index_words
-from tagferry.operators.joins import lookup
-from tagferry.operators.membership import drop_listed
+from tagferry.operators.joins import lookup, salted_join
 from tagferry.runtime.scratch import materialize
+from tagferry.runtime.session import in_parallel
 
 WINDOW_WORDS = 10
 
@@ -49,7 +50,8 @@ def find_contamination(
 
     Texts of any length are searched whole, and a null text has no words. Rows that share a `doc_id`
     give one result, and so do repeated items. An item with a null id marks words but is not listed.
-    Other columns are ignored. An empty benchmark leaves all documents clean.
+    Other columns are ignored. An empty benchmark leaves all documents clean, and an index of an
+    empty table gives no rows.
 
     Args:
         slop: how far a word of a near match may be from its place; see `PhraseIndex.search`.
@@ -65,8 +67,7 @@ def find_contamination(
     span = F.expr("struct(start, start + n_words AS end)")
     exact = matches.where("displacement = 0").groupBy("doc_id")
     spans = exact.agg(F.sort_array(F.collect_set(span)).alias("spans"))
-    quoted = matches.join(windows.select("phrase_id", "item_id"), "phrase_id")
-    items = quoted.groupBy("doc_id").agg(
+    items = _quoted_items(matches, windows).groupBy("doc_id").agg(
         F.expr("sort_array(collect_set(item_id) FILTER (WHERE displacement = 0)) AS item_ids"),
         F.expr("sort_array(collect_set(item_id)) AS all_item_ids"),
     )
@@ -94,7 +95,30 @@ def drop_contaminated(
     phrases = _phrases(benchmark_windows(benchmark, window_words))
     matches = PhraseIndex.build(documents).search(phrases, slop)
     contaminated = materialize(matches.select("doc_id").distinct(), "contaminated")
-    return drop_listed(documents, F.col("doc_id"), contaminated)
+    return without_keys(documents, F.col("doc_id"), contaminated)
+
+
+def _quoted_items(matches: DataFrame, windows: DataFrame) -> DataFrame:
+    """Rows of `doc_id`, `item_id` and the least `displacement`, about one for each such pair.
+
+    Many items may open with the same instruction, and many documents may quote it. Each of its
+    windows would then pair them all. So the phrases that belong to the same items are merged into
+    one `item_set`, known by a fingerprint of 128 bits, and a document meets each set only once.
+    """
+    owned = windows.where("item_id IS NOT NULL").select("phrase_id", "item_id")
+    halves = (F.bit_xor(F.xxhash64(F.lit(salt), "item_id")).alias(salt) for salt in ("high", "low"))
+    phrases = owned.groupBy("phrase_id").agg(F.struct(*halves).alias("item_set"))
+    phrases = materialize(phrases, "item-sets")
+    examples = phrases.groupBy("item_set").agg(F.min("phrase_id").alias("phrase_id"))
+    by_set = lookup(matches, phrases, ["phrase_id"], "inner").groupBy("doc_id", "item_set")
+    quoted, members = in_parallel(
+        matches.sparkSession,
+        lambda: materialize(by_set.agg(F.min("displacement").alias("displacement")), "quoted"),
+        lambda: materialize(lookup(owned, examples, ["phrase_id"], "inner"), "members"),
+    )
+    return salted_join(
+        quoted, members, "item_set", split_left_by="doc_id", split_right_by="item_id"
+    ).select("doc_id", "item_id", "displacement")
 
 
 def _phrases(windows: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagferry.llm.bloom import BlockedBloom
 from tagferry.operators.joins import lookup, salted_join
 from tagferry.operators.membership import prefilter
 from tagferry.runtime.scratch import materialize, scratch_folder
@@ -87,7 +88,8 @@ class PhraseIndex:
         slots = planned.selectExpr("*", "size(slots) AS n_words", "inline(slots)").drop("slots")
         expected = _with_blocks(slots, slop)
         block = F.struct("doc_id", "block")
-        in_blocks = prefilter(self._blocked(), block, expected.select(block))
+        blocks = materialize(expected.select(block.alias("key")).distinct(), "phrase-blocks")
+        in_blocks = BlockedBloom.build(blocks).possible(self._blocked(), block)
         nearby = prefilter(in_blocks, F.col("term"), plans.select(F.explode("slots.term")))
         occurrence = "doc_id", "phrase_id", "start", "n_words"
         return (

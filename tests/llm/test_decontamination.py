@@ -1,6 +1,7 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagferry.llm import decontamination, phrase_index, queries
 from tagferry.llm.decontamination import drop_contaminated, find_contamination
@@ -56,6 +57,23 @@ def test_a_stored_index_finds_words_that_are_a_little_out_of_place(spark, output
     ]
 
 
+def test_a_shared_instruction_pairs_each_document_and_item_once(spark, monkeypatch):
+    def noted(*arguments):
+        joined.append(quoted_items(*arguments))
+        return joined[0]
+
+    joined, quoted_items = [], decontamination._quoted_items
+    monkeypatch.setattr(decontamination, "_quoted_items", noted)
+    instruction = " ".join(made_up_words(60, 0))
+    items = table(spark, [(n, f"{instruction} question{n}") for n in range(1000)], ITEMS)
+    texts = [f"{instruction} answer{n} {instruction}" for n in range(200)]
+    found = find_contamination(PhraseIndex.build(documents(spark, *texts)), items, slop=0)
+
+    assert rows_of(found.selectExpr("n_hit", "size(item_ids) AS n")) == [(120, 1000)] * 200
+    by_task = [n for (n,) in rows_of(joined[0].groupBy(F.spark_partition_id()).count(), "count")]
+    assert sum(by_task) == 200 * 1000 and max(by_task) < sum(by_task) / 4
+
+
 def test_odd_rows(spark):
     item = made_up_words(12, 0)
     quote, broken = " ".join(item), " ".join([*item[:6], "um", *item[6:]])
