@@ -13,14 +13,14 @@ scratch space, so a lost executor costs at most the current step.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagferry.llm.bloom import DEFAULT_SIZE, BlockedBloom, FilterSize
 from tagferry.llm.documents import row_key
 from tagferry.llm.lsh_forest import Forest
 from tagferry.llm.minhash import Similarity, with_shingles, with_sketches
 from tagferry.llm.set_overlaps import confirm_links, pairs_across_components
 from tagferry.operators.graphs import connected_components, relabel
-from tagferry.operators.grouping import latest_per_key
+from tagferry.operators.grouping import aggregate_by, latest_per_key
 from tagferry.operators.joins import lookup
-from tagferry.operators.membership import drop_listed, keep_listed, prefilter
 from tagferry.runtime.scratch import materialize
 from tagferry.runtime.session import in_parallel
 
@@ -51,22 +51,33 @@ def group_near_duplicates(
 
 
 def drop_near_duplicates(
-    documents: DataFrame, similarity: Similarity = DEFAULT_SIMILARITY
+    documents: DataFrame,
+    similarity: Similarity = DEFAULT_SIMILARITY,
+    filter_size: FilterSize = DEFAULT_SIZE,
 ) -> DataFrame:
     """Keep one row, with all its columns, of each group of `group_near_duplicates`.
 
-    It is the row with the least id, or one of them if that id repeats. Rows that have no copy stay
-    where they are and are not shuffled.
+    It is the row with the least id, or one of them if that id repeats. Rows that repeat both id and
+    text stay once, even if they have no words. Only the rows that go or repeat are listed, in a
+    filter that is sized for them. What passes it is shuffled once, and the rest not at all.
     """
-    grouped = _rows_with_groups(documents, similarity).where("component IS NOT NULL")
-    copies = materialize(grouped.select("row", "component", "least_id"), "copies")
-    alone = drop_listed(documents, row_key(), copies.select("row"))
+    rows = aggregate_by(
+        _rows_with_groups(documents, similarity),
+        ["row", "component", "least_id"],
+        F.count("*").alias("n_rows"),
+    )
+    copies = materialize(rows.where("component IS NOT NULL OR n_rows > 1"), "copies")
+    firsts = copies.where("component IS NOT NULL AND row.doc_id <=> least_id").groupBy("component")
+    judged = lookup(copies, firsts.agg(F.min("row").alias("winner")), ["component"]).selectExpr(
+        "row", "n_rows", "coalesce(row != winner, false) AS goes"
+    )
+    listed = materialize(judged.where("goes OR n_rows > 1"), "listed")
 
-    firsts = copies.where("row.doc_id <=> least_id").groupBy("component")
-    winners = firsts.agg(F.min("row").alias("row")).select("row")
+    bloom = BlockedBloom.build(listed.select("row"), filter_size)
     keyed = documents.select(row_key().alias("row"), F.struct("*").alias("document"))
-    once = latest_per_key(keep_listed(keyed, F.col("row"), winners), ["row"], ["row"])
-    return alone.union(once.select("document.*"))
+    once = _join_each_once(bloom.possible(keyed, F.col("row")), listed, "left")
+    staying = once.where("goes IS NOT TRUE").select(*keyed.columns)
+    return bloom.ruled_out(keyed, F.col("row")).union(staying).select("document.*")
 
 
 def _rows_with_groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
@@ -101,11 +112,22 @@ def _rows_with_groups(documents: DataFrame, similarity: Similarity) -> DataFrame
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of `node`, `shingles` and `parity`. Most other texts are dropped unshuffled."""
-    likely = latest_per_key(prefilter(texts, F.col("row"), nodes.select("row")), ["row"], ["row"])
-    wanted = likely.join(nodes.select("row", "node"), "row")
+    nodes = materialize(nodes.select("row", "node"), "compared")
+    likely = BlockedBloom.build(nodes.select("row")).possible(texts, F.col("row"))
+    wanted = _join_each_once(likely, nodes, "inner")
     return materialize(with_shingles(wanted, similarity).drop("row", "text"), "sets")
 
 
+def _join_each_once(texts: DataFrame, written: DataFrame, how: str) -> DataFrame:
+    """Keep one text of each `row` and join it with a written table, in a single shuffle.
+
+    A key that is read back has only nullable fields. Spark would cast the other key for the join,
+    and so shuffle the texts again.
+    """
+    alike = texts.withColumn("row", F.col("row").cast(written.schema["row"].dataType))
+    return latest_per_key(alike, ["row"], ["row"]).join(written, "row", how)
+
+
 def _components(forest: Forest, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows of `node` and `component`, for all nodes of the forest."""
     links = materialize(confirm_links(forest.candidates(), sets, similarity), "links")

@@ -4,12 +4,13 @@ from itertools import combinations
 import pytest
 
 from tagferry.llm import queries
+from tagferry.llm.bloom import FilterSize
 from tagferry.llm.lsh_forest import NEIGHBOURS, Forest
 from tagferry.llm.minhash import Similarity, with_shingles, with_sketches
 from tagferry.llm.near_duplicates import drop_near_duplicates, group_near_duplicates
 from tagferry.llm.set_overlaps import pairs_across_components
 from tests.comparing import rows_of
-from tests.llm.corpus import assert_matches_sql, documents, made_up_words, table
+from tests.llm.corpus import assert_matches_sql, documents, made_up_words, plan_of, table
 
 STRICT = Similarity(shingle_words=3, threshold=0.85)
 
@@ -122,6 +123,17 @@ def test_one_row_of_each_group_stays_with_its_columns(spark):
     assert rows_of(kept) == [*nameless, (1, "A B", 2), (3, None, 3), (4, None, 4), (5, "c", 5)]
 
 
+def test_a_saturated_filter_costs_one_shuffle_of_the_texts(spark, configure):
+    rows = [(n, f"text {n % 300}") for n in range(900)] + [(0, "text 0"), *[(-1, None)] * 2]
+    saturated = FilterSize(max_bytes=64, min_bits_per_key=0)
+    kept = drop_near_duplicates(table(spark, rows, "doc_id int, text string"), STRICT, saturated)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    # The other shuffle is that of the listed keys.
+    assert plan_of(kept).count("Exchange hashpartitioning") == 2
+    assert rows_of(kept) == [(-1, None), *rows[:300]]
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert drop_near_duplicates(documents(spark)).collect() == []
 
