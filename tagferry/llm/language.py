@@ -20,12 +20,10 @@ from pyspark.sql import functions as F
 from tagferry.llm.batches import BATCH_BYTES, annotate, nest, ranges
 from tagferry.llm.crf import AdaGrad, Crf
 from tagferry.llm.word_features import FEATURE_BITS, Lexicon, letter_words, word_features
+from tagferry.runtime.scratch import materialize
 
 UNDETERMINED = "und"
 
-# With a megabyte of weights and at most 20,000 words for each, this bounds the size of a model.
-MAX_LANGUAGES = 256
-
 # The spliced text: the mean words of a run, the words of a sequence and those of one training step.
 _RUN_WORDS, _SEQUENCE_WORDS, _STEP_WORDS = 12, 64, 4096
 _MIN_STEPS = 40
@@ -46,25 +44,37 @@ class LanguageModel:
 
 
 def train_language_model(
-    documents: DataFrame, sample_passages: int = 4000, passage_chars: int = 600, seed: int = 0
+    documents: DataFrame,
+    sample_passages: int = 4000,
+    passage_chars: int = 600,
+    seed: int = 0,
+    lexicon_passages: int = 20_000,
+    max_languages: int = 256,
 ) -> LanguageModel:
-    """Learn from the rows `(text, lang)` that have a language and at least one letter.
+    """Learn from a bounded sample of the rows `(text, lang)` that have a language and a letter.
+
+    The sample consists of distinct passages of `passage_chars` characters, shared equally among the
+    languages and chosen by the hash of their text. Its bounds are the only limits on the size of
+    the model. Without any such row, the model knows only `und`.
 
-    The lexicon is counted over all of them, whole. The weights are fitted to a bounded sample: at
-    most `sample_passages` distinct passages of `passage_chars` characters, shared equally among the
-    languages and chosen by the hash of their text. Without any such row, the model knows only
-    `und`.
+    Args:
+        sample_passages: the weights are fitted to at most so many passages.
+        lexicon_passages: the lexicon has all the words that recur in at most so many.
+        max_languages: more distinct values of `lang` are taken for a mistake and refused. Each
+            costs a megabyte of weights.
     """
     labelled = documents.select("lang", "text").where(r"lang IS NOT NULL AND text RLIKE r'\p{L}'")
-    sizes = dict(sorted(labelled.groupBy("lang").count().take(MAX_LANGUAGES + 1)))
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"The column lang has more than {MAX_LANGUAGES} distinct values.")
+    sizes = dict(sorted(labelled.groupBy("lang").count().take(max_languages + 1)))
+    if len(sizes) > max_languages:
+        raise ValueError(f"The column lang has more than max_languages={max_languages} values.")
     sizes = sizes or {UNDETERMINED: 1}
     label = (F.array_position(F.lit(list(sizes)), F.col("lang")) - 1).cast("int")
     texts = labelled.select(label.alias("label"), "text")
 
-    lexicon = Lexicon.count(texts, len(sizes))
-    passages = _sample_passages(texts, list(sizes.values()), sample_passages, passage_chars)
+    n_drawn = max(sample_passages, lexicon_passages)
+    drawn = _sample_passages(texts, list(sizes.values()), n_drawn, passage_chars)
+    lexicon = Lexicon.count(drawn.limit(lexicon_passages))
+    passages = drawn.limit(sample_passages).toArrow()
     crf = _fit(passages, lexicon, len(sizes), np.random.default_rng(seed))
     return LanguageModel(tuple(sizes), lexicon, crf)
 
@@ -72,26 +82,27 @@ def train_language_model(
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Label all words of each `text`, which is the only input. Nothing is shuffled.
 
-    Adds `lang_pred`, the language of the largest expected share of the words; `score`, that share;
-    and `language_spans`, the runs of words with the same likeliest language. Ties go to the
-    language that sorts first. A text that is null or has no letter is `und`, with score 0 and no
-    spans. Every row is kept, repeated ones too, and input columns of those three names are
-    replaced.
+    Adds `lang_pred`, the language of the largest expected share of the letters; `score`, that
+    share; and `language_spans`, the runs of words with the same likeliest language. Letters count
+    rather than words, since a script without spaces makes one word of a whole clause. Ties go to
+    the language that sorts first. A text that is null or has no letter is `und`, with score 0 and
+    no spans. Every row is kept, repeated ones too, an empty table gives no rows, and input columns
+    of those three names are replaced.
     """
     # A word takes memory for each language, so a model of many gets fewer words at a time.
     batch_bytes = BATCH_BYTES * 4 // (len(model.languages) + 8)
     return annotate(documents, "text", partial(_identify, model), _RESULT, batch_bytes)
 
 
-def _sample_passages(texts: DataFrame, sizes: list[int], limit: int, n_chars: int) -> pa.Table:
-    """At most `limit` passages. Each text draws a rank within its label, and low ranks win."""
+def _sample_passages(texts: DataFrame, sizes: list[int], limit: int, n_chars: int) -> DataFrame:
+    """About `limit` passages in order. Each text draws a rank within its label; low ranks win."""
     drawn = texts.withColumn("draw", F.xxhash64("text"))
     ranked = drawn.withColumn("rank", F.pmod("draw", F.get(F.lit(sizes), F.col("label"))))
     start = f"1 + int(pmod(shiftright(draw, 32), greatest(length(text) - {n_chars}, 0) + 1))"
     passages = ranked.where(F.col("rank") < limit / len(sizes)).withColumn(
         "text", F.expr(f"make_valid_utf8(substr(text, {start}, {n_chars}))")
     )
-    return passages.distinct().orderBy("rank", "label", "draw").limit(limit).toArrow()
+    return materialize(passages.distinct(), "passages").orderBy("rank", "label", "draw")
 
 
 def _fit(passages: pa.Table, lexicon: Lexicon, n_labels: int, random: np.random.Generator) -> Crf:
@@ -119,9 +130,11 @@ def _identify(model: LanguageModel, texts: pa.Array) -> dict:
     marginals = model.crf.marginals(features, words.ids, words.bounds)
     names = np.array([*model.languages, UNDETERMINED], object)
 
-    expected = np.array([np.bincount(words.owners, own, len(texts)) for own in marginals.T])
+    letters = pc.utf8_length(words.vocabulary).to_numpy()
+    votes = letters[words.ids]
+    expected = np.array([np.bincount(words.owners, own * votes, len(texts)) for own in marginals.T])
     best = np.where(words.counts > 0, expected.argmax(axis=0), -1)
-    scores = np.minimum(expected.max(axis=0) / np.maximum(words.counts, 1), 1)
+    scores = np.minimum(expected.max(axis=0) / np.maximum(words.total(letters), 1), 1)
 
     labels = marginals.argmax(axis=1)
     firsts = np.flatnonzero(np.diff(words.owners * len(names) + labels, prepend=-1))

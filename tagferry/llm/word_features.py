@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagferry.llm.batches import (
@@ -19,21 +19,14 @@ from tagferry.llm.batches import (
 )
 from tagferry.llm.crf import Features
 from tagferry.llm.words import Words, code_points
-from tagferry.runtime.scratch import materialize
 
 FEATURE_BITS = 18
 LONGEST_NGRAM = 3
 LONGEST_AFFIX = 4
 
-# The lexicon lists the words that make up at least this share of a language, so 20,000 at most.
-MIN_LEXICON_SHARE = 5e-5
-
 _ASCII_NON_LETTERS = bytes(code for code in range(128) if not chr(code).isalpha())
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
-# Counted under this non-word is the total of a language.
-_ALL_WORDS = ""
-
 
 def letter_words(texts: pa.Array) -> Words:
     """The runs of letters and combining marks in some texts, in lower case."""
@@ -43,27 +36,27 @@ def letter_words(texts: pa.Array) -> Words:
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The common words of each language.
+    """The words of each language.
 
     Attributes:
         entries: rows of `word`, the `label` of a language, and a `band` that rises by one for each
-            doubling of the word's share of that language.
+            halving of the word's share of that language.
     """
 
     entries: pa.Table
 
     @classmethod
-    def count(cls, texts: DataFrame, n_labels: int) -> "Lexicon":
-        """Count all words of all rows `(label, text)`. Each batch sends a word only once."""
-        prepare_workers(texts.sparkSession)
-        valid = texts.select("label", F.make_valid_utf8("text").alias("text"))
-        partial = valid.mapInArrow(_count_words, "label int, word string, n bigint")
-        counts = materialize(partial.groupBy("label", "word").agg(F.sum("n").alias("n")), "words")
-        totals = dict(counts.where(F.col("word") == _ALL_WORDS).select("label", "n").take(n_labels))
-        least = [MIN_LEXICON_SHARE * totals.get(label, 0) for label in range(n_labels)]
-        multiple = F.try_divide("n", F.get(F.lit(least), F.col("label")))
-        common = counts.where((multiple >= 1) & (F.col("n") > 1) & (F.col("word") != _ALL_WORDS))
-        entries = common.select("word", "label", F.floor(F.log2(multiple)).alias("band"))
+    def count(cls, passages: DataFrame) -> "Lexicon":
+        """List every word that a language has more than once in a bounded sample `(label, text)`.
+
+        A word that is seen once would only tell a model the label of its own training passage.
+        """
+        prepare_workers(passages.sparkSession)
+        partial = passages.mapInArrow(_count_words, "label int, word string, n bigint")
+        counts = partial.groupBy("label", "word").agg(F.sum("n").alias("n"))
+        total = F.sum("n").over(Window.partitionBy("label"))
+        banded = counts.withColumn("band", F.floor(F.log2(total / F.col("n"))))
+        entries = banded.where("n > 1").select("word", "label", "band")
         return cls(entries.toArrow().sort_by([("word", "ascending"), ("label", "ascending")]))
 
     def look_up(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -101,13 +94,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for label in batch["label"].unique():
             for texts in by_bytes(batch["text"].filter(pc.equal(batch["label"], label))):
                 words = letter_words(texts)
-                total = pa.array([_ALL_WORDS], words.vocabulary.type)
-                counts = np.append(np.bincount(words.ids), len(words.ids))
-                yield pa.record_batch(
-                    {
-                        "label": pa.repeat(label, len(counts)),
-                        "word": pa.concat_arrays([words.vocabulary, total]),
-                        "n": counts,
-                    }
-                )
+                counts = np.bincount(words.ids)
+                labels = pa.repeat(label, len(counts))
+                yield pa.record_batch({"label": labels, "word": words.vocabulary, "n": counts})
     release_memory()

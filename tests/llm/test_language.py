@@ -1,15 +1,22 @@
+import math
 import pickle
+import random
+import re
+from collections import Counter
+from dataclasses import replace
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tagferry.llm import queries
 from tagferry.llm.crf import Crf, Features
 from tagferry.llm.documents import read_table
 from tagferry.llm.language import identify_languages, train_language_model
+from tagferry.llm.word_features import word_features
 from tests.comparing import rows_of
-from tests.llm.corpus import documents, plan_of, table
+from tests.llm.corpus import documents, made_up_words, plan_of, table
 
 FEATURES = Features(np.array([0, 0, 1, 2, 2]), np.array([0, 1, 2, 3, 0]), 3)
 IDS, BOUNDS = np.array([0, 1, 2, 1, 1, 0, 2]), np.array([0, 2, 2, 6, 7])
@@ -94,6 +101,59 @@ def test_the_words_of_unseen_code_switched_text_are_labelled(spark, sample_corpu
     assert (model.crf.transitions.argmax(axis=1) == range(4)).all()
 
 
+def test_words_share_just_the_features_that_their_spelling_and_the_lexicon_give(model):
+    def plain(word: str) -> Counter:
+        grams = [word[n : n + size] for size in (1, 2, 3) for n in range(len(word) - size + 1)]
+        sizes = range(1, min(len(word), 4) + 1)
+        affixes = [own for size in sizes for own in (f"^{word[:size]}", f"{word[-size:]}$")]
+        listed = [(own["label"], own["band"]) for own in entries if own["word"] == word]
+        return Counter([*grams, *affixes, *listed])
+
+    entries = model.lexicon.entries.to_pylist()
+    words = ["a", "the", "other", "theother", "und", "dunkel", "é", "été", "de", "aaaa"]
+    features = word_features(pa.array(words), model.lexicon)
+    hashed = [Counter(features.ids[features.owners == n].tolist()) for n in range(len(words))]
+    named = [*map(plain, words)]
+    for a, b in product(range(len(words)), repeat=2):
+        assert (hashed[a] & hashed[b]).total() == (named[a] & named[b]).total()
+
+
+def test_labels_and_scores_equal_a_sum_over_all_labellings(spark, model):
+    texts = ["The UND, der", "de la 42 the", "zzz qqq", "nicht of the a", "l'été y el"]
+    for row in identify_languages(documents(spark, *texts), model).collect():
+        words = re.findall(r"[^\W\d_]+", row.text.lower())
+        ids = [word_features(pa.array([word]), model.lexicon).ids for word in words]
+        letters = [0.0] * 4
+        for labels in product(range(4), repeat=len(words)):
+            score = sum(model.crf.weights[y, own].sum() for y, own in zip(labels, ids, strict=True))
+            score += sum(model.crf.transitions[step] for step in pairwise(labels))
+            for label, word in zip(labels, words, strict=True):
+                letters[label] += math.exp(score) * len(word)
+        assert row.lang_pred == model.languages[letters.index(max(letters))]
+        assert row.score == pytest.approx(max(letters) / sum(letters), abs=1e-3)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, model):
+    undecided = replace(model, crf=Crf.untrained(*model.crf.weights.shape))
+    identified = identify_languages(documents(spark, "the and of"), undecided)
+    assert rows_of(identified, "lang_pred", "score") == [("de", 0.25)]
+
+
+def test_a_script_without_spaces_outweighs_a_short_tail_and_the_lexicon_has_no_cap(spark):
+    def han(n_letters: int, seed: int) -> str:
+        return "".join(chr(0x4E00 + n) for n in random.Random(seed).choices(range(99), k=n_letters))
+
+    rows = [(" ".join(made_up_words(30, n) * 2), "en") for n in range(800)]
+    rows += [("，".join(han(9, 9 * n + part) for part in range(9)), "zh") for n in range(800)]
+    corpus = table(spark, rows, "text string, lang string")
+    model = train_language_model(corpus)
+    mixed = documents(spark, " ".join([han(200, -1), *made_up_words(10, 0)]))
+    assert rows_of(identify_languages(mixed, model), "lang_pred") == [("zh",)]
+    assert len(model.lexicon.entries) == len({*" ".join(text for text, _ in rows[:800]).split()})
+    with pytest.raises(ValueError, match="max_languages"):
+        train_language_model(corpus, max_languages=1)
+
+
 def test_odd_rows(spark, model):
     mostly_german = "the of and " * 5000 + "der die und " * 20_000
     texts = [None, "", "12 € ́", mostly_german, "the and of", "the and of", "x" * 100_000]
@@ -102,7 +162,7 @@ def test_odd_rows(spark, model):
     identified = identify_languages(corpus, model)
     rows = identified.collect()
     assert [row.lang_pred for row in rows[:6]] == ["und", "und", "und", "de", "en", "en"]
-    assert [round(row.score, 2) for row in rows[:4]] == [0, 0, 0, 0.8]
+    assert [round(row.score, 2) for row in rows[:4]] == [0, 0, 0, round(180_000 / 220_000, 2)]
     assert rows[6].lang_pred in model.languages
     assert identify_languages(documents(spark), model).collect() == []
     assert "Exchange" not in plan_of(identified)
