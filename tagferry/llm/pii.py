@@ -77,6 +77,32 @@ _CARD_WORDS = "amex card carte credit debit karte kreditkarte mastercard tarjeta
 _PHONE_WORDS = "call cell fax handy mobile móvil phone tel telefon telephone teléfono téléphone"
 _ADDRESS_WORDS = "address adresse client dirección host ip server"
 
+# The countries whose bank account numbers have each length, from the registry of ISO 13616.
+IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "PT",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB PL",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT",
+}
+
+# A known length ends the number before one that follows it. Other countries get any usual length.
+_IBAN_FORMS = [
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_LENGTHS.items()
+] + ["[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?<![ ][A-Z]{2,4})"]
+
 # These are sure enough to reach the default score in any context. The look-behinds change no match;
 # they keep a long run of letters or digits from being tried at each of its characters.
 CORE_RECOGNIZERS = (
@@ -118,7 +144,7 @@ CORE_RECOGNIZERS = (
 FURTHER_RECOGNIZERS = (
     Recognizer(
         kind="iban",
-        pattern=r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b(?<![ ][A-Z]{2,4})",
+        pattern=rf"\b(?=[A-Z][A-Z][0-9])(?:{'|'.join(_IBAN_FORMS)})\b",
         trigger="[A-Z]{2}[0-9]{2}",
         confirm=validators.is_iban,
         score=0.9,
@@ -195,7 +221,7 @@ def find_pii(
 
     Spans may overlap. One of a core kind is always listed, but one of a further kind is left out if
     earlier spans cover all of it. A null or empty text has no spans. Every row is kept, repeated
-    ones too, and a column `pii` of the input is replaced.
+    ones too, an empty table gives no rows, and a column `pii` of the input is replaced.
     """
 
     def analyse(texts: pa.Array) -> dict:
@@ -213,7 +239,8 @@ def redact_pii(
     """Replace the spans of `find_pii` in `text` by placeholders such as `<EMAIL>`.
 
     Overlapping spans share the placeholder of the one that starts first, or of the longer one. All
-    rows and other columns stay as they are, and so does a text without spans, even a null one.
+    rows and other columns stay as they are, and so does a text without spans, even a null one. An
+    empty table gives no rows.
     """
     redacted = unused_name(documents, "redacted")
 

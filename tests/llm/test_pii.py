@@ -58,6 +58,9 @@ def test_core_spans_equal_those_of_the_plain_patterns(text):
     [
         ("to DE89 3704 0044 0532 0130 00 EUR", [("iban", "DE89 3704 0044 0532 0130 00")]),
         ("to BE68 5390 0754 7034 EUR", [("iban", "BE68 5390 0754 7034")]),
+        ("IBAN BE68 5390 0754 7034 2024", [("iban", "BE68 5390 0754 7034")]),
+        ("GB82WEST12345698765432 15", [("iban", "GB82WEST12345698765432")]),
+        ("TL38 0080 0123 4567 8910 157.", [("iban", "TL38 0080 0123 4567 8910 157")]),
         ("to DE88 3704 0044 0532 0130 00", []),
         ("3782 822463 10005", [("other_card", "3782 822463 10005")]),
         ("order 3782 822463 10005", []),
