@@ -53,8 +53,8 @@ def scan_licenses(documents: DataFrame, templates: Sequence[Template] = TEMPLATE
     A word is a run of digits, ASCII letters and characters beyond ASCII. A match names its template
     by its place in `templates`, and its score grows with its length and its coverage. Every place
     of an exact name is listed. Of notices that mostly overlap only the best is, or on a tie the
-    first. A null or empty text has no words. Every row is kept, repeated ones too, and input
-    columns with the names of the results are replaced.
+    first. A null or empty text has no words. Every row is kept, repeated ones too, an empty table
+    gives no rows, and input columns with the names of the results are replaced.
     """
     return annotate(documents, "text", _TemplateIndex(templates).scan, _RESULT)
 

@@ -110,7 +110,7 @@ def judge_quality(
 
     Every row gets a result row, repeated ones too, and other columns are ignored. Documents with a
     null `lang` have bands of their own for each script. A null or empty text is too short. A
-    measure right on the edge of its band passes.
+    measure right on the edge of its band passes. An empty table gives no rows.
 
     Args:
         bands: the result of `learn_bands` for another corpus, to use in place of this one's. The

@@ -1,3 +1,5 @@
+import math
+import random
 import re
 
 import pyarrow as pa
@@ -38,6 +40,50 @@ def test_a_notice_needs_its_key_phrases_its_order_and_a_single_text():
     assert notices_in(paid, jumbled, " ".join(words[:35]), " ".join(words[35:])) == [[]] * 4
 
 
+def plain_notices(words: list[str]) -> list[tuple]:
+    """Try every notice at every start: the negated score, start and number of all that fit."""
+
+    def stands_near(phrase: list[str], place: int) -> bool:
+        starts = range(max(place - 6, 0), place + 7)
+        return any(words[n : n + len(phrase)] == phrase for n in starts)
+
+    texts, found = [words_of(notice.text) for notice in NOTICES], []
+    for number, (notice, text) in enumerate(zip(NOTICES, texts, strict=True)):
+        weights = [math.log1p(len(texts) / sum(word in own for own in texts)) for word in text]
+        keys = [*map(words_of, notice.key_phrases)]
+        offsets = [[text[n : n + len(key)] for n in range(len(text))].index(key) for key in keys]
+        for start in range(-len(text), len(words)):
+            if all(stands_near(key, start + n) for key, n in zip(keys, offsets, strict=True)):
+                held = [weights[n] for n, word in enumerate(text) if stands_near([word], start + n)]
+                if (coverage := sum(held) / sum(weights)) >= notice.min_coverage:
+                    found.append((-round(coverage * len(text) / (len(text) + 2), 4), start, number))
+    return sorted(found)
+
+
+def words_of(text: str) -> list[str]:
+    return re.findall("[a-z0-9]+", text.lower())
+
+
+@pytest.mark.parametrize("seed", range(30))
+def test_edited_notices_equal_a_search_at_every_start(seed):
+    generator = random.Random(seed)
+    words = ["some", "code"] * 5 + words_of(generator.choice(NOTICES).text)
+    for _ in range(generator.choice([1, 2, 4, 12])):
+        place = generator.randrange(len(words))
+        words[place : place + 1] = generator.choice([[], ["xx"], [words[place], "xx"]])
+    expected = plain_notices(words)
+    (matches,) = NOTICE_INDEX.scan(pa.array([" ".join(words)]))["licenses"]
+    # A match starts where one of its rare words implies, which need not be its very best start.
+    assert [match.template for match in matches] == [number for *_, number in expected[:1]]
+    assert all((-match.score, match.start, match.template) in expected for match in matches)
+
+
+def test_of_equal_notices_the_first_is_listed():
+    twins = [Template(label, MIT, ("free of charge",)) for label in ("z", "a")]
+    ((match,),) = _TemplateIndex(twins).scan(pa.array([MIT]))["licenses"]
+    assert match.label == "z"
+
+
 FRAGMENTS = "GNU general public license apache cc by MIT é - _ mit_license".split()
 
 

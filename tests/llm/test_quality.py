@@ -1,8 +1,10 @@
 import math
 import random
+import statistics
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagferry.llm import queries
 from tagferry.llm.documents import read_table
@@ -63,6 +65,37 @@ def test_noise_leaves_the_bands_of_its_language(spark, sample_corpus):
     assert all(name in row.out_of_band for name, row in zip(reasons, verdicts[1:4], strict=True))
 
 
+def test_the_verdicts_equal_those_of_plainly_computed_bands(spark, sample_corpus):
+    rows = judge_quality(read_table(spark, sample_corpus, "documents")).collect()
+    sound = [row for row in rows if row.n_words >= 50 and 2 * row.n_repeat_words <= row.n_words]
+    limits = {"chars_per_token": (1.25, 8), "byte_share": (0, 0.25), "token_variety": (0.5, 1)}
+    kept = {row.doc_id for row in sound}
+    for lang in {row.lang for row in sound}:
+        group = [row for row in sound if row.lang == lang]
+        for name, (lowest, highest) in limits.items():
+            values = [round(row[name], 3) for row in group]
+            lower, median, upper = statistics.quantiles(values, method="inclusive")
+            least = {"byte_share": 0.05, "token_variety": 0.12}.get(name, median / 10)
+            reach = max(4 * (upper - lower) / 1.349, least) * (1 + 4 / len(group))
+            for row in group:
+                is_far = abs(row[name] - median) > reach * math.sqrt(1 + 100 / row.n_words)
+                if is_far or not lowest <= row[name] <= highest:
+                    kept.discard(row.doc_id)
+    assert {row.script for row in sound} == {"Latin"} and len(kept) < len(sound)
+    assert {row.doc_id for row in rows if row.kept} == kept
+
+
+def test_a_measure_on_the_edge_of_its_band_passes(spark):
+    rows = [(n, "The quick brown fox jumps over it.", lang) for n, lang in enumerate(["on", "off"])]
+    corpus = table(spark, rows, DOCUMENTS)
+    names = "chars_per_token", "byte_share", "token_variety"
+    medians = (F.expr(f"{name} + if(lang = 'off', 1e-9, 0) AS median_{name}") for name in names)
+    reaches = (F.lit(0.0).alias(f"reach_{name}") for name in names)
+    bands = measure_texts(corpus).select("lang", "script", *medians, *reaches)
+    judged = judge_quality(corpus, bands=bands)
+    assert rows_of(judged, "doc_id", "out_of_band") == [(0, []), (1, [*names])]
+
+
 def test_odd_rows(spark):
     twice = (3, "a b c\n \na b c\n \n#|\x0bd", None)
     rows = [(None, None, None), (1, "", "en"), (2, "ab " * 500_000, "en"), twice, twice]
