@@ -15,11 +15,12 @@ from tagferry.llm.decontamination import drop_contaminated
 from tagferry.llm.documents import read_table
 from tagferry.llm.language import UNDETERMINED, identify_languages, train_language_model
 from tagferry.llm.near_duplicates import drop_near_duplicates
-from tagferry.llm.packing import pack_documents
+from tagferry.llm.packing import fill_sequences, pack_documents
 from tagferry.llm.pii import redact_pii
 from tagferry.runtime.scratch import materialize
+from tagferry.sources.outputs import latest_version, publish
 
-# A document needs this share of its words in one language. Texts in two languages reach it.
+# A document needs this share of its letters in one language. Texts in two languages reach it.
 MIN_LANGUAGE_SCORE = 0.4
 
 
@@ -27,7 +28,8 @@ def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Drop the documents that have no letter or no leading language, and fill in missing labels.
 
     The model learns from the labels that the documents have. If they have none, only those without
-    a letter go, and `lang` stays null. Repeated rows stay or go together.
+    a letter go, and `lang` stays null. Of languages that tie, the one that sorts first is filled
+    in. Repeated rows stay or go together.
     """
     texts = docs.select("text", F.struct("*").alias("document"))
     identified = identify_languages(texts, train_language_model(docs))
@@ -75,9 +77,25 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the `documents` of a corpus folder, and return the packing."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the `documents` of a corpus folder, and return the packing.
+
+    The cleaned `documents` and their `places` are published together, as a new version of
+    `output_dir`, from which `read_sequences` makes the tokens. Without a folder they go to scratch
+    space, and the place is logged.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
+    *filters, (_, clean), (_, pack) = STAGES
+    for name, stage in filters:
         docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    with publish(spark, output_dir) as results:
+        docs = results.write_table("documents", clean(spark, docs, sf_dir))
+        return results.write_table("places", pack(spark, docs, sf_dir))
+
+
+def read_sequences(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The training sequences of the latest finished run in a folder; see `fill_sequences`."""
+    results = latest_version(spark, output_dir)
+    if results is None:
+        raise FileNotFoundError(f"No run has finished in {output_dir}.")
+    return fill_sequences(results.read("documents"), results.read("places"))
