@@ -1,7 +1,13 @@
+from collections import Counter
+from itertools import accumulate, pairwise
+
 import pytest
 
 import corpus_pipeline
+from tagferry import latest_version
 from tagferry.llm.documents import read_table
+from tagferry.llm.packing import DEFAULT_VOCABULARY
+from tagferry.llm.vocabularies import read_vocabulary
 from tagferry.runtime.scratch import materialize
 from tests.llm.corpus import table
 
@@ -39,11 +45,31 @@ def test_each_stage_acts_on_its_own_cases_and_leaves_the_rest_alone(spark, sampl
     assert kept["pii"][7] == (6, redacted, "de", None, len(redacted), "x")
 
 
-def test_the_sample_is_packed(spark, sample_corpus):
-    places = corpus_pipeline.run(spark, sample_corpus)
+def test_the_published_output_alone_gives_the_sequences(spark, sample_corpus, output_dir):
+    places = corpus_pipeline.run(spark, sample_corpus, output_dir)
     assert 700 < places.select("doc_id").distinct().count() < 950
     assert places.where("sequence_id IS NULL").isEmpty()
 
+    found = Counter()
+    for sequence in corpus_pipeline.read_sequences(spark, output_dir).collect():
+        bounds = pairwise(accumulate(sequence.piece_lengths, initial=0))
+        pieces = (tuple(sequence.input_ids[start:end]) for start, end in bounds)
+        found.update(zip(sequence.doc_ids, pieces, strict=True))
+    tokenizer, expected = read_vocabulary(DEFAULT_VOCABULARY), Counter()
+    cleaned = latest_version(spark, output_dir).read("documents").collect()
+    for document in cleaned:
+        ids = (*tokenizer.encode(document.text), tokenizer.end_of_text())
+        expected.update((document.doc_id, ids[n : n + 8192]) for n in range(0, len(ids), 8192))
+    assert found == expected and any("<EMAIL>" in document.text for document in cleaned)
+
+
+def test_a_tie_fills_in_the_language_that_sorts_first(spark, sample_corpus, monkeypatch):
+    monkeypatch.setattr("tagferry.llm.crf.AdaGrad.step", lambda optimiser, gradient: None)
+    rows = [(0, "same", "fr"), (1, "same", "de"), (2, "same", None)]
+    docs = table(spark, rows, "doc_id int, text string, lang string")
+    kept = corpus_pipeline.keep_identified(spark, docs, sample_corpus)
+    assert [row.lang for row in kept.orderBy("doc_id").collect()] == ["fr", "de", "de"]
+
 
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_an_empty_table_stays_empty(spark, sample_corpus, name, stage):
