@@ -49,12 +49,12 @@ _SURE_WORDS = frozenset(
 )
 _LIKELY_WORDS = frozenset(
     """aside banner breadcrumb breadcrumbs complementary contentinfo copyright disclaimer footer
-    menu modal nav navbar newsletter pager popup promo sidebar signup sponsor sponsored subscribe
-    toolbar topbar""".split()
+    menu modal nav navbar newsletter notice pager popup promo sidebar signup sponsor sponsored
+    subscribe toolbar topbar""".split()
 )
 _AMBIGUOUS_WORDS = frozenset(
-    """alert dialog foot legal login navigation notice pagination recommended related responses
-    search share sharing side skip social widget""".split()
+    """alert dialog foot legal login navigation pagination recommended related responses search
+    share sharing side skip social widget""".split()
 )
 _HEADER_WORDS = frozenset("header masthead".split())
 _ARTICLE_WORDS = frozenset("article entry post story".split())
@@ -66,7 +66,7 @@ _NEUTRAL_WORDS = _HEADER_WORDS | _ARTICLE_WORDS | _MAIN_WORDS | frozenset(
 )
 _FURNITURE_WORDS = _SURE_WORDS | _LIKELY_WORDS | _AMBIGUOUS_WORDS
 
-_HINT_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_HINT_WORD = re.compile("ad.hoc|[A-Z]?[a-z]+|[A-Z]+")
 _STATE_CLASS = re.compile(r"\b(?:category|has|no|tag|with)-|-(?:closed|disabled|enabled|open)\Z")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile("&#0*([0-9]{1,8})[0-9]*")
@@ -93,6 +93,7 @@ class Purpose(Enum):
     ARTICLE = auto()
     MAIN = auto()
     HEADER = auto()
+    ARTICLE_HEADER = auto()
 
 
 @dataclass(eq=False, slots=True)
@@ -255,7 +256,12 @@ def _is_hidden(attributes: dict[str, str]) -> bool:
 @lru_cache(maxsize=4096)
 def _describe(tag: str, classes: str, identifier: str, role: str) -> tuple[str, Purpose, float]:
     """The name, purpose and weight of an element."""
-    labels = [_words_of(own) for own in f"{classes} {role}".split() if not _STATE_CLASS.search(own)]
+    is_custom = "-" in tag
+    names = f"{classes} {role} {tag * is_custom}".split()
+    labels = [_words_of(name) for name in names if not _STATE_CLASS.search(name)]
+    if tag not in _BLOCKS and not is_custom:
+        # Within a sentence, a class such as `legal` more likely styles a term.
+        labels = [words for words in labels if not words <= _AMBIGUOUS_WORDS]
     # The id of a heading is an anchor that is made from its words.
     anchor = _words_of("" if tag in HEADINGS else identifier)
     weight = min([_id_weight(tag, anchor), *map(_class_weight, labels)])
@@ -293,7 +299,7 @@ def _purpose(tag: str, words: set[str]) -> Purpose:
     if tag in ("article", "main"):
         return Purpose.ARTICLE if tag == "article" else Purpose.MAIN
     if tag == "header" or (words & _HEADER_WORDS and tag in BOXES):
-        return Purpose.HEADER
+        return Purpose.ARTICLE_HEADER if words & _ARTICLE_WORDS else Purpose.HEADER
     if tag in BOXES and words & _ARTICLE_WORDS:
         return Purpose.ARTICLE
     return Purpose.MAIN if tag in BOXES and words & _MAIN_WORDS else Purpose.UNKNOWN

@@ -162,7 +162,7 @@ def _aggregate(elements: list[Element], blocks: list[Block]) -> dict[Element, _P
 def _extend(parent: _Path, element: Element) -> _Path:
     """A path with one more step. Doubtful marks do not add up, as sections lie within sections."""
     weight = 1.0 if element.weight == DOUBTFUL_WEIGHT and parent.weight < 1 else element.weight
-    if element.purpose is Purpose.HEADER and not parent.in_article:
+    if element.purpose is Purpose.HEADER and not (parent.in_article or parent.tag == "main"):
         weight = LIKELY_WEIGHT
     parent.n_children += 1
     return _Path(
@@ -171,7 +171,7 @@ def _extend(parent: _Path, element: Element) -> _Path:
         max(parent.weight * weight, _LEAST_WEIGHT),
         in_article=parent.in_article or element.purpose is Purpose.ARTICLE,
         in_main=parent.in_main or element.purpose is Purpose.MAIN,
-        in_header=parent.in_header or element.purpose is Purpose.HEADER,
+        in_header=parent.in_header or element.purpose in (Purpose.HEADER, Purpose.ARTICLE_HEADER),
     )
 
 

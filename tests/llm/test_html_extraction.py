@@ -84,6 +84,12 @@ LAYOUTS = {
     "inline notice": f"""<article><h1>Flood</h1><p>{FIRST}<p>Yes<span class=cookie-notice>
         <span>We</span> use cookies.</span>.<p>{SECOND}</article>""",
     "custom comments": f"<article><h1>Flood</h1>{STORY}<x-talk class=comments>{REMARK * 90}",
+    "telling custom tags": f"<article><h1>Flood</h1>{STORY}<x-ad>Buy!</x-ad><comment-list>{REMARK}",
+    "styled term": f"""<article><h1>Flood</h1><p>{FIRST}<p><span class=legal>Yes</span>.
+        <p class=ad-hoc>{SECOND}""",
+    "header of main": f"<main><header><h1>Flood</h1></header><article>{STORY}</article></main>",
+    "header of an entry": f"""<div><div class=entry-header><h1>Flood</h1><p>By Kim</div>
+        <div class=entry-content>{STORY}</div></div>""",
 }
 
 
