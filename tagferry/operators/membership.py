@@ -13,14 +13,20 @@ from tagferry.functions.names import unused_name
 FILTER_WORDS = 1 << 20
 
 
+def key_filter(listed: DataFrame) -> DataFrame:
+    """The filter of the one column of `listed`. Cache it if several actions use it."""
+    places = listed.toDF("key").select(*_place(F.col("key"))).toDF("word", "bits")
+    return places.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+
+
 def prefilter(rows: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
     """All rows whose key is in the one column of `listed`, and a few others, unshuffled."""
-    return _probe(rows, key, listed, "semi")[0]
+    return _probe(rows, key, _filter_for(rows, key, listed), "semi")[0]
 
 
-def sift(rows: DataFrame, key: Column, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows that `prefilter` gives, and the others, none of which is listed."""
-    return _probe(rows, key, listed, "semi", "anti")
+def sift(rows: DataFrame, key: Column, words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that pass a `key_filter` of the same type, and the others, none of them listed."""
+    return _probe(rows, key, words, "semi", "anti")
 
 
 def keep_listed(rows: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
@@ -30,7 +36,7 @@ def keep_listed(rows: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
 
 def drop_listed(rows: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
     """Exactly the rows whose key is not listed. Both inputs are read more than once."""
-    suspects, others = sift(rows, key, listed)
+    suspects, others = sift(rows, key, _filter_for(rows, key, listed))
     return others.union(_match(suspects, key, listed, "anti"))
 
 
@@ -39,15 +45,17 @@ def _match(rows: DataFrame, key: Column, listed: DataFrame, how: str) -> DataFra
     return rows.join(listed.toDF(name), key.eqNullSafe(F.col(name)), how)
 
 
-def _probe(rows: DataFrame, key: Column, listed: DataFrame, *joins: str) -> tuple[DataFrame, ...]:
+def _filter_for(rows: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
+    """Equal values of different types have different hashes, so the list takes the key's type."""
+    key_type = rows.select(key).schema[0].dataType.simpleString()
+    return key_filter(listed.toDF("key").select(F.col("key").cast(key_type)))
+
+
+def _probe(rows: DataFrame, key: Column, words: DataFrame, *joins: str) -> tuple[DataFrame, ...]:
     word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
-    # Equal values of different types have different hashes.
-    listed_key = F.col("key").cast(rows.select(key).schema[0].dataType.simpleString())
-    places = listed.toDF("key").select(*_place(listed_key)).toDF(word, bits)
-    words = places.groupBy(word).agg(F.bit_or(bits).alias(bits))
     own_word, own_bits = _place(key)
     is_set = (own_word == F.col(word)) & (own_bits.bitwiseAND(F.bitwise_not(bits)) == 0)
-    return tuple(rows.join(F.broadcast(words), is_set, how) for how in joins)
+    return tuple(rows.join(F.broadcast(words.toDF(word, bits)), is_set, how) for how in joins)
 
 
 def _place(key: Column) -> tuple[Column, Column]:

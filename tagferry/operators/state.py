@@ -51,8 +51,8 @@ def merge_writes(
         n_writes, last_hit_seq
 
     This is one aggregation rather than a join, so the writes of a much-written item are reduced
-    before the shuffle. If `tables` lists the `table_key` of every write, the items of nearly all
-    other tables pass straight through, and a small run does not shuffle the whole target.
+    before the shuffle. If `tables` is the `key_filter` of every write's `table_key`, the items of
+    nearly all other tables pass straight through, so a small run shuffles little of the target.
     """
     if tables is not None:
         concerned, others = sift(items, table_key(), tables)

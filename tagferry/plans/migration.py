@@ -11,10 +11,12 @@ from tagferry.operators import state
 from tagferry.operators.changes import to_writes
 from tagferry.operators.hits import AllowedTypes, unsupported_notices
 from tagferry.operators.lanes import assign_lanes
+from tagferry.operators.membership import key_filter
 from tagferry.operators.statements import render, script, unquotable
 from tagferry.operators.submission import STRETCH_SIZE, Connect, submit_live
 from tagferry.plans.exports import Exports
 from tagferry.registry import job
+from tagferry.runtime.caching import cached
 from tagferry.runtime.scratch import materialize
 from tagferry.runtime.session import in_parallel
 from tagferry.sources.inputs import Inputs, Source
@@ -265,9 +267,9 @@ def _unsupported(exports: Exports) -> DataFrame:
 def _execute(exports: Exports, statements: DataFrame, results: Version) -> None:
     """Log the statements, and make the new state from the log so that the two cannot disagree."""
     log = results.write_table("statements", statements)
-    tables = log.select(state.table_key())
-    in_parallel(
-        exports.spark,
-        lambda: results.write_tables(**new_target_tables(exports, to_writes(log), tables=tables)),
-        lambda: results.write_script(log, PLAN_ORDER),
-    )
+
+    def write_state() -> None:
+        with cached(key_filter(log.select(state.table_key()))) as tables:
+            results.write_tables(**new_target_tables(exports, to_writes(log), tables=tables))
+
+    in_parallel(exports.spark, write_state, lambda: results.write_script(log, PLAN_ORDER))
