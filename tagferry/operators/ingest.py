@@ -10,7 +10,7 @@ from tagferry.operators.entities import flatten_dumps, with_guid
 from tagferry.operators.grouping import latest_per_key
 from tagferry.operators.joins import lookup
 from tagferry.operators.windows import number_rows
-from tagferry.sources.json_files import ANY_SIZE, parse_bodies, parse_open_ended
+from tagferry.sources.json_files import parse_bodies, parse_open_ended
 from tagferry.sources.schemas import DUMP, HIT, TEXT, record
 
 _LINE = ("line_id", "written_at", "kind", "body")
@@ -156,10 +156,12 @@ def profile_fields(export_lines: DataFrame) -> DataFrame:
     distinct = _lines_of(export_lines, "entity").dropDuplicates(["line_id"])
     lines = parse_open_ended(distinct, record(entities=ArrayType(_ANY_OBJECT)))
     entity = F.get("document.entities", 0)
-    entities = lines.where(entity["typeName"].isNotNull()).select(
-        entity["typeName"].alias("type_name"),
+    typed = lines.where(entity["typeName"].isNotNull()).select(
         entity.alias("entity"),
-        F.from_json(entity["attributes"], _ANY_OBJECT, ANY_SIZE).alias("attributes"),
+        F.concat(F.lit('{"attributes":'), entity["attributes"], F.lit("}")).alias("body"),
+    )
+    entities = parse_bodies(typed, record(attributes=_ANY_OBJECT)).selectExpr(
+        "entity.typeName AS type_name", "entity", "document.attributes"
     )
 
     def fields(own: Column, attributes: Column) -> Column:

@@ -1,9 +1,12 @@
 """Raw JSON: landing it as files and parsing it strictly."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
+from tagferry.sources.long_keys import let, read_with_any_keys
 from tagferry.sources.schemas import TEXT, record
 
 # By default Spark treats JSON as malformed if it has a text of over 20 million characters, a long
@@ -46,19 +49,12 @@ def land_as_json(
 def parse_bodies(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add `document`: the line's `body` read with the schema, or null if the line is corrupt.
 
-    A sound line is exactly one well-formed JSON object. Spark stops reading after the first value
-    and would accept an object with anything behind it, as when two writes interleave. So the body
-    is parsed inside a list that ends in a seal, which only survives if nothing stands in between.
+    A sound line is exactly one well-formed JSON object, of any depth and with keys and values of
+    any length.
     """
-    seal = F.xxhash64("body").cast("string")
-    sealed = F.concat(F.lit('{"items":['), "body", F.lit(',{"_seal":"'), seal, F.lit('"}]}'))
-    envelope = record(items=ArrayType(record(schema, _seal=TEXT)), unreadable=TEXT)
+    document = read_with_any_keys("body", schema, partial(_read_sealed, schema=schema), _unquote)
     # A generator parses each line once; a projection would be repeated in every later filter.
-    parsed = lines.select("*", F.inline(F.array(F.from_json(sealed, envelope, _STRICT))))
-
-    is_sound = F.isnull("unreadable") & (F.get("items", 1)["_seal"] == seal)
-    document = F.when(is_sound, F.get("items", 0).dropFields("_seal"))
-    return parsed.select(*lines.columns, document.alias("document"))
+    return lines.selectExpr("*", f"inline(array(struct({document} AS document)))")
 
 
 def parse_open_ended(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -74,6 +70,32 @@ def parse_open_ended(lines: DataFrame, schema: StructType) -> DataFrame:
     return parse_bodies(readable, schema).where("document IS NOT NULL").select("document")
 
 
+def _read_sealed(text: str, schema: StructType) -> str:
+    """SQL that parses one object, and refuses it if anything follows.
+
+    Spark stops reading after the first value and would accept an object with anything behind it, as
+    when two writes interleave. So the text is parsed inside a list that ends in a seal, which only
+    survives if nothing stands in between.
+    """
+    seal = f"string(xxhash64({text}))"
+    sealed = f"""concat('{{"items":[', {text}, ',{{"_seal":"', {seal}, '"}}]}}')"""
+    envelope = record(items=ArrayType(record(schema, _seal=TEXT)), unreadable=TEXT)
+    is_sound = f"parsed.unreadable IS NULL AND get(parsed.items, 1)._seal = {seal}"
+    fields = ", ".join(f"'{name}', get(parsed.items, 0).{name}" for name in schema.names)
+    document = f"if({is_sound} AND get(parsed.items, 0) IS NOT NULL, named_struct({fields}), NULL)"
+    return let("parsed", _from_json(sealed, envelope, _STRICT), document)
+
+
+def _unquote(string: str) -> str:
+    listed = f"concat('[', {string}, ']')"
+    return f"get({_from_json(listed, ArrayType(TEXT), ANY_SIZE)}, 0)"
+
+
+def _from_json(text: str, data_type: DataType, options: dict[str, str]) -> str:
+    settings = ", ".join(f"'{name}', '{value}'" for name, value in options.items())
+    return f"from_json({text}, '{data_type.simpleString()}', map({settings}))"
+
+
 def _cut_below(lines: DataFrame, depth: int) -> DataFrame:
     """Each well-formed `body` without what lies within more than so many lists and objects."""
     found = F.regexp_extract_all("body", F.lit(_TOKEN), 0)

@@ -4,9 +4,11 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tagferry import JOBS, Inputs, Migration, latest_version, migrate
 from tagferry.plans import ingest
+from tagferry.sources.json_files import parse_bodies
 from tests import builders as b
 from tests.comparing import rows_of, script_of
 
@@ -135,6 +137,44 @@ def test_deeply_nested_extra_keys_leave_a_line_sound(spark, tmp_path, depth):
     assert counted <= set(rows_of(profile))
 
 
+LONG_KEYS = ["k" * 50_001, "\U0001f600" * 25_001, '"\\: ' * 13_000]
+
+
+def test_keys_of_any_length_leave_a_line_sound_and_are_profiled_whole(spark, tmp_path):
+    lines = []
+    for key in LONG_KEYS:
+        dump = json.loads(response("t", key))
+        dump["entities"][0][key] = {key: [1]}
+        dump["entities"][0]["attributes"][key] = None
+        for kind, body in (("hit", {key: key, **json.loads(HIT)}), ("entity", dump)):
+            lines.append(b.line(len(lines), kind, json.dumps(body, ensure_ascii=False)))
+    source = b.write_tables(tmp_path, export_lines=lines)
+
+    assert rows_of(ingest.ingest_hit_lines(spark, source), "status", "id") == [("ok", "t")] * 3
+    entities = rows_of(ingest.ingest_entity_lines(spark, source), "line_id", "description")
+    assert entities == list(zip((1, 3, 5), LONG_KEYS, strict=True))
+    profile = set(rows_of(ingest.export_field_profile(spark, source).drop("type_name")))
+    assert all({(key, 1, 0, 2), (f"attributes.{key}", 0, 1, 2)} <= profile for key in LONG_KEYS)
+    assert ("attributes.name", 3, 0, 0) in profile
+
+
+def test_lines_with_long_keys_are_read_as_by_the_standard_library(spark):
+    key = LONG_KEYS[0]
+    sound = [json.dumps({"found": {k: {"guid": k}, "short": None}, k: {k: 1}}) for k in LONG_KEYS]
+    sound += [f'{{"found": {{"{key[:n]}" : {{"guid": "g"}}}}}}' for n in (24_999, 50_000, 50_001)]
+    sound += [f'{{"found": {{"{key}": null, "{key}": null}}}}']
+    damaged = [sound[0][:-1], sound[0][:60_000], sound[0] * 2, f'"{key}"', f'{{"{key}"}}', "null"]
+    damaged += [f'{{"{key}{fault}": 1}}' for fault in ("\n", "\\x", "\\", '"')]
+    lines = spark.createDataFrame(enumerate(sound + damaged), "line_id long, body string")
+    schema = StructType.fromDDL("found map<string, struct<guid: string>>")
+
+    parsed = parse_bodies(lines, schema).select("line_id", "document").orderBy("line_id").collect()
+
+    documents = [row.asDict(recursive=True)["document"] for row in parsed]
+    expected = [{"found": json.loads(body)["found"]} for body in sound] + [None] * len(damaged)
+    assert [place for place, found in enumerate(documents) if found != expected[place]] == []
+
+
 def test_only_new_and_changed_entities_are_planned(spark, tmp_path, output_dir):
     def table(seq: int, guid: str, data_type: str = "int", **details) -> dict:
         return b.table_dump(seq, guid, [b.column("c", data_type=data_type)], **details)
