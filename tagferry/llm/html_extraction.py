@@ -6,8 +6,8 @@ extraction via path ratios", 2013). Length and punctuation are aggregated per pa
 score, smoothed over the tree of paths, and held against the page's best score. Since whole paths
 are selected, a paragraph of one word stays with its article.
 
-Tags, classes and ids only weigh the ratios. None of them rules a visible text in or out, so a long
-article in an oddly named element is still found.
+Tags, classes, ids and captions only weigh the ratios. None of them rules a visible text in or out,
+so a long article in an oddly named element is still found.
 
 A page needs nothing from any other, so nothing is shuffled and a huge site is no hot key.
 """
@@ -31,6 +31,7 @@ from tagferry.llm.html_blocks import (
     Purpose,
     parse_page,
 )
+from tagferry.llm.html_captions import weigh_captions
 from tagferry.llm.words import as_python
 
 # What the markup around a path multiplies its score by.
@@ -137,6 +138,7 @@ def _main_blocks(html: str, threshold: float) -> list[str]:
 def _aggregate(elements: list[Element], blocks: list[Block]) -> dict[Element, _Path]:
     """Give each element its path, and add each block to the totals of its path."""
     _correct_marks(elements, blocks)
+    weigh_captions(elements, blocks)
     path_of = {elements[0]: _Path("body", None, n_elements=1)}
     known: dict[tuple, _Path] = {}
     for element in elements[1:]:
@@ -179,11 +181,17 @@ def _correct_marks(elements: list[Element], blocks: list[Block]) -> None:
     """Let what an element holds overrule what it is called.
 
     One that holds the title and most of the text wraps the page, however much its name sounds like
-    furniture. A `main` element without an article in it is the article.
+    furniture. Where the title is only the first `h2`, it must hold nearly all the text and some
+    furniture too. A `main` element without an article in it is the article.
     """
     titled = {element for element in elements if element.tag in ("h1", "main")}
     articles = {element for element in elements if element.tag == "article"}
     titled = _with_ancestors(articles if not titled and len(articles) == 1 else titled, elements)
+    may_wrap, share = titled, 0.5
+    if not titled:
+        titled = _with_ancestors(set([own for own in elements if own.tag == "h2"][:1]), elements)
+        holders = {element.parent for element in elements if element.weight <= LIKELY_WEIGHT}
+        may_wrap, share = _with_ancestors(holders, elements), 0.9
     n_chars: Counter[Element] = Counter()
     for block in blocks:
         n_chars[block.element] += len(block.text) - block.link_chars
@@ -194,7 +202,8 @@ def _correct_marks(elements: list[Element], blocks: list[Block]) -> None:
     marked = {element for element in elements if element.purpose is Purpose.ARTICLE}
     holding_article = _with_ancestors(marked, elements)
     for element in titled:
-        if element.tag not in FURNITURE_TAGS and 2 * n_chars[element] > n_chars[elements[0]]:
+        is_wrapper = element in may_wrap and n_chars[element] > share * n_chars[elements[0]]
+        if is_wrapper and element.tag not in FURNITURE_TAGS:
             element.weight = 1.0
         is_whole = element.tag == "main" and element not in holding_article
         if element.weight == 1 and (is_whole or element.tag == "article"):

@@ -49,6 +49,18 @@ LAYOUTS = {
     "page in a form": f"<form><nav>{MENU}</nav><div><h1>Flood</h1>{STORY}</div></form>",
     "misleading wrapper": f"""<div class=sidebar-left><h1>Flood<ins class=ad>Buy!</ins></h1>{STORY}
         </div><div class=comments>{REMARK * 9}</div>""",
+    "form without an h1": f"<form><nav>{MENU}</nav><div><h2>Flood</h2>{STORY}</div></form>",
+    "misleading wrapper without an h1": f"""<div class=layout-sidebar><nav>{MENU}</nav><div>
+        <h2>Flood</h2>{STORY}</div><footer>{BLURB}</footer></div><div class=cookies>{BLURB}""",
+    "captioned comments in the article": f"""<article><h1>Flood</h1>{STORY}<section>
+        <div><h2>30 Comments</h2></div>{f"<div><h4>Kim</h4>{REMARK}</div>" * 30}</section>""",
+    "captioned comments without a box": f"<h1>Flood</h1>{STORY}<h3>Kommentare (9)</h3>{REMARK * 9}",
+    "captioned comments beside the text": f"""<main><div><h1>Flood</h1>{STORY}</div>
+        <div><h3>Comments</h3>{REMARK * 90}</div></main><footer><h2>About</h2>{BLURB}</footer>""",
+    "captioned advert": f"""<article><h1>Flood</h1><div><small>Advertisement</small>
+        <p>Buy boots, and save!</p></div>{STORY}</article>""",
+    "caption of an unseen advert": f"""<article><h1>Flood</h1><div><p>Advertisement</p>
+        <iframe></iframe>{STORY}</div></article>""",
     "no box": f"<ul>{MENU}</ul><h1>Flood</h1>{STORY}<div>Small print.</div>",
     "sections": f"""<article><h1>Flood</h1><section><p>{FIRST}</section><section><ul><li>Yes.</ul>
         </section><div><div><blockquote>{SECOND}</blockquote></div></div><ul>{MENU}</ul>
@@ -120,6 +132,23 @@ def test_a_page_of_furniture_has_no_text():
     assert main_text(f"<ul>{MENU}</ul><div class=ad>{BLURB}</div><footer>{BLURB}</footer>") == ""
 
 
+def test_a_notice_with_a_heading_is_no_article():
+    assert main_text(f"<nav>{MENU}</nav><div class=cookies><h2>Cookies</h2>{BLURB}</div>") == ""
+
+
+@pytest.mark.parametrize(
+    "sections",
+    [
+        f"<h2>Comments</h2>{STORY}",
+        f"{STORY}<h2>Comments</h2>{STORY}<h2>Names</h2>{STORY}",
+        f"{STORY}<h2>Advertisement</h2>{STORY}<ul><li>Sponsored</li></ul>",
+    ],
+)
+def test_sections_about_comments_and_adverts_stay(sections):
+    page = f"<article><h1>Syntax</h1>{sections}</article>"
+    assert main_text(page) == article_of(page)
+
+
 def test_ratios_can_outweigh_a_mark_of_furniture():
     page = f"<div class=sidebar>{STORY * 40}</div><footer>{BLURB}</footer><div>Top</div>"
     assert main_text(page) == " ".join([FIRST, "Yes.", SECOND] * 40)
