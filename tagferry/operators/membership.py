@@ -1,22 +1,45 @@
 """Choosing wide rows by a list of keys, without shuffling the rows that the list does not concern.
 
-The keys are folded into a blocked Bloom filter, which is a table of at most `FILTER_WORDS` pairs of
-numbers however long the list is, and so is always safe to broadcast. It lets through about 1% of
-the unlisted keys when five million are listed, and loses its effect gradually beyond that.
+The keys are folded into a blocked Bloom filter, which is a table of at most `FILTER_ROWS` rows of
+64-bit words. The rows get as many words as the distinct keys need for about 1.5% of the unlisted
+ones to pass. They never get more than `MAX_WIDTH`, so the filter is always safe to broadcast: its
+words take at most 256 MiB, which is enough for 179 million keys and of some use up to 715 million.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagferry.functions.names import unused_name
 
-FILTER_WORDS = 1 << 20
+FILTER_ROWS = 1 << 20
+MAX_WIDTH = 32
+
+# The bits that a key should get, and the fewest with which a wide filter is worth sending.
+BITS_PER_KEY = 12
+MIN_BITS_PER_KEY = 3
 
 
 def key_filter(listed: DataFrame) -> DataFrame:
-    """The filter of the one column of `listed`. Cache it if several actions use it."""
-    places = listed.toDF("key").select(*_place(F.col("key"))).toDF("word", "bits")
-    return places.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    """The filter of the one column of `listed`. Cache it if several actions use it.
+
+    The keys are counted first, so they should be cheap to read.
+    """
+    hashes = listed.toDF("key").selectExpr("xxhash64(key) AS hashed")
+    width = width_for(hashes.agg(F.approx_count_distinct("hashed")).first()[0])
+    row, word, bits = _place(F.col("hashed"), F.lit(width))
+    places = hashes.select(row.alias("row"), word.alias("word"), bits.alias("bits"))
+    words = ", ".join(f"bit_or(if(word = {number}, bits, 0))" for number in range(width))
+    return places.groupBy("row").agg(F.expr(f"array({words}) AS words"))
+
+
+def width_for(n_keys: int) -> int:
+    """The words in each row of a filter. A list that is too long for any gets the cheapest."""
+    keys_per_bit = n_keys / (64 * FILTER_ROWS)
+    if keys_per_bit * MIN_BITS_PER_KEY > MAX_WIDTH:
+        return 1
+    return min(max(math.ceil(keys_per_bit * BITS_PER_KEY), 1), MAX_WIDTH)
 
 
 def prefilter(rows: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
@@ -52,17 +75,18 @@ def _filter_for(rows: DataFrame, key: Column, listed: DataFrame) -> DataFrame:
 
 
 def _probe(rows: DataFrame, key: Column, words: DataFrame, *joins: str) -> tuple[DataFrame, ...]:
-    word, bits = unused_name(rows, "word"), unused_name(rows, "bits")
-    own_word, own_bits = _place(key)
-    is_set = (own_word == F.col(word)) & (own_bits.bitwiseAND(F.bitwise_not(bits)) == 0)
-    return tuple(rows.join(F.broadcast(words.toDF(word, bits)), is_set, how) for how in joins)
+    names = unused_name(rows, "row"), unused_name(rows, "words")
+    number, held = map(F.col, names)
+    row, word, bits = _place(F.xxhash64(key), F.size(held))
+    is_set = (row == number) & (bits.bitwiseAND(F.bitwise_not(F.get(held, word))) == 0)
+    return tuple(rows.join(F.broadcast(words.toDF(*names)), is_set, how) for how in joins)
 
 
-def _place(key: Column) -> tuple[Column, Column]:
-    """The word of the filter that stands for a key, and three bits in it."""
-    hashed, one = F.xxhash64(key), F.lit(1).cast("long")
+def _place(hashed: Column, width: Column) -> tuple[Column, Column, Column]:
+    """The row of the filter that stands for a hashed key, a word of it, and three bits of that."""
+    word, one = F.pmod(F.shiftright(hashed, 20), width).cast("int"), F.lit(1).cast("long")
     first, second, third = (
         F.call_function("shiftleft", one, F.shiftright(hashed, shift).bitwiseAND(63).cast("int"))
         for shift in (40, 48, 56)
     )
-    return F.pmod(hashed, FILTER_WORDS), first.bitwiseOR(second).bitwiseOR(third)
+    return F.pmod(hashed, FILTER_ROWS), word, first.bitwiseOR(second).bitwiseOR(third)

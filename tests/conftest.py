@@ -53,7 +53,7 @@ def everything_is_large(monkeypatch, configure) -> None:
     """Lowers every size limit, so that small tables take the ways of huge and skewed ones."""
     monkeypatch.setitem(joins.salted_join.__kwdefaults__, "piece_rows", 3)
     monkeypatch.setattr(hits, "HITS_PER_PIECE", 1)
-    monkeypatch.setattr(membership, "FILTER_WORDS", 2)
+    monkeypatch.setattr(membership, "FILTER_ROWS", 2)
     monkeypatch.setattr(runs, "RUNS_PER_PIECE", 1)
     monkeypatch.setattr(windows, "MAX_GROUP_ROWS", 1)
     monkeypatch.setattr(dictionary, "MAX_INLINE_NAMES", 1)

@@ -64,17 +64,34 @@ def test_pairs_of_one_id_within_an_hour_are_spread(spark, configure):
     assert largest_share(pairs) < 0.6
 
 
-@pytest.mark.parametrize("filter_words", [1, membership.FILTER_WORDS])
-def test_listed_keys_are_chosen_exactly_even_by_a_full_filter(spark, monkeypatch, filter_words):
-    monkeypatch.setattr(membership, "FILTER_WORDS", filter_words)
-    rows, key = skewed(spark, 3000, "_word"), F.col("key")
+@pytest.mark.parametrize(("n_rows", "width"), [(1, 1), (1, 5), (membership.FILTER_ROWS, 1)])
+def test_listed_keys_are_chosen_exactly_even_by_a_full_filter(spark, monkeypatch, n_rows, width):
+    monkeypatch.setattr(membership, "FILTER_ROWS", n_rows)
+    monkeypatch.setattr(membership, "MAX_WIDTH", width)
+    rows, key = skewed(spark, 3000, "_words"), F.col("key")
     listed = spark.range(0, 600, 7).selectExpr("nullif(int(id), 0) AS key")
     is_listed = F.expr("key IS NULL OR (key % 7 = 0 AND key BETWEEN 1 AND 599)")
 
     assert rows_of(membership.keep_listed(rows, key, listed)) == rows_of(rows.where(is_listed))
     assert rows_of(membership.drop_listed(rows, key, listed)) == rows_of(rows.where(~is_listed))
     strays = membership.prefilter(rows, key, listed).where(~is_listed)
-    assert strays.isEmpty() == (filter_words > 1)
+    assert strays.isEmpty() == (n_rows > 1)
+
+
+@pytest.mark.parametrize("n_keys", [5_000, 40_000, 170_000])
+def test_the_filter_grows_with_its_distinct_keys_and_stays_selective(spark, monkeypatch, n_keys):
+    monkeypatch.setattr(membership, "FILTER_ROWS", 1024)
+    words = membership.key_filter(spark.range(3 * n_keys).selectExpr(f"id % {n_keys}"))
+    passed, others = membership.sift(spark.range(n_keys + 100_000), F.col("id"), words)
+
+    assert others.where(f"id < {n_keys}").isEmpty()
+    assert passed.count() - n_keys < 2_500
+    assert 64 * words.agg(F.sum(F.size("words"))).first()[0] < 30 * n_keys
+
+
+def test_the_filter_is_bounded_however_long_the_list_is():
+    sizes = 0, 5 * 10**6, 50 * 10**6, 170 * 10**6, 700 * 10**6, 10**10
+    assert [membership.width_for(n_keys) for n_keys in sizes] == [1, 1, 9, 31, 32, 1]
 
 
 def test_lookup_matches_nulls_in_the_same_place_only(spark):
