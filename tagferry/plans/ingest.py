@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tagferry.functions.ddl import COMPAT
 from tagferry.model import PLAN_ORDER
 from tagferry.operators import ingest
+from tagferry.operators.deliveries import Delivery
 from tagferry.operators.deltas import Delta
 from tagferry.operators.dictionary import flatten_definitions
 from tagferry.operators.fetching import OpenSource, fetch_backlog, fetch_lines
@@ -17,7 +18,7 @@ from tagferry.runtime.caching import cached, fill_cache
 from tagferry.runtime.session import in_parallel
 from tagferry.sources.inputs import Inputs, Source
 from tagferry.sources.json_files import land_as_json
-from tagferry.sources.outputs import Version, publish
+from tagferry.sources.outputs import Version, latest_version, publish
 
 
 @job
@@ -36,6 +37,31 @@ def load_type_definitions(
     return flatten_definitions(documents).drop("super_types")
 
 
+@job
+def collect_export_files(
+    spark: SparkSession, source: Source, output_dir: str | None = None
+) -> DataFrame:
+    """Number the lines of a crawler's raw files, so that the jobs on `export_lines` can load them.
+
+    The files lie below `hit/` and `entity/` in the input folder, and may be compressed. Only those
+    that no earlier run with this output folder has collected are taken, in the order of their
+    paths, and ids go on from that run's. A file that is written anew is collected anew. Every line
+    is kept, however damaged, with U+FFFD for bytes that are not UTF-8.
+
+    Writes: the new lines as `export_lines`, and the `ledger` of all files so far.
+    Returns: one row per new line with its `line_id`, `kind` and `body`, the time of its file as
+    `written_at`, and the `file` and `line_no` to which a quarantined line can be traced.
+    """
+    folder = Inputs.of(source).folder
+    if folder is None:
+        raise ValueError("This job reads the raw files of an input folder, but none is given.")
+    earlier = latest_version(spark, output_dir) if output_dir else None
+    delivery = Delivery.collect(spark, folder, earlier.read("ledger") if earlier else None)
+    with publish(spark, output_dir) as results:
+        lines, _ = results.write_tables(export_lines=delivery.lines, ledger=delivery.ledger)
+    return lines
+
+
 @job
 def ingest_hit_lines(
     spark: SparkSession, source: Source, output_dir: str | None = None

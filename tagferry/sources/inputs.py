@@ -5,14 +5,15 @@ from dataclasses import dataclass, field, replace
 from functools import reduce
 from os import PathLike
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tagferry.model import DEFAULT_TYPES, SourceTypes
 from tagferry.runtime.files import exists
-from tagferry.sources.json_files import LOSSLESS
+from tagferry.sources.json_files import LOSSLESS, load_documents
 from tagferry.sources.outputs import Version, finished_versions
-from tagferry.sources.schemas import TABLES
+from tagferry.sources.schemas import DOCUMENT_TABLES, TABLES
 
 
 @dataclass(frozen=True)
@@ -86,8 +87,16 @@ class Inputs:
         """
         if table in self.frames:
             return self.frames[table].to(schema or TABLES[table])
-        reader = spark.read.format(self.format_of(table)).options(**LOSSLESS)
-        return reader.schema(schema or TABLES[table]).load(self.path(table))
+        return self.load(spark.read, table, schema or TABLES[table])
+
+    def load(
+        self, reader: DataFrameReader | DataStreamReader, table: str, schema: StructType
+    ) -> DataFrame:
+        """Read or stream the files of a table with a reader that may have options of its own."""
+        path, file_format = self.path(table), self.format_of(table)
+        if file_format == "json" and table in DOCUMENT_TABLES:
+            return load_documents(reader, path, schema)
+        return reader.options(**LOSSLESS).load(path, file_format, schema)
 
 
 Source = Inputs | str | PathLike

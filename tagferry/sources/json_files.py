@@ -2,9 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, DataFrameReader, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 from tagferry.sources.long_keys import let, read_with_any_keys
 from tagferry.sources.schemas import TEXT, record
@@ -46,6 +47,28 @@ def land_as_json(
     return reader.schema(rows.schema).json(path)
 
 
+def load_documents(
+    reader: DataFrameReader | DataStreamReader, path: str, schema: StructType
+) -> DataFrame:
+    """Read or stream JSON Lines files whose keys may have any length.
+
+    Only a line that Spark's reader refuses is parsed again. If it is malformed indeed, the job
+    fails with the name of its file and its first characters.
+    """
+    lenient = reader.options(**ANY_SIZE, mode="PERMISSIVE", columnNameOfCorruptRecord="_refused")
+    rows = lenient.load(path, "json", record(schema, _refused=TEXT))
+    message = "concat('Malformed line in ', _metadata.file_path, ': ', left(_refused, 200))"
+
+    def reread(field: StructField) -> str:
+        own, name = StructType([field]), field.name
+        document = read_with_any_keys("_refused", own, partial(_read_sealed, schema=own), _unquote)
+        # A column that the folders' names give is not in the line.
+        value = f"coalesce(coalesce({document}, raise_error({message})).{name}, {name})"
+        return f"if(_refused IS NULL, {name}, {value}) AS {name}"
+
+    return rows.selectExpr(*map(reread, schema))
+
+
 def parse_bodies(lines: DataFrame, schema: StructType) -> DataFrame:
     """Add `document`: the line's `body` read with the schema, or null if the line is corrupt.
 

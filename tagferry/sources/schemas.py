@@ -74,6 +74,9 @@ TABLES = {
     "target_tag_log": record(_ADDRESS, tag_key=TEXT, write_id=NUMBER, set_at=TIME, set_by=TEXT),
 }
 
+# The tables whose rows are the source's own answers, which may have any further keys.
+DOCUMENT_TABLES = ("type_definitions", "search_hits", "entity_dumps", "recrawl_dumps")
+
 # The part of `entity_dumps` that says what was fetched, for streams that need no more.
 DUMP_HEADERS = record(
     dump_seq=NUMBER,

@@ -10,7 +10,6 @@ from tagferry.runtime import files
 from tagferry.runtime.scratch import scratch_folder
 from tagferry.runtime.session import default_settings
 from tagferry.sources.inputs import Inputs, Source
-from tagferry.sources.json_files import LOSSLESS
 from tagferry.sources.outputs import latest_version, publish
 from tagferry.streaming.tables import BatchLog
 
@@ -19,7 +18,7 @@ MIN_BATCHES = 3
 MAX_FILES_PER_BATCH = 2000
 
 # By default Spark would skip a new file that is dated over a week before the newest it has seen.
-_READ_OPTIONS = {"maxFileAge": "36500d", **LOSSLESS}
+_READ_OPTIONS = {"maxFileAge": "36500d"}
 
 # A copy or a partner of a row may come at any time, so state is never dropped. It has to lie on the
 # executors' disks rather than in their heaps, and only its changes are saved after each batch.
@@ -48,13 +47,13 @@ class StreamJob:
         A folder is watched for new files. Spark cannot stream a single file, such as the backfill
         of a whole export, so that is split into several once.
         """
-        rows = self.inputs.read(self.spark, table, schema)
-        path, file_format = self.inputs.path(table), self.inputs.format_of(table)
-        if files.is_file(self.spark, path):
-            path, file_format = self._split(rows, table), "parquet"
-        per_batch = min(files.count_files(self.spark, path) // MIN_BATCHES, MAX_FILES_PER_BATCH)
+        rows, inputs = self.inputs.read(self.spark, table, schema), self.inputs
+        if files.is_file(self.spark, inputs.path(table)):
+            inputs = Inputs(paths={table: self._split(rows, table)})
+        n_files = files.count_files(self.spark, inputs.path(table))
+        per_batch = min(n_files // MIN_BATCHES, MAX_FILES_PER_BATCH)
         reader = self.spark.readStream.options(**_READ_OPTIONS, maxFilesPerTrigger=per_batch or 1)
-        return reader.load(path, file_format, rows.schema)
+        return inputs.load(reader, table, rows.schema)
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> None:
         """Run a stream, handing each batch's new or updated rows and its id to a function."""
