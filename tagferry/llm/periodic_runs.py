@@ -12,16 +12,20 @@ long lag is taken up late, at one of a few places that any run of that period mu
 A text needs nothing from any other, so nothing is shuffled.
 """
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tagferry.functions.names import unused_name
 from tagferry.llm.batches import annotate, bounds_of
 from tagferry.llm.words import Words
 
@@ -31,6 +35,9 @@ NEAR_LAG = 16
 # Stands after the last word and equals none, so it ends all diagonals.
 _END = -1
 
+# A word with the white space before it, or the white space that ends a text.
+_SPACED_WORD = re.compile(r"\s*\S*", re.ASCII)
+
 _RESULT = """
     n_words bigint, runs array<struct<start: bigint, length: bigint, period: bigint>>,
     n_dropped bigint, collapsed string
@@ -79,6 +86,19 @@ def find_periodic_runs(documents: DataFrame, rule: RunRule = DEFAULT_RULE) -> Da
     return annotate(documents, "text", partial(_analyse, rule), _RESULT)
 
 
+def remove_loops(documents: DataFrame, rule: RunRule = DEFAULT_RULE) -> DataFrame:
+    """The rows with the repeats of all runs cut out of their `text`, and all else as it was.
+
+    The words that stay are those of `collapsed` in `find_periodic_runs`. A word goes together with
+    the white space before it, so lines and indentation survive, and a text without a run, even a
+    null one, is not touched. Every row is kept, repeated ones too, an empty table gives no rows,
+    and no column is added.
+    """
+    cut = unused_name(documents, "cut")
+    shortened = annotate(documents, "text", partial(_cut_repeats, rule, cut), f"{cut} string")
+    return shortened.withColumn("text", F.coalesce(cut, "text")).drop(cut)
+
+
 def scan_runs(ids: np.ndarray, rule: RunRule = DEFAULT_RULE) -> Iterator[Run]:
     """The runs in one text of non-negative word ids, each as soon as the word after it is read."""
     words, packed = [*ids.tolist(), _END], ids.tobytes()
@@ -142,6 +162,20 @@ def _is_multiple(lag: int, diagonals: dict[int, int]) -> bool:
     return False
 
 
+def _cut_repeats(rule: RunRule, name: str, texts: pa.Array) -> dict:
+    """Each text without its repeats, or None if it has none."""
+
+    def cut(text: str, runs: list[Run]) -> str:
+        pieces = _SPACED_WORD.findall(text)
+        is_kept = np.ones(len(pieces), bool)
+        for start, length, period in runs:
+            is_kept[start + period : start + length] = False
+        return "".join(compress(pieces, is_kept))
+
+    found = zip(texts, _analyse(rule, texts)["runs"], strict=True)
+    return {name: [cut(text.as_py(), runs) if runs else None for text, runs in found]}
+
+
 def _analyse(rule: RunRule, texts: pa.Array) -> dict:
     words = Words.split(texts)
     is_kept = np.ones(len(words.ids), bool)
