@@ -15,17 +15,19 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagferry.functions.names import unused_name
-from tagferry.llm.batches import prepare_workers
+from tagferry.llm.batches import bounds_of, prepare_workers
 from tagferry.llm.slice_index import SliceIndex
 from tagferry.runtime.scratch import materialize
 
 # The number of an entry is one byte of the code.
 MAX_ENTRIES = 256
 
+_SAVED = "scale bigint, shape array<bigint>, components array<bigint>"
+
 
 @dataclass(frozen=True)
 class Codebooks:
@@ -39,6 +41,18 @@ class Codebooks:
     entries: np.ndarray
     scale: int
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "Codebooks":
+        """Codebooks that were saved earlier."""
+        scale, shape, components = spark.read.schema(_SAVED).parquet(path).first()
+        return cls(np.array(components, np.int64).reshape(shape), scale)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write them to a new folder, as one Parquet row. Codes mean nothing without them."""
+        shape, components = list(self.entries.shape), self.entries.ravel()
+        row = pa.table({"scale": [self.scale], "shape": [shape], "components": [components]})
+        spark.createDataFrame(row, _SAVED).write.parquet(path)
+
     @property
     def dimension(self) -> int:
         """The length of the vectors that it encodes."""
@@ -136,6 +150,32 @@ def encode_vectors(vectors: DataFrame, codebooks: Codebooks) -> DataFrame:
     return encoded.withColumns(unpacked).drop(result)
 
 
+def decode_vectors(codes: DataFrame, codebooks: Codebooks) -> DataFrame:
+    """Add to rows with a `code` the `embedding` that it stands for, as `Codebooks.decode` gives it.
+
+    That is null for a code that is null, has another length or names an entry which the codebooks
+    lack. Every row is kept, repeated ones too, an empty table gives no rows, and an input column
+    of that name is replaced. Nothing is shuffled.
+    """
+    prepare_workers(codes.sparkSession)
+    n_parts, n_entries, _ = codebooks.entries.shape
+    centres = (codebooks.entries + 0.5) / codebooks.scale
+
+    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in batches:
+            joined = b"".join(batch.drop_null().to_pylist())
+            numbers = np.frombuffer(joined, np.uint8).reshape(-1, n_parts)
+            is_known = numbers.max(axis=1).astype(int) < n_entries
+            has_vector = np.zeros(len(batch), bool)
+            has_vector[batch.is_valid().to_numpy(zero_copy_only=False)] = is_known
+            bounds = bounds_of(has_vector * codebooks.dimension).astype(np.int32)
+            components = centres[np.arange(n_parts), numbers[is_known]].ravel()
+            yield pa.ListArray.from_arrays(bounds, components, mask=pa.array(~has_vector))
+
+    once = F.arrow_udf(decode, "array<double>").asNondeterministic()
+    return codes.withColumn("embedding", once(F.when(F.length("code") == n_parts, F.col("code"))))
+
+
 def _move_to_means(codebooks: Codebooks, vectors: DataFrame) -> Codebooks:
     """One round of k-means. The driver gets at most one number for each of the codebooks'."""
     sums = vectors.mapInArrow(partial(_sum_by_entry, codebooks), "cell long, n long, total long")

@@ -9,7 +9,7 @@ import pytest
 from tagferry.llm import queries, slice_index
 from tagferry.llm.documents import read_table
 from tagferry.llm.slice_index import SliceIndex
-from tagferry.llm.vector_codes import encode_vectors, train_codebooks
+from tagferry.llm.vector_codes import Codebooks, decode_vectors, encode_vectors, train_codebooks
 from tests.comparing import rows_of
 from tests.llm.corpus import plan_of, table
 
@@ -89,6 +89,35 @@ def test_ties_copies_and_unusable_vectors_equal_the_definition(spark, tmp_path):
     assert rows_of(queries.compressed_vectors(spark, str(tmp_path))) == report_by_definition(rows)
 
 
+@pytest.mark.parametrize("n_entries", [5, 256])
+def test_saved_codebooks_decode_to_vectors_as_far_off_as_the_error_says(spark, tmp_path, n_entries):
+    points = np.random.default_rng(2).normal(size=(300, 6)).tolist()
+    vectors = table(spark, [(n, point, 0) for n, point in enumerate(points)], VECTORS)
+    trained = train_codebooks(vectors, n_parts=3, n_entries=n_entries, n_rounds=1)
+    trained.save(spark, f"{tmp_path}/codebooks")
+    codes = encode_vectors(vectors, trained).withColumnRenamed("embedding", "original")
+
+    decoded = decode_vectors(codes, Codebooks.open(spark, f"{tmp_path}/codebooks")).collect()
+    assert len(decoded) == len(points)
+    for row in decoded:
+        before, after = (np.floor(4096 * np.array(own)) for own in (row.original, row.embedding))
+        assert ((before - after) ** 2).sum() == row.error
+
+
+def test_decoding_odd_rows(spark, tmp_path):
+    codebooks = Codebooks(np.array([[[0], [2]], [[4], [6]]]), scale=2)
+    codes = [None, b"", b"\1\0", b"\1\0", b"\0\2", b"\0" * 100_000, b"\0\1"]
+    schema = "vec_id bigint, code binary, embedding int"
+    rows = table(spark, [(n, code, 0) for n, code in enumerate(codes)], schema)
+    expected = [None, None, [1.25, 2.25], [1.25, 2.25], None, None, [0.25, 3.25]]
+    assert rows_of(decode_vectors(rows, codebooks), "vec_id", "embedding") == [*enumerate(expected)]
+    assert decode_vectors(table(spark, [], schema), codebooks).collect() == []
+
+    train_codebooks(table(spark, [], VECTORS), n_parts=2).save(spark, f"{tmp_path}/untrained")
+    untrained = Codebooks.open(spark, f"{tmp_path}/untrained")
+    assert rows_of(decode_vectors(rows, untrained), "embedding") == [(None,)] * len(codes)
+
+
 def test_odd_rows(spark):
     rows = [(None, [0.5, 0.5]), (1, [0.25, -1.0]), (1, [0.25, -1.0]), (2, [3e38, -3e38])]
     rows += [(3, []), (4, [1.0]), (5, [1.0] * 100_000), (6, None), (7, [math.nan, 0.0])]
