@@ -7,10 +7,11 @@ prefixes that a rule could have. Only the possible hits go on to an exact hash j
 entries, which removes the false positives.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagferry.functions.names import unused_name
@@ -69,6 +70,33 @@ class UrlFilter:
         bloom = BlockedBloom.build(entries.select("key").union(ruled_hosts), size)
         return cls(entries, n_bytes or 0, host_labels, path_lengths, bloom, size)
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "UrlFilter":
+        """A filter that was saved earlier. Its lists are neither read nor hashed again."""
+        layout = json.loads(spark.read.text(f"{path}/layout").first()[0])
+        entries, n_blocks = spark.read.parquet(f"{path}/entries"), layout.pop("n_blocks")
+        blocks = spark.read.parquet(f"{path}/blocks") if n_blocks else None
+        bloom = BlockedBloom(blocks, n_blocks, entries.schema["key"].dataType)
+        return cls(entries, bloom=bloom, size=FilterSize(**layout.pop("size")), **layout)
+
+    def save(self, path: str) -> None:
+        """Write the filter to a new folder, so that one build of a long list serves every crawl.
+
+        The layout is written last, and without it the folder cannot be opened.
+        """
+        self.entries.write.parquet(f"{path}/entries")
+        if self.bloom.blocks is not None:
+            self.bloom.blocks.write.parquet(f"{path}/blocks")
+        layout = {
+            "n_bytes": self.n_bytes,
+            "host_labels": self.host_labels,
+            "path_lengths": self.path_lengths,
+            "n_blocks": self.bloom.n_blocks,
+            "size": asdict(self.size),
+        }
+        one_row = self.entries.sparkSession.range(0, 1, numPartitions=1)
+        one_row.select(F.lit(json.dumps(layout))).write.text(f"{path}/layout")
+
     def judge(self, pages: DataFrame) -> DataFrame:
         """Add to rows with a `url` its `host`, `path`, `rule`, `listed` and `verdict`.
 

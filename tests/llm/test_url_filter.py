@@ -78,6 +78,24 @@ def test_verdicts_equal_a_search_through_all_entries(spark, monkeypatch, size, m
     assert any(exact_join in plan for plan in plans)
 
 
+@pytest.mark.parametrize("size", [FilterSize(), NO_FILTER])
+def test_a_saved_filter_judges_by_its_rules_and_its_list(spark, tmp_path, size):
+    rules = table(spark, [("block", "a.b", "/x/"), ("allow", "c.a.b", "/x/y")], RULES)
+    built = UrlFilter.build(rules, table(spark, [("www.d/page/",)], "url string"), size)
+    built.save(f"{tmp_path}/filter")
+    urls = "x://c.a.b/x/z", "x://c.a.b/x/y", "x://d/page", "x://d/other"
+    pages = table(spark, [*enumerate(urls)], PAGES)
+
+    judged = UrlFilter.open(spark, f"{tmp_path}/filter").judge(pages)
+    assert_native(judged)
+    assert rows_of(judged, "page_id", "rule", "verdict") == [
+        (0, "a.b/x/", "block"),
+        (1, "c.a.b/x/y", "allow"),
+        (2, None, "block"),
+        (3, None, "allow"),
+    ]
+
+
 def test_the_filter_passes_all_listed_keys_and_few_others_at_any_size(spark):
     for n_keys in (3000, 300_000):
         listed = BlockedBloom.build(spark.range(n_keys), FilterSize(min_bytes=0))
