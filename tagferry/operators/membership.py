@@ -27,7 +27,10 @@ def key_filter(listed: DataFrame) -> DataFrame:
     The keys are counted first, so they should be cheap to read.
     """
     hashes = listed.toDF("key").selectExpr("xxhash64(key) AS hashed")
-    width = width_for(hashes.agg(F.approx_count_distinct("hashed")).first()[0])
+    n_keys = listed.count()
+    if n_keys * BITS_PER_KEY > 64 * FILTER_ROWS:
+        (n_keys,) = hashes.agg(F.approx_count_distinct("hashed")).first()
+    width = width_for(n_keys)
     row, word, bits = _place(F.col("hashed"), F.lit(width))
     places = hashes.select(row.alias("row"), word.alias("word"), bits.alias("bits"))
     words = ", ".join(f"bit_or(if(word = {number}, bits, 0))" for number in range(width))
