@@ -81,6 +81,11 @@ def test_inherited_tags_that_are_not_overridden_are_not_shuffled(
     assert "LeftAnti" in above_the_copies and "Exchange" not in above_the_copies
 
 
+def test_preflight_never_broadcasts_the_objects_of_the_target(spark, small_catalog, plan_of):
+    plan = plan_of(JOBS["preflight_missing_targets"](spark, small_catalog))
+    assert "target_objects" in plan and "Broadcast" not in plan
+
+
 def test_rankings_are_cut_before_their_shuffles(spark, small_catalog, plan_of):
     plan = plan_of(JOBS["top_classified_tables"](spark, small_catalog))
     assert re.findall(r"WindowGroupLimit \[(\w+)#.*Partial", plan) == ["catalog_name", "guid"]
