@@ -82,7 +82,7 @@ def asset_inventory(
     Returns: one row per hit and object with its address, cleaned `description`, column type and the
     sizes of those lists.
     """
-    assets = Exports(spark, source).assets(*PLAN_DETAILS, "data_type", "length")
+    assets = Exports(spark, source).assets(*PLAN_DETAILS, "data_type", "length", column_guids=True)
     with publish(spark, output_dir) as results:
         return inventory.count_lists(results.write_table("assets", inventory.asset_table(assets)))
 
