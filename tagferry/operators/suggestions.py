@@ -11,13 +11,14 @@ can decide the class of `field7`, whereas "the" changes nothing. All is derived
 counts in a fixed order, which makes reruns agree exactly.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagferry.functions.classifications import distinct_types
 from tagferry.functions.text import words
-from tagferry.operators.grouping import aggregate_by, latest_per_key
+from tagferry.operators.grouping import aggregate_by
 from tagferry.operators.joins import lookup
+from tagferry.runtime.scratch import materialize
 
 NO_CLASS = "none"
 
@@ -34,6 +35,9 @@ PRIOR_WEIGHT = 2.0
 GAIN_WEIGHT = 4.0
 _DESCRIPTION_DEPTH = 5
 
+# The commonest contexts are broadcast, as many as cannot hold more class counts than this.
+MAX_BROADCAST_COUNTS = 1_000_000
+
 
 def labelled_columns(objects: DataFrame) -> DataFrame:
     """The source columns with their `fold` and their `actual` class, the first that they carry."""
@@ -77,18 +81,36 @@ def train(columns: DataFrame) -> DataFrame:
 
 
 def predict(columns: DataFrame, model: DataFrame) -> DataFrame:
-    """Give the columns `predicted` and `confidence`. Each distinct profile is scored once."""
-    contexts = _with_contexts(columns.select(*PROFILE, "description_words").distinct())
-    known = lookup(contexts, model.select("context", "gain"), ["context"], "inner")
-    telling = latest_per_key(known, [*PROFILE, "depth"], ["gain", "context"]).drop("gain")
-    weight = f"if(depth = {_DESCRIPTION_DEPTH}, least({GAIN_WEIGHT} * gain / total, 1), 1)"
-    # A profile is left with one context of each depth, so these lists are short.
-    evidence = aggregate_by(
-        lookup(telling, model, ["context"], "inner").withColumn("weight", F.expr(weight)),
-        PROFILE,
-        F.collect_list(F.struct("depth", "total", "counts", "weight")).alias("contexts"),
+    """Give the columns `predicted` and `confidence`. Each distinct profile is scored once.
+
+    Common contexts count nearly all classes and belong to very many profiles. Their counts are
+    added from a broadcast just before scoring, so only those of the rare ones are ever shuffled.
+    """
+    common = _commonest_contexts(model)
+    telling = _telling_words(columns, model, common).hint("merge")
+    profiles = lookup(columns.select(*PROFILE).distinct(), telling, ["description_hash"])
+    profiles = materialize(profiles, "profiles")
+    contexts = {**_name_contexts(), _DESCRIPTION_DEPTH: F.col("telling_word")}
+    record = F.struct("total", "counts", "gain")
+
+    listed = F.array(*(_at_depth(depth, context) for depth, context in contexts.items()))
+    asked = _with_name_words(profiles).select(*profiles.columns, F.inline(listed))
+    rare = _in_rare_contexts(asked.where("context IS NOT NULL"), model, common).select(
+        *profiles.columns, _evidence(F.col("depth"), record).alias("evidence")
+    )
+    # A profile has one context of each depth, so these lists are short.
+    known = aggregate_by(
+        profiles.unionByName(rare, allowMissingColumns=True),
+        profiles.columns,
+        F.collect_list("evidence").alias("rare"),
     )
-    scored = evidence.select(*PROFILE, _likeliest_class("contexts").alias("best"))
+    known, records = _with_name_words(known), common.select("context", record)
+    for depth, context in contexts.items():
+        named = records.toDF(f"context_{depth}", f"record_{depth}")
+        known = known.join(F.broadcast(named), context == F.col(f"context_{depth}"), "left")
+    found = F.array(*(_evidence(F.lit(depth), F.col(f"record_{depth}")) for depth in contexts))
+    evidence = known.withColumn("contexts", F.concat("rare", F.array_compact(found)))
+    scored = evidence.select(*PROFILE, _likeliest_class("contexts").alias("best")).hint("merge")
     return lookup(columns, scored, PROFILE).selectExpr(
         *("guid", "col_pos", "column_name", "fold", "actual"),
         f"coalesce(best.class, '{NO_CLASS}') AS predicted",
@@ -114,10 +136,65 @@ def suggestions(predictions: DataFrame) -> DataFrame:
     return predictions.where(f"actual = '{NO_CLASS}' AND predicted != '{NO_CLASS}'")
 
 
+def _commonest_contexts(model: DataFrame) -> DataFrame:
+    """The bounded part of the model that is broadcast, with each context's `rank` by gain."""
+    (n_classes,) = model.agg(F.max(F.size("counts"))).first()
+    n_contexts = MAX_BROADCAST_COUNTS // (n_classes or 1)
+    common = model.orderBy(F.desc("total"), "context").limit(n_contexts)
+    rank = F.row_number().over(Window.orderBy("gain", "context"))
+    return materialize(common.withColumn("rank", rank), "contexts")
+
+
+def _in_rare_contexts(rows: DataFrame, model: DataFrame, common: DataFrame) -> DataFrame:
+    """The rows whose `context` is known but not common, with what the model holds for it."""
+    others = rows.join(F.broadcast(common.select("context")), "context", "left_anti")
+    return lookup(others, model.hint("merge"), ["context"], "inner")
+
+
+def _telling_words(columns: DataFrame, model: DataFrame, common: DataFrame) -> DataFrame:
+    """For each description with a known word, the context of the one with the greatest gain."""
+    used = columns.select("description_hash", F.explode("description_words").alias("word")).select(
+        "description_hash", _context(_DESCRIPTION_DEPTH, "word").alias("context")
+    )
+    ranks = F.broadcast(common.select("context", "gain", "rank"))
+    # Spark finds the greatest of numbers without sorting all the words, unlike that of structs.
+    ranked = used.join(ranks, "context").groupBy("description_hash")
+    leading = ranked.agg(F.max("rank").alias("rank")).join(ranks, "rank")
+    known = leading.unionByName(_in_rare_contexts(used, model, common), allowMissingColumns=True)
+    best = F.max(F.struct("gain", "context"))["context"]
+    return known.groupBy("description_hash").agg(best.alias("telling_word"))
+
+
+def _evidence(depth: Column, record: Column) -> Column:
+    """What the model's record of a context adds to a profile; null if there is no record."""
+    total, counts = record["total"].alias("total"), record["counts"].alias("counts")
+    told = F.least(GAIN_WEIGHT * record["gain"] / record["total"], F.lit(1.0))
+    weight = F.when(depth == _DESCRIPTION_DEPTH, told).otherwise(1.0).alias("weight")
+    return F.when(record.isNotNull(), F.struct(depth.alias("depth"), total, counts, weight))
+
+
 def _with_contexts(profiles: DataFrame) -> DataFrame:
     """One row per profile and hash of a `context`, whose `depth` is 0 for the widest."""
+
+    def of_word(word: Column) -> Column:
+        return _at_depth(_DESCRIPTION_DEPTH, _context(_DESCRIPTION_DEPTH, word))
+
+    contexts = F.concat(
+        F.array(*(_at_depth(depth, context) for depth, context in _name_contexts().items())),
+        F.transform("description_words", of_word),
+    )
+    worded = _with_name_words(profiles)
+    return worded.select(*profiles.columns, F.inline(contexts)).drop("description_words")
+
+
+def _with_name_words(profiles: DataFrame) -> DataFrame:
+    return profiles.withColumn("words", F.reverse(words("column_name")))
+
+
+def _name_contexts() -> dict[int, Column]:
+    """By depth, the contexts that a profile `_with_name_words` has besides its description."""
     last_word_first = F.col("words")
-    of_name = {
+    parts = {
         0: (),
         1: ("data_type", "length"),
         2: (F.slice(last_word_first, 1, 1),),
@@ -125,17 +202,15 @@ def _with_contexts(profiles: DataFrame) -> DataFrame:
         4: (last_word_first,),
         6: ("column_name",),
     }
+    return {depth: _context(depth, *parts[depth]) for depth in parts}
 
-    def context(depth: int, *parts: Column | str) -> Column:
-        hashed = F.xxhash64(F.lit(depth), *parts)
-        return F.struct(F.lit(depth).alias("depth"), hashed.alias("context"))
 
-    contexts = F.concat(
-        F.array(*(context(depth, *parts) for depth, parts in of_name.items())),
-        F.transform("description_words", lambda word: context(_DESCRIPTION_DEPTH, word)),
-    )
-    worded = profiles.withColumn("words", F.reverse(words("column_name")))
-    return worded.select(*profiles.columns, F.inline(contexts)).drop("description_words")
+def _context(depth: int, *parts: Column | str) -> Column:
+    return F.xxhash64(F.lit(depth), *parts)
+
+
+def _at_depth(depth: int, context: Column) -> Column:
+    return F.struct(F.lit(depth).alias("depth"), context.alias("context"))
 
 
 def _likeliest_class(contexts: str) -> Column:

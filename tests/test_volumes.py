@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagferry import JOBS
-from tagferry.operators import grouping, joins
+from tagferry.operators import grouping, joins, suggestions
 from tests import builders as b
 from tests.comparing import rows_of
 
@@ -105,3 +105,16 @@ def test_reconciling_does_not_shuffle_the_whole_target_for_every_effect(run_meas
     n_rows, shuffled = run_measured("reconcile_target_catalog")
     assert n_rows == N_TABLES * (2 * WIDTH + 3)
     assert shuffled < 1_000
+
+
+def test_suggesting_does_not_shuffle_the_class_counts_with_every_column(run_measured):
+    n_rows, shuffled = run_measured("suggest_column_classifications")
+    assert n_rows == N_TABLES * WIDTH
+    assert shuffled < 650
+
+
+def test_predictions_do_not_depend_on_how_much_is_broadcast(spark, monkeypatch, wide_catalog):
+    suggest = JOBS["suggest_column_classifications"]
+    expected = rows_of(suggest(spark, wide_catalog))
+    monkeypatch.setattr(suggestions, "MAX_BROADCAST_COUNTS", 30 * N_CLASSES)
+    assert rows_of(suggest(spark, wide_catalog)) == expected
