@@ -118,3 +118,9 @@ def test_predictions_do_not_depend_on_how_much_is_broadcast(spark, monkeypatch,
     expected = rows_of(suggest(spark, wide_catalog))
     monkeypatch.setattr(suggestions, "MAX_BROADCAST_COUNTS", 30 * N_CLASSES)
     assert rows_of(suggest(spark, wide_catalog)) == expected
+
+
+def test_removing_stale_tags_does_not_shuffle_untagged_columns(run_measured):
+    n_rows, shuffled = run_measured("remove_stale_tags")
+    assert n_rows == N_TABLES
+    assert shuffled < 130
