@@ -86,6 +86,11 @@ def test_preflight_never_broadcasts_the_objects_of_the_target(spark, small_catal
     assert "target_objects" in plan and "Broadcast" not in plan
 
 
+def test_the_tags_of_the_target_are_never_broadcast(spark, small_catalog, plan_of):
+    plan = plan_of(JOBS["stale_target_tags"](spark, small_catalog))
+    assert re.findall(r"(\w+Join) .* Inner", plan) == ["SortMergeJoin"]
+
+
 def test_rankings_are_cut_before_their_shuffles(spark, small_catalog, plan_of):
     plan = plan_of(JOBS["top_classified_tables"](spark, small_catalog))
     assert re.findall(r"WindowGroupLimit \[(\w+)#.*Partial", plan) == ["catalog_name", "guid"]

@@ -124,3 +124,9 @@ def test_removing_stale_tags_does_not_shuffle_untagged_columns(run_measured):
     n_rows, shuffled = run_measured("remove_stale_tags")
     assert n_rows == N_TABLES
     assert shuffled < 130
+
+
+def test_finding_stale_tags_does_not_shuffle_untagged_columns(run_measured):
+    n_rows, shuffled = run_measured("stale_target_tags")
+    assert n_rows == N_TABLES
+    assert shuffled < 130
