@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tagferry import JOBS
 from tagferry.operators import grouping, joins, suggestions
 from tests import builders as b
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_spec, rows_of
 
 N_TABLES, WIDTH, N_CLASSES = 150, 40, 50
 
@@ -130,3 +130,15 @@ def test_finding_stale_tags_does_not_shuffle_untagged_columns(run_measured):
     n_rows, shuffled = run_measured("stale_target_tags")
     assert n_rows == N_TABLES
     assert shuffled < 130
+
+
+def test_a_rollback_keeps_the_writes_of_a_table_together(run_measured):
+    n_rows, shuffled = run_measured("rollback_script")
+    assert n_rows == N_TABLES * 2 * WIDTH
+    assert shuffled < 250
+
+
+def test_a_rollback_is_the_same_with_a_hot_table(spark, monkeypatch, dirty_catalog):
+    monkeypatch.setattr(grouping, "MAX_TASK_ROWS", 1)
+    script = JOBS["rollback_script"](spark, dirty_catalog)
+    assert assert_matches_spec(script, "rollback_script", dirty_catalog) > 0
