@@ -142,3 +142,9 @@ def test_a_rollback_is_the_same_with_a_hot_table(spark, monkeypatch, dirty_catal
     monkeypatch.setattr(grouping, "MAX_TASK_ROWS", 1)
     script = JOBS["rollback_script"](spark, dirty_catalog)
     assert assert_matches_spec(script, "rollback_script", dirty_catalog) > 0
+
+
+def test_adding_columns_keeps_the_columns_of_a_table_together(run_measured):
+    n_rows, shuffled = run_measured("add_missing_columns")
+    assert n_rows == N_TABLES
+    assert shuffled < 140
