@@ -88,7 +88,7 @@ def test_preflight_never_broadcasts_the_objects_of_the_target(spark, small_catal
 
 def test_the_tags_of_the_target_are_never_broadcast(spark, small_catalog, plan_of):
     plan = plan_of(JOBS["stale_target_tags"](spark, small_catalog))
-    assert re.findall(r"(\w+Join) .* Inner", plan) == ["SortMergeJoin"]
+    assert re.findall(r"(\w+Join) .* Inner", plan) == ["SortMergeJoin", "SortMergeJoin"]
 
 
 def test_rankings_are_cut_before_their_shuffles(spark, small_catalog, plan_of):
