@@ -5,6 +5,7 @@ import re
 import pytest
 
 from tagferry import JOBS
+from tagferry.plans import sync
 from tagferry.plans.exports import Exports
 from tagferry.streaming.tables import BatchLog
 from tests import builders as b
@@ -91,6 +92,19 @@ def test_the_tags_of_the_target_are_never_broadcast(spark, small_catalog, plan_o
     assert re.findall(r"(\w+Join) .* Inner", plan) == ["SortMergeJoin", "SortMergeJoin"]
 
 
+def test_removals_drop_untagged_assets_first(spark, small_catalog, plan_of, monkeypatch):
+    plans, materialize = {}, sync.materialize
+
+    def explain_and_write(rows, purpose):
+        plans[purpose] = plan_of(rows)
+        return materialize(rows, purpose)
+
+    monkeypatch.setattr(sync, "materialize", explain_and_write)
+    JOBS["remove_stale_tags"](spark, small_catalog)
+
+    assert re.search(r"(?s)partial_min.*LeftSemi.*entity_dumps", plans["stale-tags"])
+
+
 def test_rankings_are_cut_before_their_shuffles(spark, small_catalog, plan_of):
     plan = plan_of(JOBS["top_classified_tables"](spark, small_catalog))
     assert re.findall(r"WindowGroupLimit \[(\w+)#.*Partial", plan) == ["catalog_name", "guid"]
